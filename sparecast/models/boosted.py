@@ -10,17 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sparecast.functions.arithmetic import row_count
+from sparecast.functions.arithmetic import row_count, total
 from sparecast.functions.forecasts import QUANTILE_LEVELS, Forecast
 from sparecast.models.features import to_demand
 from sparecast.operators.classification import DEMAND_TYPES
 from sparecast.operators.quantiles import exact_quantiles
+from sparecast.session import task_count
 from sparecast.sources.filesystem import Location
 from sparecast.sources.schemas import TRAIN, VALIDATION
 from sparecast.sources.scratch import materialize
@@ -43,6 +45,13 @@ FEATURES = {
 }
 DEMAND_FEATURES = ("history", "level", "momentum", "neu_momentum", "month")
 
+# The trees learn deviations from the level only up to this size, ten times the noise of a count.
+# Under squared loss, one freak month would otherwise shift the forecasts of all similar parts.
+MAX_DEVIATION = 5.0
+
+# Whatever share the settings allow, a leaf stands for at least this many rows.
+MIN_LEAF_ROWS = 50
+
 # Limits between the calibration bands, on the square-root scale. A part's first month has its own band.
 BAND_LIMITS = (0.25, 0.6, 1.2, 2.0, 3.0, 4.5)
 FIRST_MONTH_BAND = len(BAND_LIMITS) + 1
@@ -71,38 +80,46 @@ class BoostedSettings:
 DEFAULT_SETTINGS = BoostedSettings()
 
 
-def training_set(inputs: DataFrame, features: Sequence[str]) -> DataFrame | None:
-    """The Train rows merged by feature values into weighted rows; None if there are none.
+class TrainingSet(NamedTuple):
+    """Weighted examples, and the number of Train rows that they stand for."""
+
+    examples: DataFrame
+    n_rows: int
 
-    Under squared loss, one row with the mean target and the summed weight gives the same trees as
-    the rows it stands for. Boosting reads its input dozens of times, and this input stops growing
+
+def training_set(inputs: DataFrame, features: Sequence[str]) -> TrainingSet:
+    """The Train rows merged by their feature values.
+
+    Under squared loss, one example with the mean target and the summed weight gives the same trees
+    as the rows it stands for. Boosting reads its input dozens of times, and this input stops growing
     with the data. Its layout depends on its content only, which makes training repeatable.
     """
+    deviation = F.least(F.greatest(_root_error("level"), F.lit(-MAX_DEVIATION)), F.lit(MAX_DEVIATION))
+    sizes = Observation()
     merged = materialize(
         inputs.where(F.col("dataset") == TRAIN)
         .groupBy(_feature_values(features).alias("values"))
-        .agg(F.round(F.avg(_root_error("level")), 9).alias("label"), row_count().alias("weight"))
+        .agg(F.round(F.avg(deviation), 9).alias("label"), row_count().alias("weight"))
+        .observe(sizes, row_count().alias("examples"), total("weight").alias("rows"))
     )
-    size = merged.count()
-    if not size:
-        return None
-    cores = inputs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(size // MAX_ROWS_PER_TASK, min(cores, size // MIN_ROWS_PER_TASK), 1)
+    tasks = task_count(inputs.sparkSession, sizes.get["examples"], MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
     arranged = merged.repartition(tasks, "values").sortWithinPartitions("values")
-    return arranged.select(array_to_vector("values").alias("features"), "label", "weight")
+    examples = arranged.select(array_to_vector("values").alias("features"), "label", "weight")
+    return TrainingSet(examples, sizes.get["rows"])
 
 
-def fit_trees(training: DataFrame | None, settings: BoostedSettings) -> GBTRegressionModel | None:
-    if training is None:
+def fit_trees(training: TrainingSet, settings: BoostedSettings) -> GBTRegressionModel | None:
+    """The boosted trees; None if there are too few rows for a single split."""
+    if training.n_rows <= 2 * MIN_LEAF_ROWS:
         return None
     return GBTRegressor(
         weightCol="weight",
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
-        minWeightFractionPerNode=settings.min_leaf_share,
+        minWeightFractionPerNode=max(settings.min_leaf_share, MIN_LEAF_ROWS / training.n_rows),
         seed=SEED,
-    ).fit(training)
+    ).fit(training.examples)
 
 
 def with_centre(inputs: DataFrame, features: Sequence[str], trees: GBTRegressionModel | None) -> DataFrame:

@@ -29,6 +29,16 @@ def with_constants(frame: DataFrame, summary: DataFrame) -> DataFrame:
     return frame.withColumn("_constants", constants).select(*frame.columns, "_constants.*")
 
 
+def evaluate_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace costly columns that a later filter will read.
+
+    The optimizer pushes a filter below a projection by copying the projected expressions into it,
+    once for each use. It cannot push it below a generator, so this one yields a single row.
+    """
+    kept = [name for name in frame.columns if name not in columns]
+    return frame.select(*kept, F.inline(F.array(F.struct(*named(columns)))))
+
+
 def long_measures(frame: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and measure: the kept columns, ``measure`` and a double ``value``."""
     long = frame.unpivot(list(keep), list(measures), "measure", "value")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -36,9 +36,7 @@ def describe_text(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]
         frame.unpivot(list(keys), list(columns), "column_name", "value"), [*keys, "column_name", "value"]
     )
     if not keys:
-        # Every column is listed, even for a table without rows.
-        names = frame.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-        counts = counts.unionByName(names, allowMissingColumns=True)
+        counts = _listing_all(counts, "column_name", columns)
     filled, rows = F.col("value").isNotNull(), F.col("n_rows")
     return counts.groupBy(*keys, "column_name").agg(
         total(F.when(filled, rows)).alias("n_filled"),
@@ -85,20 +83,18 @@ def correlations(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     It is null for a constant measure, where ``corr`` would fail with a division by zero.
     """
-
-    def pair(x: str, y: str) -> Column:
-        both = f"FILTER (WHERE `{x}` IS NOT NULL AND `{y}` IS NOT NULL)"
-        return F.expr(f"""named_struct(
-            'measure_x', '{x}',
-            'measure_y', '{y}',
-            'n_rows', regr_count(`{x}`, `{y}`),
-            'correlation', CASE
-                WHEN min(`{x}`) {both} < max(`{x}`) {both} AND min(`{y}`) {both} < max(`{y}`) {both}
-                THEN try_divide(covar_pop(`{x}`, `{y}`), stddev_pop(`{x}`) {both} * stddev_pop(`{y}`) {both})
-            END)""")
-
-    pairs = F.array(*(pair(x, y) for x, y in combinations(measures, 2)))
-    return frame.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+    pairs = list(combinations(measures, 2))
+    numbers = frame.select(*(F.col(measure).cast("double") for measure in measures))
+    points = ", ".join(f"struct(`{x}` AS x, `{y}` AS y)" for x, y in pairs)
+    both = numbers.selectExpr(f"posexplode(array({points})) AS (pair, point)").select("pair", "point.*").dropna()
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    correlated = (
+        _listing_all(both, "pair", range(len(pairs)))
+        .groupBy("pair")
+        .agg(F.count("x").alias("n_rows"), F.when(varies("x") & varies("y"), pearson).alias("correlation"))
+    )
+    firsts, seconds = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
+    return correlated.select(firsts.alias("measure_x"), seconds.alias("measure_y"), "n_rows", "correlation")
 
 
 def line_fit(frame: DataFrame, x: Column, y: Column) -> DataFrame:
@@ -156,3 +152,9 @@ def box_statistics(frame: DataFrame, keys: Sequence[str], value: str) -> DataFra
 def uniform_sample(frame: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, chosen by a hash of their unique key, so the input's layout does not matter."""
     return frame.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)
+
+
+def _listing_all(rows: DataFrame, key: str, values: Iterable[str | int]) -> DataFrame:
+    """Add a row of nulls for each value of a key, so that grouping by it lists them all even without data."""
+    placeholders = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))
+    return rows.unionByName(placeholders, allowMissingColumns=True)

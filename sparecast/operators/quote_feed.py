@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, DateType, LongType, StringType, StructFi
 
 from sparecast.functions.dates import parse_month
 from sparecast.functions.text import whole_match
+from sparecast.operators.frames import evaluate_once
 from sparecast.sources.schemas import QUOTE_QUANTITIES, QUOTE_STOCKS
 
 NUMBERS = (*QUOTE_QUANTITIES, *QUOTE_STOCKS)
@@ -37,9 +38,8 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     """Every line but headers and empty ones, with its typed fields and, if it is bad, the first ``reason``."""
     terminated = F.concat("line_text", F.lit(","))
     is_sound = terminated.rlike(rf"\A(?:{FIELD}){{{len(RECORD_SCHEMA)}}}\z")
-    split = lines.where(~F.col("line_text").isin("", HEADER)).withColumn(
-        "fields", F.when(is_sound, F.regexp_extract_all(terminated, F.lit(FIELD), 1))
-    )
+    records = lines.where(~F.col("line_text").isin("", HEADER))
+    split = evaluate_once(records, {"fields": F.when(is_sound, F.regexp_extract_all(terminated, F.lit(FIELD), 1))})
     texts = {name: _unquoted(F.get("fields", place)) for place, name in enumerate(RECORD_SCHEMA.names)}
     values = {field.name: _typed(texts[field.name], field.dataType) for field in RECORD_SCHEMA}
     reason = (
@@ -48,7 +48,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         .when(F.col("quote_month").isNull(), "bad_month")
         .when(reduce(or_, (F.col(name).isNull() & (texts[name] != "") for name in NUMBERS)), "bad_number")
     )
-    return split.withColumns(values).withColumn("reason", reason).drop("fields")
+    return evaluate_once(split, values).withColumn("reason", reason).drop("fields")
 
 
 def accepted_quotes(parsed: DataFrame) -> DataFrame:

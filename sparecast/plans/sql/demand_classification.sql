@@ -9,7 +9,8 @@ WITH dated AS (
     SELECT
         pn,
         avg(eu_inquiries::DOUBLE) AS mean_demand,
-        stddev_pop(eu_inquiries) AS std_demand,
+        sqrt(count(eu_inquiries) * sum(eu_inquiries::HUGEINT * eu_inquiries) - sum(eu_inquiries) * sum(eu_inquiries))
+            / count(eu_inquiries) AS std_demand,
         count(*) FILTER (eu_inquiries > 0) AS periods_with_demand,
         count(*) AS total_periods
     FROM dated

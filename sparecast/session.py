@@ -30,3 +30,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps that must not be coalesced by their small input size."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")
     return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
+
+
+def task_count(spark: SparkSession, rows: int, fewest_per_task: int, most_per_task: int) -> int:
+    """One task per core, or as many fewer or more as keep each task's rows within the bounds."""
+    return max(min(spark.sparkContext.defaultParallelism, rows // fewest_per_task), rows // most_per_task + 1)

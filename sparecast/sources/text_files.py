@@ -11,7 +11,10 @@ from sparecast.sources.scratch import materialize
 
 
 def read_report_files(folder: Location) -> DataFrame:
-    """One row per file below the folder, with its whole text. It counts as fetched when it was last changed."""
+    """One row per file below the folder, with its whole text; Spark's file sources pass over zero-byte files.
+
+    A file counts as fetched when it was last changed.
+    """
     files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.path)
     return files.select(
         _relative_name(folder).alias("file_name"),

@@ -19,7 +19,7 @@ from sparecast.sources.merge_table import MergeTable
 from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import read_table, stream_table
 from sparecast.sources.warehouse import Layer, Warehouse
-from sparecast.streaming.runner import FEED, StreamOptions, part_bucket, quarantine, replace_by, run_stream
+from sparecast.streaming.runner import FEED, StreamOptions, part_bucket, quarantine, run_stream, upsert_changes
 
 CATCH_UP = StreamOptions()
 
@@ -47,11 +47,7 @@ def stream_demand_classes(
     name, warehouse = "live_demand_classes", Warehouse(spark, output_dir)
     classes = classify(stream_table(spark, data_dir, "demand_detail", options.files_per_batch)).drop("std_demand")
     table = MergeTable(warehouse.versions(Layer.PROCESSED, name), classes.schema, part_bucket())
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        table.merge(changed, replace_by(["pn"]), FEED, batch_id)
-
-    run_stream(classes, warehouse, name, merge, options)
+    run_stream(classes, warehouse, name, upsert_changes(table, ["pn"]), options)
     return table.read()
 
 
@@ -83,11 +79,7 @@ def stream_forecast_monitor(
     name, warehouse = "live_forecast_monitor", Warehouse(spark, output_dir)
     monitor = monthly_monitor(stream_table(spark, data_dir, "model_predictions", options.files_per_batch))
     table = MergeTable(warehouse.versions(Layer.METRICS, name), monitor.schema, F.floor(F.col("month_index") / 12))
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        table.merge(changed, replace_by(["month_index", "forecaster"]), FEED, batch_id)
-
-    run_stream(monitor, warehouse, name, merge, options)
+    run_stream(monitor, warehouse, name, upsert_changes(table, ["month_index", "forecaster"]), options)
     return table.read()
 
 

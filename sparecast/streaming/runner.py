@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.sources.merge_table import Combine, MergeTable
+from sparecast.sources.merge_table import MergeTable
 from sparecast.sources.warehouse import Layer, Warehouse
 
 FEED = "stream"
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # Quarantined rows of this many consecutive batches share a shard, which keeps their files few.
 BATCHES_PER_SHARD = 100
 
@@ -30,11 +32,7 @@ class StreamOptions:
 
 
 def run_stream(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    handle_batch: Callable[[DataFrame, int], object],
-    options: StreamOptions,
+    stream: DataFrame, warehouse: Warehouse, name: str, handle_batch: BatchHandler, options: StreamOptions
 ) -> None:
     """Hand each batch to ``handle_batch``: new rows, or for an aggregation the groups that changed."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
@@ -51,13 +49,18 @@ def run_stream(
         query.stop()
 
 
-def replace_by(keys: Sequence[str]) -> Combine:
-    """The way to merge updates that take the place of the stored rows with the same key."""
+def upsert_changes(table: MergeTable, keys: Sequence[str]) -> BatchHandler:
+    """The handler for a stateful aggregation: each changed group takes the place of its stored row."""
+
+    def replace(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return stored.join(changed, list(keys), "left_anti").unionByName(changed)
 
-    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return stored.join(updates, list(keys), "left_anti").unionByName(updates)
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        if not table.merge(changed, replace, FEED, batch_id):
+            # The table has this replayed batch already, but the state store advances only if it is computed.
+            changed.write.format("noop").mode("append").save()
 
-    return combine
+    return handle
 
 
 def part_bucket(buckets: int = 16) -> Column:
