@@ -23,7 +23,8 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """The public functions of ``(spark, data_dir)`` by name, apart from the ``read_`` helpers that jobs share."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in (*modules, streaming_jobs)

@@ -23,9 +23,15 @@ def strip_to_null(text: Column | str) -> Column:
     return F.nullif(strip(text), F.lit(""))
 
 
-def folded(text: Column | str) -> Column:
-    """Stripped lower-case text for comparing labels; null becomes empty."""
-    return F.coalesce(F.lower(strip(text)), F.lit(""))
+def is_label(text: Column | str, label: str) -> Column:
+    """Whether the text is this ASCII label, apart from case and outer white space; false for null."""
+    padding = r"\p{IsWhite_Space}*"
+    return F.coalesce(F.rlike(text, F.lit(rf"(?i)\A{padding}\Q{label}\E{padding}\z")), F.lit(False))
+
+
+def mentions(text: Column | str, word: str) -> Column:
+    """Whether the text contains this ASCII word in any case; false for null."""
+    return F.coalesce(F.rlike(text, F.lit(rf"(?i)\Q{word}\E")), F.lit(False))
 
 
 def whole_match(text: Column, pattern: str) -> Column:

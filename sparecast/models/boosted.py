@@ -31,16 +31,16 @@ from sparecast.sources.scratch import materialize
 # finely as the trees would bin them anyway, so that equal rows can be merged before training.
 FEATURES = {
     "history": "least(n_history, 3)",
-    "level": "round(2 * log2(1 + level))",
-    "momentum": "round(5 * momentum)",
-    "neu_momentum": "round(5 * neu_momentum)",
+    "level": "rint(2 * log2(1 + level))",
+    "momentum": "rint(5 * momentum)",
+    "neu_momentum": "rint(5 * neu_momentum)",
     "month": "month",
-    "last_month": "round(2 * coalesce(sqrt(lag_1) - level, 0))",
-    "last_year": "round(coalesce(sqrt(lag_12) - level, 0))",
-    "tightness": "round(log2(1 + coalesce(prev_tightness_eu, 0)))",
+    "last_month": "rint(2 * coalesce(sqrt(lag_1) - level, 0))",
+    "last_year": "rint(coalesce(sqrt(lag_12) - level, 0))",
+    "tightness": "rint(log2(1 + coalesce(prev_tightness_eu, 0)))",
     "demand_class": f"array_position(array{DEMAND_TYPES}, demand_type)",
-    "fleet_size": "round(log10(1 + coalesce(fam_fleet_count, 0)))",
-    "teardown_share": "coalesce(round(5 * fam_age_15_25_share), -1)",
+    "fleet_size": "rint(log10(1 + coalesce(fam_fleet_count, 0)))",
+    "teardown_share": "coalesce(rint(5 * fam_age_15_25_share), -1)",
     "part_range": "part_range",
 }
 DEMAND_FEATURES = ("history", "level", "momentum", "neu_momentum", "month")
@@ -56,13 +56,11 @@ MIN_LEAF_ROWS = 50
 BAND_LIMITS = (0.25, 0.6, 1.2, 2.0, 3.0, 4.5)
 FIRST_MONTH_BAND = len(BAND_LIMITS) + 1
 
-# A band with fewer Validation rows than this is calibrated on its Train rows too.
+# A band with fewer rows than this is assumed to have the noise of a Poisson count's square root.
 MIN_CALIBRATION_ROWS = 50
-
-# The deviation of a Poisson count's square root, assumed for bands that have too few rows even then.
 COUNT_NOISE = 0.5
 
-# The trees are trained in tasks of between this many distinct rows, as far as there are cores.
+# The bounds on the examples per training task.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
 
@@ -146,27 +144,30 @@ class BoostedForecaster:
         return cls.calibrate(inputs, features, fit_trees(training_set(inputs, features), settings))
 
     @classmethod
-    def calibrate(cls, inputs: DataFrame, features: Sequence[str], trees: GBTRegressionModel | None) -> BoostedForecaster:
-        """Make a forecaster of fitted trees by measuring their errors. Test rows play no part."""
-        dataset, band = F.col("dataset"), F.col("size_band")
-        known = with_centre(inputs.where(dataset.isin(TRAIN, VALIDATION)), features, trees)
-        errors = materialize(known.select("dataset", _band().alias("size_band"), _root_error("centre").alias("error")))
-        sizes = errors.groupBy(band).agg(row_count(), F.count_if(dataset == VALIDATION)).collect()
-        measurable = [number for number, rows, _ in sizes if rows >= MIN_CALIBRATION_ROWS]
-        thin = [number for number, _, held_out in sizes if held_out < MIN_CALIBRATION_ROWS]
-        used = errors.where(band.isin(measurable) & ((dataset == VALIDATION) | band.isin(thin)))
-        quantiles = exact_quantiles(used, ["size_band"], "error", QUANTILE_LEVELS)
-        measured = {number: offsets for number, *offsets in quantiles.collect()}
+    def calibrate(
+        cls, inputs: DataFrame, features: Sequence[str], trees: GBTRegressionModel | None
+    ) -> BoostedForecaster:
+        """Make a forecaster of fitted trees by measuring their errors on the Validation rows.
+
+        Few series begin in those, so the band of first months is measured on Train rows as well.
+        """
+        dataset = F.col("dataset")
+        rows = inputs.where((dataset == VALIDATION) | ((dataset == TRAIN) & (F.col("n_history") == 0)))
+        centred = with_centre(rows, features, trees)
+        errors = materialize(centred.select(_band().alias("size_band"), _root_error("centre").alias("error")))
+        sizes = dict(errors.groupBy("size_band").count().collect())
+        quantiles = exact_quantiles(errors, ["size_band"], "error", QUANTILE_LEVELS).collect()
+        measured = {band: offsets for band, *offsets in quantiles if sizes[band] >= MIN_CALIBRATION_ROWS}
         assumed = [NormalDist(sigma=COUNT_NOISE).inv_cdf(level) for level in QUANTILE_LEVELS.values()]
         return cls(features, trees, [measured.get(number, assumed) for number in range(FIRST_MONTH_BAND + 1)])
 
-    def forecast(self, inputs: DataFrame) -> DataFrame:
-        """Add the median ``prediction`` and four quantiles. They are never negative and never cross."""
+    def forecast(self, inputs: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The kept columns with the median ``prediction`` and four quantiles, never negative and never crossed."""
         centred = with_centre(inputs, self.features, self.trees).withColumn("offsets", F.lit(self.offsets)[_band()])
         values = {
             name: to_demand(F.col("centre") + F.col("offsets")[place]) for place, name in enumerate(QUANTILE_LEVELS)
         }
-        return centred.select(*inputs.columns, *Forecast(**values).columns())
+        return centred.select(*keep, *Forecast(**values).columns())
 
     def save(self, folder: Location) -> None:
         if self.trees is not None:
@@ -175,8 +176,9 @@ class BoostedForecaster:
 
     @classmethod
     def load(cls, folder: Location) -> BoostedForecaster:
-        stored, trees = (folder / "forecaster.json").read_json(), folder / "trees"
-        return cls(stored["features"], GBTRegressionModel.load(trees.path) if trees.exists() else None, stored["offsets"])
+        stored, tree_folder = (folder / "forecaster.json").read_json(), folder / "trees"
+        trees = GBTRegressionModel.load(tree_folder.path) if tree_folder.exists() else None
+        return cls(stored["features"], trees, stored["offsets"])
 
 
 def _feature_values(features: Sequence[str]) -> Column:

@@ -117,6 +117,7 @@ def next_month_rows(monthly: DataFrame) -> DataFrame:
         .select(
             "pn",
             "is_new",
+            "forecast_month",
             F.col("part_date").alias("last_month"),
             F.col("eu_companies").alias("last_actual"),
             F.when(is_new, F.col("forecast_month")).otherwise(F.col("part_date")).alias("part_date"),
@@ -128,4 +129,5 @@ def next_month_rows(monthly: DataFrame) -> DataFrame:
 
 def to_demand(root: Column) -> Column:
     """Back from the square-root scale. This keeps order, so a quantile stays a quantile."""
-    return F.greatest(root, F.lit(0.0)) ** 2
+    positive = F.greatest(root, F.lit(0.0))
+    return positive * positive

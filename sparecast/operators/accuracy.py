@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import TOLERANCE, percent, row_count, share, varies
 from sparecast.functions.dates import month_index
-from sparecast.functions.forecasts import QUANTILE_LEVELS, Forecast, Interval, direction, pinball_loss
+from sparecast.functions.forecasts import Forecast, direction
 from sparecast.operators.classification import with_demand_type
 from sparecast.operators.ensembles import AVERAGE, EVEN_WEIGHT, blended
 from sparecast.operators.frames import named
 from sparecast.operators.ordering import neighbour_totals
-from sparecast.operators.quantiles import exact_quantiles
 from sparecast.operators.scoring import PREDICTION_KEY, is_complete, model_forecasts, one_row_per_forecast
 from sparecast.sources.schemas import MODELS, TEST, TRAIN, VALIDATION
 
@@ -98,7 +97,8 @@ def metric_table(rows: DataFrame, weight_a: float) -> DataFrame:
     for interval in Forecast.of_row().intervals():
         # Crossed bounds are scored as in the scored market for models, and as in the blends for ensembles.
         score = F.when(is_model, interval.winkler(actual)).otherwise(interval.winkler(actual, both_sides=False))
-        measures |= {f"picp_{interval.level}": F.avg(interval.covers(actual)), f"winkler_{interval.level}": F.avg(score)}
+        measures[f"picp_{interval.level}"] = F.avg(interval.covers(actual))
+        measures[f"winkler_{interval.level}"] = F.avg(score)
     errors = one_row_per_forecast(rows, forecasts, ["dataset"]).groupBy("dataset", "model").agg(*named(measures))
     by_model = with_movement_scores(errors, rows, ["dataset"], _points(forecasts))
     return (
@@ -174,8 +174,8 @@ def own_series_skill(rows: DataFrame) -> DataFrame:
         for model, point in model_points().items()
     )
     skill = (
-        rows.select("dataset", (actual - F.lag(actual).over(in_series)).alias("change"), F.array(*per_model).alias("all"))
-        .select("dataset", "change", F.inline("all"))
+        rows.withColumns({"change": actual - F.lag(actual).over(in_series), "models": F.array(*per_model)})
+        .select("dataset", "change", F.inline("models"))
         .groupBy("dataset", "model")
         .agg(
             F.count(change).alias("n_pairs"),
@@ -193,22 +193,6 @@ def own_series_skill(rows: DataFrame) -> DataFrame:
     )
 
 
-def part_intervals(rows: DataFrame) -> DataFrame:
-    """Mean coverage, interval score and absolute error per part, split and model."""
-    actual, forecast = F.col("actual"), Forecast.of_row()
-    intervals = forecast.intervals()
-    return (
-        one_row_per_forecast(rows, model_forecasts(), ["pn", "dataset"])
-        .groupBy("pn", "dataset", "model")
-        .agg(
-            row_count().alias("n_rows"),
-            *(F.avg(interval.covers(actual)).alias(f"picp_{interval.level}") for interval in intervals),
-            *(F.avg(interval.winkler(actual)).alias(f"winkler_{interval.level}") for interval in intervals),
-            F.avg(forecast.abs_error(actual)).alias("mae"),
-        )
-    )
-
-
 def part_winners(rows: DataFrame) -> DataFrame:
     """Per part: which model has the lower mean absolute error, and by how many percent."""
     actual, mae_a, mae_b = F.col("actual"), F.col("mae_a"), F.col("mae_b")
@@ -226,61 +210,6 @@ def part_winners(rows: DataFrame) -> DataFrame:
     )
 
 
-def quantile_scores(rows: DataFrame) -> DataFrame:
-    """Pinball loss and calibration of each forecast quantile, per split and model."""
-    quantiles = (
-        F.struct(F.lit(f"q{level * 100:.0f}").alias("quantile_name"), F.lit(level).alias("level"), F.col(name).alias("value"))
-        for name, level in QUANTILE_LEVELS.items()
-    )
-    long = _by_model(rows).select("dataset", "model", "actual", F.inline(F.array(*quantiles)))
-    actual, value = F.col("actual"), F.col("value")
-    measures = {
-        "n_rows": row_count(),
-        "pinball_loss": F.avg(pinball_loss(actual, value, F.col("level"))),
-        "calibration": share(actual <= value),
-        "mean_prediction": F.avg(value),
-        "std_prediction": F.stddev_pop(value),
-    }
-    keys = ["dataset", "model", "quantile_name"]
-    return _summarise_with_median(long, keys, measures, "value", "median_prediction").select(
-        *keys, "n_rows", "pinball_loss", "calibration", "mean_prediction", "median_prediction", "std_prediction"
-    )
-
-
-def range_scores(rows: DataFrame) -> DataFrame:
-    """Coverage and width of both prediction intervals, per split and model."""
-
-    def described(name: str, interval: Interval) -> Column:
-        covered = interval.covers(F.col("actual"))
-        return F.struct(F.lit(name).alias("interval_name"), covered.alias("covered"), interval.width.alias("width"))
-
-    inner, outer = Forecast.of_row().intervals()
-    ranges = F.array(described("q25-q75", inner), described("q10-q90", outer))
-    long = _by_model(rows).select("dataset", "model", F.inline(ranges))
-    measures = {"n_rows": row_count(), "coverage": F.avg("covered"), "avg_width": F.avg("width")}
-    return _summarise_with_median(long, ["dataset", "model", "interval_name"], measures, "width", "median_width")
-
-
-def error_summary(rows: DataFrame) -> DataFrame:
-    """The distribution of each model's point forecasts and errors (actual minus forecast), per split."""
-    error = F.col("actual") - F.col("prediction")
-    errors = {
-        "n_rows": row_count(),
-        "mae": F.avg("abs_error"),
-        "rmse": F.sqrt(F.avg(error * error)),
-        "mean_error": F.avg(error),
-        "std_error": F.stddev_samp(error),
-    }
-    forecasts = {
-        "min_prediction": F.min("prediction"),
-        "max_prediction": F.max("prediction"),
-        "mean_prediction": F.avg("prediction"),
-    }
-    long = _by_model(rows).withColumn("abs_error", F.abs(error))
-    summary = _summarise_with_median(long, ["dataset", "model"], errors | forecasts, "abs_error", "median_abs_error")
-    return summary.select("dataset", "model", *errors, "median_abs_error", *forecasts)
-
-
 def accuracy_by_market(blends: DataFrame, market: DataFrame) -> DataFrame:
     """Error and 80% interval quality of one ensemble, per split, tightness category and end-user squeeze."""
     measures = error_measures()
@@ -320,13 +249,3 @@ def monthly_monitor(predictions: DataFrame) -> DataFrame:
 
 def _points(forecasts: Mapping[str, Forecast]) -> dict[str, Column]:
     return {name: forecast.prediction for name, forecast in forecasts.items()}
-
-
-def _by_model(rows: DataFrame) -> DataFrame:
-    return one_row_per_forecast(rows, model_forecasts(), ["dataset"])
-
-
-def _summarise_with_median(
-    long: DataFrame, keys: list[str], measures: Mapping[str, Column], value: str, median: str
-) -> DataFrame:
-    return long.groupBy(*keys).agg(*named(measures)).join(exact_quantiles(long, keys, value, {median: 0.5}), keys, "left")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.functions.arithmetic import TOLERANCE, row_count
-from sparecast.operators.demand import dated_rows, monthly_totals
+from sparecast.functions.arithmetic import TOLERANCE, row_count, total
+from sparecast.functions.dates import month_label
+from sparecast.operators.demand import dated_rows
 from sparecast.operators.ordering import top_per_group
 from sparecast.operators.profiling import with_share
 
@@ -103,18 +104,22 @@ def leading_parts(classes: DataFrame, size: int) -> DataFrame:
 
 def leading_part_series(detail: DataFrame, size: int) -> DataFrame:
     """The full monthly inquiry series of each class's leading parts."""
-    leaders = leading_parts(classify(detail), size)
-    # The broadcast side has at most ``size`` rows for each of the four classes.
-    rows = detail.join(F.broadcast(leaders), "pn")
-    carried = [F.first(name).alias(name) for name in leaders.columns if name != "pn"]
-    return monthly_totals(rows, ["eu_inquiries"], also=carried).select(*leaders.columns, "part_date", "eu_inquiries")
+    return _series_of_few(detail, leading_parts(classify(detail), size))
 
 
-def first_rows_per_class(prepared: DataFrame, size: int) -> DataFrame:
-    """The first part-months of each class, by part number and month."""
-    examples = top_per_group(prepared, ["demand_type"], ["pn", "part_date"], size, "example_no")
+def first_rows_per_class(detail: DataFrame, size: int) -> DataFrame:
+    """The first part-months of each class, by part number and month. Only its first parts can supply them."""
+    first_parts = top_per_group(classify(detail), ["demand_type"], ["pn"], size, "part_no").select("demand_type", "pn")
+    months = _series_of_few(detail, first_parts).withColumn("entry_month", month_label("part_date"))
+    examples = top_per_group(months, ["demand_type"], ["pn", "part_date"], size, "example_no")
     return examples.select("demand_type", "example_no", "pn", "entry_month", "eu_inquiries")
 
 
+def _series_of_few(detail: DataFrame, parts: DataFrame) -> DataFrame:
+    """The monthly inquiries of a top list's parts. It is broadcast: it has a few rows for each of four classes."""
+    rows = dated_rows(detail).join(F.broadcast(parts), "pn")
+    return rows.groupBy(*parts.columns, "part_date").agg(total("eu_inquiries").alias("eu_inquiries"))
+
+
 def _spread(name: str) -> list[Column]:
     return [F.min(name).alias(f"{name}_min"), F.max(name).alias(f"{name}_max"), F.avg(name).alias(f"{name}_mean")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import row_count
 from sparecast.operators.frames import with_prefix
+from sparecast.operators.lookups import lookup
 from sparecast.operators.profiling import value_counts, with_share
 
 FEATURE_PREFIX = "fam_"
@@ -18,20 +19,16 @@ OUTCOMES = ("not_in_catalog", "code_not_mapped", "family_without_fleet", "matche
 
 def with_family(frame: DataFrame, codes: DataFrame, family_map: DataFrame) -> DataFrame:
     """Add each part's best catalog codes, their ``score``, and the family that its application maps to."""
-    return frame.join(codes.join(family_map, "app_code", "left"), "pn", "left").select(
+    return frame.join(lookup(codes, family_map, ["app_code"]), "pn", "left").select(
         *frame.columns, "type_code", "app_code", "score", "aircraft_family"
     )
 
 
 def with_family_features(frame: DataFrame, families: DataFrame) -> DataFrame:
-    """Add the features of each row's ``aircraft_family`` under the prefix ``fam_``.
-
-    No broadcast is forced: Spark chooses one from the family table's measured size, and otherwise
-    splits the partitions of large families.
-    """
+    """Add the features of each row's ``aircraft_family`` under the prefix ``fam_``, from a stored table."""
     features = with_prefix(families, FEATURE_PREFIX, keys=["aircraft_family"])
     added = [name for name in features.columns if name != "aircraft_family"]
-    return frame.join(features, "aircraft_family", "left").select(*frame.columns, *added)
+    return lookup(frame, features, ["aircraft_family"]).select(*frame.columns, *added)
 
 
 def enrich(frame: DataFrame, codes: DataFrame, family_map: DataFrame, families: DataFrame) -> DataFrame:

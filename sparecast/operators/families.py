@@ -70,7 +70,8 @@ def feature_correlations(families: DataFrame) -> DataFrame:
         .when(size > MODERATE_CORRELATION, "moderate")
         .when(size.isNotNull(), "weak")
     )
-    return correlations(families, KEY_FEATURES).withColumnRenamed("n_rows", "n_families").withColumn("strength", strength)
+    pairs = correlations(families, KEY_FEATURES).withColumnRenamed("n_rows", "n_families")
+    return pairs.withColumn("strength", strength)
 
 
 def watchlists(families: DataFrame, majors: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import row_count, share
 from sparecast.functions.dates import parse_iso_date
-from sparecast.functions.text import folded, parse_decimal, strip
-from sparecast.operators.frames import long_measures, named
+from sparecast.functions.text import is_label, mentions, parse_decimal, strip
+from sparecast.operators.frames import evaluate_once, long_measures, named
 from sparecast.operators.quantiles import exact_quantiles
 
 # The year that ages are counted to. Aircraft built later are orders, not fleet.
@@ -54,15 +54,8 @@ def clean_register(register: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFra
 
     A missing or unreadable age is taken from the build year. Firms and countries stay as written.
     """
-    parsed = register.select(
-        "aircraft_id",
-        "aircraft_family",
-        *(parse_decimal(strip(name)).alias(name) for name in ("build_year", "search_age")),
-        *(parse_iso_date(strip(name)).alias(name) for name in ("order_date", "lease_start")),
-        *(folded(name).alias(name) for name in ("ownership_type", "lease_type", "category")),
-        *DISTINCT_COUNTS.values(),
-    )
-    build_year, ownership, lease, category = map(F.col, ("build_year", "ownership_type", "lease_type", "category"))
+    parsed = evaluate_once(register, {name: parse_decimal(strip(name)) for name in ("build_year", "search_age")})
+    build_year = F.col("build_year")
     age = F.coalesce("search_age", as_of_year - build_year)
     status = (
         F.when(build_year.isNull() | (build_year > as_of_year), BAD_BUILD_YEAR)
@@ -75,14 +68,14 @@ def clean_register(register: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFra
         status.alias("status"),
         "build_year",
         age.alias("age_years"),
-        F.year("order_date").alias("order_year"),
-        F.year("lease_start").alias("lease_start_year"),
-        (ownership == "owned").alias("is_owned"),
-        ownership.contains("lease").alias("is_leased"),
-        lease.contains("operating").alias("is_operating_lease"),
-        lease.contains("finance").alias("is_finance_lease"),
-        (category == "government/military").alias("is_gov_mil"),
-        (category == "commercial operator").alias("is_commercial"),
+        F.year(parse_iso_date(strip("order_date"))).alias("order_year"),
+        F.year(parse_iso_date(strip("lease_start"))).alias("lease_start_year"),
+        is_label("ownership_type", "owned").alias("is_owned"),
+        mentions("ownership_type", "lease").alias("is_leased"),
+        mentions("lease_type", "operating").alias("is_operating_lease"),
+        mentions("lease_type", "finance").alias("is_finance_lease"),
+        is_label("category", "government/military").alias("is_gov_mil"),
+        is_label("category", "commercial operator").alias("is_commercial"),
         *DISTINCT_COUNTS.values(),
     )
 

@@ -19,19 +19,28 @@ LATE_AFTER_MONTHS = 2
 
 
 class Load(NamedTuple):
-    """The rows that arrived from ``start`` up to and including ``latest``."""
+    """The rows that arrived from the ``start`` of a period up to and including the ``latest`` so far."""
 
     name: str
-    start: dt.datetime
+    start: dt.date
     latest: dt.datetime
 
+    def spans(self, arrival: str) -> Column:
+        """Whether a time of arrival lies in this load. As a filter, this reaches the file scan."""
+        return F.col(arrival).between(_moment(self.start), _moment(self.latest))
+
+
+def arrived_after(detail: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The rows that arrived later. Files that hold only earlier ones are skipped by their statistics."""
+    return detail.where(F.col("loaded_at") > _moment(moment))
+
 
 def find_loads(detail: DataFrame, history_before: dt.date) -> list[Load]:
     """The loads in time order: one for all that arrived before a day, then one per calendar month."""
-    arrival = F.col("loaded_at")
-    start = F.when(arrival >= history_before, F.greatest(F.trunc(arrival.cast("date"), "month"), F.lit(history_before)))
-    found = detail.groupBy(start.alias("start")).agg(F.min(arrival), F.max(arrival)).collect()
-    loads = [Load(f"{day:%Y-%m}" if day else "history", first, latest) for day, first, latest in found]
+    day = F.col("loaded_at").cast("date")
+    start = F.when(day >= history_before, F.greatest(F.trunc(day, "month"), F.lit(history_before)))
+    found = detail.groupBy(start.alias("start")).agg(F.max("loaded_at")).collect()
+    loads = [Load(f"{first:%Y-%m}" if first else "history", first or dt.date.min, latest) for first, latest in found]
     return sorted(loads, key=lambda load: load.start)
 
 
@@ -45,16 +54,9 @@ def load_totals(detail: DataFrame) -> DataFrame:
     return monthly_totals(detail, DEMAND_COUNTS, also=provenance)
 
 
-def arrivals(detail: DataFrame, load: Load, after: dt.datetime | None = None) -> DataFrame:
-    """The rows of a load, or those that joined it after a time. The filter reaches the file scan."""
-    arrival = F.col("loaded_at")
-    is_new = arrival >= _moment(load.start) if after is None else arrival > _moment(after)
-    return detail.where(is_new & (arrival <= _moment(load.latest)))
-
-
 def add_load(stored: DataFrame, totals: DataFrame, load: Load) -> DataFrame:
     """Add a load's totals to the stored rows. A load that is merged in instalments still counts once."""
-    in_load = flag(F.col("last_loaded_at").between(_moment(load.start), _moment(load.latest)))
+    in_load = flag(load.spans("last_loaded_at"))
     return (
         stored.unionByName(totals)
         .groupBy(*PART_MONTH)
@@ -78,6 +80,6 @@ def add_totals(stored: DataFrame, totals: DataFrame) -> DataFrame:
     return monthly_totals(stored.unionByName(totals), numeric_columns(stored))
 
 
-def _moment(moment: dt.datetime) -> Column:
+def _moment(moment: dt.date) -> Column:
     """A time without zone; ``lit`` would read it in the zone of the machine."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

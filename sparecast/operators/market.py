@@ -83,11 +83,11 @@ def with_pressure(monthly: DataFrame) -> DataFrame:
 def with_own_history(pressure: DataFrame) -> DataFrame:
     """Add each part's mean tightness up to and including the month, and the month's ratio to it."""
     so_far = Window.partitionBy("pn").orderBy("part_date").rowsBetween(Window.unboundedPreceding, 0)
-    averages = {f"avg_tightness_by_part_{buyers}": F.avg(f"market_tightness_{buyers}").over(so_far) for buyers in BUYERS}
-    ratios = {
-        f"relative_market_tightness_{buyers}": F.col(f"market_tightness_{buyers}") / (F.col(average) + HISTORY_FLOOR)
-        for buyers, average in zip(BUYERS, averages)
-    }
+    averages, ratios = {}, {}
+    for buyers in BUYERS:
+        tightness, average = F.col(f"market_tightness_{buyers}"), f"avg_tightness_by_part_{buyers}"
+        averages[average] = F.avg(tightness).over(so_far)
+        ratios[f"relative_market_tightness_{buyers}"] = tightness / (F.col(average) + HISTORY_FLOOR)
     return pressure.withColumns(averages).withColumns(ratios)
 
 

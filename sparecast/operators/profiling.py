@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import TOLERANCE, row_count, total, varies
 from sparecast.operators.frames import long_measures, numeric_columns, with_constants
+from sparecast.operators.lookups import lookup
 from sparecast.operators.quantiles import exact_quantiles
+from sparecast.sources.scratch import materialize
 
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
 FENCE_DISTANCE = 1.5
@@ -36,7 +38,7 @@ def describe_text(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]
         frame.unpivot(list(keys), list(columns), "column_name", "value"), [*keys, "column_name", "value"]
     )
     if not keys:
-        counts = _listing_all(counts, "column_name", columns)
+        counts = counts.unionByName(_listing(frame.sparkSession, "column_name", columns), allowMissingColumns=True)
     filled, rows = F.col("value").isNotNull(), F.col("n_rows")
     return counts.groupBy(*keys, "column_name").agg(
         total(F.when(filled, rows)).alias("n_filled"),
@@ -49,17 +51,19 @@ def describe_text(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]
 
 def describe_numbers(frame: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
-    values = long_measures(frame, measures or numeric_columns(frame))
-    moments = values.groupBy("measure").agg(
+    measures = measures or numeric_columns(frame)
+    values = _numbered_values(frame, [[measure] for measure in measures], ["value"])
+    moments = values.groupBy("number").agg(
         F.count("value").alias("n_values"),
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("std_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    quartiles = exact_quantiles(values, ["measure"], "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    return moments.join(quartiles, "measure", "left").select(
-        "measure", "n_values", "mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value"
+    quartiles = exact_quantiles(values, ["number"], "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return moments.join(quartiles, "number", "left").select(
+        _name_of_number(measures).alias("measure"),
+        *("n_values", "mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value"),
     )
 
 
@@ -67,15 +71,17 @@ def approximate_quantiles(
     frame: DataFrame, measures: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
 ) -> DataFrame:
     """One-pass percentile estimates whose rank is off by at most ``1/accuracy`` of the rows."""
-    levels = [percent / 100 for percent in percents]
-    sketched = (
-        long_measures(frame, measures)
-        .groupBy("measure")
-        .agg(F.count("value").alias("n_rows"), F.percentile_approx("value", levels, accuracy).alias("estimate"))
-        .withColumn("pct_level", F.lit(list(percents)))
+
+    def estimates(measure: str) -> Column:
+        return F.percentile_approx(F.col(measure).cast("double"), [percent / 100 for percent in percents], accuracy)
+
+    sketches = (
+        F.struct(F.lit(name).alias("measure"), F.count(name).alias("n_rows"), estimates(name).alias("estimates"))
+        for name in measures
     )
-    by_level = sketched.select("measure", "n_rows", F.inline(F.arrays_zip("pct_level", "estimate")))
-    return by_level.select("measure", "pct_level", "n_rows", "estimate")
+    by_measure = frame.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
+    by_level = by_measure.select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct_level"))
+    return by_level.select("measure", "pct_level", "n_rows", F.get("estimates", "place").alias("estimate"))
 
 
 def correlations(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -84,17 +90,21 @@ def correlations(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     It is null for a constant measure, where ``corr`` would fail with a division by zero.
     """
     pairs = list(combinations(measures, 2))
-    numbers = frame.select(*(F.col(measure).cast("double") for measure in measures))
-    points = ", ".join(f"struct(`{x}` AS x, `{y}` AS y)" for x, y in pairs)
-    both = numbers.selectExpr(f"posexplode(array({points})) AS (pair, point)").select("pair", "point.*").dropna()
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     correlated = (
-        _listing_all(both, "pair", range(len(pairs)))
-        .groupBy("pair")
-        .agg(F.count("x").alias("n_rows"), F.when(varies("x") & varies("y"), pearson).alias("correlation"))
+        _numbered_values(frame, pairs, ["x", "y"])
+        .dropna()
+        .groupBy("number")
+        .agg(row_count().alias("n_rows"), F.when(varies("x") & varies("y"), pearson).alias("correlation"))
+    )
+    firsts, seconds = zip(*pairs)
+    listed = _listing(frame.sparkSession, "number", range(len(pairs))).join(correlated, "number", "left")
+    return listed.select(
+        _name_of_number(firsts).alias("measure_x"),
+        _name_of_number(seconds).alias("measure_y"),
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        "correlation",
     )
-    firsts, seconds = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
-    return correlated.select(firsts.alias("measure_x"), seconds.alias("measure_y"), "n_rows", "correlation")
 
 
 def line_fit(frame: DataFrame, x: Column, y: Column) -> DataFrame:
@@ -134,11 +144,11 @@ def histograms(frame: DataFrame, measures: Sequence[str], bins: int) -> DataFram
 
 def box_statistics(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group: exact quartiles, the extremes within the fences, and the number of values beyond them."""
-    quartiles = exact_quantiles(frame, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    quartiles = materialize(exact_quantiles(frame, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}))
     reach = (F.col("q3") - F.col("q1")) * FENCE_DISTANCE + TOLERANCE
     inside = F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        frame.join(quartiles, list(keys))
+        lookup(frame, quartiles, keys, "inner")
         .groupBy(*quartiles.columns)
         .agg(
             F.count(value).alias("n_values"),
@@ -154,7 +164,20 @@ def uniform_sample(frame: DataFrame, keys: Sequence[str], size: int, seed: int)
     return frame.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)
 
 
-def _listing_all(rows: DataFrame, key: str, values: Iterable[str | int]) -> DataFrame:
-    """Add a row of nulls for each value of a key, so that grouping by it lists them all even without data."""
-    placeholders = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))
-    return rows.unionByName(placeholders, allowMissingColumns=True)
+def _numbered_values(frame: DataFrame, choices: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:
+    """One row per input row and choice of columns: its ``number``, and their values as doubles under ``names``.
+
+    Spark groups by a number much faster than by a measure's name.
+    """
+    quoted = (", ".join(f"double(`{column}`)" for column in columns) for columns in choices)
+    rows = ", ".join(f"{number}, {values}" for number, values in enumerate(quoted))
+    return frame.selectExpr(f"stack({len(choices)}, {rows}) AS (number, {', '.join(names)})")
+
+
+def _name_of_number(names: Sequence[str]) -> Column:
+    return F.lit(list(names))[F.col("number")]
+
+
+def _listing(spark: SparkSession, key: str, values: Iterable[str | int]) -> DataFrame:
+    """One row per value of a key, so that a summary lists them all even without data."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import row_count
+from sparecast.operators.lookups import lookup
 from sparecast.sources.scratch import materialize
 
 # First-pass cells per unit of log(1 + |value|); whole numbers up to about this size get one each.
@@ -87,20 +88,20 @@ def _locate(values: DataFrame, keys: Sequence[str], wanted: Sequence[Column], so
         {"total": F.sum("weight").over(group), "before": _weight_before(keys)}
     )
     while True:
-        largest = Observation()
-        cells = cells.where(is_wanted).observe(largest, F.max(F.when(is_open, F.col("size"))).alias("size"))
-        cells = materialize(cells)
-        size = largest.get["size"]
-        if size is None:
+        still_open, sizes = Observation(), F.when(is_open, F.col("size"))
+        figures = F.count(sizes).alias("cells"), F.max(sizes).alias("largest")
+        cells = materialize(cells.where(is_wanted).observe(still_open, *figures))
+        n_open, largest = still_open.get["cells"], still_open.get["largest"]
+        if not n_open:
             return cells
-        pieces = _split_cells(values, cells.where(is_open), keys, by_value=size <= sort_limit)
+        pieces = _split_cells(values, cells.where(is_open), n_open, keys, by_value=largest <= sort_limit)
         cells = cells.where(~is_open).unionByName(pieces)
 
 
-def _split_cells(values: DataFrame, cells: DataFrame, keys: Sequence[str], by_value: bool) -> DataFrame:
+def _split_cells(values: DataFrame, cells: DataFrame, n_cells: int, keys: Sequence[str], by_value: bool) -> DataFrame:
     parents = cells.select(*keys, "band", "total", "before", F.col("low").alias("from"), F.col("high").alias("to"))
     value, start, stop = F.col("value"), F.col("from"), F.col("to")
-    inside = values.join(parents, [*keys, "band"]).where(value.between(start, stop))
+    inside = lookup(values, parents, [*keys, "band"], "inner", n_cells).where(value.between(start, stop))
     piece = value if by_value else F.floor((value - start) / (stop - start) * SPLIT)
     pieces = _count_cells(inside.withColumn("piece", piece), [*keys, "band", "total", "before", "from", "piece"])
     return pieces.withColumn("before", F.col("before") + _weight_before([*keys, "from"])).drop("from", "piece")

@@ -68,14 +68,14 @@ def fill_rate_by_tightness(quote_totals: DataFrame, detail: DataFrame, market: D
     categories = market.select(
         F.col("pn").alias("stripped_pn"), F.col("part_date").alias("quote_month"), "tightness_category"
     )
+    quantities = [F.sum(name).alias(name) for name in QUOTE_QUANTITIES]
+    # A part may have any number of spellings, so they are summed before they meet its market row.
     return (
         quote_totals.join(stripped, "pn", "left")
+        .groupBy("stripped_pn", "quote_month")
+        .agg(row_count().alias("n_rows"), *quantities)
         .join(categories, ["stripped_pn", "quote_month"], "left")
         .groupBy(F.coalesce("tightness_category", F.lit(UNKNOWN)).alias("tightness_category"))
-        .agg(
-            row_count().alias("n_rows"),
-            F.count_distinct("stripped_pn").alias("n_parts"),
-            *(F.sum(name).alias(name) for name in QUOTE_QUANTITIES),
-        )
+        .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("stripped_pn").alias("n_parts"), *quantities)
         .withColumn("fill_rate", F.try_divide("qty_quoted", "qty_requested"))
     )

@@ -60,14 +60,8 @@ def count_cells(cells: DataFrame) -> DataFrame:
 
 def reported_counts(cells: DataFrame) -> DataFrame:
     """One row per part and month with the counts as columns. Of repeated lines the last one holds."""
-    return (
-        count_cells(cells)
-        .groupBy(*PART_MONTH, "measure")
-        .agg(F.max_by(F.col("cell_value").try_cast("long"), _place()).alias("count"))
-        .groupBy(*PART_MONTH)
-        .pivot("measure", list(DEMAND_COUNTS))
-        .agg(F.first("count"))
-    )
+    counts = (_last_cell(name).try_cast("long").alias(name) for name in DEMAND_COUNTS)
+    return count_cells(cells).groupBy(*PART_MONTH).agg(*counts)
 
 
 def overlay_counts(stored: DataFrame, reported: DataFrame) -> DataFrame:
@@ -111,17 +105,12 @@ def reconcile(cells: DataFrame, monthly: DataFrame) -> DataFrame:
 def latest_figures(reports: DataFrame) -> DataFrame:
     """Per part: its number of files, and its newest file with that file's last month of market figures."""
     current = current_reports(reports)
-    measure = F.col("measure")
-
-    def last_cell(name: str) -> Column:
-        return F.max_by("cell_value", F.when(measure == name, _place())).alias(name)
-
     last_month = (
         month_cells(current)
         .where(F.col("report_month").isNotNull())
         .withColumn("measure", count_name())
         .groupBy("pn", F.col("report_month").alias("latest_month"))
-        .agg(last_cell("eu_companies"), last_cell("total_sources"))
+        .agg(*(_last_cell(name).alias(name) for name in ("eu_companies", "total_sources")))
         .groupBy("pn")
         .agg(F.max(F.struct("latest_month", "eu_companies", "total_sources")).alias("figures"))
         .select("pn", "figures.*")
@@ -142,6 +131,8 @@ def keep_latest_figures(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return merged.select("pn", "n_files", "newest.*")
 
 
-def _place() -> Column:
-    """A cell's place in reading order, as one number so that Spark can aggregate by hashing."""
-    return F.shiftleft(F.col("line_no").cast("long"), 32) + F.col("column_no")
+def _last_cell(measure: str) -> Column:
+    """Aggregate: the value of the last cell, in reading order, that stands for this count."""
+    # One number instead of a struct lets Spark aggregate by hashing, without sorting the cells.
+    place = F.shiftleft(F.col("line_no").cast("long"), 32) + F.col("column_no")
+    return F.max_by("cell_value", F.when(F.col("measure") == measure, place))

@@ -21,7 +21,8 @@ VALUE_COLUMNS = ("actual", *FORECAST_COLUMNS)
 
 NO_DATASET = "None"
 
-SCORES = ["abs_error", *(f"{score}_{level}" for score in ("picp", "winkler", "winkler_minus") for level in INTERVAL_LEVELS)]
+INTERVAL_SCORES = ("picp", "winkler", "winkler_minus")
+SCORES = ["abs_error", *(f"{score}_{level}" for score in INTERVAL_SCORES for level in INTERVAL_LEVELS)]
 SCORE_COLUMNS = [f"{model}_{score}" for model in MODELS for score in SCORES]
 
 

@@ -45,6 +45,12 @@ def store_monthly_table(warehouse: Warehouse, detail: DataFrame, classes: DataFr
     return stored
 
 
+def read_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly table, lazily: only the counts that a plan uses are read and summed."""
+    detail = _detail(spark, data_dir)
+    return demand.prepare_monthly(demand.monthly_totals(detail), classification.classify(detail))
+
+
 def demand_classification(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Class each part's demand as smooth, intermittent, erratic or lumpy, and export the part metrics."""
     return store_classes(Warehouse(spark, output_dir), _detail(spark, data_dir))
@@ -66,16 +72,16 @@ def incremental_demand_merge(
 ) -> DataFrame:
     """Merge each new load of the export into the stored monthly totals, late rows included.
 
-    Only the quarters that a load has rows for are rewritten. Loads that were merged before are
-    skipped, and of a month that is still arriving only the new rows are taken.
+    Only the quarters that a load has rows for are rewritten. Rows that were merged before are
+    not read again, so the job may also run while a month's load is still arriving.
     """
     detail = _detail(spark, data_dir)
     versions = Warehouse(spark, output_dir).versions(Layer.PROCESSED, "monthly_demand_by_load")
     table = MergeTable(versions, loads.load_totals(detail).schema, quarter_label("part_date"))
-    applied = table.applied()
+    if applied := table.applied():
+        detail = loads.arrived_after(detail, EPOCH + max(applied.values()) * MICROSECOND)
     for load in loads.find_loads(detail, history_before):
-        merged_until = EPOCH + applied[load.name] * MICROSECOND if load.name in applied else None
-        totals = loads.load_totals(loads.arrivals(detail, load, after=merged_until))
+        totals = loads.load_totals(detail.where(load.spans("loaded_at")))
         table.merge(totals, partial(loads.add_load, load=load), load.name, (load.latest - EPOCH) // MICROSECOND)
     return table.read()
 
@@ -87,14 +93,13 @@ def class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise inquiries and their variability per demand class, each part-month weighing the same."""
-    return classification.summarise_part_months(_monthly_inquiries(spark, data_dir))
+    return classification.summarise_part_months(read_monthly_table(spark, data_dir))
 
 
 def demand_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, spread and quartiles of the monthly table's counts, ADI and CV²."""
-    detail = _detail(spark, data_dir)
-    prepared = demand.prepare_monthly(demand.monthly_totals(detail), classification.classify(detail))
-    return profiling.describe_numbers(materialize(prepared.select(*DEMAND_COUNTS, "adi", "cv2")))
+    measures = read_monthly_table(spark, data_dir).select(*DEMAND_COUNTS, "adi", "cv2")
+    return profiling.describe_numbers(materialize(measures))
 
 
 def top_part_trends(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
@@ -104,7 +109,7 @@ def top_part_trends(spark: SparkSession, data_dir: str, size: int = 10) -> DataF
 
 def class_examples(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
     """Pull the first monthly rows of every demand class for a spot check."""
-    return classification.first_rows_per_class(_monthly_inquiries(spark, data_dir), size)
+    return classification.first_rows_per_class(_detail(spark, data_dir), size)
 
 
 def demand_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +147,3 @@ def attribute_constancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "demand_detail")
-
-
-def _monthly_inquiries(spark: SparkSession, data_dir: str) -> DataFrame:
-    detail = _detail(spark, data_dir)
-    return demand.prepare_monthly(demand.monthly_totals(detail, ["eu_inquiries"]), classification.classify(detail))

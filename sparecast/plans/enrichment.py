@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from sparecast.operators import enrichment, fleet
 from sparecast.operators.catalog import best_codes
 from sparecast.operators.checks import require_row_count
-from sparecast.operators.classification import classify
-from sparecast.operators.demand import monthly_totals, part_months, prepare_monthly
+from sparecast.operators.demand import part_months
+from sparecast.plans.demand import read_monthly_table
 from sparecast.plans.fleet import read_family_totals
 from sparecast.plans.market import read_flagged_market
 from sparecast.sources.scratch import materialize
@@ -43,8 +43,7 @@ def read_fleet_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every part-month its catalog codes, its aircraft family and that family's fleet features."""
-    detail = read_table(spark, data_dir, "demand_detail")
-    prepared = prepare_monthly(monthly_totals(detail), classify(detail))
+    prepared = read_monthly_table(spark, data_dir)
     aircraft = materialize(fleet.clean_register(read_table(spark, data_dir, "fleet_register")))
     families = materialize(fleet.family_features(aircraft))
     stored = store_enriched_table(Warehouse(spark, output_dir), prepared, *read_family_links(spark, data_dir), families)

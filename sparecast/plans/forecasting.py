@@ -8,8 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.functions.forecasts import Forecast
 from sparecast.models import arima, attention, baselines, boosted, features
+from sparecast.models.attention import AttentionForecaster
 from sparecast.models.boosted import BoostedForecaster
 from sparecast.operators.accuracy import held_out_errors, point_accuracy
 from sparecast.operators.checks import require_same_rows
@@ -58,7 +58,9 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models' input table: part id, calendar, past demand and tightness, class and fleet features."""
     mapping = features.part_ids(read_table(spark, data_dir, "demand_detail"))
     inputs = _model_inputs(_monthly(spark, data_dir), _part_attributes(spark, data_dir).join(mapping, "pn"))
-    return inputs.select(*PREDICTION_KEY, "part_id", "month", "actual", *features.LAG_COLUMNS, *features.PART_ATTRIBUTES)
+    return inputs.select(
+        *PREDICTION_KEY, "part_id", "month", "actual", *features.LAG_COLUMNS, *features.PART_ATTRIBUTES
+    )
 
 
 def empirical_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,8 @@ def attention_quantile_forecast(
     settings: attention.AttentionSettings = attention.DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train an attention network over each part's recent months, save it, and forecast with four quantiles."""
-    return _run_attention(Warehouse(spark, output_dir), materialize(read_model_inputs(spark, data_dir)), settings)
+    inputs = materialize(read_model_inputs(spark, data_dir).drop(*features.LAG_COLUMNS))
+    return _run_attention(Warehouse(spark, output_dir), inputs, settings)
 
 
 def trained_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,11 +131,8 @@ def next_month_forecast(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = saved.require_current().folder
     stored_mapping = spark.read.schema(MAPPING_SCHEMA).json((folder / MAPPING).path)
     upcoming = features.next_month_rows(monthly).join(features.with_part_range(attributes, stored_mapping), "pn")
-    forecasts = BoostedForecaster.load(folder).forecast(upcoming)
-    result = forecasts.select(
-        "pn", F.col("part_date").alias("forecast_month"), "last_month", "last_actual", *Forecast._fields
-    )
-    return warehouse.write(Layer.PREDICTIONS, "next_month_forecast", result)
+    forecasts = BoostedForecaster.load(folder).forecast(upcoming, ["pn", "forecast_month", "last_month", "last_actual"])
+    return warehouse.write(Layer.PREDICTIONS, "next_month_forecast", forecasts)
 
 
 def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,16 +169,16 @@ def _train_boosted(
 def _run_boosted(
     warehouse: Warehouse, inputs: DataFrame, mapping: DataFrame, settings: boosted.BoostedSettings
 ) -> DataFrame:
-    forecasts = _train_boosted(warehouse, inputs, mapping, settings).forecast(inputs)
-    return _store_run(warehouse, BOOSTED, forecasts.select(*ROW_COLUMNS, *Forecast._fields), settings=asdict(settings))
+    model = _train_boosted(warehouse, inputs, mapping, settings)
+    return _store_run(warehouse, BOOSTED, model.forecast(inputs, ROW_COLUMNS), settings=asdict(settings))
 
 
 def _run_attention(warehouse: Warehouse, inputs: DataFrame, settings: attention.AttentionSettings) -> DataFrame:
-    network, losses = attention.fit(inputs, settings)
+    model = AttentionForecaster.fit(inputs, settings)
     with warehouse.new_version(Layer.MODELS, ATTENTION) as folder:
-        attention.save(network, folder)
-    forecasts = attention.forecast(inputs, network, ROW_COLUMNS)
-    return _store_run(warehouse, ATTENTION, forecasts, settings=asdict(settings), epochs=losses)
+        model.save(folder)
+    details = {"settings": asdict(settings), "epochs": [losses._asdict() for losses in model.epochs]}
+    return _store_run(warehouse, ATTENTION, model.forecast(inputs, ROW_COLUMNS), **details)
 
 
 def _store_run(warehouse: Warehouse, name: str, forecasts: DataFrame, **details: Any) -> DataFrame:

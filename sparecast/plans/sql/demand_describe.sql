@@ -1,7 +1,10 @@
 -- Descriptive statistics of the monthly table.
 -- uses: demand_preparation
 WITH long AS (
-    UNPIVOT (SELECT COLUMNS(* EXCLUDE (pn, year, month, part_date, entry_month, demand_type))::DOUBLE FROM demand_preparation)
+    UNPIVOT (
+        SELECT COLUMNS(* EXCLUDE (pn, year, month, part_date, entry_month, demand_type))::DOUBLE
+        FROM demand_preparation
+    )
     ON COLUMNS(*) INTO NAME measure VALUE x
 )
 SELECT

@@ -2,7 +2,8 @@
 WITH numbered AS (
     SELECT
         *,
-        nullif(regexp_replace(regexp_extract(report_text, '^Part Number - (.*)', 1), '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') AS pn
+        regexp_extract(report_text, '^Part Number - (.*)', 1) AS stated,
+        nullif(regexp_replace(stated, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') AS pn
     FROM market_reports
 )
 SELECT

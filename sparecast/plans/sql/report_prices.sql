@@ -11,7 +11,8 @@ WITH cut AS (
     FROM report_section_rows
     WHERE section = 'Other Suggested Prices'
 ), fields AS (
-    SELECT pn, line_no, nullif(regexp_replace(COLUMNS(* EXCLUDE (pn, line_no)), '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') FROM cut
+    SELECT pn, line_no, nullif(regexp_replace(COLUMNS(* EXCLUDE (pn, line_no)), '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '')
+    FROM cut
 ), priced AS (
     SELECT
         *,

@@ -8,6 +8,7 @@ replacing, and nothing has to be deleted.
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 from typing import Any, NamedTuple
 
 from sparecast.sources.filesystem import Location
@@ -49,6 +50,15 @@ class VersionedFolder:
         """Make a completely written folder the current version."""
         (folder / MANIFEST).write_json(manifest)
 
+    def superseded(self) -> list[str]:
+        """The older folders that the current version needs no file of, for a retention job to remove."""
+        version = self.current()
+        if version is None:
+            return []
+        needed = {shard.split("/")[0] for shard in version.manifest.get("shards", {}).values()}
+        older = takewhile(lambda folder: folder.path != version.folder.path, map(self._folder, self._numbers()))
+        return [folder.path for folder in older if folder.name not in needed]
+
     def _numbers(self) -> list[int]:
         return sorted(int(name[1:]) for name in self.root.children() if re.fullmatch(r"v[0-9]+", name))
 

@@ -10,8 +10,9 @@ from sparecast.operators.quote_feed import HEADER
 from sparecast.sources.schemas import DEMAND_COUNTS, FORECAST_COLUMNS, SCHEMAS
 from tests.tables import demand_row, fixed, month, prediction_row, report_row
 
-# The last two sort one way by code point and the other way in UTF-16.
-ODD_PARTS = ["007", "7", "12E45", "ab", "AB", " AB", "", "Ø1", 'A,"B"', "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{WRENCH}"]
+# These two sort one way by code point and the other way in UTF-16.
+WIDE_PARTS = ["\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{WRENCH}"]
+ODD_PARTS = ["007", "7", "12E45", "ab", "AB", " AB", "", "Ø1", 'A,"B"', *WIDE_PARTS]
 PARTS = [*ODD_PARTS, *(f"P{number:02d}" for number in range(14))]
 HOT_PART = "HOT"
 FAMILIES = ["A3 Family", "747 Family", "A777", "E-Jet", "ERJ", "Glider", "glider", "", *(f"F{n}" for n in range(16))]
@@ -117,7 +118,7 @@ def _feed() -> list[dict]:
         '"",2024-01,1,2,3,4',
         "A,2024-1,x,,,",
         "A,2024-01 ,1,2,3,4",
-        *(f"A,2024-01,1,2,3,{number}" for number in ("2 EA", "1.5", "+1", " 1", "-", "9223372036854775808", "4\r", "٣")),
+        *(f"A,2024-01,1,2,3,{bad}" for bad in ("2 EA", "1.5", "+1", " 1", "-", "9223372036854775808", "4\r", "٣")),
     ]
     return [
         {"file_name": name, "line_no": number, "line_text": line}
@@ -136,7 +137,13 @@ def _register(chance: random.Random) -> list[dict]:
         build_year=["1990", "2004", "2004.0", " 2011\xa0", "+2018", "2026", "2027", "TBC", "NaN", "2e3", None],
         search_age=["0", "8", "15", "20", "25", "30", "14.99", "22.0001", "22.0002", "-0.5", "12 yrs", "NaN", None],
         country=["X", "x", "Y", None],
-        category=["Commercial Operator", "COMMERCIAL OPERATOR\t", "Government/Military", "Non-Commercial Operator", None],
+        category=[
+            "Commercial Operator",
+            "COMMERCIAL OPERATOR\t",
+            "Government/Military",
+            "Non-Commercial Operator",
+            None,
+        ],
         current_operator=firms,
         current_owner=firms,
         ownership_type=["Owned", "\xa0owned", "Jointly Owned", "Leased", "Sale and Leaseback", None],
@@ -172,8 +179,9 @@ def _predictions(chance: random.Random) -> list[dict]:
 def _trials(chance: random.Random) -> list[dict]:
     settings = {"d_model": [64, 128], "nhead": [4, 8], "num_layers": [2], "lr": [0.01, 0.001], "dropout": [0.1]}
     failures = [None, math.nan, math.inf, -math.inf]
+    errors = [1.5, 2, 3, *failures]
     trials = [
-        *_draw(chance, 60, sweep_id=[1, 2, 3], search_method=["Grid", "grid"], val_mae=[1.5, 2, 3, *failures], **settings),
+        *_draw(chance, 60, sweep_id=[1, 2, 3], search_method=["Grid", "grid"], val_mae=errors, **settings),
         *_draw(chance, 6, sweep_id=[3, 4], search_method=["Broken"], val_mae=failures, **settings),
     ]
     chance.shuffle(trials)

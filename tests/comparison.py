@@ -35,7 +35,7 @@ def assert_matches_definition(result: DataFrame, data_dir: str | Path, name: str
 
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by summation order."""
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
     found, expected = _sorted(found), _sorted(expected)
     for field in expected.schema:

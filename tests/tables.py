@@ -52,7 +52,7 @@ def demand_row(pn: str | None, index: int, **values: object) -> dict:
     return {"pn": pn, "provided_pn": pn, "part_date": month(index), "loaded_at": arrival, **values}
 
 
-def prediction_row(pn: str, index: int, dataset: str, actual: float | None, a: float, b: float, **values: object) -> dict:
+def prediction_row(pn: str, index: int, dataset: str, actual: float, a: float, b: float, **values: object) -> dict:
     """Both models' forecasts, with quantiles one and two units around each point."""
     offsets = {"q10": -2, "q25": -1, "q75": 1, "q90": 2}
     quantiles = {f"{model}_{name}": point + by for model, point in (("a", a), ("b", b)) for name, by in offsets.items()}

@@ -77,9 +77,9 @@ def test_the_sample_is_uniform_over_part_months(spark, medium_data):
     matched = sample.merge(market, on=["pn", "part_date", "total_sources", "market_tightness_combined"])
     assert len(matched.drop_duplicates(["pn", "part_date"])) == len(sample) == 2000
     assert (matched.companies == matched.eu_companies + matched.neu_companies).all()
-    for trait in (lambda rows: rows.part_date.map(lambda day: day.year), lambda rows: rows.market_tightness_combined < 1):
-        gaps = trait(sample).value_counts(normalize=True).sub(trait(market).value_counts(normalize=True), fill_value=0)
-        assert gaps.abs().max() < 0.05
+    for column, trait in (("part_date", lambda day: day.year), ("market_tightness_combined", lambda score: score < 1)):
+        drawn, whole = (rows[column].map(trait).value_counts(normalize=True) for rows in (sample, market))
+        assert drawn.sub(whole, fill_value=0).abs().max() < 0.05
 
 
 def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark, awkward_data, tmp_path):
@@ -105,12 +105,14 @@ def test_no_weight_beats_the_optimal_blend(spark, data):
     found = optimal_blend_weight(spark, data).first()
     plain = [mae(validation, weight) for weight in (1, 0, 0.5)]
     assert 0 <= found.weight_a <= 1
-    assert found == pytest.approx((len(validation), found.weight_a, lowest, *plain, mae(test, found.weight_a)), rel=1e-12)
+    assert found.n_rows == len(validation)
+    assert found[2:] == pytest.approx((lowest, *plain, mae(test, found.weight_a)), rel=1e-12)
 
 
 def test_the_stack_is_the_least_squares_fit_and_is_saved(spark, data, output):
     def design(rows):
-        return np.column_stack([np.ones(len(rows)), rows.pred_a, rows.pred_b, rows.a_q90 - rows.a_q10, rows.b_q90 - rows.b_q10])
+        widths = rows.a_q90 - rows.a_q10, rows.b_q90 - rows.b_q10
+        return np.column_stack([np.ones(len(rows)), rows.pred_a, rows.pred_b, *widths])
 
     validation, test = complete_predictions(data, "Validation"), complete_predictions(data, "Test")
     coefficients = np.linalg.lstsq(design(validation), validation.actual)[0]

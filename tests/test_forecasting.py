@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from sparecast.functions.forecasts import QUANTILE_LEVELS
 from sparecast.models import arima, attention, attention_network
+from sparecast.models.attention import AttentionForecaster
 from sparecast.plans import forecasting
 from sparecast.plans.evaluation import summarise_models
 from sparecast.sources.schemas import SCHEMAS
@@ -70,7 +75,8 @@ def test_the_comparison_judges_all_four_forecasters_on_the_same_rows(trained, me
     assert set(comparison) == {"boosted", "attention", "arima", "sarima"}
     assert {row.n_rows for row in comparison.values()} == {(series(medium_data).dataset == "Test").sum()}
     for name in ("boosted", "attention"):
-        assert comparison[name].mae == pytest.approx(warehouse.read_document(Layer.METRICS, f"{name}_forecaster_run")["test_mae"])
+        record = warehouse.read_document(Layer.METRICS, f"{name}_forecaster_run")
+        assert comparison[name].mae == pytest.approx(record["test_mae"])
         assert comparison[name].mae < comparison["arima"].mae
 
 
@@ -79,14 +85,17 @@ def test_trained_predictions_feed_the_scoring_jobs(trained):
     predictions = warehouse.read(Layer.PREDICTIONS, "model_predictions")
     assert predictions.schema == SCHEMAS["model_predictions"]
     test_mae = by_key(summarise_models(predictions), "dataset", "metric")["Test", "mae"]
-    assert (test_mae.model_a, test_mae.model_b) == pytest.approx((comparison["boosted"].mae, comparison["attention"].mae))
+    assert test_mae.model_a == pytest.approx(comparison["boosted"].mae)
+    assert test_mae.model_b == pytest.approx(comparison["attention"].mae)
 
 
-def test_the_saved_network_forecasts_what_the_trained_one_did(spark, trained, medium_data):
+def test_the_saved_network_forecasts_the_same_however_series_are_cut(spark, trained, medium_data, configure):
     warehouse, _ = trained
-    network = attention.load(warehouse.versions(Layer.MODELS, forecasting.ATTENTION).require_current().folder)
-    again = attention.forecast(forecasting.read_model_inputs(spark, medium_data), network, forecasting.ROW_COLUMNS)
-    pd.testing.assert_frame_equal(table(again), table(warehouse.read(Layer.PREDICTIONS, forecasting.ATTENTION)), atol=1e-5)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    model = AttentionForecaster.load(warehouse.versions(Layer.MODELS, forecasting.ATTENTION).require_current().folder)
+    again = model.forecast(forecasting.read_model_inputs(spark, medium_data), forecasting.ROW_COLUMNS)
+    stored = warehouse.read(Layer.PREDICTIONS, forecasting.ATTENTION)
+    pd.testing.assert_frame_equal(table(again), table(stored), atol=1e-5)
 
 
 def test_next_month_uses_the_saved_model_and_stays_near_recent_demand(spark, trained, medium_data):
@@ -105,9 +114,11 @@ def test_the_reloaded_model_forecasts_a_month_from_its_past_as_it_did_in_trainin
     rows = [{**row, "eu_inquiries": 0} for row in tables["demand_detail"]]
     before = [row for row in rows if row["part_date"] != month(58)]
     full = write_tables(tmp_path / "full", **tables | {"demand_detail": rows})
-    earlier = write_tables(tmp_path / "earlier", **tables | {"demand_detail": [*before, demand_row("UNSEEN", 3, eu_companies=4)]})
+    unseen = demand_row("UNSEEN", 3, eu_companies=4)
+    earlier = write_tables(tmp_path / "earlier", **tables | {"demand_detail": [*before, unseen]})
 
-    in_training = table(forecasting.boosted_quantile_forecast(spark, full, output).where("month_index = 58 and pn != 'ONCE'"))
+    all_months = forecasting.boosted_quantile_forecast(spark, full, output)
+    in_training = table(all_months.where("month_index = 58 and pn != 'ONCE'"))
     ahead = table(forecasting.next_month_forecast(spark, earlier, output)).set_index("pn")
     np.testing.assert_allclose(ahead.loc[in_training.pn, QUANTILES], in_training[QUANTILES], rtol=1e-12)
 
@@ -137,12 +148,20 @@ def test_changing_the_test_targets_changes_no_forecast_made_before_them(spark, a
 def test_series_too_short_to_train_on_still_get_forecasts(spark, tmp_path, months):
     rows = [demand_row("A", index, eu_companies=9) for index in range(months)]
     data = write_tables(tmp_path, **{name: [] for name in SCHEMAS} | {"demand_detail": rows})
-    for job, expected in (*((job, months) for job in MODELS.values()), (forecasting.next_month_forecast, min(months, 1))):
+    row_counts = dict.fromkeys(MODELS.values(), months) | {forecasting.next_month_forecast: min(months, 1)}
+    for job, expected in row_counts.items():
         forecasts = job(spark, data).toPandas()
         assert len(forecasts) == expected
         assert_sound(forecasts)
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    network = attention.Network.untrained(attention.DEFAULT_SETTINGS)
+    shipped = cloudpickle.dumps([network, attention._run_task, attention._predict, arima.forecast_histories])
+    load = "import pickle, sys; sys.modules['sparecast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True)
+
+
 def test_the_networks_gradient_equals_finite_differences():
     random = np.random.default_rng(0)
     shapes = attention_network.weight_shapes(months=4, channels=3, context=2, width=6, layers=2, outputs=5)
@@ -168,15 +187,22 @@ def test_arima_beats_repeating_the_last_value_and_fits_long_series(spark, medium
     assert (rows.dataset == "Test").all() and len(rows) == 2 * (truth.dataset == "Test").sum()
     assert not rows[rows.n_history >= 48].used_fallback.any()
     for _, own in rows.groupby("model"):
-        assert ((own.prediction - own.actual).abs() / own.scale).mean() < ((own.fallback - own.actual).abs() / own.scale).mean()
+        fitted, repeated = (((own[name] - own.actual).abs() / own.scale).mean() for name in ("prediction", "fallback"))
+        assert fitted < repeated
 
 
 def test_arima_on_constant_short_falling_and_seasonal_series(spark, tmp_path):
     season = [0, 0, 10, 40, 90, 40, 10, 0, 0, 5, 60, 5]
-    demand = {"flat": [7] * 40 + [0, 99, 0], "new": [5, 6], "short": [1, 8, 2, 2, 2], "falling": [*range(200, -1, -5), 0, 0, 0]}
-    demand["seasonal"] = season * 4 + season[:5]
+    demand = {
+        "flat": [7] * 40 + [0, 99, 0],
+        "new": [5, 6],
+        "short": [1, 8, 2, 2, 2],
+        "falling": [*range(200, -1, -5), 0, 0, 0],
+        "seasonal": season * 4 + season[:5],
+    }
     rows = [demand_row(pn, index, eu_companies=n) for pn, values in demand.items() for index, n in enumerate(values)]
-    found = by_key(forecasting.per_part_arima(spark, write_tables(tmp_path, demand_detail=rows)), "pn", "model", "horizon")
+    data = write_tables(tmp_path, demand_detail=rows)
+    found = by_key(forecasting.per_part_arima(spark, data), "pn", "model", "horizon")
     for model in arima.SPECIFICATIONS:
         assert [found["flat", model, step][-3:] for step in (1, 2, 3)] == [(40, 7, False)] * 3
         assert [found["new", model, step][-4:] for step in (1, 2)] == [(5, 0, 0, True), (6, 0, 0, True)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,17 +24,22 @@ def number(value):
     return F.lit(value).cast("double")
 
 
+def unreadable(*texts):
+    return dict.fromkeys(texts)
+
+
 @pytest.mark.parametrize(
     ("parse", "cases"),
     [
         (text.strip, {"\t\xa0 a  b\r\n": "a  b", "\N{IDEOGRAPHIC SPACE}": "", None: None}),
-        (text.folded, {" Sale And Leaseback\xa0": "sale and leaseback", None: ""}),
-        (text.parse_decimal, {"2004.0": 2004, "-0.5": -0.5, "+7": 7, **dict.fromkeys(["NaN", "1e3", "2d", "1.", "1\n", ""])}),
-        (text.parse_integer, {"007": 7, "-3": -3, **dict.fromkeys(["1.0", "2147483648", " 1"])}),
-        (dates.parse_month, {"2024-02": dt.date(2024, 2, 1), **dict.fromkeys(["2024-13", "2024-2", "2024-02-01", "2024"])}),
-        (dates.parse_iso_date, {"2020-02-29 08:00:00": dt.date(2020, 2, 29), **dict.fromkeys(["2019-02-29", "2019-02"])}),
-        (dates.parse_short_date, {"12/31/99": dt.date(2099, 12, 31), **dict.fromkeys(["02/30/24", "1/2/24", "01/02/2024"])}),
-        (dates.parse_short_month, {"11/25": dt.date(2025, 11, 1), **dict.fromkeys(["13/25", "12 Mo. Avg."])}),
+        (partial(text.is_label, label="owned"), {"\tOWNED\xa0": True, "Jointly Owned": False, None: False}),
+        (partial(text.mentions, word="lease"), {"Sale And Leaseback": True, "Owned": False, None: False}),
+        (text.parse_decimal, {"2004.0": 2004, "-0.5": -0.5, "+7": 7} | unreadable("NaN", "1e3", "2d", "1.", "1\n", "")),
+        (text.parse_integer, {"007": 7, "-3": -3} | unreadable("1.0", "2147483648", " 1")),
+        (dates.parse_month, {"2024-02": dt.date(2024, 2, 1)} | unreadable("2024-13", "2024-2", "2024-02-01", "2024")),
+        (dates.parse_iso_date, {"2020-02-29 08:00:00": dt.date(2020, 2, 29)} | unreadable("2019-02-29", "2019-02")),
+        (dates.parse_short_date, {"12/31/99": dt.date(2099, 12, 31)} | unreadable("02/30/24", "1/2/24", "01/02/2024")),
+        (dates.parse_short_month, {"11/25": dt.date(2025, 11, 1)} | unreadable("13/25", "12 Mo. Avg.")),
     ],
 )
 def test_text_is_read_strictly(spark, parse, cases):

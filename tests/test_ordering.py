@@ -14,7 +14,8 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 CHANCE = random.Random(11)
 GROUPS = ["alone", *["hot"] * 600, *CHANCE.choices(["a", "m", "z"], k=200)]
-ROWS = [(group, place, CHANCE.randint(-50, 50)) for group, place in zip(GROUPS, CHANCE.sample(range(5000), len(GROUPS)))]
+PLACES = CHANCE.sample(range(5000), len(GROUPS))
+ROWS = [(group, place, CHANCE.randint(-50, 50)) for group, place in zip(GROUPS, PLACES)]
 
 
 @pytest.fixture

@@ -40,7 +40,8 @@ def test_narrower_numbers_are_widened_and_extra_columns_dropped(spark, tmp_path)
 
 
 def test_a_csv_sheet_is_read_by_header_with_part_numbers_as_text(spark, tmp_path):
-    (tmp_path / "pn_assignments.csv").write_bytes(b'app_code,note,pn,type_code\r\n"A,""3""",x,007,\r\n_,y,12E45,RTB\r\n')
+    content = b'app_code,note,pn,type_code\r\n"A,""3""",x,007,\r\n_,y,12E45,RTB\r\n'
+    (tmp_path / "pn_assignments.csv").write_bytes(content)
     rows = read_table(spark, str(tmp_path), "pn_assignments").collect()
     assert rows == [("007", None, 'A,"3"'), ("12E45", "RTB", "_")]
 
@@ -129,7 +130,8 @@ def test_a_table_that_fails_its_checks_is_not_published(spark, output):
 @pytest.fixture
 def tens(spark, output):
     """A table of the numbers 0 to 29, with a shard for each ten."""
-    table = MergeTable(Warehouse(spark, output).versions(Layer.PROCESSED, "tens"), spark.range(0).schema, F.expr("id div 10"))
+    versions = Warehouse(spark, output).versions(Layer.PROCESSED, "tens")
+    table = MergeTable(versions, spark.range(0).schema, F.expr("id div 10"))
     table.merge(spark.range(30), DataFrame.unionByName, "feed", 4)
     return table
 
@@ -141,6 +143,13 @@ def test_a_merge_rewrites_only_the_shards_it_touches(spark, tens):
     assert sorted(row.id for row in tens.read().collect()) == sorted([*range(30), *range(25, 35)])
 
 
+def test_a_version_is_superseded_only_when_none_of_its_shards_is_in_use(spark, tens):
+    tens.merge(spark.range(15), DataFrame.unionByName, "feed", 5)
+    assert tens.versions.superseded() == []
+    tens.merge(spark.range(15, 30), DataFrame.unionByName, "feed", 6)
+    assert [Path(path).name for path in tens.versions.superseded()] == ["v00001"]
+
+
 def test_a_load_counts_once_and_a_feed_cannot_go_back(spark, tens):
     assert not tens.merge(spark.range(30), DataFrame.unionByName, "feed", 4)
     with pytest.raises(DataCheckError, match="went back"):

@@ -66,7 +66,8 @@ def test_each_stage_stores_the_rows_of_its_job(resumed_run, awkward_data, stage)
 
 
 def test_only_the_unfinished_stage_is_written_again(spark, resumed_run, awkward_data):
-    assert_matches_definition(end_to_end_run(spark, awkward_data, resumed_run.root.path), awkward_data, "end_to_end_run")
+    third_run = end_to_end_run(spark, awkward_data, resumed_run.root.path)
+    assert_matches_definition(third_run, awkward_data, "end_to_end_run")
     versions = {stage: folder(resumed_run, layer, stage).name for stage, layer in STAGES.items()}
     assert versions == dict.fromkeys(STAGES, "v00001") | {"market_tightness": "v00002"}
 
@@ -81,7 +82,8 @@ def test_the_run_reports_its_figures(resumed_run, awkward_data):
     unplaced = sum(row["pn"] is None or row["part_date"] is None for row in TABLES["demand_detail"])
     datasets, sizes = column("scored_market", "dataset"), column("fleet_enrichment", "fam_fleet_count")
     squeezes = defined(awkward_data, "squeeze_summary").to_pylist()
-    thresholds = {row["buyers"]: row["company_threshold"] for row in squeezes} | {"sources": squeezes[0]["source_threshold"]}
+    thresholds = {row["buyers"]: row["company_threshold"] for row in squeezes}
+    thresholds["sources"] = squeezes[0]["source_threshold"]
     assert report("demand_preparation") == {"rows_without_pn_or_part_date": unplaced}
     assert report("fleet_cleaning") == Counter(column("fleet_cleaning", "status"))
     assert report("catalog_best_code") == {
@@ -102,19 +104,22 @@ def test_the_run_hands_over_csv_sheets(resumed_run, awkward_data):
     assert order == sorted((row["demand_type"], round(row["adi"], 4)) for row in exact)
     assert all(float(row["std_demand"]) == round(float(row["std_demand"]), 2) for row in parts if row["std_demand"])
 
-    families = [row["aircraft_family"] for row in sheet(folder(resumed_run, Layer.PROCESSED, "fleet_family_features_csv"))]
+    features = sheet(folder(resumed_run, Layer.PROCESSED, "fleet_family_features_csv"))
+    families = [row["aircraft_family"] for row in features]
     assert families == sorted(defined(awkward_data, "fleet_family_features")["aircraft_family"].to_pylist())
 
     summaries = folder(resumed_run, Layer.METRICS, "model_summary_csv")
     assert [len(sheet(summaries / f"dataset={name}")) for name in ("Train", "Validation", "Test")] == [17] * 3
     assert len(list(summaries.glob("*/*.csv"))) == 3
 
-    final, expected = sheet(folder(resumed_run, Layer.FINAL, "streamlined_results_csv")), defined(awkward_data, "streamlined_results")
+    final = sheet(folder(resumed_run, Layer.FINAL, "streamlined_results_csv"))
+    expected = defined(awkward_data, "streamlined_results")
     assert (len(final), list(final[0])) == (expected.num_rows, expected.column_names)
 
 
 def test_a_bad_input_schema_stops_the_run_before_it_writes(spark, tmp_path, output):
-    data = write_tables(tmp_path / "data", **{name: rows for name, rows in TABLES.items() if name != "model_predictions"})
+    sound = {name: rows for name, rows in TABLES.items() if name != "model_predictions"}
+    data = write_tables(tmp_path / "data", **sound)
     pq.write_table(pa.table({"pn": ["007"]}), Path(data, "model_predictions.parquet"))
     with pytest.raises(SchemaError, match="model_predictions"):
         end_to_end_run(spark, data, output)
@@ -138,7 +143,8 @@ def test_an_enrichment_that_multiplies_rows_is_not_published(spark, tmp_path, ou
 
 def test_loads_are_merged_once_through_stops_and_half_arrived_months(spark, tmp_path, output):
     name, mid_month = "incremental_demand_merge", dt.datetime(2025, 11, 1, 3)
-    data = write_tables(tmp_path, demand_detail=[row for row in TABLES["demand_detail"] if row["loaded_at"] < mid_month])
+    early = [row for row in TABLES["demand_detail"] if row["loaded_at"] < mid_month]
+    data = write_tables(tmp_path, demand_detail=early)
     versions = Warehouse(spark, output).versions(Layer.PROCESSED, "monthly_demand_by_load")
 
     with stopped_before_publishing("monthly_demand_by_load/v00002"), pytest.raises(Stop):
@@ -161,7 +167,8 @@ def test_the_report_upsert_can_be_stopped_and_repeated(spark, awkward_data, outp
         reports.report_demand_upsert(spark, awkward_data, output)
     assert all(shard.startswith("v00001/") for shard in versions.current().manifest["shards"].values())
     for _ in range(2):
-        assert_matches_definition(reports.report_demand_upsert(spark, awkward_data, output), awkward_data, "report_demand_upsert")
+        upserted = reports.report_demand_upsert(spark, awkward_data, output)
+        assert_matches_definition(upserted, awkward_data, "report_demand_upsert")
 
 
 def test_ingesting_reports_twice_stores_each_row_once(spark, awkward_data, output):
