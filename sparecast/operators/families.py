@@ -26,6 +26,23 @@ ALL, COMMERCIAL, MAJOR = "all", "commercial", "major"
 # A family belongs to the commercial scope if airlines fly more than this share of it.
 COMMERCIAL_SCOPE_SHARE = 0.9
 
+# A family is mostly leased or mostly owned above these shares.
+MOSTLY_LEASED = 0.5
+MOSTLY_OWNED = 0.8
+
+# Teardown-age shares: still young below the first, ripe above the second, in demand now above the third.
+STILL_YOUNG = 0.15
+RIPE = 0.25
+IN_DEMAND_NOW = 0.3
+
+# Commercial shares: mostly government below the first, mostly commercial above the second.
+MOSTLY_GOVERNMENT = 0.3
+MOSTLY_COMMERCIAL = 0.7
+
+# A family is growing above this share of aircraft under 8 years, and retiring above that share from 25.
+GROWING_SHARE = 0.3
+RETIRING_SHARE = 0.2
+
 # The features that are checked for redundancy, and the sizes of correlation that matter.
 KEY_FEATURES = (
     "age_mean",
@@ -79,10 +96,10 @@ def watchlists(families: DataFrame, majors: DataFrame) -> DataFrame:
     major, teardown = F.col("is_major"), F.col(TEARDOWN_SHARE)
     # Who qualifies for each list, and how long it is.
     lists = {
-        "high_lease": (F.col("share_leased") > 0.5, 10),
-        "high_ownership": (F.col("share_owned") > 0.8, 10),
-        "immediate_demand": (major & (teardown > 0.3), 5),
-        "growth_opportunity": (major & (teardown < 0.15), 5),
+        "high_lease": (F.col("share_leased") > MOSTLY_LEASED, 10),
+        "high_ownership": (F.col("share_owned") > MOSTLY_OWNED, 10),
+        "immediate_demand": (major & (teardown > IN_DEMAND_NOW), 5),
+        "growth_opportunity": (major & (teardown < STILL_YOUNG), 5),
     }
     rules = {name: rule for name, (rule, _) in lists.items()}
     sizes = {name: size for name, (_, size) in lists.items()}
@@ -122,9 +139,9 @@ def largest_family_segments(families: DataFrame, size: int = 20) -> DataFrame:
     """The largest families with their age structure, life-cycle stage and market segment."""
     teardown, commercial = F.col(TEARDOWN_SHARE), F.col("share_commercial")
     segment = (
-        F.when((teardown > 0.25) & (commercial > 0.7), "prime")
-        .when((teardown < 0.25) & (commercial > 0.7), "growth")
-        .when((teardown > 0.25) & (commercial < 0.3), "government")
+        F.when((teardown > RIPE) & (commercial > MOSTLY_COMMERCIAL), "prime")
+        .when((teardown < RIPE) & (commercial > MOSTLY_COMMERCIAL), "growth")
+        .when((teardown > RIPE) & (commercial < MOSTLY_GOVERNMENT), "government")
         .otherwise("none")
     )
     described = families.select(
@@ -135,8 +152,8 @@ def largest_family_segments(families: DataFrame, size: int = 20) -> DataFrame:
         *(f"age_{band}_share" for band in ("0_8", "8_15", "15_25", "25_plus")),
         "share_commercial",
         "share_leased",
-        (F.col("age_0_8_share") > 0.3).alias("is_growing"),
-        (F.col("age_25_plus_share") > 0.2).alias("is_retiring"),
+        (F.col("age_0_8_share") > GROWING_SHARE).alias("is_growing"),
+        (F.col("age_25_plus_share") > RETIRING_SHARE).alias("is_retiring"),
         segment.alias("segment"),
     )
     return top_rows(described, _largest_first(), size, "size_rank")

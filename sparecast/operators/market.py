@@ -59,36 +59,43 @@ def companies(buyers: str) -> Column:
     return F.col(f"{buyers}_companies")
 
 
-def tightness_category(tightness: Column) -> Column:
+def tightness(buyers: str) -> Column:
+    """Asking companies per seller. Adding one to the divisor allows for a market without sellers."""
+    return companies(buyers) / (F.col("total_sources") + 1)
+
+
+def tightness_category(score: Column) -> Column:
     """The category that a tightness falls into; null for null."""
-    limits_reached = sum((tightness >= limit).cast("int") for limit in CATEGORY_LIMITS)
+    limits_reached = sum((score >= limit).cast("int") for limit in CATEGORY_LIMITS)
     return F.get(F.lit(CATEGORIES), limits_reached)
 
 
 def with_pressure(monthly: DataFrame) -> DataFrame:
-    """Add the measures that a month's own counts give. Adding one to each divisor allows for no sellers."""
-    sources, stock = F.col("total_sources") + 1, F.col("total_quantity") + 1
-    asking = {buyers: companies(buyers) for buyers in BUYERS}
+    """Add the measures that a month's own counts give."""
+    stock = F.col("total_quantity")
     return monthly.withColumns(
         {
-            **{f"market_tightness_{buyers}": count / sources for buyers, count in asking.items()},
-            **{f"stock_adjusted_tightness_{buyers}": count / stock for buyers, count in asking.items()},
-            "eu_demand_ratio": asking["eu"] / (asking["combined"] + 1),
-            "qty_per_source": F.col("total_quantity") / sources,
-            "tightness_category": tightness_category(asking["combined"] / sources),
+            **{f"market_tightness_{buyers}": tightness(buyers) for buyers in BUYERS},
+            **{f"stock_adjusted_tightness_{buyers}": companies(buyers) / (stock + 1) for buyers in BUYERS},
+            "eu_demand_ratio": companies("eu") / (companies("combined") + 1),
+            "qty_per_source": stock / (F.col("total_sources") + 1),
+            "tightness_category": tightness_category(tightness("combined")),
         }
     )
 
 
-def with_own_history(pressure: DataFrame) -> DataFrame:
-    """Add each part's mean tightness up to and including the month, and the month's ratio to it."""
+def with_own_history(monthly: DataFrame) -> DataFrame:
+    """Add each part's mean tightness up to and including the month, and the month's ratio to it.
+
+    This shuffles, so apply it before ``with_pressure``, while the rows are still narrow.
+    """
     so_far = Window.partitionBy("pn").orderBy("part_date").rowsBetween(Window.unboundedPreceding, 0)
     averages, ratios = {}, {}
     for buyers in BUYERS:
-        tightness, average = F.col(f"market_tightness_{buyers}"), f"avg_tightness_by_part_{buyers}"
-        averages[average] = F.avg(tightness).over(so_far)
-        ratios[f"relative_market_tightness_{buyers}"] = tightness / (F.col(average) + HISTORY_FLOOR)
-    return pressure.withColumns(averages).withColumns(ratios)
+        score, average = tightness(buyers), f"avg_tightness_by_part_{buyers}"
+        averages[average] = F.avg(score).over(so_far)
+        ratios[f"relative_market_tightness_{buyers}"] = score / (F.col(average) + HISTORY_FLOOR)
+    return monthly.withColumns(averages).withColumns(ratios)
 
 
 def squeeze_thresholds(monthly: DataFrame) -> Thresholds:
@@ -114,7 +121,7 @@ def with_squeeze_flags(monthly: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 def market_table(monthly: DataFrame, thresholds: Thresholds) -> DataFrame:
     """All tightness measures for every part-month."""
-    return with_squeeze_flags(with_own_history(with_pressure(monthly)), thresholds).select(*MARKET_COLUMNS)
+    return with_squeeze_flags(with_pressure(with_own_history(monthly)), thresholds).select(*MARKET_COLUMNS)
 
 
 def category_mix(market: DataFrame) -> DataFrame:
@@ -141,7 +148,7 @@ def summarise_squeezes(market: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Per group of buyers: how common squeezes and very tight markets are."""
 
     def figures(buyers: str) -> Column:
-        squeezed, tightness = F.col(f"is_market_squeeze_{buyers}") == 1, F.col(f"market_tightness_{buyers}")
+        squeezed, score = F.col(f"is_market_squeeze_{buyers}") == 1, F.col(f"market_tightness_{buyers}")
         return F.struct(
             F.lit(buyers).alias("buyers"),
             total(companies(buyers)).alias("companies"),
@@ -150,8 +157,8 @@ def summarise_squeezes(market: DataFrame, thresholds: Thresholds) -> DataFrame:
             F.count_if(squeezed).alias("squeeze_rows"),
             F.count_distinct(F.when(squeezed, F.col("pn"))).alias("squeeze_parts"),
             percent(F.count_if(squeezed), row_count()).alias("squeeze_pct"),
-            F.count_if(tightness > CATEGORY_LIMITS[-1]).alias("very_tight_rows"),
-            F.avg(tightness).alias("avg_tightness"),
+            F.count_if(score > CATEGORY_LIMITS[-1]).alias("very_tight_rows"),
+            F.avg(score).alias("avg_tightness"),
             F.avg(f"stock_adjusted_tightness_{buyers}").alias("avg_stock_tightness"),
             (total("neu_companies") / (total("eu_companies") + 1)).alias("neu_per_eu"),
         )

@@ -24,8 +24,9 @@ def value_counts(frame: DataFrame, columns: Sequence[str], name: str = "n_rows")
 
 
 def with_share(counts: DataFrame, count: str, name: str, scale: int = 1) -> DataFrame:
-    """Add each row's part of the sum of ``count`` over all rows."""
-    with_sum = with_constants(counts, counts.agg(F.sum(count).alias("_sum")))
+    """Add each row's part of the sum of ``count`` over all rows. The counts are computed only once."""
+    stored = materialize(counts)
+    with_sum = with_constants(stored, stored.agg(F.sum(count).alias("_sum")))
     return with_sum.withColumn(name, F.try_divide(count, "_sum") * scale).drop("_sum")
 
 

@@ -30,8 +30,10 @@ RECORD_SCHEMA = StructType(
     ]
 )
 
-# A field and its comma. The quantifiers are possessive, so that a long field needs no backtracking.
-FIELD = r'("(?:[^"]++|"")*+"|[^",]*+),'
+# A field with its comma, and the same capturing the text inside any quotes of a line known to be sound.
+# The quantifiers are possessive, so that a long field needs no backtracking.
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+),'
+FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
@@ -39,8 +41,9 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     terminated = F.concat("line_text", F.lit(","))
     is_sound = terminated.rlike(rf"\A(?:{FIELD}){{{len(RECORD_SCHEMA)}}}\z")
     records = lines.where(~F.col("line_text").isin("", HEADER))
-    split = evaluate_once(records, {"fields": F.when(is_sound, F.regexp_extract_all(terminated, F.lit(FIELD), 1))})
-    texts = {name: _unquoted(F.get("fields", place)) for place, name in enumerate(RECORD_SCHEMA.names)}
+    contents = F.regexp_extract_all(terminated, F.lit(FIELD_CONTENT), 1)
+    split = evaluate_once(records, {"fields": F.when(is_sound, contents)})
+    texts = {name: F.get("fields", place) for place, name in enumerate(RECORD_SCHEMA.names)}
     values = {field.name: _typed(texts[field.name], field.dataType) for field in RECORD_SCHEMA}
     reason = (
         F.when(F.col("fields").isNull(), "bad_shape")
@@ -59,14 +62,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
 def _typed(text: Column, data_type: DataType) -> Column:
     if data_type == DateType():
         return parse_month(text)
     if data_type == LongType():
         return whole_match(text, "-?[0-9]+").try_cast(data_type)
-    return text
+    return F.replace(text, F.lit('""'), F.lit('"'))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sparecast.functions.arithmetic import row_count, total
 from sparecast.functions.dates import parse_month
 from sparecast.operators.classification import UNKNOWN
-from sparecast.operators.demand import dated_rows
 from sparecast.operators.frames import with_constants
 from sparecast.sources.schemas import QUOTE_QUANTITIES, QUOTE_STOCKS
 
@@ -16,11 +15,16 @@ QUOTE_KEY = ["pn", "quote_month"]
 
 
 def tracked_spellings(detail: DataFrame) -> DataFrame:
-    """Each spelling that has demand data, as ``pn``, with its first and last month."""
+    """Each spelling that has dated demand rows, as ``pn``, with its period and its smallest stripped number."""
     return (
-        dated_rows(detail, "provided_pn")
-        .groupBy(F.col("provided_pn").alias("pn"))
-        .agg(F.min("part_date").alias("first_month"), F.max("part_date").alias("last_month"))
+        detail.groupBy("provided_pn")
+        .agg(
+            F.min("pn").alias("stripped_pn"),
+            F.min("part_date").alias("first_month"),
+            F.max("part_date").alias("last_month"),
+        )
+        .dropna(subset=["provided_pn", "first_month"])
+        .withColumnRenamed("provided_pn", "pn")
     )
 
 
@@ -62,16 +66,15 @@ def within_period(totals: DataFrame) -> DataFrame:
     return totals.where("in_period").drop("in_period")
 
 
-def fill_rate_by_tightness(quote_totals: DataFrame, detail: DataFrame, market: DataFrame) -> DataFrame:
+def fill_rate_by_tightness(quote_totals: DataFrame, tracked: DataFrame, market: DataFrame) -> DataFrame:
     """Quantity quoted over quantity requested, per tightness category of the part's market in that month."""
-    stripped = detail.groupBy(F.col("provided_pn").alias("pn")).agg(F.min(detail["pn"]).alias("stripped_pn"))
     categories = market.select(
         F.col("pn").alias("stripped_pn"), F.col("part_date").alias("quote_month"), "tightness_category"
     )
     quantities = [F.sum(name).alias(name) for name in QUOTE_QUANTITIES]
     # A part may have any number of spellings, so they are summed before they meet its market row.
     return (
-        quote_totals.join(stripped, "pn", "left")
+        quote_totals.join(tracked, "pn")
         .groupBy("stripped_pn", "quote_month")
         .agg(row_count().alias("n_rows"), *quantities)
         .join(categories, ["stripped_pn", "quote_month"], "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import total
@@ -46,8 +46,8 @@ def estimate_overlap(demand: DataFrame, catalog: DataFrame, sketch_bits: int = S
         *(total(f"{side}_rows").alias(f"{side}_rows") for side in sides),
         *(F.theta_union_agg(side, sketch_bits).alias(side) for side in sides),
     )
-    sizes = [_size(F.col(side)) for side in sides]
-    shared = F.least(_size(F.theta_intersection("demand", "catalog")), *sizes)
+    sizes = [F.theta_sketch_estimate(side) for side in sides]
+    shared = F.least(F.theta_sketch_estimate(F.theta_intersection("demand", "catalog")), *sizes)
     estimates = [estimate.alias(name) for name, estimate in zip(ESTIMATES, [*sizes, shared])]
     estimated = materialize(merged.select("demand_rows", "catalog_rows", *estimates))
 
@@ -55,7 +55,3 @@ def estimate_overlap(demand: DataFrame, catalog: DataFrame, sketch_bits: int = S
     if larger <= 2**sketch_bits or smaller * 2**sketch_bits / larger >= MIN_SAMPLED_PARTS:
         return estimated
     return with_constants(estimated.drop(*ESTIMATES), overlap(demand, catalog).select(*ESTIMATES))
-
-
-def _size(sketch: Column) -> Column:
-    return F.theta_sketch_estimate(sketch)

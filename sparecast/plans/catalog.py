@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from sparecast.operators import catalog, profiling
 from sparecast.operators.demand import dated_rows, demand_parts
 from sparecast.operators.sketches import estimate_overlap
+from sparecast.sources.schemas import SHEET_TITLES
 from sparecast.sources.tables import read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
-# The headers under which the catalog is handed over.
-CSV_HEADERS = {"pn": "P/N", "type_code": "P/N Type Code", "app_code": "P/N Application Code"}
-
 
 def store_best_codes(warehouse: Warehouse, assignments: DataFrame) -> DataFrame:
     """Store one pair of codes per part, and report how far that shrinks the catalog."""
@@ -39,9 +37,10 @@ def catalog_match(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def catalog_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the catalog over as CSV files, and count each distinct row as the receiver will read it."""
-    sheet = _assignments(spark, data_dir).withColumnsRenamed(CSV_HEADERS)
+    titles = SHEET_TITLES["pn_assignments"]
+    sheet = _assignments(spark, data_dir).withColumnsRenamed(titles)
     received = Warehouse(spark, output_dir).write(Layer.FINAL, "catalog_csv", sheet, "csv")
-    return profiling.value_counts(received.toDF(*CSV_HEADERS), list(CSV_HEADERS))
+    return profiling.value_counts(received.toDF(*titles), list(titles))
 
 
 def catalog_dominant_code(spark: SparkSession, data_dir: str) -> DataFrame:

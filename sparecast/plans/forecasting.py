@@ -22,6 +22,7 @@ from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
+MODEL_INPUTS = ("demand_detail", "pn_assignments", "app_family_map", "fleet_register")
 ROW_COLUMNS = [*PREDICTION_KEY, "dataset", "actual"]
 
 BOOSTED, ATTENTION = "boosted_forecaster", "attention_forecaster"

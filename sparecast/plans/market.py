@@ -68,8 +68,8 @@ def market_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Give histograms of the five main market measures."""
     measures = [*OVERALL_TIGHTNESS, "relative_market_tightness_combined", "eu_demand_ratio", "qty_per_source"]
-    values = materialize(market.with_own_history(_pressure(spark, data_dir)).select(*measures))
-    return profiling.histograms(values, measures, bins)
+    scored = market.with_pressure(market.with_own_history(read_market_counts(spark, data_dir)))
+    return profiling.histograms(materialize(scored.select(*measures)), measures, bins)
 
 
 def market_sample(spark: SparkSession, data_dir: str, size: int = 2000, seed: int = 42) -> DataFrame:

@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from sparecast.operators import quote_feed, quotes
-from sparecast.operators.demand import monthly_totals
-from sparecast.operators.market import MARKET_COUNTS, with_pressure
+from sparecast.operators.market import with_pressure
+from sparecast.plans.market import read_market_counts
 from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
 
+def read_tracked_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings whose quotes count, materialized because their period is read first."""
+    return materialize(quotes.tracked_spellings(read_table(spark, data_dir, "demand_detail")))
+
+
 def monthly_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sum the quotes per tracked part and month, within the period that the demand data covers.
 
     Quotes with an unreadable month go to the quarantine layer.
     """
     name, warehouse, passed = "monthly_quotes", Warehouse(spark, output_dir), Observation()
-    raw = read_table(spark, data_dir, "market_quotes")
-    tracked = materialize(quotes.tracked_spellings(read_table(spark, data_dir, "demand_detail")))
+    raw, tracked = read_table(spark, data_dir, "market_quotes"), read_tracked_spellings(spark, data_dir)
     totals = quotes.tracked_quote_totals(raw, tracked).observe(passed, *quotes.filter_counts())
     with warehouse.draft(Layer.PROCESSED, name, quotes.within_period(totals).drop("n_quotes")) as stored:
         warehouse.write(Layer.QUARANTINE, "quotes_without_month", quotes.unreadable_quotes(raw))
@@ -29,10 +33,9 @@ def monthly_quotes(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def quote_fill_by_tightness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the requested quantity gets quoted in loose and in tight markets."""
-    detail = read_table(spark, data_dir, "demand_detail")
-    totals = quotes.tracked_quote_totals(read_table(spark, data_dir, "market_quotes"), quotes.tracked_spellings(detail))
-    market = with_pressure(monthly_totals(detail, MARKET_COUNTS))
-    return quotes.fill_rate_by_tightness(quotes.within_period(totals), detail, market)
+    raw, tracked = read_table(spark, data_dir, "market_quotes"), read_tracked_spellings(spark, data_dir)
+    totals = quotes.within_period(quotes.tracked_quote_totals(raw, tracked))
+    return quotes.fill_rate_by_tightness(totals, tracked, with_pressure(read_market_counts(spark, data_dir)))
 
 
 def quote_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -84,3 +84,26 @@ SCHEMAS = {
     "app_family_map": StructType(_fields(StringType(), "app_code", "aircraft_family")),
     "major_families": StructType(_fields(StringType(), "aircraft_family")),
 }
+
+# The titles that columns carry in the suppliers' CSV sheets.
+SHEET_TITLES = {
+    "demand_detail": {
+        "pn": "Stripped Part Number",
+        "provided_pn": "Provided Part Number",
+        "part_date": "Part Date",
+        "eu_companies": "End User Companies",
+        "eu_inquiries": "End User Inquiries",
+        "neu_companies": "Non-End User Companies",
+        "total_sources": "Total Sources",
+        "total_quantity": "Total Quantity",
+    },
+    "pn_assignments": {"pn": "P/N", "type_code": "P/N Type Code", "app_code": "P/N Application Code"},
+    "market_quotes": {
+        "pn": "P/N",
+        "month_text": "DATE",
+        "qty_requested": "Qty Requested",
+        "qty_quoted": "Qty Quoted",
+        "stock_ready": "STOCK_READY",
+        "stock_not_ready": "STOCK_NOT_READY",
+    },
+}

@@ -1,21 +1,22 @@
 """The input tables of a data folder, read under their declared schemas.
 
-A table is ``<name>.parquet`` or, for sheets exported from a workbook, ``<name>.csv`` with the
-column names as its header. Either may be one file or a folder of files. The market reports and the
-quote feed may also be left as they were downloaded, in a folder ``<name>``.
+A table is ``<name>.parquet`` or, for sheets exported from a workbook, ``<name>.csv`` with a
+header. Either may be one file or a folder of files. The market reports and the quote feed may also
+be left as they were downloaded, in a folder ``<name>``.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sparecast.errors import SchemaError
 from sparecast.sources.csv_files import DIALECT
 from sparecast.sources.filesystem import Location
-from sparecast.sources.schemas import SCHEMAS
+from sparecast.sources.schemas import SCHEMAS, SHEET_TITLES
 from sparecast.sources.text_files import read_numbered_lines, read_report_files
 
 RAW_READERS = {"market_reports": read_report_files, "quote_csv_lines": read_numbered_lines}
@@ -45,10 +46,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read the Parquet files of an input table as a stream, including those that land later."""
     table = Location(spark, f"{data_dir}/{name}.parquet")
-    if any(not child.startswith(("_", ".")) for child in table.children()):
+    if not table.exists():
+        raise FileNotFoundError(f"{data_dir} has no {name}.parquet to watch")
+    try:
         check_schema(name, spark.read.parquet(table.path).schema)
+    except AnalysisException as error:
+        # A folder in which no file has landed yet has no schema to check.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     # The file source takes a plain path for a folder, so a single file has to be named by a pattern.
-    path = table.path if table.is_folder() or not table.exists() else f"{data_dir}/{{{name}}}.parquet"
+    path = table.path if table.is_folder() else f"{data_dir}/{{{name}}}.parquet"
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
@@ -78,12 +85,12 @@ def _candidates(spark: SparkSession, data_dir: str, name: str) -> list[Location]
 
 
 def _read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read CSV by header name: columns may come in any order, and others are ignored."""
-    declared = SCHEMAS[name]
+    """Read CSV whose header gives the columns by name or by title, in any order. Others are ignored."""
+    types = {field.name: field.dataType for field in SCHEMAS[name]}
+    columns = {title: column for column, title in SHEET_TITLES.get(name, {}).items()}
     header = spark.read.options(**DIALECT).csv(path).columns
-    layout = StructType(
-        [declared[title] if title in declared.names else StructField(title, StringType()) for title in header]
-    )
-    check_schema(name, layout)
+    layout = StructType([StructField(title, types.get(columns.get(title, title), StringType())) for title in header])
     reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema="false")
-    return reader.schema(layout).csv(path).select(*declared.names)
+    sheet = reader.schema(layout).csv(path).withColumnsRenamed(columns)
+    check_schema(name, sheet.schema)
+    return sheet.select(*types)

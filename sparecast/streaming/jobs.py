@@ -15,9 +15,9 @@ from sparecast.operators import loads, quotes, report_counts
 from sparecast.operators.accuracy import monthly_monitor
 from sparecast.operators.classification import classify
 from sparecast.operators.reports import rejected_reports
+from sparecast.plans.quotes import read_tracked_spellings
 from sparecast.sources.merge_table import MergeTable
-from sparecast.sources.scratch import materialize
-from sparecast.sources.tables import read_table, stream_table
+from sparecast.sources.tables import stream_table
 from sparecast.sources.warehouse import Layer, Warehouse
 from sparecast.streaming.runner import FEED, StreamOptions, part_bucket, quarantine, run_stream, upsert_changes
 
@@ -57,7 +57,7 @@ def stream_monthly_quotes(
     """Sum arriving quotes per tracked part and month, against the demand data as it was at the start."""
     name, warehouse = "live_monthly_quotes", Warehouse(spark, output_dir)
     arriving = stream_table(spark, data_dir, "market_quotes", options.files_per_batch)
-    tracked = materialize(quotes.tracked_spellings(read_table(spark, data_dir, "demand_detail")))
+    tracked = read_tracked_spellings(spark, data_dir)
 
     def totals(batch: DataFrame) -> DataFrame:
         return quotes.within_period(quotes.tracked_quote_totals(batch, tracked))

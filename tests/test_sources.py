@@ -39,8 +39,8 @@ def test_narrower_numbers_are_widened_and_extra_columns_dropped(spark, tmp_path)
     assert (table.schema, table.collect()) == (SCHEMAS["quote_csv_lines"], [("f", 1, "t")])
 
 
-def test_a_csv_sheet_is_read_by_header_with_part_numbers_as_text(spark, tmp_path):
-    content = b'app_code,note,pn,type_code\r\n"A,""3""",x,007,\r\n_,y,12E45,RTB\r\n'
+def test_a_csv_sheet_is_read_by_name_or_title_with_part_numbers_as_text(spark, tmp_path):
+    content = b'app_code,note,P/N,P/N Type Code\r\n"A,""3""",x,007,\r\n_,y,12E45,RTB\r\n'
     (tmp_path / "pn_assignments.csv").write_bytes(content)
     rows = read_table(spark, str(tmp_path), "pn_assignments").collect()
     assert rows == [("007", None, 'A,"3"'), ("12E45", "RTB", "_")]
