@@ -89,8 +89,8 @@ def training_set(inputs: DataFrame, features: Sequence[str]) -> TrainingSet:
     """The Train rows merged by their feature values.
 
     Under squared loss, one example with the mean target and the summed weight gives the same trees
-    as the rows it stands for. Boosting reads its input dozens of times, and this input stops growing
-    with the data. Its layout depends on its content only, which makes training repeatable.
+    as the rows it stands for. Boosting reads its input dozens of times, and this input grows far more
+    slowly than the data. Its layout depends on its content only, which makes training repeatable.
     """
     deviation = F.least(F.greatest(_root_error("level"), F.lit(-MAX_DEVIATION)), F.lit(MAX_DEVIATION))
     sizes = Observation()

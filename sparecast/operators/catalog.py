@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import flag, percent, row_count, total
+from sparecast.operators.frames import named, with_constants
 from sparecast.operators.profiling import value_counts
+from sparecast.operators.sketches import THETA_BITS, count_sketch, set_sketch, sketch_groups
+from sparecast.sources.scratch import materialize
 
 # Codes that say nothing about a part.
 GENERIC_TYPE = "OTHER"
@@ -22,6 +25,10 @@ TYPE_POINTS = 10
 APP_POINTS = 5
 APP_PRESENT_POINTS = 5
 
+# With this many of the smaller side's parts in the sample of an estimated overlap, four standard
+# errors stay within 5% of that side.
+MIN_SAMPLED_PARTS = 6400
+
 CODES = ["type_code", "app_code"]
 VARIATION_MEASURES = ["n_rows", "n_type_codes", "n_app_codes"]
 
@@ -139,9 +146,8 @@ def profile_parts(parts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def overlap(demand: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row with the numbers of distinct parts on each side, on both and on one only, in one shuffle."""
-    sides = tagged_parts(demand, catalog).groupBy("pn").agg(
-        F.bool_or("is_demand").alias("in_demand"), F.bool_or(~F.col("is_demand")).alias("in_catalog")
-    )
+    parts = _tagged_parts(demand, catalog).groupBy("pn")
+    sides = parts.agg(F.bool_or("is_demand").alias("in_demand"), F.bool_or(~F.col("is_demand")).alias("in_catalog"))
     in_demand, in_catalog = F.count_if("in_demand"), F.count_if("in_catalog")
     shared = F.count_if(F.col("in_demand") & F.col("in_catalog"))
     return sides.agg(
@@ -155,7 +161,29 @@ def overlap(demand: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def tagged_parts(demand: DataFrame, catalog: DataFrame) -> DataFrame:
+def estimate_overlap(demand: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row with both sides' exact row counts and their estimated distinct and shared parts.
+
+    Intersecting theta sketches samples both sides at the rate of the larger one. If the sides are so
+    unequal that this sample misses most of the smaller one, the parts are counted exactly instead.
+    """
+    is_demand, wanted = F.col("is_demand"), {}
+    for side, on_side in (("demand", is_demand), ("catalog", ~is_demand)):
+        part = F.when(on_side, F.col("pn"))
+        wanted |= {f"{side}_rows": count_sketch(part), side: set_sketch(part)}
+    sizes = {f"{side}_parts": F.theta_sketch_estimate(side) for side in ("demand", "catalog")}
+    shared = F.theta_sketch_estimate(F.theta_intersection("demand", "catalog"))
+    estimates = {**sizes, "shared_parts": F.least(shared, *sizes.values())}
+    sketched = sketch_groups(_tagged_parts(demand, catalog), [], wanted)
+    estimated = materialize(sketched.select("demand_rows", "catalog_rows", *named(estimates)))
+
+    smaller, larger = sorted(estimated.select(*sizes).first())
+    if larger <= 2**THETA_BITS or smaller * 2**THETA_BITS / larger >= MIN_SAMPLED_PARTS:
+        return estimated
+    return with_constants(estimated.drop(*estimates), overlap(demand, catalog).select(*estimates))
+
+
+def _tagged_parts(demand: DataFrame, catalog: DataFrame) -> DataFrame:
     """The part number of every row of both tables, with ``is_demand`` telling them apart."""
     return _numbered(
         demand.select("pn", F.lit(True).alias("is_demand")).unionByName(

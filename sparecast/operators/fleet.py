@@ -10,6 +10,7 @@ from sparecast.functions.dates import parse_iso_date
 from sparecast.functions.text import is_label, mentions, parse_decimal, strip
 from sparecast.operators.frames import evaluate_once, long_measures, named
 from sparecast.operators.quantiles import exact_quantiles
+from sparecast.operators.sketches import count_sketch, distinct_sketch, quantile_sketch, sketch_groups
 
 # The year that ages are counted to. Aircraft built later are orders, not fleet.
 AS_OF_YEAR = 2026
@@ -113,26 +114,18 @@ def family_features(aircraft: DataFrame) -> DataFrame:
     return family_totals(aircraft).join(medians, "aircraft_family", "left").select("aircraft_family", *FEATURES)
 
 
-def estimated_family_features(aircraft: DataFrame, sketch_bits: int = 14, accuracy: int = 10_000) -> DataFrame:
-    """Distinct firms and median age from fixed-size sketches, in one aggregation.
-
-    With the defaults, distinct counts have a standard error below 1% and the median's rank is off by
-    at most 0.01% of the family.
-    """
-
-    def distinct(column: str) -> Column:
-        # The sketch would skip empty text, which is a value here.
-        hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, sketch_bits))
-
-    return (
-        _in_fleet(aircraft)
-        .groupBy("aircraft_family")
-        .agg(
-            row_count().alias("fleet_count"),
-            *(distinct(column).alias(name) for name, column in DISTINCT_COUNTS.items()),
-            F.percentile_approx("age_years", 0.5, accuracy).alias("age_median"),
-        )
+def estimated_family_features(aircraft: DataFrame) -> DataFrame:
+    """Each family's exact size, with its distinct firms and median age estimated from sketches in one pass."""
+    sketches = {
+        "fleet_count": count_sketch(F.lit(1)),
+        "ages": quantile_sketch(F.col("age_years")),
+        **{name: distinct_sketch(F.col(column)) for name, column in DISTINCT_COUNTS.items()},
+    }
+    return sketch_groups(_in_fleet(aircraft), ["aircraft_family"], sketches).select(
+        "aircraft_family",
+        "fleet_count",
+        *(F.hll_sketch_estimate(name).alias(name) for name in DISTINCT_COUNTS),
+        F.kll_sketch_get_quantile_double("ages", F.lit(0.5)).alias("age_median"),
     )
 
 

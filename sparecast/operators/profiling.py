@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import TOLERANCE, row_count, total, varies
-from sparecast.operators.frames import long_measures, numeric_columns, with_constants
+from sparecast.operators.frames import numeric_columns, with_constants
 from sparecast.operators.lookups import lookup
 from sparecast.operators.quantiles import exact_quantiles
 from sparecast.sources.scratch import materialize
@@ -68,23 +68,6 @@ def describe_numbers(frame: DataFrame, measures: Sequence[str] | None = None) ->
     )
 
 
-def approximate_quantiles(
-    frame: DataFrame, measures: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
-) -> DataFrame:
-    """One-pass percentile estimates whose rank is off by at most ``1/accuracy`` of the rows."""
-
-    def estimates(measure: str) -> Column:
-        return F.percentile_approx(F.col(measure).cast("double"), [percent / 100 for percent in percents], accuracy)
-
-    sketches = (
-        F.struct(F.lit(name).alias("measure"), F.count(name).alias("n_rows"), estimates(name).alias("estimates"))
-        for name in measures
-    )
-    by_measure = frame.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
-    by_level = by_measure.select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct_level"))
-    return by_level.select("measure", "pct_level", "n_rows", F.get("estimates", "place").alias("estimate"))
-
-
 def correlations(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every pair of measures over the rows that have both, in one pass.
 
@@ -121,21 +104,21 @@ def histograms(frame: DataFrame, measures: Sequence[str], bins: int) -> DataFram
 
     An edge belongs to the upper bin. A constant measure gets a range of width one around its value.
     """
-    values = long_measures(frame, measures).where(F.col("value").isNotNull())
+    values = _numbered_values(frame, [[measure] for measure in measures], ["value"]).dropna()
     margin = F.when(varies("value"), 0.0).otherwise(0.5)
-    ranges = values.groupBy("measure").agg(
+    ranges = values.groupBy("number").agg(
         (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")
     )
     low, span, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
     own_bin = F.least(F.floor((F.col("value") - low) * bins / span + TOLERANCE), F.lit(bins - 1))
     # The broadcast side has one row per measure.
-    binned = values.join(F.broadcast(ranges), "measure").withColumn("bin_no", own_bin.cast("int"))
-    counts = value_counts(binned, ["measure", "low", "high", "bin_no"])
-    filled = counts.groupBy("measure", "low", "high").agg(
+    binned = values.join(F.broadcast(ranges), "number").withColumn("bin_no", own_bin.cast("int"))
+    counts = value_counts(binned, ["number", "low", "high", "bin_no"])
+    filled = counts.groupBy("number", "low", "high").agg(
         F.map_from_entries(F.collect_list(F.struct("bin_no", "n_rows"))).alias("filled")
     )
     return filled.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
-        "measure",
+        _name_of_number(measures).alias("measure"),
         "bin_no",
         (low + bin_no * span / bins).alias("bin_low"),
         (low + (bin_no + 1) * span / bins).alias("bin_high"),
@@ -160,11 +143,6 @@ def box_statistics(frame: DataFrame, keys: Sequence[str], value: str) -> DataFra
     )
 
 
-def uniform_sample(frame: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Exactly ``size`` rows, chosen by a hash of their unique key, so the input's layout does not matter."""
-    return frame.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)
-
-
 def _numbered_values(frame: DataFrame, choices: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:
     """One row per input row and choice of columns: its ``number``, and their values as doubles under ``names``.
 

@@ -1,57 +1,86 @@
-"""Estimating the overlap of two large sets of part numbers without shuffling either."""
+"""Estimates from fixed-size sketches and samples, which scan their input but do not shuffle it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import total
-from sparecast.operators.catalog import overlap, tagged_parts
-from sparecast.operators.frames import with_constants
-from sparecast.sources.scratch import materialize
-
-# Each theta sketch keeps 2**SKETCH_BITS hashes, about a megabyte.
-SKETCH_BITS = 17
+from sparecast.operators.frames import long_measures
 
 # The sketches of all input partitions are merged in this many tasks before the last merge.
-MERGE_LANES = 64
+MERGE_LANES = 256
+
+# With these sizes, distinct counts have a standard error below 1%, and a quantile's rank is off by
+# less than 0.02% of the rows, with 99% confidence.
+HLL_BITS = 14
+THETA_BITS = 17
+KLL_SIZE = 16_384
+
+
+class Sketch(NamedTuple):
+    """An aggregate over rows, and the aggregate that merges a column of its results."""
+
+    build: Column
+    merge: Callable[[str], Column]
+
+
+def count_sketch(value: Column) -> Sketch:
+    """The exact number of non-null values."""
+    return Sketch(F.count(value), total)
+
 
-# With this many of the smaller side's parts in the intersection's sample, four standard errors
-# stay within 5% of that side.
-MIN_SAMPLED_PARTS = 6400
+def distinct_sketch(value: Column) -> Sketch:
+    """A HyperLogLog sketch of the non-null values, for ``hll_sketch_estimate``."""
+    return Sketch(F.hll_sketch_agg(_hashed(value), HLL_BITS), F.hll_union_agg)
 
-ESTIMATES = ["demand_parts", "catalog_parts", "shared_parts"]
 
+def set_sketch(value: Column) -> Sketch:
+    """A theta sketch of the non-null values, which can also be intersected."""
+    return Sketch(F.theta_sketch_agg(_hashed(value), THETA_BITS), lambda name: F.theta_union_agg(name, THETA_BITS))
 
-def estimate_overlap(demand: DataFrame, catalog: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """One row with both sides' exact row counts and their estimated distinct and shared parts.
 
-    Intersecting theta sketches samples both sides at the rate of the larger one. If the sides are so
-    unequal that this sample misses most of the smaller one, the parts are counted exactly instead.
+def quantile_sketch(value: Column) -> Sketch:
+    """A KLL sketch of doubles, for ``kll_sketch_get_quantile_double``. It is randomised."""
+    return Sketch(F.kll_sketch_agg_double(value, KLL_SIZE), lambda name: F.kll_merge_agg_double(name, KLL_SIZE))
+
+
+def sketch_groups(frame: DataFrame, keys: Sequence[str], sketches: Mapping[str, Sketch]) -> DataFrame:
+    """One row of sketches per group, merged in two levels so that no task gets one from every partition."""
+    lanes = frame.withColumn("_lane", F.spark_partition_id() % MERGE_LANES).groupBy(*keys, "_lane")
+    built = lanes.agg(*(sketch.build.alias(name) for name, sketch in sketches.items()))
+    return built.groupBy(*keys).agg(*(sketch.merge(name).alias(name) for name, sketch in sketches.items()))
+
+
+def estimate_quantiles(frame: DataFrame, measures: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """One row per measure and percentile, with the exact number of values and an ``estimate``."""
+    value = F.col("value")
+    values = long_measures(frame, measures).where(value.isNotNull())
+    sketched = sketch_groups(values, ["measure"], {"n_rows": count_sketch(value), "values": quantile_sketch(value)})
+    estimates = F.kll_sketch_get_quantile_double("values", F.lit([percent / 100 for percent in percents]))
+    levels = sketched.withColumns({"pct_level": F.lit(list(percents)), "estimate": estimates})
+    by_level = levels.select("measure", "n_rows", F.inline(F.arrays_zip("pct_level", "estimate")))
+    return by_level.select("measure", "pct_level", "n_rows", "estimate")
+
+
+def sample_groups(
+    frame: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame], size: int, seed: int
+) -> DataFrame:
+    """Draw ``size`` groups, each with the same chance, and ``summarise`` them into one row each.
+
+    The sample is the groups whose keys have the lowest hashes, so it does not depend on the input's
+    layout. A first scan estimates the number of groups; that tells below which hash about twice the
+    wanted number lie, and only their rows are summarised. The margin is many times the error.
     """
-    sides = {"demand": F.col("is_demand"), "catalog": ~F.col("is_demand")}
-    lanes = (
-        tagged_parts(demand, catalog)
-        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
-        .groupBy("lane")
-        .agg(
-            *(F.count_if(on_side).alias(f"{side}_rows") for side, on_side in sides.items()),
-            *(
-                F.theta_sketch_agg(F.when(on_side, F.xxhash64("pn")), sketch_bits).alias(side)
-                for side, on_side in sides.items()
-            ),
-        )
-    )
-    merged = lanes.agg(
-        *(total(f"{side}_rows").alias(f"{side}_rows") for side in sides),
-        *(F.theta_union_agg(side, sketch_bits).alias(side) for side in sides),
-    )
-    sizes = [F.theta_sketch_estimate(side) for side in sides]
-    shared = F.least(F.theta_sketch_estimate(F.theta_intersection("demand", "catalog")), *sizes)
-    estimates = [estimate.alias(name) for name, estimate in zip(ESTIMATES, [*sizes, shared])]
-    estimated = materialize(merged.select("demand_rows", "catalog_rows", *estimates))
-
-    smaller, larger = sorted(estimated.select("demand_parts", "catalog_parts").first())
-    if larger <= 2**sketch_bits or smaller * 2**sketch_bits / larger >= MIN_SAMPLED_PARTS:
-        return estimated
-    return with_constants(estimated.drop(*ESTIMATES), overlap(demand, catalog).select(*ESTIMATES))
+    draw = F.xxhash64(F.lit(seed), *keys) / 2.0**64 + 0.5
+    groups = frame.agg(F.approx_count_distinct(draw)).first()[0]
+    candidates = frame.where(draw <= (2 * size + 100) / max(groups, 1))
+    return summarise(candidates).orderBy(draw, *keys).limit(size)
+
+
+def _hashed(value: Column) -> Column:
+    """The sketches would skip empty text, which is a value like any other."""
+    return F.when(value.isNotNull(), F.xxhash64(value))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sparecast.operators import catalog, profiling
 from sparecast.operators.demand import dated_rows, demand_parts
-from sparecast.operators.sketches import estimate_overlap
 from sparecast.sources.schemas import SHEET_TITLES
 from sparecast.sources.tables import read_table
 from sparecast.sources.warehouse import Layer, Warehouse
@@ -81,7 +80,7 @@ def part_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_part_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from sketches how many demand parts the catalog covers, before paying for a match."""
-    return estimate_overlap(dated_rows(_detail(spark, data_dir)), _assignments(spark, data_dir))
+    return catalog.estimate_overlap(dated_rows(_detail(spark, data_dir)), _assignments(spark, data_dir))
 
 
 def _assignments(spark: SparkSession, data_dir: str) -> DataFrame:

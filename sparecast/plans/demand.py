@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from sparecast.functions.dates import quarter_label
 from sparecast.operators import classification, demand, loads, profiling
 from sparecast.operators.checks import require_single_valued
-from sparecast.sources.merge_table import MergeTable
 from sparecast.sources.schemas import DEMAND_COUNTS
 from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import read_table
@@ -76,8 +75,9 @@ def incremental_demand_merge(
     not read again, so the job may also run while a month's load is still arriving.
     """
     detail = _detail(spark, data_dir)
-    versions = Warehouse(spark, output_dir).versions(Layer.PROCESSED, "monthly_demand_by_load")
-    table = MergeTable(versions, loads.load_totals(detail).schema, quarter_label("part_date"))
+    table = Warehouse(spark, output_dir).merge_table(
+        Layer.PROCESSED, "monthly_demand_by_load", loads.load_totals(detail).schema, quarter_label("part_date")
+    )
     if applied := table.applied():
         detail = loads.arrived_after(detail, EPOCH + max(applied.values()) * MICROSECOND)
     for load in loads.find_loads(detail, history_before):

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparecast.operators import market, profiling
-from sparecast.operators.demand import PART_MONTH, monthly_totals
+from sparecast.operators import market, profiling, sketches
+from sparecast.operators.demand import PART_MONTH, dated_rows, monthly_totals
 from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import read_table
 from sparecast.sources.warehouse import Layer, Warehouse
@@ -74,7 +74,8 @@ def market_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> Dat
 
 def market_sample(spark: SparkSession, data_dir: str, size: int = 2000, seed: int = 42) -> DataFrame:
     """Draw a repeatable uniform sample of part-months, for plotting buyers against sellers."""
-    drawn = profiling.uniform_sample(read_market_counts(spark, data_dir), PART_MONTH, size, seed)
+    rows = dated_rows(read_table(spark, data_dir, "demand_detail"))
+    drawn = sketches.sample_groups(rows, PART_MONTH, monthly_totals, size, seed)
     return market.with_pressure(drawn).select(
         *PART_MONTH, market.companies("combined").alias("companies"), "total_sources", "market_tightness_combined"
     )
@@ -84,7 +85,7 @@ def approx_market_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the squeeze thresholds and tightness quantiles in a single pass."""
     pressure = _pressure(spark, data_dir).withColumn("companies", market.companies("combined"))
     measures = ["eu_companies", "neu_companies", "companies", "total_sources", *OVERALL_TIGHTNESS]
-    return profiling.approximate_quantiles(pressure, measures, percents=(25, 50, 75, 95))
+    return sketches.estimate_quantiles(pressure, measures, percents=(25, 50, 75, 95))
 
 
 def _pressure(spark: SparkSession, data_dir: str) -> DataFrame:

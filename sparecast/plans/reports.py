@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sparecast.functions.dates import quarter_label
 from sparecast.operators import report_counts, reports
 from sparecast.operators.demand import monthly_totals
-from sparecast.sources.merge_table import MergeTable
 from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import input_fingerprint, read_table
 from sparecast.sources.warehouse import Layer, Warehouse
@@ -36,8 +35,9 @@ def report_demand_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     monthly = monthly_totals(read_table(spark, data_dir, "demand_detail"))
     exported = monthly.withColumn("origin", F.lit(report_counts.FROM_DETAIL))
-    versions = Warehouse(spark, output_dir).versions(Layer.PROCESSED, "monthly_demand_with_reports")
-    table = MergeTable(versions, exported.schema, quarter_label("part_date"))
+    table = Warehouse(spark, output_dir).merge_table(
+        Layer.PROCESSED, "monthly_demand_with_reports", exported.schema, quarter_label("part_date")
+    )
     export = f"export {input_fingerprint(spark, data_dir, 'demand_detail')}"
     if export not in table.applied():
         table.replace(exported, export)

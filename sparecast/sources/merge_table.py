@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from sparecast.errors import DataCheckError
+from sparecast.sources.filesystem import Location
 from sparecast.sources.versions import VersionedFolder
 
 SHARD = "shard"
@@ -16,6 +17,14 @@ SHARD = "shard"
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def read_shards(root: Location, folders: Iterable[str], schema: StructType) -> DataFrame:
+    """The rows in some shard folders of a table; there may be none."""
+    paths = [f"{root.path}/{folder}" for folder in folders]
+    if not paths:
+        return root.spark.createDataFrame([], schema).limit(0)
+    return root.spark.read.schema(schema).parquet(*paths)
+
+
 class MergeTable:
     """Parquet shards, and a manifest that names each shard's current folder and the loads applied.
 
@@ -28,7 +37,6 @@ class MergeTable:
         self.versions = versions
         self.schema = schema
         self.shard = shard.cast("string")
-        self.spark = versions.root.spark
 
     def applied(self) -> dict[str, int]:
         """How far each feed has been merged."""
@@ -68,10 +76,7 @@ class MergeTable:
         return version.manifest if version else {"shards": {}, "applied": {}}
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.versions.root.path}/{folder}" for folder in folders]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_shards(self.versions.root, folders, self.schema)
 
     def _publish(self, rows: DataFrame, kept: dict[str, str], applied: dict[str, int]) -> None:
         folder = self.versions.next_folder()
@@ -83,4 +88,5 @@ class MergeTable:
             for name in folder.children()
             if name.startswith(f"{SHARD}=")
         }
-        self.versions.publish(folder, {"shards": {**kept, **written}, "applied": applied})
+        manifest = {"shards": {**kept, **written}, "applied": applied, "schema": self.schema.jsonValue()}
+        self.versions.publish(folder, manifest)

@@ -8,11 +8,12 @@ from contextlib import contextmanager
 from enum import StrEnum
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sparecast.sources.csv_files import read_written_csv, write_csv
 from sparecast.sources.filesystem import Location
+from sparecast.sources.merge_table import MergeTable, read_shards
 from sparecast.sources.scratch import new_folder
 from sparecast.sources.versions import Version, VersionedFolder
 
@@ -80,8 +81,17 @@ class Warehouse:
         with self.draft(layer, name, frame, file_format, by) as stored:
             return stored
 
+    def merge_table(self, layer: Layer, name: str, schema: StructType, shard: Column) -> MergeTable:
+        """A table that is updated load by load instead of being replaced."""
+        return MergeTable(self.versions(layer, name), schema, shard)
+
     def read(self, layer: Layer, name: str) -> DataFrame:
-        return self._load(self.versions(layer, name).require_current())
+        """The current version of a written or merged table."""
+        versions = self.versions(layer, name)
+        version = versions.require_current()
+        if "shards" in version.manifest:
+            return read_shards(versions.root, version.manifest["shards"].values(), _schema(version))
+        return self._load(version)
 
     def write_document(self, layer: Layer, name: str, document: Any) -> None:
         with self.new_version(layer, name) as folder:
@@ -96,7 +106,11 @@ class Warehouse:
         self.write_document(Layer.REPORTS, job, figures)
 
     def _load(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.manifest["schema"])
+        schema = _schema(version)
         if version.manifest["format"] == "csv":
             return read_written_csv(self.spark, version.folder.path, schema)
         return self.spark.read.schema(schema).format(version.manifest["format"]).load(version.folder.path)
+
+
+def _schema(version: Version) -> StructType:
+    return StructType.fromJson(version.manifest["schema"])

@@ -16,7 +16,6 @@ from sparecast.operators.accuracy import monthly_monitor
 from sparecast.operators.classification import classify
 from sparecast.operators.reports import rejected_reports
 from sparecast.plans.quotes import read_tracked_spellings
-from sparecast.sources.merge_table import MergeTable
 from sparecast.sources.tables import stream_table
 from sparecast.sources.warehouse import Layer, Warehouse
 from sparecast.streaming.runner import FEED, StreamOptions, part_bucket, quarantine, run_stream, upsert_changes
@@ -31,7 +30,7 @@ def stream_monthly_demand(
     name, warehouse = "live_monthly_demand", Warehouse(spark, output_dir)
     detail = stream_table(spark, data_dir, "demand_detail", options.files_per_batch)
     schema = loads.arrival_totals(detail).schema
-    table = MergeTable(warehouse.versions(Layer.PROCESSED, name), schema, quarter_label("part_date"))
+    table = warehouse.merge_table(Layer.PROCESSED, name, schema, quarter_label("part_date"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(loads.arrival_totals(batch), loads.add_totals, FEED, batch_id)
@@ -46,7 +45,7 @@ def stream_demand_classes(
     """Keep every part's demand class current from a few running figures, without rereading its history."""
     name, warehouse = "live_demand_classes", Warehouse(spark, output_dir)
     classes = classify(stream_table(spark, data_dir, "demand_detail", options.files_per_batch)).drop("std_demand")
-    table = MergeTable(warehouse.versions(Layer.PROCESSED, name), classes.schema, part_bucket())
+    table = warehouse.merge_table(Layer.PROCESSED, name, classes.schema, part_bucket())
     run_stream(classes, warehouse, name, upsert_changes(table, ["pn"]), options)
     return table.read()
 
@@ -62,7 +61,7 @@ def stream_monthly_quotes(
     def totals(batch: DataFrame) -> DataFrame:
         return quotes.within_period(quotes.tracked_quote_totals(batch, tracked))
 
-    table = MergeTable(warehouse.versions(Layer.PROCESSED, name), totals(arriving).schema, quarter_label("quote_month"))
+    table = warehouse.merge_table(Layer.PROCESSED, name, totals(arriving).schema, quarter_label("quote_month"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         quarantine(warehouse, name, quotes.unreadable_quotes(batch), batch_id)
@@ -78,7 +77,7 @@ def stream_forecast_monitor(
     """Track the monthly error and interval coverage of both models and their average as predictions arrive."""
     name, warehouse = "live_forecast_monitor", Warehouse(spark, output_dir)
     monitor = monthly_monitor(stream_table(spark, data_dir, "model_predictions", options.files_per_batch))
-    table = MergeTable(warehouse.versions(Layer.METRICS, name), monitor.schema, F.floor(F.col("month_index") / 12))
+    table = warehouse.merge_table(Layer.METRICS, name, monitor.schema, F.floor(F.col("month_index") / 12))
     run_stream(monitor, warehouse, name, upsert_changes(table, ["month_index", "forecaster"]), options)
     return table.read()
 
@@ -89,7 +88,7 @@ def stream_latest_reports(
     """Keep each part's newest market figures current as report files land, in whatever order."""
     name, warehouse = "live_report_figures", Warehouse(spark, output_dir)
     files = stream_table(spark, data_dir, "market_reports", options.files_per_batch)
-    table = MergeTable(warehouse.versions(Layer.PROCESSED, name), report_counts.LATEST_FIGURES_SCHEMA, part_bucket())
+    table = warehouse.merge_table(Layer.PROCESSED, name, report_counts.LATEST_FIGURES_SCHEMA, part_bucket())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         quarantine(warehouse, name, rejected_reports(batch), batch_id)

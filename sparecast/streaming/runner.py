@@ -72,5 +72,5 @@ def quarantine(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int)
     """Add a batch's unusable rows to a table of the quarantine layer, once."""
     tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
     shard = F.floor(F.col("batch_id") / BATCHES_PER_SHARD)
-    table = MergeTable(warehouse.versions(Layer.QUARANTINE, name), tagged.schema, shard)
+    table = warehouse.merge_table(Layer.QUARANTINE, name, tagged.schema, shard)
     table.merge(tagged, DataFrame.unionByName, FEED, batch_id)

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparecast.operators.fleet import DISTINCT_COUNTS
-from sparecast.operators.sketches import estimate_overlap
+from sparecast.operators.catalog import estimate_overlap
+from sparecast.operators.fleet import DISTINCT_COUNTS, estimated_family_features
+from sparecast.operators.sketches import estimate_quantiles
 from sparecast.plans.catalog import approx_part_overlap
 from sparecast.plans.ensembles import optimal_blend_weight, stacked_ensemble
 from sparecast.plans.fleet import approx_family_features
@@ -51,6 +52,27 @@ def test_family_estimates_are_close_to_the_exact_features(spark, data):
         assert max((ages < estimate.age_median).mean(), (ages > estimate.age_median).mean()) <= 0.51
 
 
+def test_estimates_hold_for_inputs_far_larger_than_the_sketches(spark):
+    aircraft = spark.range(1_000_000, numPartitions=20).selectExpr(
+        "'F' AS aircraft_family",
+        "'kept' AS status",
+        "double(id) AS age_years",
+        "string(id) AS current_operator",
+        "string(id % 5000) AS current_owner",
+        "string(null) AS country",
+    )
+    family = estimated_family_features(aircraft).first()
+    assert family[1:5] == pytest.approx((1_000_000, 1_000_000, 5000, 0), rel=0.03)
+    assert family.age_median == pytest.approx(500_000, abs=1000)
+    estimates = dict(estimate_quantiles(aircraft, ["age_years"], (25, 95)).select("pct_level", "estimate").collect())
+    assert estimates == pytest.approx({25: 250_000, 95: 950_000}, abs=1000)
+
+
+@pytest.mark.parametrize("job", [approx_family_features, approx_market_quantiles, market_sample, stacked_ensemble])
+def test_empty_tables_give_no_rows(spark, empty_data, job):
+    assert job(spark, empty_data).collect() == []
+
+
 @pytest.mark.parametrize("folder", ["medium_data", "awkward_data", "empty_data"])
 def test_overlap_is_exact_while_the_sketches_hold_every_part(spark, request, folder):
     data = request.getfixturevalue(folder)

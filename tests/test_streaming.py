@@ -55,9 +55,8 @@ def test_stops_and_later_files_lose_and_recount_nothing(spark, tmp_path, output,
     assert_matches_definition(job(spark, data, output), data, name)
 
     if source in UNUSABLE:
-        versions = Warehouse(spark, output).versions(Layer.QUARANTINE, Path(table).name)
-        shards = [f"{versions.root.path}/{shard}" for shard in versions.current().manifest["shards"].values()]
-        assert spark.read.parquet(*shards).count() == run_sql(data, f"FROM {source} WHERE {UNUSABLE[source]}").num_rows
+        quarantined = Warehouse(spark, output).read(Layer.QUARANTINE, Path(table).name)
+        assert quarantined.count() == run_sql(data, f"FROM {source} WHERE {UNUSABLE[source]}").num_rows
 
 
 def test_an_older_report_that_arrives_later_is_counted_but_not_used(spark, tmp_path, output):
