@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from sparecast.session import build_session
 from sparecast.sources.schemas import SCHEMAS
 from tests.awkward import awkward_tables
+from tests.settings import LIKE_A_CLUSTER, session_settings
 from tests.tables import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -34,22 +36,13 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def like_a_cluster(configure: Callable[[dict[str, str]], None]) -> None:
-    """Keep small data spread over all partitions and join it by shuffling, as large data would be."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(LIKE_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")
