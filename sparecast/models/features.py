@@ -74,22 +74,31 @@ def with_level(series: DataFrame) -> DataFrame:
     that one model fits rivets and engines alike. The level averages a short, a medium and a long
     mean. They go by rows, so they are defined however old the history is; without any they are 0.
     """
-
-    def past_mean(count: str, rows: int | None) -> Column:
-        start = Window.unboundedPreceding if rows is None else -rows
-        return F.coalesce(F.avg(F.sqrt(count)).over(in_series().rowsBetween(start, -1)), F.lit(0.0))
-
-    recent = past_mean("actual", 3)
-    level = (recent + past_mean("actual", 12) + past_mean("actual", None)) / 3
-    return series.withColumns(
-        {
-            "n_history": F.row_number().over(in_series()) - 1,
-            "level": level,
-            "momentum": recent - level,
-            "neu_level": past_mean("neu_companies", 24),
-            "neu_momentum": past_mean("neu_companies", 3) - past_mean("neu_companies", 24),
-        }
-    )
+    earlier = in_series().rowsBetween(Window.unboundedPreceding, -1)
+    sums = {
+        f"_{count}_sum": F.coalesce(F.sum(F.sqrt(count)).over(earlier), F.lit(0.0))
+        for count in ("actual", "neu_companies")
+    }
+
+    def past_mean(count: str, rows: int | None = None) -> Column:
+        # Differences of a running sum cost far less than sliding frames, which Spark adds up anew for each row.
+        amount, size = F.col(f"_{count}_sum"), F.col("n_history")
+        if rows:
+            amount, size = amount - F.lag(amount, rows, 0.0).over(in_series()), F.least(size, F.lit(rows))
+        return amount / F.greatest(size, F.lit(1))
+
+    means = {
+        "_short": past_mean("actual", 3),
+        "_medium": past_mean("actual", 12),
+        "_long": past_mean("actual"),
+        "_neu_short": past_mean("neu_companies", 3),
+        "_neu_long": past_mean("neu_companies", 24),
+    }
+    short, medium, long, neu_short, neu_long = map(F.col, means)
+    level = (short + medium + long) / 3
+    results = {"level": level, "momentum": short - level, "neu_level": neu_long, "neu_momentum": neu_short - neu_long}
+    summed = series.withColumns({"n_history": row_count().over(earlier), **sums})
+    return summed.withColumns(means).withColumns(results).drop(*sums, *means)
 
 
 def with_part_range(frame: DataFrame, mapping: DataFrame, ranges: int = 8) -> DataFrame:
