@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparecast.functions.arithmetic import row_count
-from sparecast.operators.demand import PART_MONTH
+from sparecast.operators.demand import PART_MONTH, monthly_totals
 from sparecast.operators.profiling import value_counts
 from sparecast.operators.reports import END_USER, NON_END_USER, current_reports, month_cells, with_part_number
 from sparecast.sources.schemas import DEMAND_COUNTS
+from sparecast.sources.scratch import materialize
 
 # Where each count stands in the month table: heading, subheading (if it matters) and label.
 COUNT_LINES = {
@@ -81,15 +82,18 @@ def overlay_counts(stored: DataFrame, reported: DataFrame) -> DataFrame:
     return old.join(new, PART_MONTH, "full").select(*PART_MONTH, *counts, origin.alias("origin"))
 
 
-def reconcile(cells: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Per part and count: how many reported values are new to the export, equal to it, or different."""
-    measure = F.col("measure")
+def reconcile(cells: DataFrame, detail: DataFrame) -> DataFrame:
+    """Per part and count: how many reported values are new to the export, equal to it, or different.
+
+    Reports cover about a year, so their period is found first and the rest of the export is not read.
+    """
+    values = materialize(count_cells(cells).select(*PART_MONTH, "measure", "cell_value")).dropna()
+    first, last = values.agg(F.min("part_date"), F.max("part_date")).first()
+    monthly = monthly_totals(detail.where(F.col("part_date").between(first, last)))
+    measure, difference = F.col("measure"), F.col("difference")
     exported = F.coalesce(*(F.when(measure == name, F.col(name)) for name in DEMAND_COUNTS))
-    difference = F.col("difference")
     return (
-        count_cells(cells)
-        .where(F.col("cell_value").isNotNull())
-        .join(monthly, PART_MONTH, "left")
+        values.join(monthly, PART_MONTH, "left")
         .withColumn("difference", F.abs(F.col("cell_value") - exported))
         .groupBy("pn", "measure")
         .agg(

@@ -108,48 +108,19 @@ def current_reports(reports: DataFrame) -> DataFrame:
 
 def month_cells(current: DataFrame) -> DataFrame:
     """One row per cell of each report's month table, under the headings that tell equal labels apart."""
-    line, title = F.col("line"), strip("line")
-    is_heading = ~line.contains("\t")
-    is_subheading = title.isin(END_USER, NON_END_USER)
-    header = F.split(F.get("lines", MONTH_HEADER_LINE - 1), "\t")
-    columns = F.transform(
-        header,
-        lambda text: F.struct(
-            parse_short_month(strip(text)).alias("month"), (strip(text) == AVERAGE_TITLE).alias("is_average")
-        ),
-    )
-    tables = _with_lines(current).withColumns({"header_line": F.lit(MONTH_HEADER_LINE), "columns": columns})
-    # A window holds the table lines of one file.
-    so_far = Window.partitionBy("pn").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    headed = _lines_below_header(tables, ["columns"]).select(
-        "*",
-        F.last(F.when(is_heading & ~is_subheading, title), ignorenulls=True).over(so_far).alias("heading"),
-        F.last(F.when(is_heading, title), ignorenulls=True).over(so_far).alias("nearest"),
-    )
-    labelled = headed.where(~is_heading).select(
+    labelled = _month_table_rows(current).withColumn("label", strip(F.substring_index("line", "\t", 1)))
+    cells = labelled.select("*", F.posexplode(F.split("line", "\t")).alias("column_no", "cell"))
+    column = F.get("columns", "column_no")
+    return cells.where(F.col("column_no") > 0).select(
         "pn",
         "line_no",
+        "column_no",
         "heading",
-        F.when(F.col("nearest").isin(END_USER, NON_END_USER), F.col("nearest")).alias("subheading"),
-        strip(F.substring_index(line, "\t", 1)).alias("label"),
-        "columns",
-        F.split(line, "\t").alias("cells"),
-    )
-    column = F.get("columns", "column_no")
-    return (
-        labelled.select("*", F.posexplode("cells").alias("column_no", "cell"))
-        .where(F.col("column_no") > 0)
-        .select(
-            "pn",
-            "line_no",
-            "column_no",
-            "heading",
-            "subheading",
-            "label",
-            column["month"].alias("report_month"),
-            F.coalesce(column["is_average"], F.lit(False)).alias("is_average"),
-            parse_decimal(strip("cell")).alias("cell_value"),
-        )
+        "subheading",
+        "label",
+        column["month"].alias("report_month"),
+        F.coalesce(column["is_average"], F.lit(False)).alias("is_average"),
+        parse_decimal(strip("cell")).alias("cell_value"),
     )
 
 
@@ -189,9 +160,34 @@ def _lines_below_header(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per line from below each ``header_line`` to the next blank line or the end of the file."""
     first, length = F.col("header_line") + 1, F.size("lines")
     blank = F.array_position(F.array_append(F.slice("stripped", first, length), ""), "").cast("int")
-    bodies = blocks.select("pn", *keep, first.alias("first_line"), F.slice("lines", first, blank - 1).alias("body"))
-    return bodies.select("*", F.posexplode("body").alias("offset", "line")).select(
-        "pn", (F.col("first_line") + F.col("offset")).alias("line_no"), *keep, "line"
+    # Exploding a named column instead would add a filter that repeats all the work above.
+    body = F.posexplode(F.slice("lines", first, blank - 1)).alias("offset", "line")
+    return blocks.select("*", body).select("pn", (first + F.col("offset")).alias("line_no"), *keep, "line")
+
+
+def _month_table_rows(current: DataFrame) -> DataFrame:
+    """The month table's lines with cells, each with its headings and with what the table's ``columns`` mean."""
+
+    def meaning(text: Column) -> Column:
+        title = strip(text)
+        return F.struct(parse_short_month(title).alias("month"), (title == AVERAGE_TITLE).alias("is_average"))
+
+    columns = F.transform(F.split(F.get("lines", MONTH_HEADER_LINE - 1), "\t"), meaning)
+    tables = _with_lines(current).withColumns({"header_line": F.lit(MONTH_HEADER_LINE), "columns": columns})
+
+    has_cells, title, nearest = F.col("line").contains("\t"), F.col("title"), F.col("nearest")
+    # A window holds the table lines of one file.
+    so_far = Window.partitionBy("pn").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    in_force = {
+        "heading": F.last(F.when(~title.isin(END_USER, NON_END_USER), title), ignorenulls=True).over(so_far),
+        "nearest": F.last(title, ignorenulls=True).over(so_far),
+    }
+    return (
+        _lines_below_header(tables, ["columns"])
+        .withColumn("title", F.when(~has_cells, strip("line")))
+        .withColumns(in_force)
+        .where(has_cells)
+        .withColumn("subheading", F.when(nearest.isin(END_USER, NON_END_USER), nearest))
     )
 
 

@@ -24,7 +24,7 @@ def report_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "repair_rows": warehouse.write(Layer.PROCESSED, "report_repairs", reports.repair_history(current)),
         "price_rows": warehouse.write(Layer.PROCESSED, "report_prices", reports.price_lists(current)),
     }
-    return reports.file_accounts(files, current, tables)
+    return warehouse.write(Layer.REPORTS, "report_ingest", reports.file_accounts(files, current, tables))
 
 
 def report_demand_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,8 +68,7 @@ def report_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the reports' counts against the demand export before they overwrite it."""
-    monthly = monthly_totals(read_table(spark, data_dir, "demand_detail"))
-    return report_counts.reconcile(report_months(spark, data_dir), monthly)
+    return report_counts.reconcile(report_months(spark, data_dir), read_table(spark, data_dir, "demand_detail"))
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows that are partitioned by part need no second shuffle for a join by part and month.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Recording a Python call site for every expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

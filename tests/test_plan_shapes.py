@@ -72,3 +72,12 @@ def test_a_feed_line_is_split_once_however_it_is_filtered(spark, small_data):
     rejects = quote_feed.rejected_lines(quote_feed.parse_feed(read_table(spark, small_data, "quote_csv_lines")))
     plan = physical_plan(rejects)
     assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("name", ["report_months", "report_prices"])
+def test_a_report_is_split_into_lines_once(plan_of, name):
+    assert plan_of(name).count("split(report_text") == 1
+
+
+def test_reconciliation_reads_only_the_reported_period_of_the_export(plan_of):
+    assert "GreaterThanOrEqual(part_date," in plan_of("report_reconciliation")

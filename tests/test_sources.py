@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -21,7 +22,7 @@ from sparecast.sources.schemas import SCHEMAS
 from sparecast.sources.scratch import materialize, shared_root
 from sparecast.sources.tables import input_fingerprint, read_table
 from sparecast.sources.warehouse import Layer, Warehouse
-from tests.tables import frame, write_tables
+from tests.tables import arrow_table, frame, write_tables
 
 
 def test_a_missing_or_mistyped_column_fails_instead_of_reading_as_null(spark, tmp_path):
@@ -32,11 +33,21 @@ def test_a_missing_or_mistyped_column_fails_instead_of_reading_as_null(spark, tm
         read_table(spark, str(tmp_path), "fleet_register")
 
 
-def test_narrower_numbers_are_widened_and_extra_columns_dropped(spark, tmp_path):
-    lines = {"note": ["x"], "line_no": pa.array([1], pa.int32()), "file_name": ["f"], "line_text": ["t"]}
-    pq.write_table(pa.table(lines), tmp_path / "quote_csv_lines.parquet")
-    table = read_table(spark, str(tmp_path), "quote_csv_lines")
-    assert (table.schema, table.collect()) == (SCHEMAS["quote_csv_lines"], [("f", 1, "t")])
+@pytest.mark.parametrize(
+    ("name", "column", "stored_as", "value"),
+    [
+        ("demand_detail", "eu_companies", pa.int32(), 7),
+        ("demand_detail", "loaded_at", pa.timestamp("us", "UTC"), dt.datetime(2025, 11, 3, 6)),
+        ("sweep_trials", "nhead", pa.int8(), 4),
+        ("sweep_trials", "lr", pa.float32(), 0.5),
+        ("sweep_trials", "val_mae", pa.int32(), 3),
+    ],
+)
+def test_compatible_types_are_converted_and_extra_columns_dropped(spark, tmp_path, name, column, stored_as, value):
+    others = arrow_table(name, [{}]).drop_columns(column).append_column("note", [["x"]])
+    pq.write_table(others.append_column(column, pa.array([value], stored_as)), tmp_path / f"{name}.parquet")
+    table = read_table(spark, str(tmp_path), name)
+    assert (table.schema, table.first()[column]) == (SCHEMAS[name], value)
 
 
 def test_a_csv_sheet_is_read_by_name_or_title_with_part_numbers_as_text(spark, tmp_path):
@@ -84,16 +95,21 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def session(configured):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    def session(master, configured):
+        context = SimpleNamespace(master=master, folder=None)
+        context.getCheckpointDir = lambda: context.folder
+        context.setCheckpointDir = partial(setattr, context, "folder")
         return SimpleNamespace(conf=configured, sparkContext=context)
 
-    assert shared_root(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert shared_root(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(session({}))
+        shared_root(session("yarn", {}))
+    local = session("local[2]", {})
+    assert Path(shared_root(local)).is_dir() and shared_root(local) == local.sparkContext.folder
 
 
+# Text made up to confuse a CSV parser.
 TRICKY_TEXT = st.none() | st.text(alphabet='0 ,"\\\r\n\t#\0é\N{WRENCH}\N{ZERO WIDTH NO-BREAK SPACE}', max_size=6)
 
 
