@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -40,7 +43,24 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     job = jobs[arguments.job]
-    accepted, options = inspect.signature(job).parameters, {}
+    options = _job_options(parser, arguments, job)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("sparecast").setLevel(logging.INFO)
+    try:
+        result = job(build_session(arguments.master), arguments.data_dir, **options)
+    except (FileNotFoundError, SchemaError, DataCheckError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+    if arguments.csv:
+        write_csv(result, arguments.csv)
+    else:
+        result.show(arguments.rows, truncate=False)
+
+
+def _job_options(parser: argparse.ArgumentParser, arguments: argparse.Namespace, job: Job) -> dict[str, object]:
+    """The job's keyword arguments. Options that it does not take end the program."""
+    accepted, options = list(inspect.signature(job).parameters)[2:], dict(arguments.set)
+    for name in options.keys() - accepted:
+        parser.error(f"{arguments.job} has no option {name}")
     if "output_dir" in accepted:
         if not arguments.output:
             parser.error(f"{arguments.job} stores tables and needs --output")
@@ -51,17 +71,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         if "options" not in accepted:
             parser.error(f"{arguments.job} is not a streaming job")
         options["options"] = StreamOptions(interval=arguments.every)
+    return options
 
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("sparecast").setLevel(logging.INFO)
-    try:
-        result = job(build_session(arguments.master), arguments.data_dir, **options)
-    except (FileNotFoundError, SchemaError, DataCheckError) as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
-    if arguments.csv:
-        write_csv(result, arguments.csv)
-    else:
-        result.show(arguments.rows, truncate=False)
+
+def _option(text: str) -> tuple[str, object]:
+    """``NAME=VALUE``, where the value is a ``yyyy-mm-dd`` date or JSON."""
+    name, value = text.split("=", 1)
+    return name, dt.date.fromisoformat(value) if re.fullmatch(r"\d{4}-\d\d-\d\d", value) else json.loads(value)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -75,5 +91,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--csv", metavar="FOLDER", help="write the result to this new folder instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     parser.add_argument("--every", metavar="INTERVAL", help='keep a streaming job running, such as "5 minutes"')
+    parser.add_argument(
+        "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job's option, such as size=50"
+    )
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     return parser

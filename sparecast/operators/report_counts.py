@@ -8,8 +8,7 @@ from pyspark.sql.types import StructType
 
 from sparecast.functions.arithmetic import row_count
 from sparecast.operators.demand import PART_MONTH, monthly_totals
-from sparecast.operators.profiling import value_counts
-from sparecast.operators.reports import END_USER, NON_END_USER, current_reports, month_cells, with_part_number
+from sparecast.operators.reports import END_USER, NON_END_USER, RECENCY, current_reports, month_cells, with_part_number
 from sparecast.sources.schemas import DEMAND_COUNTS
 from sparecast.sources.scratch import materialize
 
@@ -108,9 +107,15 @@ def reconcile(cells: DataFrame, detail: DataFrame) -> DataFrame:
 
 def latest_figures(reports: DataFrame) -> DataFrame:
     """Per part: its number of files, and its newest file with that file's last month of market figures."""
-    current = current_reports(reports)
+    files = (
+        with_part_number(reports)
+        .dropna(subset=["pn"])
+        .groupBy("pn")
+        .agg(row_count().alias("n_files"), F.max(F.struct(*RECENCY)).alias("newest"))
+        .select("pn", "n_files", "newest.*")
+    )
     last_month = (
-        month_cells(current)
+        month_cells(current_reports(reports))
         .where(F.col("report_month").isNotNull())
         .withColumn("measure", count_name())
         .groupBy("pn", F.col("report_month").alias("latest_month"))
@@ -119,18 +124,14 @@ def latest_figures(reports: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("latest_month", "eu_companies", "total_sources")).alias("figures"))
         .select("pn", "figures.*")
     )
-    return (
-        value_counts(with_part_number(reports), ["pn"], "n_files")
-        .join(current.drop("report_text"), "pn")
-        .join(last_month, "pn", "left")
-        .withColumn("market_tightness_eu", F.try_divide("eu_companies", F.col("total_sources") + 1))
-    )
+    tightness = F.try_divide("eu_companies", F.col("total_sources") + 1)
+    return files.join(last_month, "pn", "left").withColumn("market_tightness_eu", tightness)
 
 
 def keep_latest_figures(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Combine two results of ``latest_figures``: the files add up, and the newer file's figures hold."""
     figures = [name for name in stored.columns if name not in ("pn", "n_files")]
-    newest = F.max_by(F.struct(*figures), F.struct("fetched_at", "file_name"))
+    newest = F.max_by(F.struct(*figures), F.struct(*RECENCY))
     merged = stored.unionByName(arrived).groupBy("pn").agg(F.sum("n_files").alias("n_files"), newest.alias("newest"))
     return merged.select("pn", "n_files", "newest.*")
 

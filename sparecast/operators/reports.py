@@ -20,6 +20,9 @@ FIRST_LINE_PREFIX = "Part Number - "
 AVERAGE_TITLE = "12 Mo. Avg."
 END_USER, NON_END_USER = "End User", "Non End User"
 
+# Of a part's files, the one that sorts last by these columns is current.
+RECENCY = ("fetched_at", "file_name")
+
 # The line that names the month table's columns; its rows follow.
 MONTH_HEADER_LINE = 2
 
@@ -102,8 +105,7 @@ def rejected_reports(reports: DataFrame) -> DataFrame:
 def current_reports(reports: DataFrame) -> DataFrame:
     """Each part's most recently fetched file; ties go to the greatest name."""
     readable = with_part_number(reports).where(F.col("pn").isNotNull())
-    newest_first = [F.desc("fetched_at"), F.desc("file_name")]
-    return top_per_group(readable, ["pn"], newest_first, 1, "_rank").drop("_rank")
+    return top_per_group(readable, ["pn"], [F.desc(name) for name in RECENCY], 1, "_rank").drop("_rank")
 
 
 def month_cells(current: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from sparecast.models.boosted import BoostedForecaster
 from sparecast.operators.accuracy import held_out_errors, point_accuracy
 from sparecast.operators.checks import require_same_rows
 from sparecast.operators.classification import classify
-from sparecast.operators.demand import monthly_totals
+from sparecast.operators.demand import PART_MONTH, monthly_totals
 from sparecast.operators.enrichment import enrich
 from sparecast.operators.scoring import PREDICTION_KEY, side_by_side
 from sparecast.plans.enrichment import read_family_links, read_fleet_sizes
@@ -32,6 +32,13 @@ MAPPING = "part_index"
 MAPPING_SCHEMA = "pn string, part_id long"
 
 
+def store_trained_predictions(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
+    """Train both models on the stored monthly table with fleet features, and store their forecasts side by side."""
+    mapping = features.part_ids(enriched)
+    monthly = enriched.select(*PART_MONTH, *features.SERIES_COUNTS, *features.PART_ATTRIBUTES)
+    return _run_both(warehouse, materialize(features.with_part_range(_with_past(monthly), mapping)), mapping)
+
+
 def read_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly series with their target and their split."""
     return features.with_split(features.demand_series(_monthly(spark, data_dir)))
@@ -98,11 +105,7 @@ def attention_quantile_forecast(
 
 def trained_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train both models and store their forecasts side by side, as the scoring and ensemble jobs read them."""
-    warehouse = Warehouse(spark, output_dir)
-    inputs, mapping = _inputs_and_mapping(spark, data_dir)
-    first = _run_boosted(warehouse, inputs, mapping, boosted.DEFAULT_SETTINGS)
-    second = _run_attention(warehouse, inputs, attention.DEFAULT_SETTINGS)
-    return warehouse.write(Layer.PREDICTIONS, "model_predictions", side_by_side(first, second))
+    return _run_both(Warehouse(spark, output_dir), *_inputs_and_mapping(spark, data_dir))
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -146,9 +149,12 @@ def _part_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select("pn", *features.PART_ATTRIBUTES)
 
 
+def _with_past(monthly: DataFrame) -> DataFrame:
+    return features.with_level(features.with_lags(features.with_split(features.demand_series(monthly))))
+
+
 def _model_inputs(monthly: DataFrame, attributes: DataFrame) -> DataFrame:
-    split = features.with_split(features.demand_series(monthly))
-    return features.with_level(features.with_lags(split)).join(attributes, "pn", "left")
+    return _with_past(monthly).join(attributes, "pn", "left")
 
 
 def _inputs_and_mapping(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -182,6 +188,12 @@ def _run_attention(warehouse: Warehouse, inputs: DataFrame, settings: attention.
     return _store_run(warehouse, ATTENTION, model.forecast(inputs, ROW_COLUMNS), **details)
 
 
+def _run_both(warehouse: Warehouse, inputs: DataFrame, mapping: DataFrame) -> DataFrame:
+    first = _run_boosted(warehouse, inputs, mapping, boosted.DEFAULT_SETTINGS)
+    second = _run_attention(warehouse, inputs, attention.DEFAULT_SETTINGS)
+    return warehouse.write(Layer.PREDICTIONS, "model_predictions", side_by_side(first, second))
+
+
 def _store_run(warehouse: Warehouse, name: str, forecasts: DataFrame, **details: Any) -> DataFrame:
     """Store a model's forecasts, and record the run's details with its errors on the held-out splits."""
     held_out = Observation()

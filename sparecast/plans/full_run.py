@@ -16,24 +16,30 @@ from sparecast.plans.enrichment import store_enriched_table
 from sparecast.plans.ensembles import store_blends, store_final_results, store_scored_market
 from sparecast.plans.evaluation import store_model_summary
 from sparecast.plans.fleet import store_family_features
+from sparecast.plans.forecasting import MODEL_INPUTS, store_trained_predictions
 from sparecast.plans.market import store_market_table
 from sparecast.sources.tables import input_fingerprint, read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
 
-INPUTS = ("demand_detail", "pn_assignments", "app_family_map", "fleet_register", "model_predictions")
+PREDICTIONS = "model_predictions"
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def end_to_end_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, train_models: bool = False
+) -> DataFrame:
     """Run all ten stages, and return the rows and parts in each stage's stored table.
 
     Every stage reads the stored tables of earlier ones. Started again on the same ``output_dir``,
-    the run skips the stages that were finished for the same input files.
+    the run skips the stages that were finished for the same input files. With ``train_models``, an
+    eleventh stage makes the predictions, and none have to be delivered.
     """
     # Reading checks each schema, so a bad input fails before anything is written.
-    detail, assignments, family_map, register, predictions = (read_table(spark, data_dir, name) for name in INPUTS)
-    warehouse = Warehouse(spark, output_dir, input_fingerprint(spark, data_dir, *INPUTS))
+    detail, assignments, family_map, register = (read_table(spark, data_dir, name) for name in MODEL_INPUTS)
+    predictions = None if train_models else read_table(spark, data_dir, PREDICTIONS)
+    used = MODEL_INPUTS if train_models else (*MODEL_INPUTS, PREDICTIONS)
+    warehouse = Warehouse(spark, output_dir, input_fingerprint(spark, data_dir, *used))
     sizes = []
 
     def stage(layer: Layer, name: str, store: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
@@ -49,7 +55,9 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     classes = stage(Layer.PROCESSED, "demand_classification", store_classes, detail)
     monthly = stage(Layer.PROCESSED, "demand_preparation", store_monthly_table, detail, classes)
     codes = stage(Layer.PROCESSED, "catalog_best_code", store_best_codes, assignments)
-    stage(Layer.PROCESSED, "fleet_enrichment", store_enriched_table, monthly, codes, family_map, families)
+    enriched = stage(Layer.PROCESSED, "fleet_enrichment", store_enriched_table, monthly, codes, family_map, families)
+    if train_models:
+        predictions = stage(Layer.PREDICTIONS, PREDICTIONS, store_trained_predictions, enriched)
     market = stage(Layer.PROCESSED, "market_tightness", store_market_table, monthly)
     scored = stage(Layer.PROCESSED, "scored_market", store_scored_market, market, predictions)
     matched = scored.where(F.col("dataset").isNotNull())

@@ -117,6 +117,16 @@ def test_the_run_hands_over_csv_sheets(resumed_run, awkward_data):
     assert (len(final), list(final[0])) == (expected.num_rows, expected.column_names)
 
 
+def test_a_run_can_train_the_models_whose_predictions_it_scores(spark, tmp_path, output):
+    data = write_tables(tmp_path / "data", **{name: TABLES[name] for name in forecasting.MODEL_INPUTS})
+    sizes = dict(end_to_end_run(spark, data, output, train_models=True).select("stage", "n_rows").collect())
+    assert sizes["model_predictions"] == sizes["streamlined_results"] == sizes["ensemble_predictions"] / 2
+    warehouse = Warehouse(spark, output)
+    trained = warehouse.read(Layer.PREDICTIONS, "model_predictions").toArrow().to_pylist()
+    write_tables(tmp_path / "data", model_predictions=trained)
+    assert_matches_definition(warehouse.read(Layer.FINAL, "streamlined_results"), data, "streamlined_results")
+
+
 def test_a_bad_input_schema_stops_the_run_before_it_writes(spark, tmp_path, output):
     sound = {name: rows for name, rows in TABLES.items() if name != "model_predictions"}
     data = write_tables(tmp_path / "data", **sound)
