@@ -25,8 +25,8 @@ def top_rows(frame: DataFrame, order: Order, size: int, rank: str) -> DataFrame:
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, size: int, rank: str) -> DataFrame:
     """The first rows of each group, numbered from 1.
 
-    Spark applies the limit before the shuffle too (``WindowGroupLimit``), so even a huge group
-    sends no more than ``size`` rows from each input partition.
+    Spark applies a limit of up to a thousand before the shuffle too (``WindowGroupLimit``), so even
+    a huge group sends no more than ``size`` rows from each input partition.
     """
     ranked = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(rank) <= size)

@@ -69,5 +69,10 @@ class Location:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"{self.path} was written by another run")
 
+    def remove(self) -> None:
+        """Remove a scratch folder that this run has made."""
+        self._fs.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
+        """Remove a scratch folder that this run has made, once the application ends."""
         self._fs.deleteOnExit(self._path)

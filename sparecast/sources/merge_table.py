@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from sparecast.errors import DataCheckError
 from sparecast.sources.filesystem import Location
+from sparecast.sources.scratch import temporary_table
 from sparecast.sources.versions import VersionedFolder
 
 SHARD = "shard"
@@ -61,14 +62,11 @@ class MergeTable:
         if not shards:
             self._publish(combine(self._read([]), updates), {}, applied)
             return True
-        updates.persist()
-        try:
-            touched = {label for (label,) in updates.select(self.shard).distinct().collect()}
+        with temporary_table(updates) as load:
+            touched = {label for (label,) in load.select(self.shard).distinct().collect()}
             stored = self._read(folder for label, folder in shards.items() if label in touched)
             kept = {label: folder for label, folder in shards.items() if label not in touched}
-            self._publish(combine(stored, updates), kept, applied)
-        finally:
-            updates.unpersist()
+            self._publish(combine(stored, load), kept, applied)
         return True
 
     def _manifest(self) -> dict[str, dict]:

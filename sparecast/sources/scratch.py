@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,8 +38,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     tells the planner its true size, so that it is broadcast only if it really is small. The table
     is removed when the application ends.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "scratch")
-    frame.write.parquet(folder.path)
+    folder = new_folder(frame.sparkSession, "scratch")
+    stored = _store(frame, folder)
     folder.remove_at_exit()
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    return stored
+
+
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but removed at the end of the block, for steps that a long-running job repeats."""
+    folder = new_folder(frame.sparkSession, "scratch")
+    try:
+        yield _store(frame, folder)
+    finally:
+        folder.remove()
+
+
+def _store(frame: DataFrame, folder: Location) -> DataFrame:
+    frame.write.parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)

@@ -16,7 +16,8 @@ from sparecast.sources.schemas import SCHEMAS
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run a statement in an in-memory DuckDB that sees the folder's tables as views."""
-    with duckdb.connect() as database:
+    # DuckDB would otherwise spill large results into the working directory.
+    with duckdb.connect(config={"temp_directory": ""}) as database:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sparecast.errors import DataCheckError, SchemaError
 from sparecast.sources.merge_table import MergeTable
 from sparecast.sources.schemas import SCHEMAS
-from sparecast.sources.scratch import materialize, shared_root
+from sparecast.sources.scratch import materialize, shared_root, temporary_table
 from sparecast.sources.tables import input_fingerprint, read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 from tests.tables import arrow_table, frame, write_tables
@@ -95,6 +95,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_temporary_table_takes_only_its_own_files_with_it(spark):
+    lasting = materialize(spark.range(3))
+    with temporary_table(lasting) as passing:
+        files = [Path(path.removeprefix("file://")) for path in passing.inputFiles()]
+        assert passing.count() == 3 and all(file.exists() for file in files)
+    assert lasting.count() == 3 and not any(file.exists() for file in files)
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master, configured):
         context = SimpleNamespace(master=master, folder=None)
