@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import row_count, total
+from sparecast.session import shuffle_partitions
 from sparecast.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -67,9 +68,11 @@ def neighbour_totals(
     Each group is cut into ranges of the order. Pairs inside a range come from a window over that
     range; the one pair across each cut comes from the ranges' first and last rows.
     """
-    rows = frame.repartitionByRange(*keys, *order).select(
+    labelled = frame.repartitionByRange(*keys, *order).select(
         *keys, *order, F.spark_partition_id().alias("_block"), F.struct(*columns).alias("_row")
     )
+    # Hashing, which the window would do by itself, would put several blocks into one task.
+    rows = labelled.repartitionById(shuffle_partitions(frame.sparkSession), "_block")
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     inside = measures(F.col("_previous"), F.col("_row"))
     blocks = (

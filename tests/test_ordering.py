@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparecast.operators.ordering import neighbour_totals, top_per_group, top_rows, with_position
+from tests.plans import physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -43,6 +44,7 @@ def test_neighbours_are_paired_across_partition_boundaries(rows):
         return {"pairs": previous.isNotNull().cast("int"), "mixed": previous["x"] * (current["x"] + 100)}
 
     found = neighbour_totals(rows, ["name"], ["place"], ["x"], measures)
+    assert physical_plan(found).count("Exchange") == 3
     assert sorted(found.collect()) == [
         (group, len(members(group)) - 1, sum(a[2] * (b[2] + 100) for a, b in pairwise(members(group))))
         for group in sorted(set(GROUPS))
