@@ -59,11 +59,14 @@ class Location:
             stream.close()
 
     def write_json(self, document: Any) -> None:
+        self.write_bytes(json.dumps(document, indent=2).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file by renaming a finished draft, so that nobody sees half of it."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(bytearray(json.dumps(document, indent=2), "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):
