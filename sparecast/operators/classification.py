@@ -46,19 +46,33 @@ def classify(detail: DataFrame, key: str = "pn", demand: str = "eu_inquiries") -
             F.datediff(F.max(demand_date), F.min(demand_date)).alias("demand_span"),
         )
     )
-    gaps, mean = F.col("periods_with_demand") - 1, F.col("mean_demand")
-    adi = F.when(gaps > 0, F.col("demand_span") / gaps / DAYS_PER_MONTH).otherwise(F.col("total_periods"))
-    cv2 = F.when(mean > 0, (F.col("std_demand") / mean) ** 2).otherwise(0.0)
-    return moments.select(
-        key,
-        adi.alias("adi"),
-        cv2.alias("cv2"),
-        demand_type(adi, cv2).alias("demand_type"),
-        "mean_demand",
-        "std_demand",
-        "periods_with_demand",
-        "total_periods",
+    return _with_class(moments, key)
+
+
+def monthly_moments(demand: str = "eu_inquiries") -> dict[str, Column]:
+    """Aggregates over the raw rows of a part and month, from which ``classify_months`` needs no second scan."""
+    value = F.col(demand).cast("double")
+    return {
+        "_rows": row_count(),
+        "_demands": F.count_if(value > 0),
+        "_values": F.count(value),
+        "_sum": F.sum(value),
+        "_squares": F.sum(value * value),
+    }
+
+
+def classify_months(monthly: DataFrame) -> DataFrame:
+    """What ``classify`` gives, from a monthly table with the ``monthly_moments``."""
+    size, amount = F.sum("_values").cast("double"), F.sum("_sum")
+    demand_date = F.when(F.col("_demands") > 0, F.col("part_date"))
+    moments = monthly.groupBy("pn").agg(
+        F.try_divide(amount, size).alias("mean_demand"),
+        F.try_divide(F.sqrt(F.abs(size * F.sum("_squares") - amount * amount)), size).alias("std_demand"),
+        F.sum("_demands").alias("periods_with_demand"),
+        F.sum("_rows").alias("total_periods"),
+        F.datediff(F.max(demand_date), F.min(demand_date)).alias("demand_span"),
     )
+    return _with_class(moments, "pn")
 
 
 def with_demand_type(frame: DataFrame, classes: DataFrame) -> DataFrame:
@@ -123,3 +137,19 @@ def _series_of_few(detail: DataFrame, parts: DataFrame) -> DataFrame:
 
 def _spread(name: str) -> list[Column]:
     return [F.min(name).alias(f"{name}_min"), F.max(name).alias(f"{name}_max"), F.avg(name).alias(f"{name}_mean")]
+
+
+def _with_class(moments: DataFrame, key: str) -> DataFrame:
+    gaps, mean = F.col("periods_with_demand") - 1, F.col("mean_demand")
+    adi = F.when(gaps > 0, F.col("demand_span") / gaps / DAYS_PER_MONTH).otherwise(F.col("total_periods"))
+    cv2 = F.when(mean > 0, (F.col("std_demand") / mean) ** 2).otherwise(0.0)
+    return moments.select(
+        key,
+        adi.alias("adi"),
+        cv2.alias("cv2"),
+        demand_type(adi, cv2).alias("demand_type"),
+        "mean_demand",
+        "std_demand",
+        "periods_with_demand",
+        "total_periods",
+    )

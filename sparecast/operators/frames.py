@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -49,3 +49,8 @@ def memberships(frame: DataFrame, name: str, groups: Mapping[str, Column]) -> Da
     """Repeat each row for every group whose condition it meets, naming the group in a new column."""
     labels = F.array(*(F.when(condition, label) for label, condition in groups.items()))
     return frame.withColumn(name, F.explode(labels)).where(F.col(name).isNotNull())
+
+
+def listing(spark: SparkSession, key: str, values: Iterable[str | int]) -> DataFrame:
+    """One row per value of a key, so that a summary lists them all even without data."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))

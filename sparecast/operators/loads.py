@@ -3,68 +3,42 @@
 from __future__ import annotations
 
 import datetime as dt
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.functions.arithmetic import flag, row_count
-from sparecast.functions.dates import month_index
-from sparecast.operators.demand import PART_MONTH, monthly_totals
-from sparecast.operators.frames import numeric_columns
+from sparecast.functions.arithmetic import row_count, total
+from sparecast.functions.dates import month_index, month_label
+from sparecast.operators.demand import PART_MONTH, dated_rows, monthly_totals
+from sparecast.sources.append_table import each
 from sparecast.sources.schemas import DEMAND_COUNTS
 
 # A month's rows are due in the month after it; from this many months on they are late.
 LATE_AFTER_MONTHS = 2
 
+FIRST_LOAD = "history"
 
-class Load(NamedTuple):
-    """The rows that arrived from the ``start`` of a period up to and including the ``latest`` so far."""
+# How the totals of one part and month combine. A load that arrives in instalments still counts once.
+_ALL_LOADS = "array_distinct(flatten(collect_list(_loads)))"
+LOAD_RULES = {
+    **each("sum({})", [*DEMAND_COUNTS, "source_rows"]),
+    "n_loads": f"bigint(size({_ALL_LOADS}))",
+    "last_loaded_at": "max(last_loaded_at)",
+    "_loads": _ALL_LOADS,
+}
+ARRIVAL_RULES = each("sum({})", [*DEMAND_COUNTS, "source_rows", "late_rows"])
 
-    name: str
-    start: dt.date
-    latest: dt.datetime
 
-    def spans(self, arrival: str) -> Column:
-        """Whether a time of arrival lies in this load. As a filter, this reaches the file scan."""
-        return F.col(arrival).between(_moment(self.start), _moment(self.latest))
-
-
-def arrived_after(detail: DataFrame, moment: dt.datetime) -> DataFrame:
-    """The rows that arrived later. Files that hold only earlier ones are skipped by their statistics."""
-    return detail.where(F.col("loaded_at") > _moment(moment))
-
-
-def find_loads(detail: DataFrame, history_before: dt.date) -> list[Load]:
-    """The loads in time order: one for all that arrived before a day, then one per calendar month."""
+def load_totals(detail: DataFrame, history_before: dt.date) -> DataFrame:
+    """The monthly totals of each ``load``: one for all that arrived before a day, then one per calendar month."""
     day = F.col("loaded_at").cast("date")
-    start = F.when(day >= history_before, F.greatest(F.trunc(day, "month"), F.lit(history_before)))
-    found = detail.groupBy(start.alias("start")).agg(F.max("loaded_at")).collect()
-    loads = [Load(f"{first:%Y-%m}" if first else "history", first or dt.date.min, latest) for first, latest in found]
-    return sorted(loads, key=lambda load: load.start)
-
-
-def load_totals(detail: DataFrame) -> DataFrame:
-    """The monthly totals of rows that all belong to one load, with their provenance."""
-    provenance = [
+    labelled = dated_rows(detail).withColumn("load", F.when(day >= history_before, month_label(day)).otherwise(FIRST_LOAD))
+    return labelled.groupBy("load", *PART_MONTH).agg(
+        *(total(name).alias(name) for name in DEMAND_COUNTS),
         row_count().alias("source_rows"),
         F.lit(1).cast("long").alias("n_loads"),
         F.max("loaded_at").alias("last_loaded_at"),
-    ]
-    return monthly_totals(detail, DEMAND_COUNTS, also=provenance)
-
-
-def add_load(stored: DataFrame, totals: DataFrame, load: Load) -> DataFrame:
-    """Add a load's totals to the stored rows. A load that is merged in instalments still counts once."""
-    in_load = flag(load.spans("last_loaded_at"))
-    return (
-        stored.unionByName(totals)
-        .groupBy(*PART_MONTH)
-        .agg(
-            *(F.sum(name).alias(name) for name in (*DEMAND_COUNTS, "source_rows")),
-            (F.sum(F.col("n_loads") - in_load) + F.max(in_load)).alias("n_loads"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-        )
+        F.array("load").alias("_loads"),
     )
 
 
@@ -73,13 +47,3 @@ def arrival_totals(detail: DataFrame) -> DataFrame:
     is_late = month_index("loaded_at") - month_index("part_date") >= LATE_AFTER_MONTHS
     provenance = [row_count().alias("source_rows"), F.count_if(is_late).alias("late_rows")]
     return monthly_totals(detail, DEMAND_COUNTS, also=provenance)
-
-
-def add_totals(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    """Combine two monthly tables in which every number adds up."""
-    return monthly_totals(stored.unionByName(totals), numeric_columns(stored))
-
-
-def _moment(moment: dt.date) -> Column:
-    """A time without zone; ``lit`` would read it in the zone of the machine."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")

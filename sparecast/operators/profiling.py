@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import TOLERANCE, row_count, total, varies
-from sparecast.operators.frames import numeric_columns, with_constants
+from sparecast.operators.frames import listing, numeric_columns, with_constants
 from sparecast.operators.lookups import lookup
 from sparecast.operators.quantiles import exact_quantiles
 from sparecast.sources.scratch import materialize
@@ -39,7 +39,7 @@ def describe_text(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]
         frame.unpivot(list(keys), list(columns), "column_name", "value"), [*keys, "column_name", "value"]
     )
     if not keys:
-        counts = counts.unionByName(_listing(frame.sparkSession, "column_name", columns), allowMissingColumns=True)
+        counts = counts.unionByName(listing(frame.sparkSession, "column_name", columns), allowMissingColumns=True)
     filled, rows = F.col("value").isNotNull(), F.col("n_rows")
     return counts.groupBy(*keys, "column_name").agg(
         total(F.when(filled, rows)).alias("n_filled"),
@@ -50,6 +50,27 @@ def describe_text(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]
     )
 
 
+def column_totals(frame: DataFrame) -> DataFrame:
+    """Control figures per column: rows, filled and distinct values, and a ``total`` of numbers, text lengths or days."""
+    amounts = {"string": F.length, "date": F.unix_date}
+    cells = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).cast("string").alias("value"),
+            amounts.get(kind, F.col)(name).cast("long").alias("amount"),
+        )
+        for name, kind in frame.dtypes
+    )
+    listed = listing(frame.sparkSession, "column_name", frame.columns)
+    counts = value_counts(frame.select(F.inline(F.array(*cells))), ["column_name", "value", "amount"])
+    return counts.unionByName(listed, allowMissingColumns=True).groupBy("column_name").agg(
+        total("n_rows").alias("n_rows"),
+        total(F.when(F.col("value").isNotNull(), F.col("n_rows"))).alias("n_filled"),
+        F.count("value").alias("n_distinct"),
+        total(F.col("amount") * F.col("n_rows")).alias("total"),
+    )
+
+
 def describe_numbers(frame: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
     measures = measures or numeric_columns(frame)
@@ -62,7 +83,8 @@ def describe_numbers(frame: DataFrame, measures: Sequence[str] | None = None) ->
         F.max("value").alias("max_value"),
     )
     quartiles = exact_quantiles(values, ["number"], "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    return moments.join(quartiles, "number", "left").select(
+    listed = listing(frame.sparkSession, "number", range(len(measures))).join(moments, "number", "left")
+    return listed.fillna(0, ["n_values"]).join(quartiles, "number", "left").select(
         _name_of_number(measures).alias("measure"),
         *("n_values", "mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value"),
     )
@@ -82,7 +104,7 @@ def correlations(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
         .agg(row_count().alias("n_rows"), F.when(varies("x") & varies("y"), pearson).alias("correlation"))
     )
     firsts, seconds = zip(*pairs)
-    listed = _listing(frame.sparkSession, "number", range(len(pairs))).join(correlated, "number", "left")
+    listed = listing(frame.sparkSession, "number", range(len(pairs))).join(correlated, "number", "left")
     return listed.select(
         _name_of_number(firsts).alias("measure_x"),
         _name_of_number(seconds).alias("measure_y"),
@@ -155,8 +177,3 @@ def _numbered_values(frame: DataFrame, choices: Sequence[Sequence[str]], names:
 
 def _name_of_number(names: Sequence[str]) -> Column:
     return F.lit(list(names))[F.col("number")]
-
-
-def _listing(spark: SparkSession, key: str, values: Iterable[str | int]) -> DataFrame:
-    """One row per value of a key, so that a summary lists them all even without data."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))

@@ -9,10 +9,14 @@ from sparecast.functions.arithmetic import row_count, total
 from sparecast.functions.dates import parse_month
 from sparecast.operators.classification import UNKNOWN
 from sparecast.operators.frames import with_constants
+from sparecast.sources.append_table import each
 from sparecast.sources.schemas import QUOTE_QUANTITIES, QUOTE_STOCKS
 
 QUOTE_KEY = ["pn", "quote_month"]
 
+# How rows of one part and month combine: counts and quantities add up, stocks keep their maximum.
+QUOTE_RULES = each("coalesce(sum({}), 0)", ["n_quotes", *QUOTE_QUANTITIES]) | each("max({})", QUOTE_STOCKS)
+
 
 def tracked_spellings(detail: DataFrame) -> DataFrame:
     """Each spelling that has dated demand rows, as ``pn``, with its period and its smallest stripped number."""
@@ -34,11 +38,8 @@ def unreadable_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def add_up_quotes(totals: DataFrame) -> DataFrame:
-    """Combine rows of one part and month: counts and quantities add up, stocks keep their maximum."""
-    return totals.groupBy(*QUOTE_KEY).agg(
-        *(total(name).alias(name) for name in ("n_quotes", *QUOTE_QUANTITIES)),
-        *(F.max(name).alias(name) for name in QUOTE_STOCKS),
-    )
+    """One row per part and month."""
+    return totals.groupBy(*QUOTE_KEY).agg(*(F.expr(rule).alias(name) for name, rule in QUOTE_RULES.items()))
 
 
 def tracked_quote_totals(quotes: DataFrame, tracked: DataFrame) -> DataFrame:

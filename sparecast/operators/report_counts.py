@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from sparecast.functions.arithmetic import row_count
 from sparecast.operators.demand import PART_MONTH, monthly_totals
 from sparecast.operators.reports import END_USER, NON_END_USER, RECENCY, current_reports, month_cells, with_part_number
+from sparecast.sources.append_table import each
 from sparecast.sources.schemas import DEMAND_COUNTS
 from sparecast.sources.scratch import materialize
 
@@ -41,6 +42,12 @@ LATEST_FIGURES_SCHEMA = (
     .add("market_tightness_eu", "double")
 )
 
+# How a part's results of ``latest_figures`` combine: the files add up, and the newest file's figures hold.
+LATEST_FIGURES_RULES = {
+    **each(f"max_by({{}}, struct({', '.join(RECENCY)}))", LATEST_FIGURES_SCHEMA.names[1:]),
+    "n_files": "sum(n_files)",
+}
+
 
 def count_name() -> Column:
     """The demand count that a month cell stands for; null for lines that stand for none."""
@@ -128,14 +135,6 @@ def latest_figures(reports: DataFrame) -> DataFrame:
     return files.join(last_month, "pn", "left").withColumn("market_tightness_eu", tightness)
 
 
-def keep_latest_figures(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Combine two results of ``latest_figures``: the files add up, and the newer file's figures hold."""
-    figures = [name for name in stored.columns if name not in ("pn", "n_files")]
-    newest = F.max_by(F.struct(*figures), F.struct(*RECENCY))
-    merged = stored.unionByName(arrived).groupBy("pn").agg(F.sum("n_files").alias("n_files"), newest.alias("newest"))
-    return merged.select("pn", "n_files", "newest.*")
-
-
 def _last_cell(measure: str) -> Column:
     """Aggregate: the value of the last cell, in reading order, that stands for this count."""
     # One number instead of a struct lets Spark aggregate by hashing, without sorting the cells.

@@ -3,25 +3,47 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.functions.dates import quarter_label
+from sparecast.errors import DataCheckError
+from sparecast.functions.arithmetic import total
 from sparecast.operators import classification, demand, loads, profiling
 from sparecast.operators.checks import require_single_valued
-from sparecast.sources.schemas import DEMAND_COUNTS
+from sparecast.operators.frames import named
+from sparecast.sources.append_table import AppendTable
+from sparecast.sources.schemas import DEMAND_COUNTS, SCHEMAS
 from sparecast.sources.scratch import materialize
-from sparecast.sources.tables import read_table
+from sparecast.sources.tables import locate_table, read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
 # All rows that arrived before this day form the first load.
 HISTORY_BEFORE = dt.date(2025, 10, 1)
 
-# A load's position is the arrival of its latest row, in microseconds from this moment.
-EPOCH = dt.datetime(1970, 1, 1)
-MICROSECOND = dt.timedelta(microseconds=1)
+# The totals of the files that arrived last, by load. Its manifest records all files read so far.
+DELIVERY = "demand_delivery"
+
+
+class MonthlySummary(NamedTuple):
+    """What one scan of the export gives: monthly totals, classes, and the numbers of part-months and unusable rows."""
+
+    totals: DataFrame
+    classes: DataFrame
+    n_months: int
+    n_unplaced: int
+
+
+def summarise_export(detail: DataFrame, counts: Sequence[str] = DEMAND_COUNTS) -> MonthlySummary:
+    """Sum the export by part and month, once, keeping what the classes need beside the counts."""
+    moments, sizes = classification.monthly_moments(), Observation()
+    months = detail.groupBy(*demand.PART_MONTH).agg(*(total(name).alias(name) for name in counts), *named(moments))
+    placed = F.col("pn").isNotNull() & F.col("part_date").isNotNull()
+    figures = {"n_months": F.count_if(placed), "n_unplaced": total(F.when(~placed, F.col("_rows")))}
+    stored = materialize(months.observe(sizes, *named(figures))).where(placed)
+    return MonthlySummary(stored.drop(*moments), classification.classify_months(stored), **sizes.get)
 
 
 def store_classes(warehouse: Warehouse, detail: DataFrame, key: str = "pn") -> DataFrame:
@@ -33,14 +55,13 @@ def store_classes(warehouse: Warehouse, detail: DataFrame, key: str = "pn") -> D
     return stored
 
 
-def store_monthly_table(warehouse: Warehouse, detail: DataFrame, classes: DataFrame) -> DataFrame:
+def store_monthly_table(warehouse: Warehouse, detail: DataFrame, classes: DataFrame | None = None) -> DataFrame:
     """Store the monthly table once its classes are checked, and report the rows that it cannot use."""
-    name = "demand_preparation"
-    prepared = demand.prepare_monthly(demand.monthly_totals(detail), classes)
+    name, summary = "demand_preparation", summarise_export(detail)
+    prepared = demand.prepare_monthly(summary.totals, summary.classes if classes is None else classes)
     with warehouse.draft(Layer.PROCESSED, name, prepared) as stored:
         require_single_valued(stored, "pn", ["demand_type", "adi", "cv2"], name)
-        unplaced = detail.where(F.col("pn").isNull() | F.col("part_date").isNull())
-        warehouse.report(name, rows_without_pn_or_part_date=unplaced.count())
+        warehouse.report(name, rows_without_pn_or_part_date=summary.n_unplaced)
     return stored
 
 
@@ -62,8 +83,7 @@ def provided_number_classification(spark: SparkSession, data_dir: str, output_di
 
 def demand_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the raw export into the monthly table per part, with calendar fields and demand class."""
-    detail = _detail(spark, data_dir)
-    return store_monthly_table(Warehouse(spark, output_dir), detail, classification.classify(detail))
+    return store_monthly_table(Warehouse(spark, output_dir), _detail(spark, data_dir))
 
 
 def incremental_demand_merge(
@@ -71,18 +91,16 @@ def incremental_demand_merge(
 ) -> DataFrame:
     """Merge each new load of the export into the stored monthly totals, late rows included.
 
-    Only the quarters that a load has rows for are rewritten. Rows that were merged before are
-    not read again, so the job may also run while a month's load is still arriving.
+    What is new is told by file, so rows count whatever their time of arrival, and merged files are never read
+    again and may be archived. If a merged file has been rewritten, the table is built anew from the export.
     """
-    detail = _detail(spark, data_dir)
-    table = Warehouse(spark, output_dir).merge_table(
-        Layer.PROCESSED, "monthly_demand_by_load", loads.load_totals(detail).schema, quarter_label("part_date")
-    )
-    if applied := table.applied():
-        detail = loads.arrived_after(detail, EPOCH + max(applied.values()) * MICROSECOND)
-    for load in loads.find_loads(detail, history_before):
-        totals = loads.load_totals(detail.where(load.spans("loaded_at")))
-        table.merge(totals, partial(loads.add_load, load=load), load.name, (load.latest - EPOCH) // MICROSECOND)
+    warehouse = Warehouse(spark, output_dir)
+    schema = loads.load_totals(spark.createDataFrame([], SCHEMAS["demand_detail"]), history_before).drop("load").schema
+    table = warehouse.append_table(Layer.PROCESSED, "monthly_demand_by_load", schema, demand.PART_MONTH, loads.LOAD_RULES)
+    # A stopped run may have left loads of its delivery unmerged.
+    _merge_delivery(warehouse, table)
+    if _stage_new_files(warehouse, data_dir, history_before):
+        _merge_delivery(warehouse, table)
     return table.read()
 
 
@@ -147,3 +165,33 @@ def attribute_constancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "demand_detail")
+
+
+def _stage_new_files(warehouse: Warehouse, data_dir: str, history_before: dt.date) -> bool:
+    """Sum the files not read before into the next delivery, in one scan; false if there are none."""
+    last = warehouse.versions(Layer.PROCESSED, DELIVERY).current()
+    known, number = (last.manifest["files"], last.manifest["number"] + 1) if last else ({}, 1)
+    present = dict(locate_table(warehouse.spark, data_dir, "demand_detail").files().collect())
+    rewritten = [path for path, state in present.items() if known.get(path, state) != state]
+    if rewritten and known.keys() - present.keys():
+        raise DataCheckError(f"{rewritten[0]} changed after it was merged, and other merged files are gone")
+    fresh = [path for path in present if rewritten or path not in known]
+    if fresh:
+        totals = loads.load_totals(read_table(warehouse.spark, data_dir, "demand_detail", fresh), history_before)
+        manifest = {"number": number, "starts_over": bool(rewritten), "files": known | present}
+        with warehouse.new_version(Layer.PROCESSED, DELIVERY, **manifest) as folder:
+            totals.write.partitionBy("load").parquet(folder.path)
+    return bool(fresh)
+
+
+def _merge_delivery(warehouse: Warehouse, table: AppendTable) -> None:
+    """Add those loads of the last delivery that the table lacks, in time order."""
+    delivery = warehouse.versions(Layer.PROCESSED, DELIVERY).current()
+    if delivery is None:
+        return
+    if delivery.manifest["starts_over"]:
+        table.start_over("rebuild", delivery.manifest["number"])
+    names = [name.removeprefix("load=") for name in delivery.folder.children() if name.startswith("load=")]
+    for load in sorted(names, key=lambda name: (name != loads.FIRST_LOAD, name)):
+        totals = warehouse.spark.read.schema(table.schema).parquet(f"{delivery.folder.path}/load={load}")
+        table.append(totals, load, delivery.manifest["number"])

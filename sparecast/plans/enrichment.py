@@ -7,25 +7,31 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from sparecast.operators import enrichment, fleet
 from sparecast.operators.catalog import best_codes
 from sparecast.operators.checks import require_row_count
-from sparecast.operators.demand import part_months
-from sparecast.plans.demand import read_monthly_table
+from sparecast.operators.demand import part_months, prepare_monthly
+from sparecast.plans.demand import summarise_export
 from sparecast.plans.fleet import read_family_totals
 from sparecast.plans.market import read_flagged_market
+from sparecast.session import in_parallel
 from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
 
 def store_enriched_table(
-    warehouse: Warehouse, prepared: DataFrame, codes: DataFrame, family_map: DataFrame, families: DataFrame
+    warehouse: Warehouse,
+    prepared: DataFrame,
+    codes: DataFrame,
+    family_map: DataFrame,
+    families: DataFrame,
+    n_prepared: int | None = None,
 ) -> DataFrame:
-    """Store the monthly table with its fleet features, unless the joins lost or multiplied rows."""
+    """Store the monthly table with its fleet features, unless the joins lost or multiplied its ``n_prepared`` rows."""
     name, outcomes = "fleet_enrichment", Observation()
     enriched = enrichment.enrich(prepared, codes, family_map, families).observe(outcomes, *enrichment.outcome_counts())
     with warehouse.draft(Layer.PROCESSED, name, enriched.drop("score")) as stored:
         counts = outcomes.get
         rows = sum(counts.values())
-        require_row_count(prepared.count(), rows, name)
+        require_row_count(prepared.count() if n_prepared is None else n_prepared, rows, name)
         warehouse.report(name, rows=rows, unmatched=rows - counts["matched"], **counts)
     return stored
 
@@ -43,10 +49,15 @@ def read_fleet_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every part-month its catalog codes, its aircraft family and that family's fleet features."""
-    prepared = read_monthly_table(spark, data_dir)
-    aircraft = materialize(fleet.clean_register(read_table(spark, data_dir, "fleet_register")))
-    families = materialize(fleet.family_features(aircraft))
-    stored = store_enriched_table(Warehouse(spark, output_dir), prepared, *read_family_links(spark, data_dir), families)
+
+    def fleet_features() -> DataFrame:
+        aircraft = materialize(fleet.clean_register(read_table(spark, data_dir, "fleet_register")))
+        return materialize(fleet.family_features(aircraft))
+
+    detail = read_table(spark, data_dir, "demand_detail")
+    families, summary = in_parallel(spark, [fleet_features, lambda: summarise_export(detail)])
+    prepared, links = prepare_monthly(summary.totals, summary.classes), read_family_links(spark, data_dir)
+    stored = store_enriched_table(Warehouse(spark, output_dir), prepared, *links, families, summary.n_months)
     return stored.select(
         *("pn", "part_date", "demand_type", "eu_companies", "type_code", "app_code", "aircraft_family"),
         *(enrichment.FEATURE_PREFIX + feature for feature in fleet.FEATURES),

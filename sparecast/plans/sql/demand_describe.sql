@@ -1,11 +1,10 @@
 -- Descriptive statistics of the monthly table.
 -- uses: demand_preparation
-WITH long AS (
-    UNPIVOT (
-        SELECT COLUMNS(* EXCLUDE (pn, year, month, part_date, entry_month, demand_type))::DOUBLE
-        FROM demand_preparation
-    )
-    ON COLUMNS(*) INTO NAME measure VALUE x
+WITH numbers AS (
+    SELECT COLUMNS(* EXCLUDE (pn, year, month, part_date, entry_month, demand_type, one))::DOUBLE
+    FROM (SELECT 1 AS one) LEFT JOIN demand_preparation ON true
+), long AS (
+    FROM numbers UNPIVOT INCLUDE NULLS (x FOR measure IN (COLUMNS(*)))
 )
 SELECT
     measure,

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -32,6 +36,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
 
 
-def task_count(spark: SparkSession, rows: int, fewest_per_task: int, most_per_task: int) -> int:
-    """One task per core, or as many fewer or more as keep each task's rows within the bounds."""
-    return max(min(spark.sparkContext.defaultParallelism, rows // fewest_per_task), rows // most_per_task + 1)
+def task_count(rows: int, fewest_per_task: int, most_per_task: int) -> int:
+    """A number of tasks that follows from the data alone, so that a model comes out the same on any cluster.
+
+    From ``fewest_per_task`` rows on, the tasks grow in number as fast as in size, until they hold ``most_per_task``.
+    """
+    return max(math.isqrt(rows // fewest_per_task), rows // most_per_task + 1)
+
+
+def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]], at_once: int = 8) -> list[Any]:
+    """Run independent steps side by side, so that their Spark jobs share the cluster, and return their results."""
+    with ThreadPoolExecutor(at_once) as pool:
+        # Each step gets its own copy of the caller's job group and other thread-local properties.
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

@@ -6,7 +6,8 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -45,11 +46,19 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def files(self) -> DataFrame:
+        """The ``path`` of each data file here or below, and its ``state``: length and time of change. None is opened."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+        return listed.select("path", F.concat_ws(":", "length", F.unix_micros("modificationTime")).alias("state"))
+
     def fingerprint(self) -> str:
-        """Text that changes when files below this location are added, removed or resized."""
-        content = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri()}:{content.getFileCount()}:{content.getLength()}:{modified}"
+        """Text that changes when a file here or below is added, removed, renamed or rewritten."""
+        count, digest = self.files().agg(F.count("path"), F.bit_xor(F.xxhash64("path", "state"))).first()
+        return f"{self.uri()}:{count}:{digest}"
+
+    def claim(self) -> None:
+        """Create this file, empty. It fails if the file is there already."""
+        self._fs.create(self._path, False).close()
 
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)

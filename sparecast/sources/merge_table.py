@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
@@ -26,6 +26,14 @@ def read_shards(root: Location, folders: Iterable[str], schema: StructType) -> D
     return root.spark.read.schema(schema).parquet(*paths)
 
 
+def is_new_load(applied: Mapping[str, int], feed: str, position: int) -> bool:
+    """Whether a table that has reached these positions still lacks the load. A feed must not go back."""
+    reached = applied.get(feed)
+    if reached is not None and reached > position:
+        raise DataCheckError(f"feed {feed!r} went back from position {reached} to {position}")
+    return reached != position
+
+
 class MergeTable:
     """Parquet shards, and a manifest that names each shard's current folder and the loads applied.
 
@@ -53,11 +61,9 @@ class MergeTable:
     def merge(self, updates: DataFrame, combine: Combine, feed: str, position: int = 0) -> bool:
         """Apply the load that takes ``feed`` up to ``position``; false if it had been applied before."""
         manifest = self._manifest()
-        shards, reached = manifest["shards"], manifest["applied"].get(feed)
-        if reached == position:
+        shards = manifest["shards"]
+        if not is_new_load(manifest["applied"], feed, position):
             return False
-        if reached is not None and reached > position:
-            raise DataCheckError(f"feed {feed!r} went back from position {reached} to {position}")
         applied = {**manifest["applied"], feed: position}
         if not shards:
             self._publish(combine(self._read([]), updates), {}, applied)

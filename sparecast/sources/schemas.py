@@ -90,12 +90,34 @@ SHEET_TITLES = {
     "demand_detail": {
         "pn": "Stripped Part Number",
         "provided_pn": "Provided Part Number",
+        "description": "Description",
         "part_date": "Part Date",
         "eu_companies": "End User Companies",
         "eu_inquiries": "End User Inquiries",
         "neu_companies": "Non-End User Companies",
+        "neu_inquiries": "Non-End User Inquiries",
         "total_sources": "Total Sources",
         "total_quantity": "Total Quantity",
+        "oh_eu_companies": "Overhaul End User Companies",
+        "oh_eu_inquiries": "Overhaul End User Inquiries",
+        "oh_neu_companies": "Overhaul Non-End User Companies",
+        "oh_neu_inquiries": "Overhaul Non-End User Inquiries",
+        "oh_sources": "Overhaul Sources",
+    },
+    "fleet_register": {
+        "aircraft_family": "Aircraft Family",
+        "build_year": "Build Year",
+        "search_age": "Search Age",
+        "country": "Operated For Country",
+        "category": "Operated For Category",
+        "operated_type": "Operated For Type",
+        "current_operator": "Current Operator",
+        "current_owner": "Current Owner",
+        "current_manager": "Current Manager",
+        "ownership_type": "Ownership Type",
+        "lease_type": "Lease Type",
+        "lease_start": "Current Lease Start",
+        "order_date": "Original Order Date",
     },
     "pn_assignments": {"pn": "P/N", "type_code": "P/N Type Code", "app_code": "P/N Application Code"},
     "market_quotes": {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +31,15 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return Location(spark, f"{shared_root(spark)}/sparecast-{purpose}/{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, for a plan that reads it several times.
+def materialize(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Compute a frame once, for a plan that reads it several times, with a subfolder per value of ``by``.
 
     A Parquet table in the shared folder outlives any executor, lets each reader prune columns, and
     tells the planner its true size, so that it is broadcast only if it really is small. The table
     is removed when the application ends.
     """
     folder = new_folder(frame.sparkSession, "scratch")
-    stored = _store(frame, folder)
+    stored = _store(frame, folder, by)
     folder.remove_at_exit()
     return stored
 
@@ -54,6 +54,6 @@ def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def _store(frame: DataFrame, folder: Location) -> DataFrame:
-    frame.write.parquet(folder.path)
+def _store(frame: DataFrame, folder: Location, by: Sequence[str] = ()) -> DataFrame:
+    frame.write.partitionBy(*by).parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)

@@ -2,22 +2,25 @@
 
 A table is ``<name>.parquet`` or, for sheets exported from a workbook, ``<name>.csv`` with a
 header. Either may be one file or a folder of files. The market reports and the quote feed may also
-be left as they were downloaded, in a folder ``<name>``.
+be left as they were downloaded, in a folder ``<name>``. A layer of an output folder serves as a data
+folder too, for the input tables that jobs have stored there.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from sparecast.errors import SchemaError
-from sparecast.sources.csv_files import DIALECT
 from sparecast.sources.filesystem import Location
-from sparecast.sources.schemas import SCHEMAS, SHEET_TITLES
+from sparecast.sources.schemas import SCHEMAS
+from sparecast.sources.sheets import read_sheet
 from sparecast.sources.text_files import read_numbered_lines, read_report_files
+from sparecast.sources.versions import VersionedFolder
 
 RAW_READERS = {"market_reports": read_report_files, "quote_csv_lines": read_numbered_lines}
 
@@ -30,16 +33,26 @@ READABLE_AS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table. A missing or mistyped column fails here instead of turning into nulls."""
-    parquet, csv, raw = _candidates(spark, data_dir, name)
-    if parquet.exists():
-        check_schema(name, spark.read.parquet(parquet.path).schema)
-        return spark.read.schema(SCHEMAS[name]).parquet(parquet.path)
-    if csv.exists():
-        return _read_sheet(spark, csv.path, name)
-    if name in RAW_READERS and raw.exists():
-        return RAW_READERS[name](raw)
+def read_table(spark: SparkSession, data_dir: str, name: str, files: Sequence[str] = ()) -> DataFrame:
+    """Read an input table, or some ``files`` of it. A missing or mistyped column fails instead of reading as null."""
+    table = locate_table(spark, data_dir, name)
+    paths = list(files) or [table.path]
+    if table.name == f"{name}.csv":
+        return read_sheet(spark, paths, name)
+    if table.name == name:
+        return RAW_READERS[name](table)
+    options = {"basePath": table.path} if files and table.is_folder() else {}
+    check_schema(name, spark.read.options(**options).parquet(paths[0]).schema)
+    return spark.read.options(**options).schema(SCHEMAS[name]).parquet(*paths)
+
+
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """The file or folder that holds an input table."""
+    for suffix in (".parquet", ".csv", *([""] if name in RAW_READERS else [])):
+        if (table := Location(spark, f"{data_dir}/{name}{suffix}")).exists():
+            return table
+    if stored := VersionedFolder(Location(spark, f"{data_dir}/{name}")).current():
+        return stored.folder
     raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
@@ -61,8 +74,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def input_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A short text that changes when one of the named tables does."""
-    candidates = (table for name in names for table in _candidates(spark, data_dir, name))
-    states = "\n".join(table.fingerprint() for table in candidates if table.exists())
+    states = "\n".join(locate_table(spark, data_dir, name).fingerprint() for name in names)
     return hashlib.sha256(states.encode()).hexdigest()[:16]
 
 
@@ -78,19 +90,3 @@ def check_schema(name: str, found: StructType) -> None:
             faults.append(f"column {field.name} is {stored[field.name]}, not {declared}")
     if faults:
         raise SchemaError(f"{name}: {'; '.join(faults)}")
-
-
-def _candidates(spark: SparkSession, data_dir: str, name: str) -> list[Location]:
-    return [Location(spark, f"{data_dir}/{name}{suffix}") for suffix in (".parquet", ".csv", "")]
-
-
-def _read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read CSV whose header gives the columns by name or by title, in any order. Others are ignored."""
-    types = {field.name: field.dataType for field in SCHEMAS[name]}
-    columns = {title: column for column, title in SHEET_TITLES.get(name, {}).items()}
-    header = spark.read.options(**DIALECT).csv(path).columns
-    layout = StructType([StructField(title, types.get(columns.get(title, title), StringType())) for title in header])
-    reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema="false")
-    sheet = reader.schema(layout).csv(path).withColumnsRenamed(columns)
-    check_schema(name, sheet.schema)
-    return sheet.select(*types)

@@ -2,18 +2,20 @@
 
 Every write goes to a new numbered folder and becomes current when its manifest appears. A run that
 stops half way therefore leaves the earlier result in force, a job can read the table it is
-replacing, and nothing has to be deleted.
+replacing, and nothing has to be deleted. Numbers are claimed one after another by empty files,
+so the last is found by bisection, however many versions there are or have been removed.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import takewhile
+from bisect import bisect_left
 from typing import Any, NamedTuple
 
 from sparecast.sources.filesystem import Location
 
 MANIFEST = "_manifest.json"
+CLAIMS = "_claims"
 
 
 class Version(NamedTuple):
@@ -29,7 +31,7 @@ class VersionedFolder:
 
     def current(self) -> Version | None:
         """The newest published version, if there is one."""
-        for number in reversed(self._numbers()):
+        for number in range(self._last_number(), 0, -1):
             folder = self._folder(number)
             manifest = folder / MANIFEST
             if manifest.exists():
@@ -44,7 +46,9 @@ class VersionedFolder:
 
     def next_folder(self) -> Location:
         """Where to write the next version. Folders left by stopped runs are passed over."""
-        return self._folder(max(self._numbers(), default=0) + 1)
+        number = self._last_number() + 1
+        self._claim(number).claim()
+        return self._folder(number)
 
     def publish(self, folder: Location, manifest: dict[str, Any]) -> None:
         """Make a completely written folder the current version."""
@@ -55,12 +59,22 @@ class VersionedFolder:
         version = self.current()
         if version is None:
             return []
-        needed = {shard.split("/")[0] for shard in version.manifest.get("shards", {}).values()}
-        older = takewhile(lambda folder: folder.path != version.folder.path, map(self._folder, self._numbers()))
-        return [folder.path for folder in older if folder.name not in needed]
-
-    def _numbers(self) -> list[int]:
-        return sorted(int(name[1:]) for name in self.root.children() if re.fullmatch(r"v[0-9]+", name))
+        in_use = [*version.manifest.get("shards", {}).values(), *version.manifest.get("parts", ())]
+        needed = {path.split("/")[0] for path in in_use}
+        unused = [name for name in self.root.children() if re.fullmatch(r"v[0-9]+", name) and name not in needed]
+        return [f"{self.root.path}/{name}" for name in unused if int(name[1:]) < int(version.folder.name[1:])]
+
+    def _last_number(self) -> int:
+        def is_free(number: int) -> bool:
+            return not (self._claim(number).exists() or self._folder(number).exists())
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2 + 1, key=is_free) - 1
+
+    def _claim(self, number: int) -> Location:
+        return self.root / f"{CLAIMS}/{number}"
 
     def _folder(self, number: int) -> Location:
         return self.root / f"v{number:05d}"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from enum import StrEnum
 from typing import Any
@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sparecast.sources.append_table import AppendTable
 from sparecast.sources.csv_files import read_written_csv, write_csv
 from sparecast.sources.filesystem import Location
 from sparecast.sources.merge_table import MergeTable, read_shards
@@ -23,6 +24,7 @@ DOCUMENT = "content.json"
 
 
 class Layer(StrEnum):
+    RAW = "raw"
     PROCESSED = "processed"
     MODELS = "models"
     PREDICTIONS = "predictions"
@@ -82,13 +84,21 @@ class Warehouse:
             return stored
 
     def merge_table(self, layer: Layer, name: str, schema: StructType, shard: Column) -> MergeTable:
-        """A table that is updated load by load instead of being replaced."""
+        """A table for large updates, which rewrite the shards that they touch."""
         return MergeTable(self.versions(layer, name), schema, shard)
 
+    def append_table(
+        self, layer: Layer, name: str, schema: StructType, keys: Sequence[str] = (), rules: Mapping[str, str] | None = None
+    ) -> AppendTable:
+        """A table for many small updates, which are combined with the earlier rows when it is read."""
+        return AppendTable(self.versions(layer, name), schema, keys, rules)
+
     def read(self, layer: Layer, name: str) -> DataFrame:
-        """The current version of a written or merged table."""
+        """The current version of a table, however it is written."""
         versions = self.versions(layer, name)
         version = versions.require_current()
+        if "parts" in version.manifest:
+            return AppendTable(versions, _schema(version), version.manifest["keys"], version.manifest["rules"]).read()
         if "shards" in version.manifest:
             return read_shards(versions.root, version.manifest["shards"].values(), _schema(version))
         return self._load(version)

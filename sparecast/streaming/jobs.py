@@ -2,23 +2,22 @@
 
 No row may be dropped for being late, so there are no watermarks. Results with one row per part or
 month are kept in Spark's state store. Results per part and month would make that state as large as
-the data; there the stored table itself is the state, and each batch is summed into it.
+the data; there the stored table itself is the state. Either way a batch writes only its own rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sparecast.functions.dates import quarter_label
 from sparecast.operators import loads, quotes, report_counts
 from sparecast.operators.accuracy import monthly_monitor
 from sparecast.operators.classification import classify
+from sparecast.operators.demand import PART_MONTH
 from sparecast.operators.reports import rejected_reports
 from sparecast.plans.quotes import read_tracked_spellings
 from sparecast.sources.tables import stream_table
 from sparecast.sources.warehouse import Layer, Warehouse
-from sparecast.streaming.runner import FEED, StreamOptions, part_bucket, quarantine, run_stream, upsert_changes
+from sparecast.streaming.runner import FEED, StreamOptions, keep_current, quarantine, run_stream
 
 CATCH_UP = StreamOptions()
 
@@ -30,10 +29,10 @@ def stream_monthly_demand(
     name, warehouse = "live_monthly_demand", Warehouse(spark, output_dir)
     detail = stream_table(spark, data_dir, "demand_detail", options.files_per_batch)
     schema = loads.arrival_totals(detail).schema
-    table = warehouse.merge_table(Layer.PROCESSED, name, schema, quarter_label("part_date"))
+    table = warehouse.append_table(Layer.PROCESSED, name, schema, PART_MONTH, loads.ARRIVAL_RULES)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(loads.arrival_totals(batch), loads.add_totals, FEED, batch_id)
+        table.append(loads.arrival_totals(batch), FEED, batch_id)
 
     run_stream(detail, warehouse, name, merge, options)
     return table.read()
@@ -45,9 +44,7 @@ def stream_demand_classes(
     """Keep every part's demand class current from a few running figures, without rereading its history."""
     name, warehouse = "live_demand_classes", Warehouse(spark, output_dir)
     classes = classify(stream_table(spark, data_dir, "demand_detail", options.files_per_batch)).drop("std_demand")
-    table = warehouse.merge_table(Layer.PROCESSED, name, classes.schema, part_bucket())
-    run_stream(classes, warehouse, name, upsert_changes(table, ["pn"]), options)
-    return table.read()
+    return keep_current(classes, ["pn"], warehouse, Layer.PROCESSED, name, options)
 
 
 def stream_monthly_quotes(
@@ -61,11 +58,11 @@ def stream_monthly_quotes(
     def totals(batch: DataFrame) -> DataFrame:
         return quotes.within_period(quotes.tracked_quote_totals(batch, tracked))
 
-    table = warehouse.merge_table(Layer.PROCESSED, name, totals(arriving).schema, quarter_label("quote_month"))
+    table = warehouse.append_table(Layer.PROCESSED, name, totals(arriving).schema, quotes.QUOTE_KEY, quotes.QUOTE_RULES)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         quarantine(warehouse, name, quotes.unreadable_quotes(batch), batch_id)
-        table.merge(totals(batch), lambda stored, new: quotes.add_up_quotes(stored.unionByName(new)), FEED, batch_id)
+        table.append(totals(batch), FEED, batch_id)
 
     run_stream(arriving, warehouse, name, merge, options)
     return table.read()
@@ -77,9 +74,7 @@ def stream_forecast_monitor(
     """Track the monthly error and interval coverage of both models and their average as predictions arrive."""
     name, warehouse = "live_forecast_monitor", Warehouse(spark, output_dir)
     monitor = monthly_monitor(stream_table(spark, data_dir, "model_predictions", options.files_per_batch))
-    table = warehouse.merge_table(Layer.METRICS, name, monitor.schema, F.floor(F.col("month_index") / 12))
-    run_stream(monitor, warehouse, name, upsert_changes(table, ["month_index", "forecaster"]), options)
-    return table.read()
+    return keep_current(monitor, ["month_index", "forecaster"], warehouse, Layer.METRICS, name, options)
 
 
 def stream_latest_reports(
@@ -88,11 +83,12 @@ def stream_latest_reports(
     """Keep each part's newest market figures current as report files land, in whatever order."""
     name, warehouse = "live_report_figures", Warehouse(spark, output_dir)
     files = stream_table(spark, data_dir, "market_reports", options.files_per_batch)
-    table = warehouse.merge_table(Layer.PROCESSED, name, report_counts.LATEST_FIGURES_SCHEMA, part_bucket())
+    schema, rules = report_counts.LATEST_FIGURES_SCHEMA, report_counts.LATEST_FIGURES_RULES
+    table = warehouse.append_table(Layer.PROCESSED, name, schema, ["pn"], rules)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         quarantine(warehouse, name, rejected_reports(batch), batch_id)
-        table.merge(report_counts.latest_figures(batch), report_counts.keep_latest_figures, FEED, batch_id)
+        table.append(report_counts.latest_figures(batch), FEED, batch_id)
 
     run_stream(files, warehouse, name, merge, options)
     return table.read()

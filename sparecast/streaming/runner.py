@@ -1,7 +1,7 @@
 """Running a stream into stored tables.
 
 The stream's checkpoint remembers which files form which batch, and each table remembers the last
-batch merged into it. A batch that is replayed after a stop is therefore neither lost nor counted twice.
+batch added to it. A batch that is replayed after a stop is therefore neither lost nor counted twice.
 """
 
 from __future__ import annotations
@@ -9,19 +9,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.sources.merge_table import MergeTable
+from sparecast.sources.append_table import each
 from sparecast.sources.warehouse import Layer, Warehouse
 
 FEED = "stream"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Quarantined rows of this many consecutive batches share a shard, which keeps their files few.
-BATCHES_PER_SHARD = 100
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -49,28 +46,28 @@ def run_stream(
         query.stop()
 
 
-def upsert_changes(table: MergeTable, keys: Sequence[str]) -> BatchHandler:
-    """The handler for a stateful aggregation: each changed group takes the place of its stored row."""
-
-    def replace(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, list(keys), "left_anti").unionByName(changed)
+def keep_current(
+    aggregated: DataFrame, keys: Sequence[str], warehouse: Warehouse, layer: Layer, name: str, options: StreamOptions
+) -> DataFrame:
+    """Run a stateful aggregation into a table in which each changed group takes the place of its stored row."""
+    schema = _tagged(aggregated, "_batch_id", 0).schema
+    latest = each("max_by({}, _batch_id)", [column for column in schema.names if column not in keys])
+    table = warehouse.append_table(layer, name, schema, keys, latest)
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        if not table.merge(changed, replace, FEED, batch_id):
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if not table.append(_tagged(changed, "_batch_id", batch_id), FEED, batch_id):
             # The table has this replayed batch already, but the state store advances only if it is computed.
             changed.write.format("noop").mode("append").save()
 
-    return handle
-
-
-def part_bucket(buckets: int = 16) -> Column:
-    """The shard of a table that is keyed by part number alone."""
-    return F.pmod(F.xxhash64("pn"), F.lit(buckets))
+    run_stream(aggregated, warehouse, name, upsert, options)
+    return table.read()
 
 
 def quarantine(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's unusable rows to a table of the quarantine layer, once."""
-    tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    shard = F.floor(F.col("batch_id") / BATCHES_PER_SHARD)
-    table = warehouse.merge_table(Layer.QUARANTINE, name, tagged.schema, shard)
-    table.merge(tagged, DataFrame.unionByName, FEED, batch_id)
+    tagged = _tagged(rows, "batch_id", batch_id)
+    warehouse.append_table(Layer.QUARANTINE, name, tagged.schema).append(tagged, FEED, batch_id)
+
+
+def _tagged(rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+    return rows.withColumn(name, F.lit(batch_id).cast("long"))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.errors import DataCheckError, SchemaError
+from sparecast.sources import append_table
+from sparecast.sources.filesystem import Location
 from sparecast.sources.merge_table import MergeTable
 from sparecast.sources.schemas import SCHEMAS
 from sparecast.sources.scratch import materialize, shared_root, temporary_table
@@ -190,3 +192,22 @@ def test_a_merge_that_stops_leaves_the_old_table_and_can_be_repeated(spark, tens
     assert (tens.read().count(), tens.applied()) == (30, {"feed": 4})
     assert tens.merge(spark.range(25, 35), DataFrame.unionByName, "feed", 5)
     assert tens.read().count() == 40
+
+
+def test_appended_parts_are_compacted_by_level_and_each_load_counts_once(spark, output, monkeypatch):
+    monkeypatch.setattr(append_table, "PARTS_PER_LEVEL", 2)
+    warehouse, load = Warehouse(spark, output), spark.range(3).selectExpr("id", "id AS amount")
+    table = warehouse.append_table(Layer.PROCESSED, "sums", load.schema, ["id"], {"amount": "sum(amount)"})
+    assert [table.append(load, "feed", position) for position in (0, 1, 1, 2, 3, 4)] == [True, True, False, *[True] * 3]
+    assert sorted(warehouse.read(Layer.PROCESSED, "sums").collect()) == [(0, 0), (1, 5), (2, 10)]
+    assert table.versions.current().manifest["parts"] == {"v00007": 2, "v00008": 0}
+    assert len(table.versions.superseded()) == 6
+
+
+def test_the_current_version_is_found_without_listing_or_needing_the_older_ones(spark, output, monkeypatch):
+    monkeypatch.delattr(Location, "children")
+    versions = Warehouse(spark, output).versions(Layer.PROCESSED, "numbers")
+    folders = [versions.next_folder() for _ in range(21)]
+    assert versions.current() is None
+    versions.publish(folders[18], {})
+    assert (versions.current().folder.name, versions.next_folder().name) == ("v00019", "v00022")

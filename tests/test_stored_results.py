@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import json
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from sparecast.sources.warehouse import Layer, Warehouse
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_definition, defined
 from tests.stopping import Stop, stopped_before_publishing
-from tests.tables import prediction_row, write_tables
+from tests.tables import arrow_table, demand_row, prediction_row, write_tables
 
 TABLES = awkward_tables()
 STAGES = {
@@ -168,7 +169,40 @@ def test_loads_are_merged_once_through_stops_and_half_arrived_months(spark, tmp_
     last = versions.current()
     assert_matches_definition(demand.incremental_demand_merge(spark, data, output), data, name)
     assert versions.current().folder.name == last.folder.name
-    assert last.manifest["shards"]["2021Q1"].startswith("v00001/")
+    assert "v00001" in last.manifest["parts"]
+
+
+def test_new_files_count_whenever_they_arrived_and_merged_ones_are_not_read_again(spark, tmp_path, output):
+    name, stamp = "incremental_demand_merge", dt.datetime(2025, 11, 3)
+    first = [demand_row("A", 57, eu_companies=1, loaded_at=stamp)]
+    arrivals = [("A", stamp), ("A", dt.datetime(2025, 10, 20)), ("B", stamp), ("C", dt.datetime(2024, 1, 1))]
+    second = [demand_row(pn, 57, eu_companies=2, loaded_at=moment) for pn, moment in arrivals]
+    data = write_tables(tmp_path / "with space", demand_detail=first)
+    demand.incremental_demand_merge(spark, data, output)
+
+    # The merged file is deliberately spoilt behind the job's back, so that reading it again would fail.
+    (merged,) = Path(data).glob("*/*.parquet")
+    before = merged.stat()
+    merged.write_bytes(bytes(before.st_size))
+    os.utime(merged, ns=(before.st_atime_ns, before.st_mtime_ns))
+    write_tables(Path(data), demand_detail=second)
+    whole = write_tables(tmp_path / "whole", demand_detail=first + second)
+    assert_matches_definition(demand.incremental_demand_merge(spark, data, output), whole, name)
+    assert_matches_definition(Warehouse(spark, output).read(Layer.PROCESSED, "monthly_demand_by_load"), whole, name)
+
+    pq.write_table(arrow_table("demand_detail", first * 3), merged)
+    assert_matches_definition(demand.incremental_demand_merge(spark, data, output), data, name)
+
+
+def test_an_input_rewritten_at_equal_size_makes_the_run_start_over(spark, tmp_path, output):
+    data = write_tables(tmp_path, **{name: rows for name, rows in TABLES.items() if name != "app_family_map"})
+    (tmp_path / "app_family_map.csv").mkdir()
+    for family, expected in (("F1", "v00001"), (None, "v00001"), ("F2", "v00002")):
+        if family:
+            (tmp_path / "app_family_map.csv" / "map.csv").write_text(f"app_code,aircraft_family\nZZ,{family}\n")
+        with stopped_before_publishing("demand_classification"), pytest.raises(Stop):
+            end_to_end_run(spark, data, output)
+        assert folder(Warehouse(spark, output), Layer.PROCESSED, "fleet_family_features").name == expected
 
 
 def test_the_report_upsert_can_be_stopped_and_repeated(spark, awkward_data, output):

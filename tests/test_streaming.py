@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,7 +15,7 @@ from sparecast.streaming.runner import StreamOptions
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_definition, run_sql
 from tests.stopping import stopped_before_publishing
-from tests.tables import report_row, write_tables
+from tests.tables import demand_row, report_row, write_tables
 
 FILE_BY_FILE = StreamOptions(files_per_batch=1)
 
@@ -70,3 +71,11 @@ def test_an_older_report_that_arrives_later_is_counted_but_not_used(spark, tmp_p
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path, output):
     (tmp_path / "demand_detail.parquet").mkdir()
     assert jobs.stream_monthly_demand(spark, str(tmp_path), output).count() == 0
+
+
+@pytest.mark.parametrize("name", ["stream_monthly_demand", "stream_demand_classes"])
+def test_a_small_batch_into_a_large_table_writes_only_its_own_rows(spark, tmp_path, output, name):
+    for parts in (5000, 100):
+        data = write_tables(tmp_path, demand_detail=[demand_row(str(pn), 1, eu_inquiries=1) for pn in range(parts)])
+        assert getattr(jobs, name)(spark, data, output).count() == 5000
+    assert sum(pq.read_metadata(file).num_rows for file in Path(output, STREAMS[name][1]).glob("*/*.parquet")) == 5100
