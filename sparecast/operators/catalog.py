@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import flag, percent, row_count, total
-from sparecast.operators.frames import named, with_constants
+from sparecast.operators.frames import named
 from sparecast.operators.profiling import value_counts
-from sparecast.operators.sketches import THETA_BITS, count_sketch, set_sketch, sketch_groups
+from sparecast.operators.sketches import count_sketch, sample_groups, set_sketch, sketch_groups
 from sparecast.sources.scratch import materialize
 
 # Codes that say nothing about a part.
@@ -25,9 +25,8 @@ TYPE_POINTS = 10
 APP_POINTS = 5
 APP_PRESENT_POINTS = 5
 
-# With this many of the smaller side's parts in the sample of an estimated overlap, four standard
-# errors stay within 5% of that side.
-MIN_SAMPLED_PARTS = 6400
+# A sample of this many parts gives the shared ones with a standard error below 0.4% of the smaller side.
+SAMPLED_PARTS = 16_384
 
 CODES = ["type_code", "app_code"]
 VARIATION_MEASURES = ["n_rows", "n_type_codes", "n_app_codes"]
@@ -164,23 +163,26 @@ def overlap(demand: DataFrame, catalog: DataFrame) -> DataFrame:
 def estimate_overlap(demand: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row with both sides' exact row counts and their estimated distinct and shared parts.
 
-    Intersecting theta sketches samples both sides at the rate of the larger one. If the sides are so
-    unequal that this sample misses most of the smaller one, the parts are counted exactly instead.
+    One scan sketches both sides. The parts of the smaller side with the lowest hashes are then looked up in the
+    larger, and the share found is scaled up. So the error is small beside the smaller side, however unequal the two
+    are, and neither is shuffled.
     """
     is_demand, wanted = F.col("is_demand"), {}
     for side, on_side in (("demand", is_demand), ("catalog", ~is_demand)):
         part = F.when(on_side, F.col("pn"))
         wanted |= {f"{side}_rows": count_sketch(part), side: set_sketch(part)}
-    sizes = {f"{side}_parts": F.theta_sketch_estimate(side) for side in ("demand", "catalog")}
-    shared = F.theta_sketch_estimate(F.theta_intersection("demand", "catalog"))
-    estimates = {**sizes, "shared_parts": F.least(shared, *sizes.values())}
+    distinct = {f"{side}_parts": F.theta_sketch_estimate(side) for side in ("demand", "catalog")}
     sketched = sketch_groups(_tagged_parts(demand, catalog), [], wanted)
-    estimated = materialize(sketched.select("demand_rows", "catalog_rows", *named(estimates)))
-
-    smaller, larger = sorted(estimated.select(*sizes).first())
-    if larger <= 2**THETA_BITS or smaller * 2**THETA_BITS / larger >= MIN_SAMPLED_PARTS:
-        return estimated
-    return with_constants(estimated.drop(*estimates), overlap(demand, catalog).select(*estimates))
+    sizes = sketched.select("demand_rows", "catalog_rows", *named(distinct)).first()
+
+    smaller, larger = (demand, catalog) if sizes.demand_parts <= sizes.catalog_parts else (catalog, demand)
+    n_smaller = min(sizes.demand_parts, sizes.catalog_parts)
+    parts = _numbered(smaller.select("pn"))
+    sample = materialize(sample_groups(parts, ["pn"], lambda rows: rows.distinct(), SAMPLED_PARTS, 0, n_smaller))
+    found = sketch_groups(larger.join(F.broadcast(sample), "pn", "left_semi"), [], {"found": set_sketch(F.col("pn"))})
+    shared = F.round(F.theta_sketch_estimate("found") * (n_smaller / max(sample.count(), 1)))
+    figures = {**{name: F.lit(size) for name, size in sizes.asDict().items()}, "shared_parts": shared}
+    return found.select(*(figure.cast("long").alias(name) for name, figure in figures.items()))
 
 
 def _tagged_parts(demand: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import total
-from sparecast.operators.frames import long_measures
+from sparecast.operators.frames import listing, long_measures
 
 # The sketches of all input partitions are merged in this many tasks before the last merge.
 MERGE_LANES = 256
@@ -56,28 +56,36 @@ def sketch_groups(frame: DataFrame, keys: Sequence[str], sketches: Mapping[str,
 
 
 def estimate_quantiles(frame: DataFrame, measures: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """One row per measure and percentile, with the exact number of values and an ``estimate``."""
+    """One row per measure and percentile, with the exact number of values and an ``estimate``, null without any."""
     value = F.col("value")
     values = long_measures(frame, measures).where(value.isNotNull())
     sketched = sketch_groups(values, ["measure"], {"n_rows": count_sketch(value), "values": quantile_sketch(value)})
     estimates = F.kll_sketch_get_quantile_double("values", F.lit([percent / 100 for percent in percents]))
-    levels = sketched.withColumns({"pct_level": F.lit(list(percents)), "estimate": estimates})
+    estimated = sketched.select("measure", "n_rows", estimates.alias("estimate"))
+    listed = listing(frame.sparkSession, "measure", measures).join(estimated, "measure", "left").fillna(0, ["n_rows"])
+    levels = listed.withColumns({"pct_level": F.lit(list(percents)), "estimate": F.coalesce("estimate", F.array())})
     by_level = levels.select("measure", "n_rows", F.inline(F.arrays_zip("pct_level", "estimate")))
     return by_level.select("measure", "pct_level", "n_rows", "estimate")
 
 
 def sample_groups(
-    frame: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame], size: int, seed: int
+    frame: DataFrame,
+    keys: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame],
+    size: int,
+    seed: int,
+    n_groups: int | None = None,
 ) -> DataFrame:
     """Draw ``size`` groups, each with the same chance, and ``summarise`` them into one row each.
 
     The sample is the groups whose keys have the lowest hashes, so it does not depend on the input's
-    layout. A first scan estimates the number of groups; that tells below which hash about twice the
+    layout. ``n_groups``, which a first scan estimates if need be, tells below which hash about twice the
     wanted number lie, and only their rows are summarised. The margin is many times the error.
     """
     draw = F.xxhash64(F.lit(seed), *keys) / 2.0**64 + 0.5
-    groups = frame.agg(F.approx_count_distinct(draw)).first()[0]
-    candidates = frame.where(draw <= (2 * size + 100) / max(groups, 1))
+    if n_groups is None:
+        n_groups = frame.agg(F.approx_count_distinct(draw)).first()[0]
+    candidates = frame.where(draw <= (2 * size + 100) / max(n_groups, 1))
     return summarise(candidates).orderBy(draw, *keys).limit(size)
 
 

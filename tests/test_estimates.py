@@ -16,6 +16,7 @@ from sparecast.plans.market import approx_market_quantiles, market_sample
 from sparecast.sources.warehouse import Layer, Warehouse
 from tests.awkward import awkward_tables
 from tests.comparison import defined, run_sql
+from tests.plans import physical_plan
 from tests.tables import by_key, prediction_row, write_tables
 
 
@@ -68,11 +69,15 @@ def test_estimates_hold_for_inputs_far_larger_than_the_sketches(spark):
     assert estimates == pytest.approx({25: 250_000, 95: 950_000}, abs=1000)
 
 
-@pytest.mark.parametrize("job", [approx_family_features, approx_market_quantiles, market_sample, stacked_ensemble])
+@pytest.mark.parametrize("job", [approx_family_features, market_sample, stacked_ensemble])
 def test_empty_tables_give_no_rows(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []
 
 
+def test_an_empty_market_still_lists_every_quantile(spark, empty_data):
+    assert [row[2:] for row in approx_market_quantiles(spark, empty_data).collect()] == [(0, None)] * 24
+
+
 @pytest.mark.parametrize("folder", ["medium_data", "awkward_data", "empty_data"])
 def test_overlap_is_exact_while_the_sketches_hold_every_part(spark, request, folder):
     data = request.getfixturevalue(folder)
@@ -93,6 +98,13 @@ def test_overlap_of_sets_larger_than_the_sketches(spark, demand, shared):
     assert estimate.shared_parts == pytest.approx(shared, abs=0.05 * demand)
 
 
+def test_a_huge_catalog_is_probed_without_being_shuffled(spark):
+    catalog = spark.range(1_520_000).selectExpr("string(id) AS pn")
+    estimate = estimate_overlap(spark.range(409 - 987, 409).selectExpr("string(id) AS pn"), catalog)
+    assert "BroadcastHashJoin" in physical_plan(estimate) and "hashpartitioning(pn" not in physical_plan(estimate)
+    assert estimate.first()[2:] == (987, pytest.approx(1_520_000, rel=0.03), 409)
+
+
 def test_the_sample_is_uniform_over_part_months(spark, medium_data):
     market = defined(medium_data, "market_tightness").to_pandas()
     sample = market_sample(spark, medium_data).toPandas()
