@@ -194,15 +194,21 @@ def _month_table_rows(current: DataFrame) -> DataFrame:
 
 
 def _typed_sections(current: DataFrame, layouts: Mapping[str, Mapping[str, Field]]) -> DataFrame:
-    """The rows of the titled sections. A field that cannot be read is null; its row stays."""
-    marks = F.transform(
+    """The rows of the titled sections. A field that cannot be read is null; its row stays.
+
+    A section runs to the next blank line, so a title before that is one of its lines and opens no other.
+    """
+    numbered = F.transform(
         "stripped", lambda text, place: F.struct(text.alias("section"), (place + 2).alias("header_line"))
     )
-    starts = F.filter(
-        marks,
-        lambda mark: mark["section"].isin(*layouts) & (F.try_element_at("stripped", mark["header_line"]) != ""),
-    )
-    rows = _lines_below_header(_with_lines(current).select("*", F.inline(starts)), ["section"])
+    marks = F.filter(numbered, lambda mark: mark["section"].isin("", *QUOTE_SECTION, *REPAIR_SECTION, *PRICE_SECTIONS))
+
+    def opens_section(mark: Column, place: Column) -> Column:
+        none_open = F.coalesce(F.get("marks", place - 1)["section"], F.lit("")) == ""
+        return none_open & mark["section"].isin(*layouts) & (F.try_element_at("stripped", mark["header_line"]) != "")
+
+    starts = _with_lines(current).withColumn("marks", marks).select("*", F.inline(F.filter("marks", opens_section)))
+    rows = _lines_below_header(starts, ["section"])
     line, section = F.col("line"), F.col("section")
 
     def value(name: str) -> Column:
