@@ -81,18 +81,21 @@ def forecast_histories(histories: list[np.ndarray], specification: Specification
 
 
 def forecast_test_months(split: DataFrame, steps: int) -> DataFrame:
-    """One row per Test row and model, fitted on the part's earlier rows; a part has up to ``steps`` Test rows.
+    """One row per Test row and model, fitted on the part's earlier rows, and anew after every ``steps`` Test rows.
 
     Where the history is too short or the fit gives no finite value, the last known value is used.
     """
     in_order = F.sort_array(F.collect_list(F.struct("month_index", "actual", "dataset")))
+    size, known = F.size("rows"), F.col("known")
+    origins = F.sequence(F.size(F.filter("rows", lambda row: row["dataset"] != TEST)), size - 1, F.lit(steps))
     parts = (
         split.groupBy("pn")
         .agg(in_order.alias("rows"))
+        .withColumn("known", F.explode(origins))
         .select(
             "pn",
-            F.filter("rows", lambda row: row["dataset"] != TEST)["actual"].cast("array<double>").alias("history"),
-            F.filter("rows", lambda row: row["dataset"] == TEST).alias("targets"),
+            F.slice("rows.actual", 1, known).cast("array<double>").alias("history"),
+            F.slice("rows", known + 1, steps).alias("targets"),
         )
     )
     fitted = parts.withColumns({model: _forecasts(each, steps) for model, each in SPECIFICATIONS.items()})

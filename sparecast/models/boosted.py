@@ -1,25 +1,23 @@
 """One boosted-tree forecaster for all parts, with calibrated quantiles.
 
 MLlib's gradient-boosted trees learn how the square root of a month's demand deviates from the
-part's level. They have no quantile loss, so the five quantiles come from split conformal
-calibration: the trees' errors on the Validation rows, taken separately for bands of demand size.
+part's level. Their loss is the absolute error, so a freak month counts no more than any other miss.
+They have no quantile loss, so the five quantiles come from split conformal calibration: the trees'
+errors on the Validation rows, taken separately for bands of demand size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
-from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.functions.arithmetic import row_count, total
 from sparecast.functions.forecasts import QUANTILE_LEVELS, Forecast
-from sparecast.models.features import to_demand
+from sparecast.models.features import LAGS, MEAN_SPANS, to_demand
 from sparecast.operators.classification import DEMAND_TYPES
 from sparecast.operators.quantiles import exact_quantiles
 from sparecast.session import task_count
@@ -27,41 +25,33 @@ from sparecast.sources.filesystem import Location
 from sparecast.sources.schemas import TRAIN, VALIDATION
 from sparecast.sources.scratch import materialize
 
-# What the trees may split on, as expressions over the model inputs. They are rounded about as
-# finely as the trees would bin them anyway, so that equal rows can be merged before training.
+# What the trees may split on, as expressions over the model inputs: first what a series' own past gives.
+_FROM_HISTORY = {
+    **{name: name for name in ("n_history", "level", "momentum", "neu_momentum", "month")},
+    **{f"lag_{lag}": f"coalesce(sqrt(lag_{lag}) - level, 0)" for lag in LAGS},
+    **{f"mean_{span}": f"coalesce(sqrt(mean_{span}) - level, 0)" for span in MEAN_SPANS},
+    "tightness": "coalesce(prev_tightness_eu, -1)",
+}
 FEATURES = {
-    "history": "least(n_history, 3)",
-    "level": "rint(2 * log2(1 + level))",
-    "momentum": "rint(5 * momentum)",
-    "neu_momentum": "rint(5 * neu_momentum)",
-    "month": "month",
-    "last_month": "rint(2 * coalesce(sqrt(lag_1) - level, 0))",
-    "last_year": "rint(coalesce(sqrt(lag_12) - level, 0))",
-    "tightness": "rint(log2(1 + coalesce(prev_tightness_eu, 0)))",
+    **_FROM_HISTORY,
     "demand_class": f"array_position(array{DEMAND_TYPES}, demand_type)",
-    "fleet_size": "rint(log10(1 + coalesce(fam_fleet_count, 0)))",
-    "teardown_share": "coalesce(rint(5 * fam_age_15_25_share), -1)",
+    "fleet_size": "coalesce(fam_fleet_count, 0)",
+    "teardown_share": "coalesce(fam_age_15_25_share, -1)",
     "part_range": "part_range",
 }
-DEMAND_FEATURES = ("history", "level", "momentum", "neu_momentum", "month")
-
-# The trees learn deviations from the level only up to this size, ten times the noise of a count.
-# Under squared loss, one freak month would otherwise shift the forecasts of all similar parts.
-MAX_DEVIATION = 5.0
-
-# Whatever share the settings allow, a leaf stands for at least this many rows.
-MIN_LEAF_ROWS = 50
+HISTORY_FEATURES = tuple(_FROM_HISTORY)
+DEMAND_FEATURES = (*HISTORY_FEATURES, "demand_class")
 
 # Limits between the calibration bands, on the square-root scale. A part's first month has its own band.
 BAND_LIMITS = (0.25, 0.6, 1.2, 2.0, 3.0, 4.5)
 FIRST_MONTH_BAND = len(BAND_LIMITS) + 1
+ALL_BANDS = -1
 
-# A band with fewer rows than this is assumed to have the noise of a Poisson count's square root.
-MIN_CALIBRATION_ROWS = 50
-COUNT_NOISE = 0.5
+# A band's quantiles are averaged with those of all bands together, which weigh as much as this many of its rows.
+POOLED_ROWS = 10
 
-# The bounds on the examples per training task.
-MIN_ROWS_PER_TASK = 25_000
+# The bounds on the rows per training task.
+MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 SEED = 42
@@ -69,55 +59,37 @@ SEED = 42
 
 @dataclass(frozen=True)
 class BoostedSettings:
-    trees: int = 8
+    trees: int = 30
     depth: int = 4
-    learning_rate: float = 0.3
-    min_leaf_share: float = 0.002
+    learning_rate: float = 0.1
+    min_leaf_share: float = 0.005
 
 
 DEFAULT_SETTINGS = BoostedSettings()
 
 
-class TrainingSet(NamedTuple):
-    """Weighted examples, and the number of Train rows that they stand for."""
-
-    examples: DataFrame
-    n_rows: int
-
-
-def training_set(inputs: DataFrame, features: Sequence[str]) -> TrainingSet:
-    """The Train rows merged by their feature values.
-
-    Under squared loss, one example with the mean target and the summed weight gives the same trees
-    as the rows it stands for. Boosting reads its input dozens of times, and this input grows far more
-    slowly than the data. Its layout depends on its content only, which makes training repeatable.
-    """
-    deviation = F.least(F.greatest(_root_error("level"), F.lit(-MAX_DEVIATION)), F.lit(MAX_DEVIATION))
-    sizes = Observation()
-    merged = materialize(
-        inputs.where(F.col("dataset") == TRAIN)
-        .groupBy(_feature_values(features).alias("values"))
-        .agg(F.round(F.avg(deviation), 9).alias("label"), row_count().alias("weight"))
-        .observe(sizes, row_count().alias("examples"), total("weight").alias("rows"))
-    )
-    tasks = task_count(inputs.sparkSession, sizes.get["examples"], MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
-    arranged = merged.repartition(tasks, "values").sortWithinPartitions("values")
-    examples = arranged.select(array_to_vector("values").alias("features"), "label", "weight")
-    return TrainingSet(examples, sizes.get["rows"])
+def training_set(rows: DataFrame, features: Sequence[str]) -> DataFrame | None:
+    """Stored rows as MLlib's examples, or None without any. Their layout follows from their content alone."""
+    if not (count := rows.count()):
+        return None
+    tasks = task_count(count, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
+    examples = rows.select("pn", "month_index", _feature_values(features).alias("values"), _root_error("level").alias("label"))
+    arranged = examples.repartition(tasks, "pn").sortWithinPartitions("pn", "month_index")
+    return arranged.select(array_to_vector("values").alias("features"), "label")
 
 
-def fit_trees(training: TrainingSet, settings: BoostedSettings) -> GBTRegressionModel | None:
-    """The boosted trees; None if there are too few rows for a single split."""
-    if training.n_rows <= 2 * MIN_LEAF_ROWS:
+def fit_trees(examples: DataFrame | None, settings: BoostedSettings) -> GBTRegressionModel | None:
+    """The boosted trees; None only if there is no example at all."""
+    if examples is None:
         return None
     return GBTRegressor(
-        weightCol="weight",
+        lossType="absolute",
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
-        minWeightFractionPerNode=max(settings.min_leaf_share, MIN_LEAF_ROWS / training.n_rows),
+        minWeightFractionPerNode=settings.min_leaf_share,
         seed=SEED,
-    ).fit(training.examples)
+    ).fit(examples)
 
 
 def with_centre(inputs: DataFrame, features: Sequence[str], trees: GBTRegressionModel | None) -> DataFrame:
@@ -128,38 +100,47 @@ def with_centre(inputs: DataFrame, features: Sequence[str], trees: GBTRegression
     return corrected.select(*inputs.columns, (F.col("level") + F.col("prediction")).alias("centre"))
 
 
+def point_forecast(inputs: DataFrame, features: Sequence[str], trees: GBTRegressionModel | None) -> DataFrame:
+    """Add the trees' own ``prediction``, which owes nothing to the Validation rows and so can be judged on them."""
+    return with_centre(inputs, features, trees).withColumn("prediction", to_demand(F.col("centre"))).drop("centre")
+
+
 @dataclass(frozen=True)
 class BoostedForecaster:
-    """Fitted trees, and for each band the five quantiles of their error in rising order."""
+    """Fitted trees, and for each band the five quantiles of their error in rising order and the rows behind them."""
 
     features: Sequence[str]
     trees: GBTRegressionModel | None
     offsets: list[list[float]]
+    calibration_rows: list[int]
 
     @classmethod
     def fit(
         cls, inputs: DataFrame, features: Sequence[str] = tuple(FEATURES), settings: BoostedSettings = DEFAULT_SETTINGS
     ) -> BoostedForecaster:
         """Fit on the Train rows and calibrate on the Validation rows. Materialize the inputs first."""
-        return cls.calibrate(inputs, features, fit_trees(training_set(inputs, features), settings))
+        trees = fit_trees(training_set(inputs.where(F.col("dataset") == TRAIN), features), settings)
+        return cls.calibrate(calibration_rows(inputs), features, trees)
 
     @classmethod
-    def calibrate(
-        cls, inputs: DataFrame, features: Sequence[str], trees: GBTRegressionModel | None
-    ) -> BoostedForecaster:
-        """Make a forecaster of fitted trees by measuring their errors on the Validation rows.
-
-        Few series begin in those, so the band of first months is measured on Train rows as well.
-        """
-        dataset = F.col("dataset")
-        rows = inputs.where((dataset == VALIDATION) | ((dataset == TRAIN) & (F.col("n_history") == 0)))
+    def calibrate(cls, rows: DataFrame, features: Sequence[str], trees: GBTRegressionModel | None) -> BoostedForecaster:
+        """Make a forecaster of fitted trees by measuring their errors on these rows. Without any, intervals are empty."""
         centred = with_centre(rows, features, trees)
         errors = materialize(centred.select(_band().alias("size_band"), _root_error("centre").alias("error")))
         sizes = dict(errors.groupBy("size_band").count().collect())
-        quantiles = exact_quantiles(errors, ["size_band"], "error", QUANTILE_LEVELS).collect()
-        measured = {band: offsets for band, *offsets in quantiles if sizes[band] >= MIN_CALIBRATION_ROWS}
-        assumed = [NormalDist(sigma=COUNT_NOISE).inv_cdf(level) for level in QUANTILE_LEVELS.values()]
-        return cls(features, trees, [measured.get(number, assumed) for number in range(FIRST_MONTH_BAND + 1)])
+        twice = errors.withColumn("size_band", F.explode(F.array("size_band", F.lit(ALL_BANDS))))
+        measured = {band: own for band, *own in exact_quantiles(twice, ["size_band"], "error", QUANTILE_LEVELS).collect()}
+        pooled = measured.get(ALL_BANDS, [0.0] * len(QUANTILE_LEVELS))
+        counts = [sizes.get(band, 0) for band in range(FIRST_MONTH_BAND + 1)]
+        offsets = [
+            [(n * own + POOLED_ROWS * shared) / (n + POOLED_ROWS) for own, shared in zip(measured.get(band, pooled), pooled)]
+            for band, n in enumerate(counts)
+        ]
+        return cls(features, trees, offsets, counts)
+
+    def describe(self) -> dict[str, object]:
+        """What a run's record should say about the fit."""
+        return {"fitted_trees": self.trees.getNumTrees if self.trees else 0, "calibration_rows": self.calibration_rows}
 
     def forecast(self, inputs: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The kept columns with the median ``prediction`` and four quantiles, never negative and never crossed."""
@@ -172,13 +153,19 @@ class BoostedForecaster:
     def save(self, folder: Location) -> None:
         if self.trees is not None:
             self.trees.save((folder / "trees").path)
-        (folder / "forecaster.json").write_json({"features": list(self.features), "offsets": self.offsets})
+        stored = {"features": list(self.features), "offsets": self.offsets, "calibration_rows": self.calibration_rows}
+        (folder / "forecaster.json").write_json(stored)
 
     @classmethod
     def load(cls, folder: Location) -> BoostedForecaster:
         stored, tree_folder = (folder / "forecaster.json").read_json(), folder / "trees"
-        trees = GBTRegressionModel.load(tree_folder.path) if tree_folder.exists() else None
-        return cls(stored["features"], trees, stored["offsets"])
+        return cls(trees=GBTRegressionModel.load(tree_folder.path) if tree_folder.exists() else None, **stored)
+
+
+def calibration_rows(inputs: DataFrame) -> DataFrame:
+    """The Validation rows. Few series begin in those, so first months are taken from the Train rows as well."""
+    dataset = F.col("dataset")
+    return inputs.where((dataset == VALIDATION) | ((dataset == TRAIN) & (F.col("n_history") == 0)))
 
 
 def _feature_values(features: Sequence[str]) -> Column:
@@ -190,5 +177,5 @@ def _root_error(estimate: str) -> Column:
 
 
 def _band() -> Column:
-    by_size = sum((F.col("centre") >= limit).cast("int") for limit in BAND_LIMITS)
+    by_size = sum((F.col("level") >= limit).cast("int") for limit in BAND_LIMITS)
     return F.when(F.col("n_history") == 0, FIRST_MONTH_BAND).otherwise(by_size)

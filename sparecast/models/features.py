@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import row_count
-from sparecast.functions.dates import month_index
+from sparecast.functions.dates import month_index, month_start
 from sparecast.operators.frames import with_constants
 from sparecast.operators.ordering import with_position
 from sparecast.sources.schemas import TEST, TRAIN, VALIDATION
@@ -97,7 +97,8 @@ def with_level(series: DataFrame) -> DataFrame:
     short, medium, long, neu_short, neu_long = map(F.col, means)
     level = (short + medium + long) / 3
     results = {"level": level, "momentum": short - level, "neu_level": neu_long, "neu_momentum": neu_short - neu_long}
-    summed = series.withColumns({"n_history": row_count().over(earlier), **sums})
+    history = {"n_history": row_count().over(earlier), "previous_actual": F.lag("actual").over(in_series())}
+    summed = series.withColumns(history | sums)
     return summed.withColumns(means).withColumns(results).drop(*sums, *means)
 
 
@@ -111,29 +112,38 @@ def with_part_range(frame: DataFrame, mapping: DataFrame, ranges: int = 8) -> Da
     return frame.join(placed, "pn", "left").fillna({"part_range": -1})
 
 
-def next_month_rows(monthly: DataFrame) -> DataFrame:
-    """For every part, a row with features for the month after the whole table's last.
+def with_past(monthly: DataFrame) -> DataFrame:
+    """Every monthly row with its target, its split and all that its series' earlier rows tell about it."""
+    return with_level(with_lags(with_split(demand_series(monthly))))
 
-    Each part's last row is doubled into the new month, so the features come from the very windows
-    that the model was trained on. Materialize the monthly table first: it is read twice.
+
+def with_future(monthly: DataFrame, origin: int, months_ahead: int) -> DataFrame:
+    """Every series, with a further row for each of the months after ``origin``; no row may be later than that.
+
+    ``horizon`` numbers the new rows from 1, and is 0 for the others. The new rows are copies of a part's last one
+    without its counts, which stay as ``last_month`` and ``last_actual``, so their features come from the very windows
+    that the models were trained on. They all have the same history.
     """
-    horizon = monthly.agg(F.add_months(F.max("part_date"), 1).alias("forecast_month"))
-    is_last, is_new = F.col("part_date") == F.max("part_date").over(Window.partitionBy("pn")), F.col("is_new")
+    if months_ahead < 1:
+        raise ValueError("months_ahead must be at least 1")
+    is_last, is_new = F.col("part_date") == F.max("part_date").over(Window.partitionBy("pn")), F.col("horizon") > 0
+    day = F.when(is_new, month_start(F.col("horizon") + origin)).otherwise(F.col("part_date"))
     extended = (
-        with_constants(monthly, horizon)
-        .withColumn("copies", F.when(is_last, F.lit([False, True])).otherwise(F.lit([False])))
-        .withColumn("is_new", F.explode("copies"))
+        monthly.withColumn("copies", F.when(is_last, F.lit([0, 1])).otherwise(F.lit([0])))
+        .withColumn("horizon", F.explode("copies"))
         .select(
             "pn",
-            "is_new",
-            "forecast_month",
+            "horizon",
             F.col("part_date").alias("last_month"),
             F.col("eu_companies").alias("last_actual"),
-            F.when(is_new, F.col("forecast_month")).otherwise(F.col("part_date")).alias("part_date"),
+            day.alias("part_date"),
             *(F.when(~is_new, F.col(count)).alias(count) for count in SERIES_COUNTS),
         )
     )
-    return with_level(with_lags(demand_series(extended))).where(is_new).drop("is_new")
+    # Levels go by rows and lags by months, so the further months are added between the two.
+    horizons = F.explode(F.sequence("horizon", F.col("horizon") * months_ahead))
+    ahead = with_level(demand_series(extended)).withColumn("horizon", horizons)
+    return with_lags(demand_series(ahead.withColumn("part_date", day)))
 
 
 def to_demand(root: Column) -> Column:

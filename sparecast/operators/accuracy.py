@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import TOLERANCE, percent, row_count, share, varies
 from sparecast.functions.dates import month_index
-from sparecast.functions.forecasts import Forecast, direction
+from sparecast.functions.forecasts import QUANTILE_LEVELS, Forecast, direction, pinball_loss
 from sparecast.operators.classification import with_demand_type
 from sparecast.operators.ensembles import AVERAGE, EVEN_WEIGHT, blended
 from sparecast.operators.frames import named
@@ -23,13 +23,18 @@ from sparecast.sources.schemas import MODELS, TEST, TRAIN, VALIDATION
 ALL_CLASSES = "ALL"
 HIGHER_IS_BETTER = ("r2", "picp_50", "picp_80")
 
+POINT_METRICS = (
+    *("n_rows", "mae", "rmse", "wape", "smape", "r2", "mase", "bias", "directional_accuracy", "zero_hit_rate"),
+    *("mean_prediction", "std_prediction", "mean_actual", "std_actual"),
+)
+
 # A forecast nearer to zero than this rounds to no demand.
 ROUNDS_TO_ZERO = 0.5
 
 
-def error_measures() -> dict[str, Column]:
-    """Aggregates over rows with an ``actual`` and a ``prediction`` that do not depend on their order."""
-    actual, prediction = F.col("actual"), F.col("prediction")
+def error_measures(only: Column | None = None) -> dict[str, Column]:
+    """Aggregates over (``only`` some) rows with an ``actual`` and a ``prediction`` that do not depend on their order."""
+    actual, prediction = (F.col(name) if only is None else F.when(only, F.col(name)) for name in ("actual", "prediction"))
     error = prediction - actual
     size, mean_square = F.abs(error), F.avg(error * error)
     return {
@@ -47,12 +52,16 @@ def error_measures() -> dict[str, Column]:
 
 
 def held_out_errors() -> list[Column]:
-    """Aggregates over one model's forecasts: its errors and interval coverage on Validation and on Test."""
+    """Aggregates over one model's forecasts: its errors and interval coverage on Validation and on Test.
+
+    ``mase`` scales by the error of repeating each row's ``previous_actual``.
+    """
     forecast, figures = Forecast.of_row(), {}
     for split in (VALIDATION, TEST):
-        actual = F.when(F.col("dataset") == split, F.col("actual"))
-        error = forecast.abs_error(actual)
-        measures = {"mae": F.avg(error), "rmse": F.sqrt(F.avg(error * error))}
+        in_split = F.col("dataset") == split
+        actual, errors = F.when(in_split, F.col("actual")), error_measures(in_split)
+        measures = {name: errors[name] for name in ("mae", "rmse", "wape", "r2")}
+        measures["mase"] = F.try_divide(errors["mae"], F.avg(F.abs(actual - F.col("previous_actual"))))
         measures |= {f"picp_{interval.level}": F.avg(interval.covers(actual)) for interval in forecast.intervals()}
         figures |= {f"{split.lower()}_{name}": measure for name, measure in measures.items()}
     return named(figures)
@@ -71,7 +80,7 @@ def movement_scores(rows: DataFrame, keys: Sequence[str], points: Mapping[str, C
         return {"pairs": change.isNotNull().cast("int"), "change": F.abs(change), **hits}
 
     series = rows.select(*keys, *PREDICTION_KEY, "actual", *named(points))
-    totals = neighbour_totals(series, keys, PREDICTION_KEY, ["actual", *points], pair)
+    totals = neighbour_totals(series, keys, *PREDICTION_KEY, ["actual", *points], pair)
     return totals.unpivot([*keys, "pairs", "change"], list(points), "model", "hits").select(
         *keys,
         "model",
@@ -88,8 +97,11 @@ def with_movement_scores(
     return joined.withColumn("mase", F.try_divide("mae", "naive_error")).drop("naive_error")
 
 
-def metric_table(rows: DataFrame, weight_a: float) -> DataFrame:
-    """Seventeen metrics per split as rows, with a column for each model and for both ensembles."""
+def metric_table(rows: DataFrame, weight_a: float, movement: bool = True) -> DataFrame:
+    """Seventeen metrics per split as rows, with a column for each model and for both ensembles.
+
+    Without ``movement``, the two metrics that need the rows sorted are left out.
+    """
     models = {f"model_{model}": forecast for model, forecast in model_forecasts().items()}
     forecasts = {**models, "ensemble_avg": blended(EVEN_WEIGHT), "ensemble_weighted": blended(weight_a)}
     actual, is_model = F.col("actual"), F.col("model").isin(*models)
@@ -100,7 +112,7 @@ def metric_table(rows: DataFrame, weight_a: float) -> DataFrame:
         measures[f"picp_{interval.level}"] = F.avg(interval.covers(actual))
         measures[f"winkler_{interval.level}"] = F.avg(score)
     errors = one_row_per_forecast(rows, forecasts, ["dataset"]).groupBy("dataset", "model").agg(*named(measures))
-    by_model = with_movement_scores(errors, rows, ["dataset"], _points(forecasts))
+    by_model = with_movement_scores(errors, rows, ["dataset"], _points(forecasts)) if movement else errors
     return (
         by_model.unpivot(["dataset", "model"], None, "metric", "value")
         .groupBy("dataset", "metric")
@@ -144,15 +156,44 @@ def point_accuracy(rows: DataFrame, keys: Sequence[str], points: Mapping[str, Co
 
     ``zero_hit_rate`` is here the share of months without demand whose forecast rounds to zero.
     """
-    long = rows.select(*keys, "actual", *named(points)).unpivot([*keys, "actual"], list(points), "model", "prediction")
-    zero_hits = share(F.when(F.col("actual") == 0, F.abs("prediction") < ROUNDS_TO_ZERO))
-    errors = long.groupBy(*keys, "model").agg(
-        row_count().alias("n_rows"), *named(error_measures()), F.coalesce(zero_hits, F.lit(0.0)).alias("zero_hit_rate")
+    scored = with_movement_scores(_point_errors(rows, keys, points), rows, keys, points)
+    return scored.select(*keys, "model", *POINT_METRICS)
+
+
+def within_part_accuracy(rows: DataFrame, points: Mapping[str, Column]) -> DataFrame:
+    """Like ``point_accuracy`` per split, but changes are taken only between neighbouring rows of one part."""
+    skill = own_series_skill(rows, points).select("dataset", "model", "mase", "directional_accuracy")
+    scored = _point_errors(rows, ["dataset"], points).join(skill, ["dataset", "model"])
+    return scored.select("dataset", "model", *POINT_METRICS)
+
+
+def forecast_quality(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Point errors, interval scores and pinball losses per group, for both models and their average."""
+    actual, intervals = F.col("actual"), Forecast.of_row().intervals()
+    scores = {
+        **{f"picp_{interval.level}": F.avg(interval.covers(actual)) for interval in intervals},
+        **{f"winkler_{interval.level}": F.avg(interval.winkler(actual)) for interval in intervals},
+        **{f"pinball_{q}": F.avg(pinball_loss(actual, F.col(q), QUANTILE_LEVELS[q])) for q in Forecast._fields[1:]},
+    }
+    long = one_row_per_forecast(rows, {**model_forecasts(), AVERAGE: blended(EVEN_WEIGHT)}, keys)
+    errors = long.groupBy(*keys, "model").agg(row_count().alias("n_rows"), *named(error_measures() | scores))
+    naive = movement_scores(rows, keys, {"repeated": actual}).select(*keys, "naive_error")
+    return errors.join(naive, list(keys)).select(
+        *(*keys, "model", "n_rows", "mean_actual", "std_actual", "naive_error", "mae", "rmse", "wape", "r2"),
+        F.try_divide("mae", "naive_error").alias("mase"),
+        "bias",
+        *scores,
     )
-    return with_movement_scores(errors, rows, keys, points).select(
-        *keys,
-        *("model", "n_rows", "mae", "rmse", "wape", "smape", "r2", "mase", "bias", "directional_accuracy"),
-        *("zero_hit_rate", "mean_prediction", "std_prediction", "mean_actual", "std_actual"),
+
+
+def backtest_accuracy(forecasts: DataFrame) -> DataFrame:
+    """Errors and interval coverage per origin and horizon, beside the error of repeating the last known month."""
+    actual, errors = F.col("actual"), error_measures()
+    return forecasts.groupBy("origin_index", "horizon").agg(
+        row_count().alias("n_rows"),
+        *(errors[name].alias(name) for name in ("mae", "rmse", "wape", "bias")),
+        F.avg(F.abs(F.col("last_actual") - actual)).alias("last_actual_mae"),
+        *(F.avg(interval.covers(actual)).alias(f"picp_{interval.level}") for interval in Forecast.of_row().intervals()),
     )
 
 
@@ -161,7 +202,7 @@ def model_points() -> dict[str, Column]:
     return {model: F.col(f"pred_{model}") for model in MODELS}
 
 
-def own_series_skill(rows: DataFrame) -> DataFrame:
+def own_series_skill(rows: DataFrame, points: Mapping[str, Column]) -> DataFrame:
     """Scaled error and direction hits per split and model, comparing only neighbours within one part."""
     in_series = Window.partitionBy("pn", "dataset").orderBy("month_index")
     actual, change = F.col("actual"), F.col("change")
@@ -171,7 +212,7 @@ def own_series_skill(rows: DataFrame) -> DataFrame:
             F.abs(point - actual).alias("abs_error"),
             (point - F.lag(point).over(in_series)).alias("move"),
         )
-        for model, point in model_points().items()
+        for model, point in points.items()
     )
     skill = (
         rows.withColumns({"change": actual - F.lag(actual).over(in_series), "models": F.array(*per_model)})
@@ -249,3 +290,11 @@ def monthly_monitor(predictions: DataFrame) -> DataFrame:
 
 def _points(forecasts: Mapping[str, Forecast]) -> dict[str, Column]:
     return {name: forecast.prediction for name, forecast in forecasts.items()}
+
+
+def _point_errors(rows: DataFrame, keys: Sequence[str], points: Mapping[str, Column]) -> DataFrame:
+    long = rows.select(*keys, "actual", *named(points)).unpivot([*keys, "actual"], list(points), "model", "prediction")
+    zero_hits = share(F.when(F.col("actual") == 0, F.abs("prediction") < ROUNDS_TO_ZERO))
+    return long.groupBy(*keys, "model").agg(
+        row_count().alias("n_rows"), *named(error_measures()), F.coalesce(zero_hits, F.lit(0.0)).alias("zero_hit_rate")
+    )

@@ -61,28 +61,30 @@ def number_across_blocks(blocks: DataFrame, name: str, keys: Sequence[str], star
 
 
 def neighbour_totals(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], measures: PairMeasures
+    frame: DataFrame, keys: Sequence[str], series: str, step: str, columns: Sequence[str], measures: PairMeasures
 ) -> DataFrame:
-    """Add up measures over all pairs of neighbouring rows of each group, however large it is.
+    """Add up measures over all pairs of neighbouring rows of each group, ordered by short series and their steps.
 
-    Each group is cut into ranges of the order. Pairs inside a range come from a window over that
-    range; the one pair across each cut comes from the ranges' first and last rows.
+    A run of rows is kept as its first row, its last row and the totals over the pairs inside it. Rows join into
+    series, series into ranges, and ranges into the group, so only one row per series has to be range-sorted.
     """
-    labelled = frame.repartitionByRange(*keys, *order).select(
-        *keys, *order, F.spark_partition_id().alias("_block"), F.struct(*columns).alias("_row")
-    )
+    row = F.struct(*columns)
+    nothing = (F.lit(0).alias(name) for name in measures(row, row))
+    single = frame.select(*keys, series, step, row.alias("_first"), row.alias("_last"), *nothing)
+    ranged = _join_runs(single, [*keys, series], [step], measures).repartitionByRange(*keys, series)
+    labelled = ranged.withColumn("_block", F.spark_partition_id())
     # Hashing, which the window would do by itself, would put several blocks into one task.
-    rows = labelled.repartitionById(shuffle_partitions(frame.sparkSession), "_block")
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    inside = measures(F.col("_previous"), F.col("_row"))
-    blocks = (
-        rows.select("*", F.lag("_row").over(in_block).alias("_previous"), F.row_number().over(in_block).alias("_no"))
-        .groupBy(*keys, "_block")
-        .agg(
-            F.min_by("_row", "_no").alias("_row"),
-            F.max_by("_row", "_no").alias("_last"),
-            *(F.sum(value).alias(name) for name, value in inside.items()),
-        )
+    dealt = labelled.repartitionById(shuffle_partitions(frame.sparkSession), "_block")
+    blocks = _join_runs(dealt, [*keys, "_block"], [series], measures)
+    return _join_runs(blocks, keys, ["_block"], measures).drop("_first", "_last")
+
+
+def _join_runs(runs: DataFrame, keys: Sequence[str], order: Sequence[str], measures: PairMeasures) -> DataFrame:
+    """Make one run of the runs of each key, adding the pairs where one ends and the next begins."""
+    in_order, between = Window.partitionBy(*keys).orderBy(*order), measures(F.col("_previous"), F.col("_first"))
+    linked = runs.withColumns({"_previous": F.lag("_last").over(in_order), "_no": F.row_number().over(in_order)})
+    return linked.groupBy(*keys).agg(
+        F.min_by("_first", "_no").alias("_first"),
+        F.max_by("_last", "_no").alias("_last"),
+        *((total(name) + total(value)).alias(name) for name, value in between.items()),
     )
-    cuts = blocks.withColumn("_previous", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")))
-    return cuts.groupBy(*keys).agg(*((total(name) + total(value)).alias(name) for name, value in inside.items()))

@@ -12,7 +12,7 @@ The input is read once per pass, so materialize it first if it is costly to comp
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -53,6 +53,13 @@ def exact_quantiles(
     return cells.groupBy(*keys, "total").agg(*quantiles).drop("total")
 
 
+def order_statistic(frame: DataFrame, keys: Sequence[str], value: str, rank: Callable[[Column], Column]) -> DataFrame:
+    """Per group, its ``n_values`` and the k-th smallest ``value``, where ``rank`` gives k, from 1, for that number."""
+    point = rank(F.col("total")) - 1
+    cells = _locate(_values(frame, keys, F.col(value), F.lit(1)), keys, [point], SORT_LIMIT)
+    return cells.groupBy(*keys).agg(F.max("total").alias("n_values"), _value_at(point).alias("value"))
+
+
 def weighted_median(
     frame: DataFrame, keys: Sequence[str], value: str, weight: str, sort_limit: int = SORT_LIMIT
 ) -> DataFrame:

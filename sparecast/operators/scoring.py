@@ -59,23 +59,26 @@ def one_row_per_forecast(
     return predictions.select(*keep, "actual", F.inline(F.array(*rows)))
 
 
+def as_model(forecasts: DataFrame, model: str) -> DataFrame:
+    """Give one model's forecasts the names that they have beside another's."""
+    return forecasts.withColumnsRenamed(dict(zip(Forecast._fields, model_columns(model))))
+
+
 def side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
     """Put two models' forecasts for the same rows into the layout of the predictions table."""
-    a, b = (
-        forecasts.withColumnsRenamed(dict(zip(Forecast._fields, model_columns(model))))
-        for model, forecasts in zip(MODELS, (first, second))
-    )
+    a, b = map(as_model, (first, second), MODELS)
     paired = a.join(b.drop("dataset", "actual"), PREDICTION_KEY)
     return paired.select(*PREDICTION_KEY, "dataset", F.col("actual").cast("double"), *FORECAST_COLUMNS)
 
 
-def score_market(market: DataFrame, predictions: DataFrame) -> DataFrame:
+def score_market(market: DataFrame, predictions: DataFrame, how: str = "left") -> DataFrame:
     """Every market row with its prediction, if any, and both models' errors and interval scores.
 
     ``winkler_minus`` subtracts the penalty instead of adding it, for readers who expect that form.
+    A ``full`` join also keeps the predictions without a market row.
     """
     indexed = market.withColumn("month_index", month_index("part_date"))
-    merged = indexed.join(finite_values(predictions), PREDICTION_KEY, "left")
+    merged = indexed.join(finite_values(predictions), PREDICTION_KEY, how)
     actual, scores = F.col("actual"), {}
     for model, forecast in model_forecasts().items():
         scores[f"{model}_abs_error"] = forecast.abs_error(actual)
@@ -84,7 +87,7 @@ def score_market(market: DataFrame, predictions: DataFrame) -> DataFrame:
             scores[f"{model}_picp_{interval.level}"] = interval.covers(actual)
             scores[f"{model}_winkler_{interval.level}"] = width + penalty
             scores[f"{model}_winkler_minus_{interval.level}"] = width - penalty
-    return merged.select(*indexed.columns, "dataset", *VALUE_COLUMNS, *named(scores))
+    return merged.select(*indexed.columns, *predictions.drop(*PREDICTION_KEY).columns, *named(scores))
 
 
 def availability(scored: DataFrame) -> DataFrame:

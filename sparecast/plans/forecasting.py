@@ -1,31 +1,39 @@
-"""Jobs that build the models' inputs, train the models and forecast with them."""
+"""Jobs that build the models' inputs, train the models and forecast the months that the data has."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sparecast.functions.forecasts import Forecast
 from sparecast.models import arima, attention, baselines, boosted, features
-from sparecast.models.attention import AttentionForecaster
-from sparecast.models.boosted import BoostedForecaster
-from sparecast.operators.accuracy import held_out_errors, point_accuracy
+from sparecast.models.attention import AttentionForecaster, AttentionSettings
+from sparecast.models.boosted import BoostedForecaster, BoostedSettings
+from sparecast.operators.accuracy import held_out_errors, within_part_accuracy
 from sparecast.operators.checks import require_same_rows
-from sparecast.operators.classification import classify
-from sparecast.operators.demand import PART_MONTH, monthly_totals
+from sparecast.operators.classification import DEMAND_TYPES, classify
+from sparecast.operators.demand import PART_MONTH, fill_calendar, monthly_totals
 from sparecast.operators.enrichment import enrich
 from sparecast.operators.scoring import PREDICTION_KEY, side_by_side
 from sparecast.plans.enrichment import read_family_links, read_fleet_sizes
+from sparecast.session import in_parallel
+from sparecast.sources.filesystem import Location
+from sparecast.sources.schemas import TRAIN
 from sparecast.sources.scratch import materialize
-from sparecast.sources.tables import read_table
+from sparecast.sources.tables import input_fingerprint, read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
 MODEL_INPUTS = ("demand_detail", "pn_assignments", "app_family_map", "fleet_register")
 ROW_COLUMNS = [*PREDICTION_KEY, "dataset", "actual"]
+JUDGED_COLUMNS = [*ROW_COLUMNS, "previous_actual"]
 
 BOOSTED, ATTENTION = "boosted_forecaster", "attention_forecaster"
+PREDICTIONS = "model_predictions"
 
 # The part number mapping lies in the folder of the model that was trained with it.
 MAPPING = "part_index"
@@ -36,17 +44,65 @@ def store_trained_predictions(warehouse: Warehouse, enriched: DataFrame) -> Data
     """Train both models on the stored monthly table with fleet features, and store their forecasts side by side."""
     mapping = features.part_ids(enriched)
     monthly = enriched.select(*PART_MONTH, *features.SERIES_COUNTS, *features.PART_ATTRIBUTES)
-    return _run_both(warehouse, materialize(features.with_part_range(_with_past(monthly), mapping)), mapping)
+    return _run_both(warehouse, materialize(features.with_part_range(features.with_past(monthly), mapping)), mapping)
+
+
+def save_boosted(
+    warehouse: Warehouse,
+    inputs: DataFrame,
+    mapping: DataFrame,
+    settings: BoostedSettings = boosted.DEFAULT_SETTINGS,
+    name: str = BOOSTED,
+) -> BoostedForecaster:
+    """Train the boosted model, and save it with the part number mapping."""
+    model = BoostedForecaster.fit(inputs, settings=settings)
+    with warehouse.new_version(Layer.MODELS, name, settings=asdict(settings)) as folder:
+        model.save(folder)
+        mapping.write.json((folder / MAPPING).path)
+    return model
+
+
+def save_attention(
+    warehouse: Warehouse, inputs: DataFrame, settings: AttentionSettings = attention.DEFAULT_SETTINGS
+) -> AttentionForecaster:
+    """Train the attention network and save it."""
+    model = AttentionForecaster.fit(inputs, settings)
+    with warehouse.new_version(Layer.MODELS, ATTENTION) as folder:
+        model.save(folder)
+    return model
+
+
+def saved_mapping(model_folder: Location) -> DataFrame:
+    return model_folder.spark.read.schema(MAPPING_SCHEMA).json((model_folder / MAPPING).path)
+
+
+def read_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that the features are made from, per part and month."""
+    return monthly_totals(read_table(spark, data_dir, "demand_detail"), features.SERIES_COUNTS)
+
+
+def read_part_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each part's demand class and fleet features."""
+    classes = classify(read_table(spark, data_dir, "demand_detail"))
+    enriched = enrich(classes, *read_family_links(spark, data_dir), read_fleet_sizes(spark, data_dir))
+    return enriched.select("pn", *features.PART_ATTRIBUTES)
 
 
 def read_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly series with their target and their split."""
-    return features.with_split(features.demand_series(_monthly(spark, data_dir)))
+    return features.with_split(features.demand_series(read_monthly_counts(spark, data_dir)))
 
 
 def read_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monthly row with its split, its past and its part's class and fleet features."""
-    return _model_inputs(_monthly(spark, data_dir), _part_attributes(spark, data_dir))
+    return _model_inputs(spark, data_dir, read_part_attributes(spark, data_dir))
+
+
+def read_inputs_and_mapping(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The materialized inputs of both models, and the part number mapping that they use."""
+    mapping = features.part_ids(read_table(spark, data_dir, "demand_detail"))
+    attributes = features.with_part_range(read_part_attributes(spark, data_dir), mapping)
+    return materialize(_model_inputs(spark, data_dir, attributes)), mapping
 
 
 def part_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +121,7 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models' input table: part id, calendar, past demand and tightness, class and fleet features."""
     mapping = features.part_ids(read_table(spark, data_dir, "demand_detail"))
-    inputs = _model_inputs(_monthly(spark, data_dir), _part_attributes(spark, data_dir).join(mapping, "pn"))
+    inputs = _model_inputs(spark, data_dir, read_part_attributes(spark, data_dir).join(mapping, "pn"))
     return inputs.select(
         *PREDICTION_KEY, "part_id", "month", "actual", *features.LAG_COLUMNS, *features.PART_ATTRIBUTES
     )
@@ -76,127 +132,126 @@ def empirical_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return baselines.empirical_quantiles(read_split(spark, data_dir))
 
 
+def intermittent_demand_forecast(spark: SparkSession, data_dir: str, smoothing: float = 0.1) -> DataFrame:
+    """Forecast every month of every part, and the one after its last, by the Croston, SBA and TSB methods."""
+    monthly = read_monthly_counts(spark, data_dir).select(*PART_MONTH, F.col("eu_companies").alias("actual"))
+    return baselines.intermittent_forecasts(fill_calendar(monthly), smoothing)
+
+
 def per_part_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a plain and a seasonal ARIMA model to every part's own series, and forecast its Test months."""
     return arima.forecast_test_months(read_split(spark, data_dir), features.HOLDOUT_ROWS)
 
 
 def boosted_quantile_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: boosted.BoostedSettings = boosted.DEFAULT_SETTINGS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping | BoostedSettings | None = None
 ) -> DataFrame:
-    """Train one boosted-tree model across all parts, save it, and forecast every month with four quantiles."""
-    inputs, mapping = _inputs_and_mapping(spark, data_dir)
-    return _run_boosted(Warehouse(spark, output_dir), inputs, mapping, settings)
+    """Train one boosted-tree model across all parts, save it, and forecast every month with four quantiles.
+
+    ``settings`` may be a mapping, such as a search saves; what it leaves out keeps its default.
+    """
+    chosen = _as_settings(BoostedSettings, settings)
+    return _run_boosted(Warehouse(spark, output_dir), *read_inputs_and_mapping(spark, data_dir), chosen)
 
 
 def attention_quantile_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: attention.AttentionSettings = attention.DEFAULT_SETTINGS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping | AttentionSettings | None = None
 ) -> DataFrame:
     """Train an attention network over each part's recent months, save it, and forecast with four quantiles."""
+    chosen = _as_settings(AttentionSettings, settings)
     inputs = materialize(read_model_inputs(spark, data_dir).drop(*features.LAG_COLUMNS))
-    return _run_attention(Warehouse(spark, output_dir), inputs, settings)
+    return _run_attention(Warehouse(spark, output_dir), inputs, chosen)
+
 
+def trained_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping[str, Mapping] | None = None
+) -> DataFrame:
+    """Train both models and store their forecasts side by side, as the scoring and ensemble jobs read them.
+
+    ``settings`` gives those of model ``a``, the trees, and of model ``b``, the network.
+    """
+    warehouse = Warehouse(spark, output_dir, input_fingerprint(spark, data_dir, *MODEL_INPUTS))
+    return _run_both(warehouse, *read_inputs_and_mapping(spark, data_dir), **(settings or {}))
 
-def trained_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train both models and store their forecasts side by side, as the scoring and ensemble jobs read them."""
-    return _run_both(Warehouse(spark, output_dir), *_inputs_and_mapping(spark, data_dir))
+
+def per_class_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping | BoostedSettings | None = None
+) -> DataFrame:
+    """Train boosted trees for each demand class on its own rows, and forecast every part with its class's model.
+
+    A class without Train rows has no model, and its forecasts are null.
+    """
+    warehouse, chosen = Warehouse(spark, output_dir), _as_settings(BoostedSettings, settings)
+    inputs, mapping = read_inputs_and_mapping(spark, data_dir)
+    # With a folder per class, each model reads only its own rows.
+    inputs = materialize(inputs, by=["demand_type"])
+    sizes = dict(inputs.where(F.col("dataset") == TRAIN).groupBy("demand_type").count().collect())
+    keep = [*PREDICTION_KEY, "dataset", "demand_type", "n_train", "actual"]
+
+    def forecast_class(demand_type: str) -> DataFrame:
+        name, n_train = f"{BOOSTED}_{demand_type.lower()}", sizes.get(demand_type, 0)
+        own = inputs.where(F.col("demand_type") == demand_type).withColumn("n_train", F.lit(n_train).cast("long"))
+        if not n_train:
+            return own.select(*keep, *(F.lit(None).cast("double").alias(value) for value in Forecast._fields))
+        model = save_boosted(warehouse, own, mapping, chosen, name)
+        details = {"demand_type": demand_type, "n_train": n_train, "settings": asdict(chosen), **model.describe()}
+        return _store_run(warehouse, name, model.forecast(own, [*keep, "previous_actual"]), **details)
+
+    forecasts = in_parallel(spark, [partial(forecast_class, demand_type) for demand_type in DEMAND_TYPES])
+    return warehouse.write(Layer.PREDICTIONS, "per_class_forecast", reduce(DataFrame.unionByName, forecasts))
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train both models and compare their accuracy with the per-part ARIMA baselines on the Test rows."""
+    """Train both models and compare them with the per-part ARIMA baselines, all one row ahead on the Test rows.
+
+    Scaled error and direction hits compare only neighbouring rows of one part.
+    """
     trained = trained_predictions(spark, data_dir, output_dir)
     per_part = (
-        per_part_arima(spark, data_dir)
+        arima.forecast_test_months(read_split(spark, data_dir), steps=1)
         .groupBy(*PREDICTION_KEY)
         .pivot("model", list(arima.SPECIFICATIONS))
         .agg(F.first("prediction"))
     )
     columns = {"boosted": "pred_a", "attention": "pred_b", **{model: model for model in arima.SPECIFICATIONS}}
     rows = materialize(trained.join(per_part, PREDICTION_KEY).select(*ROW_COLUMNS, *columns.values()))
-    return point_accuracy(rows, ["dataset"], {model: F.col(column) for model, column in columns.items()})
-
-
-def next_month_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast every part for the month after the data ends with the saved model, training one if there is none."""
-    warehouse = Warehouse(spark, output_dir)
-    monthly, attributes = materialize(_monthly(spark, data_dir)), materialize(_part_attributes(spark, data_dir))
-    saved = warehouse.versions(Layer.MODELS, BOOSTED)
-    if saved.current() is None:
-        mapping = features.part_ids(read_table(spark, data_dir, "demand_detail"))
-        inputs = materialize(_model_inputs(monthly, features.with_part_range(attributes, mapping)))
-        _train_boosted(warehouse, inputs, mapping, boosted.DEFAULT_SETTINGS)
-
-    folder = saved.require_current().folder
-    stored_mapping = spark.read.schema(MAPPING_SCHEMA).json((folder / MAPPING).path)
-    upcoming = features.next_month_rows(monthly).join(features.with_part_range(attributes, stored_mapping), "pn")
-    forecasts = BoostedForecaster.load(folder).forecast(upcoming, ["pn", "forecast_month", "last_month", "last_actual"])
-    return warehouse.write(Layer.PREDICTIONS, "next_month_forecast", forecasts)
-
-
-def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_totals(read_table(spark, data_dir, "demand_detail"), features.SERIES_COUNTS)
-
-
-def _part_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    classes = classify(read_table(spark, data_dir, "demand_detail"))
-    enriched = enrich(classes, *read_family_links(spark, data_dir), read_fleet_sizes(spark, data_dir))
-    return enriched.select("pn", *features.PART_ATTRIBUTES)
+    return within_part_accuracy(rows, {model: F.col(column) for model, column in columns.items()})
 
 
-def _with_past(monthly: DataFrame) -> DataFrame:
-    return features.with_level(features.with_lags(features.with_split(features.demand_series(monthly))))
+def _as_settings(kind: type, given: Any) -> Any:
+    return given if isinstance(given, kind) else kind(**(given or {}))
 
 
-def _model_inputs(monthly: DataFrame, attributes: DataFrame) -> DataFrame:
-    return _with_past(monthly).join(attributes, "pn", "left")
+def _model_inputs(spark: SparkSession, data_dir: str, attributes: DataFrame) -> DataFrame:
+    return features.with_past(read_monthly_counts(spark, data_dir)).join(attributes, "pn", "left")
 
 
-def _inputs_and_mapping(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    mapping = features.part_ids(read_table(spark, data_dir, "demand_detail"))
-    attributes = features.with_part_range(_part_attributes(spark, data_dir), mapping)
-    return materialize(_model_inputs(_monthly(spark, data_dir), attributes)), mapping
+def _run_boosted(warehouse: Warehouse, inputs: DataFrame, mapping: DataFrame, settings: BoostedSettings) -> DataFrame:
+    model = save_boosted(warehouse, inputs, mapping, settings)
+    details = {"settings": asdict(settings), **model.describe()}
+    return _store_run(warehouse, BOOSTED, model.forecast(inputs, JUDGED_COLUMNS), **details)
 
 
-def _train_boosted(
-    warehouse: Warehouse, inputs: DataFrame, mapping: DataFrame, settings: boosted.BoostedSettings
-) -> BoostedForecaster:
-    model = BoostedForecaster.fit(inputs, settings=settings)
-    with warehouse.new_version(Layer.MODELS, BOOSTED, settings=asdict(settings)) as folder:
-        model.save(folder)
-        mapping.write.json((folder / MAPPING).path)
-    return model
+def _run_attention(warehouse: Warehouse, inputs: DataFrame, settings: AttentionSettings) -> DataFrame:
+    model = save_attention(warehouse, inputs, settings)
+    details = {"settings": asdict(model.network.settings), "epochs": [losses._asdict() for losses in model.epochs]}
+    return _store_run(warehouse, ATTENTION, model.forecast(inputs, JUDGED_COLUMNS), **details)
 
 
-def _run_boosted(
-    warehouse: Warehouse, inputs: DataFrame, mapping: DataFrame, settings: boosted.BoostedSettings
+def _run_both(
+    warehouse: Warehouse, inputs: DataFrame, mapping: DataFrame, a: Mapping | None = None, b: Mapping | None = None
 ) -> DataFrame:
-    model = _train_boosted(warehouse, inputs, mapping, settings)
-    return _store_run(warehouse, BOOSTED, model.forecast(inputs, ROW_COLUMNS), settings=asdict(settings))
-
-
-def _run_attention(warehouse: Warehouse, inputs: DataFrame, settings: attention.AttentionSettings) -> DataFrame:
-    model = AttentionForecaster.fit(inputs, settings)
-    with warehouse.new_version(Layer.MODELS, ATTENTION) as folder:
-        model.save(folder)
-    details = {"settings": asdict(settings), "epochs": [losses._asdict() for losses in model.epochs]}
-    return _store_run(warehouse, ATTENTION, model.forecast(inputs, ROW_COLUMNS), **details)
-
-
-def _run_both(warehouse: Warehouse, inputs: DataFrame, mapping: DataFrame) -> DataFrame:
-    first = _run_boosted(warehouse, inputs, mapping, boosted.DEFAULT_SETTINGS)
-    second = _run_attention(warehouse, inputs, attention.DEFAULT_SETTINGS)
-    return warehouse.write(Layer.PREDICTIONS, "model_predictions", side_by_side(first, second))
+    runs = (
+        partial(_run_boosted, warehouse, inputs, mapping, _as_settings(BoostedSettings, a)),
+        partial(_run_attention, warehouse, inputs, _as_settings(AttentionSettings, b)),
+    )
+    return warehouse.write(Layer.PREDICTIONS, PREDICTIONS, side_by_side(*in_parallel(warehouse.spark, runs)))
 
 
 def _store_run(warehouse: Warehouse, name: str, forecasts: DataFrame, **details: Any) -> DataFrame:
     """Store a model's forecasts, and record the run's details with its errors on the held-out splits."""
     held_out = Observation()
-    with warehouse.draft(Layer.PREDICTIONS, name, forecasts.observe(held_out, *held_out_errors())) as stored:
+    observed = forecasts.observe(held_out, *held_out_errors()).drop("previous_actual")
+    with warehouse.draft(Layer.PREDICTIONS, name, observed) as stored:
         warehouse.write_document(Layer.METRICS, f"{name}_run", {**details, **held_out.get})
     return stored

@@ -16,15 +16,13 @@ from sparecast.plans.enrichment import store_enriched_table
 from sparecast.plans.ensembles import store_blends, store_final_results, store_scored_market
 from sparecast.plans.evaluation import store_model_summary
 from sparecast.plans.fleet import store_family_features
-from sparecast.plans.forecasting import MODEL_INPUTS, store_trained_predictions
+from sparecast.plans.forecasting import MODEL_INPUTS, PREDICTIONS, store_trained_predictions
 from sparecast.plans.market import store_market_table
 from sparecast.sources.tables import input_fingerprint, read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
 
-PREDICTIONS = "model_predictions"
-
 
 def end_to_end_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, train_models: bool = False

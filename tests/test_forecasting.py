@@ -4,47 +4,32 @@ from __future__ import annotations
 
 import subprocess
 import sys
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 
-from sparecast.functions.forecasts import QUANTILE_LEVELS
+from sparecast.functions.forecasts import Forecast, model_columns
 from sparecast.models import arima, attention, attention_network
 from sparecast.models.attention import AttentionForecaster
-from sparecast.plans import forecasting
+from sparecast.plans import evaluation, forecasting, outlook
 from sparecast.plans.evaluation import summarise_models
+from sparecast.plans.own_models import trained_model_evaluation
 from sparecast.sources.schemas import SCHEMAS
 from sparecast.sources.warehouse import Layer, Warehouse
 from tests.awkward import awkward_tables
-from tests.comparison import defined
+from tests.comparison import assert_matches_definition, defined
+from tests.forecasts import KEY, QUANTILES, QUICK, assert_sound, series, table
 from tests.tables import by_key, demand_row, month, write_tables
 
-KEY = ["pn", "month_index"]
-QUANTILES = list(QUANTILE_LEVELS)
 MODELS = {
     forecasting.BOOSTED: forecasting.boosted_quantile_forecast,
     forecasting.ATTENTION: forecasting.attention_quantile_forecast,
 }
 
 
-def table(result):
-    return result.toPandas().sort_values([name for name in KEY if name in result.columns], ignore_index=True)
-
-
-def series(data):
-    """The split series, with each row's previous actual and its part's error scale."""
-    rows = defined(data, "temporal_split").to_pandas().sort_values(KEY, ignore_index=True)
-    actuals = rows.groupby("pn").actual
-    return rows.assign(previous=actuals.shift(), scale=1 + actuals.transform("mean"))
-
-
-def assert_sound(forecasts):
-    values = forecasts[QUANTILES].to_numpy(dtype=float)
-    assert np.isfinite(values).all() and (values >= 0).all() and (np.diff(values, axis=1) >= 0).all()
-
-
 @pytest.fixture(scope="module")
 def trained(spark, medium_data, tmp_path_factory):
     """The output folder and result of training both models on realistic data."""
@@ -67,7 +52,87 @@ def test_held_out_forecasts_are_calibrated_and_beat_repeating_the_last_month(tra
 
     record = warehouse.read_document(Layer.METRICS, f"{model}_run")
     assert record["settings"] and record["validation_mae"] > 0
-    assert record["test_mae"] == pytest.approx((test.prediction - test.actual).abs().mean())
+    error = (test.prediction - test.actual).abs()
+    assert record["test_mae"] == pytest.approx(error.mean())
+    assert record["test_wape"] == pytest.approx(error.sum() / test.actual.sum())
+    assert record["test_r2"] == pytest.approx(1 - (error**2).mean() / test.actual.var(ddof=0))
+    assert record["test_mase"] == pytest.approx(error.mean() / (known.actual - known.previous).abs().mean())
+
+
+def test_the_trees_beat_the_level_that_they_correct(spark, trained, medium_data):
+    record = trained[0].read_document(Layer.METRICS, f"{forecasting.BOOSTED}_run")
+    test = forecasting.read_model_inputs(spark, medium_data).where("dataset = 'Test'")
+    assert record["fitted_trees"] == record["settings"]["trees"]
+    assert record["test_mae"] < 0.98 * test.selectExpr("avg(abs(level * level - actual))").first()[0]
+
+
+def test_the_network_is_the_same_on_a_cluster_of_another_size(spark, trained, medium_data):
+    warehouse, _ = trained
+    assert warehouse.read_document(Layer.METRICS, f"{forecasting.ATTENTION}_run")["settings"]["copies"] >= 1
+    with mock.patch.object(SparkContext, "defaultParallelism", 1000):
+        again = table(forecasting.attention_quantile_forecast(spark, medium_data))
+    pd.testing.assert_frame_equal(again, table(warehouse.read(Layer.PREDICTIONS, forecasting.ATTENTION)), atol=1e-5)
+
+
+def test_stored_predictions_are_scored_without_training_again(spark, trained, medium_data, tmp_path):
+    warehouse, _ = trained
+    found = trained_model_evaluation(spark, medium_data, warehouse.root.path).toPandas()
+    stored = warehouse.versions(Layer.PREDICTIONS, "model_predictions").require_current().folder
+    assert stored.name == "v00001"
+    (tmp_path / "model_predictions.parquet").symlink_to(stored.path)
+    (tmp_path / "demand_detail.parquet").symlink_to(f"{medium_data}/demand_detail.parquet")
+    for name in ("segment_metrics", "quantile_point_metrics", "quantile_range_metrics", "model_summary"):
+        assert_matches_definition(warehouse.read(Layer.METRICS, name), tmp_path, name)
+    assert_matches_definition(warehouse.read(Layer.FINAL, "streamlined_results"), tmp_path, "streamlined_results")
+
+    segments = evaluation.segment_metrics(spark, medium_data, f"{warehouse.root.path}/predictions").toPandas()
+    both = found.merge(segments, on=["dataset", "demand_type", "model"], suffixes=("", "_expected"))
+    assert len(both) == len(segments) == 2 * len(found) / 3
+    for name in ("n_rows", "mean_actual", "std_actual", "mae", "rmse", "wape", "r2", "mase", "bias"):
+        np.testing.assert_allclose(both[name], both[f"{name}_expected"])
+    np.testing.assert_allclose(found.mase, found.mae / found.naive_error)
+    np.testing.assert_allclose(found.winkler_50, 4 * (found.pinball_q25 + found.pinball_q75))
+    np.testing.assert_allclose(found.winkler_80, 10 * (found.pinball_q10 + found.pinball_q90))
+
+
+def test_the_saved_models_forecast_the_next_months_together(spark, trained, medium_data, configure):
+    warehouse, _ = trained
+    forecasts = outlook.ensemble_horizon_forecast(spark, medium_data, warehouse.root.path).toPandas()
+    truth, record = series(medium_data), warehouse.read_document(Layer.REPORTS, "ensemble_horizon_forecast")
+    assert (record["months_ahead"], record["model_a"][-6:], record["model_b"][-6:]) == (3, "v00001", "v00001")
+    a, b = (forecasts[model_columns(model)].set_axis(Forecast._fields, axis=1) for model in "ab")
+    assert_sound(pd.concat([a, b]))
+    np.testing.assert_allclose(forecasts[QUANTILES], (a + b)[QUANTILES] / 2)
+    recent = truth[truth.month_index > truth.month_index.max() - 12].groupby("pn").actual.mean()
+    for horizon, own in forecasts.set_index("pn").groupby("horizon"):
+        assert sorted(own.index) == sorted(set(truth.pn))
+        assert set(own.forecast_month) == {month(truth.month_index.max() + horizon)}
+        assert (own.prediction / recent[recent >= 5]).dropna().between(0.5, 2).mean() >= 0.9
+    assert (forecasts.groupby("pn").prediction.nunique()[recent[recent >= 5].index] == 3).mean() > 0.9
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    longer = outlook.ensemble_horizon_forecast(spark, medium_data, warehouse.root.path, months_ahead=5).toPandas()
+    shared = forecasts.merge(longer, on=["pn", "horizon"])
+    np.testing.assert_allclose(shared.prediction_x, shared.prediction_y, atol=1e-4)
+
+
+def test_each_class_is_forecast_by_a_model_of_its_own_rows(spark, tmp_path, output):
+    def part(pn, months, inquiries, size):
+        return [demand_row(pn, n, eu_inquiries=inquiries(n), eu_companies=size + n % 5) for n in range(1, months + 1)]
+
+    def run(name, size, output_dir=None):
+        rows = part("steady", 30, lambda n: 5, 9) + part("wild", 20, lambda n: 1 + 90 * (n == 3), size)
+        tables = {name: [] for name in SCHEMAS} | {"demand_detail": rows + part("new", 3, lambda n: 0, 1)}
+        return table(forecasting.per_class_forecast(spark, write_tables(tmp_path / name, **tables), output_dir, QUICK))
+
+    found, changed = run("first", 2, output), run("second", 700)
+    sizes = {("steady", "Smooth", 24), ("wild", "Erratic", 14), ("new", "Intermittent", 0)}
+    assert set(zip(found.pn, found.demand_type, found.n_train)) == sizes
+    assert_sound(found.query("n_train > 0"))
+    assert found.query("n_train == 0")[QUANTILES].isna().all(axis=None)
+    pd.testing.assert_frame_equal(found.query("pn == 'steady'"), changed.query("pn == 'steady'"))
+    record = Warehouse(spark, output).read_document(Layer.METRICS, "boosted_forecaster_erratic_run")
+    assert (record["demand_type"], record["fitted_trees"]) == ("Erratic", 3) and record["validation_mase"] > 0
 
 
 def test_the_comparison_judges_all_four_forecasters_on_the_same_rows(trained, medium_data):
@@ -100,7 +165,7 @@ def test_the_saved_network_forecasts_the_same_however_series_are_cut(spark, trai
 
 def test_next_month_uses_the_saved_model_and_stays_near_recent_demand(spark, trained, medium_data):
     warehouse, _ = trained
-    forecasts = table(forecasting.next_month_forecast(spark, medium_data, warehouse.root.path)).set_index("pn")
+    forecasts = table(outlook.next_month_forecast(spark, medium_data, warehouse.root.path)).set_index("pn")
     assert warehouse.versions(Layer.MODELS, forecasting.BOOSTED).require_current().folder.name == "v00001"
     assert_sound(forecasts)
     truth = series(medium_data)
@@ -119,7 +184,7 @@ def test_the_reloaded_model_forecasts_a_month_from_its_past_as_it_did_in_trainin
 
     all_months = forecasting.boosted_quantile_forecast(spark, full, output)
     in_training = table(all_months.where("month_index = 58 and pn != 'ONCE'"))
-    ahead = table(forecasting.next_month_forecast(spark, earlier, output)).set_index("pn")
+    ahead = table(outlook.next_month_forecast(spark, earlier, output)).set_index("pn")
     np.testing.assert_allclose(ahead.loc[in_training.pn, QUANTILES], in_training[QUANTILES], rtol=1e-12)
 
     last = series(earlier).groupby("pn").last()
@@ -148,7 +213,7 @@ def test_changing_the_test_targets_changes_no_forecast_made_before_them(spark, a
 def test_series_too_short_to_train_on_still_get_forecasts(spark, tmp_path, months):
     rows = [demand_row("A", index, eu_companies=9) for index in range(months)]
     data = write_tables(tmp_path, **{name: [] for name in SCHEMAS} | {"demand_detail": rows})
-    row_counts = dict.fromkeys(MODELS.values(), months) | {forecasting.next_month_forecast: min(months, 1)}
+    row_counts = dict.fromkeys(MODELS.values(), months) | {outlook.next_month_forecast: min(months, 1)}
     for job, expected in row_counts.items():
         forecasts = job(spark, data).toPandas()
         assert len(forecasts) == expected

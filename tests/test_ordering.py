@@ -43,8 +43,9 @@ def test_neighbours_are_paired_across_partition_boundaries(rows):
     def measures(previous, current):
         return {"pairs": previous.isNotNull().cast("int"), "mixed": previous["x"] * (current["x"] + 100)}
 
-    found = neighbour_totals(rows, ["name"], ["place"], ["x"], measures)
-    assert physical_plan(found).count("Exchange") == 3
+    found = neighbour_totals(rows.selectExpr("*", "place div 40 AS series"), ["name"], "series", "place", ["x"], measures)
+    below_the_range_sort = physical_plan(found).split("rangepartitioning")[1]
+    assert "Aggregate" in below_the_range_sort and below_the_range_sort.count("hashpartitioning") == 1
     assert sorted(found.collect()) == [
         (group, len(members(group)) - 1, sum(a[2] * (b[2] + 100) for a, b in pairwise(members(group))))
         for group in sorted(set(GROUPS))

@@ -10,6 +10,7 @@ from sparecast.cli import all_jobs
 from sparecast.operators import quote_feed
 from sparecast.operators.catalog import best_codes
 from sparecast.operators.classification import classify
+from sparecast.plans.demand import summarise_export
 from sparecast.sources.tables import read_table
 from tests.plans import physical_plan
 
@@ -81,3 +82,13 @@ def test_a_report_is_split_into_lines_once(plan_of, name):
 
 def test_reconciliation_reads_only_the_reported_period_of_the_export(plan_of):
     assert "GreaterThanOrEqual(part_date," in plan_of("report_reconciliation")
+
+
+@pytest.mark.parametrize("name", ["best_model", "ensemble_improvement"])
+def test_metrics_that_need_no_order_are_not_sorted(plan_of, name):
+    assert "rangepartitioning" not in plan_of(name)
+
+
+def test_the_monthly_table_and_its_classes_come_from_one_scan(spark, small_data):
+    summary = summarise_export(read_table(spark, small_data, "demand_detail"))
+    assert not any("demand_detail" in path for path in summary.totals.join(summary.classes, "pn").inputFiles())
