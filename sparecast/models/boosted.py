@@ -2,8 +2,10 @@
 
 MLlib's gradient-boosted trees learn how the square root of a month's demand deviates from the
 part's level. Their loss is the absolute error, so a freak month counts no more than any other miss.
-They have no quantile loss, so the five quantiles come from split conformal calibration: the trees'
-errors on the Validation rows, taken separately for bands of demand size.
+Only the first tree is fitted by squared error; for its sake the deviation is learnt as its inverse
+hyperbolic sine, which tames large values and loses nothing. The trees have no quantile loss, so the
+five quantiles come from split conformal calibration: their errors on the Validation rows, taken
+separately for bands of demand size.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from sparecast.sources.scratch import materialize
 
 # What the trees may split on, as expressions over the model inputs: first what a series' own past gives.
 _FROM_HISTORY = {
+    "is_first": "int(n_history = 0)",
     **{name: name for name in ("n_history", "level", "momentum", "neu_momentum", "month")},
     **{f"lag_{lag}": f"coalesce(sqrt(lag_{lag}) - level, 0)" for lag in LAGS},
     **{f"mean_{span}": f"coalesce(sqrt(mean_{span}) - level, 0)" for span in MEAN_SPANS},
@@ -50,6 +53,9 @@ ALL_BANDS = -1
 # A band's quantiles are averaged with those of all bands together, which weigh as much as this many of its rows.
 POOLED_ROWS = 10
 
+# What a row weighs whose part has had no demand so far.
+LEAST_WEIGHT = 0.25
+
 # The bounds on the rows per training task.
 MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -59,23 +65,27 @@ SEED = 42
 
 @dataclass(frozen=True)
 class BoostedSettings:
-    trees: int = 30
-    depth: int = 4
-    learning_rate: float = 0.1
-    min_leaf_share: float = 0.005
+    trees: int = 20
+    depth: int = 3
+    learning_rate: float = 0.2
+    min_leaf_share: float = 0.002
 
 
 DEFAULT_SETTINGS = BoostedSettings()
 
 
 def training_set(rows: DataFrame, features: Sequence[str]) -> DataFrame | None:
-    """Stored rows as MLlib's examples, or None without any. Their layout follows from their content alone."""
+    """Stored rows as MLlib's examples, or None without any. Their layout follows from their content alone.
+
+    An error in the root of demand costs in proportion to the level, so that is what a row weighs.
+    """
     if not (count := rows.count()):
         return None
     tasks = task_count(count, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
-    examples = rows.select("pn", "month_index", _feature_values(features).alias("values"), _root_error("level").alias("label"))
+    values, label = _feature_values(features).alias("values"), F.asinh(_root_error("level")).alias("label")
+    examples = rows.select("pn", "month_index", values, label, (F.col("level") + LEAST_WEIGHT).alias("weight"))
     arranged = examples.repartition(tasks, "pn").sortWithinPartitions("pn", "month_index")
-    return arranged.select(array_to_vector("values").alias("features"), "label")
+    return arranged.select(array_to_vector("values").alias("features"), "label", "weight")
 
 
 def fit_trees(examples: DataFrame | None, settings: BoostedSettings) -> GBTRegressionModel | None:
@@ -84,6 +94,7 @@ def fit_trees(examples: DataFrame | None, settings: BoostedSettings) -> GBTRegre
         return None
     return GBTRegressor(
         lossType="absolute",
+        weightCol="weight",
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
@@ -97,7 +108,7 @@ def with_centre(inputs: DataFrame, features: Sequence[str], trees: GBTRegression
     if trees is None:
         return inputs.withColumn("centre", F.col("level"))
     corrected = trees.transform(inputs.withColumn("features", array_to_vector(_feature_values(features))))
-    return corrected.select(*inputs.columns, (F.col("level") + F.col("prediction")).alias("centre"))
+    return corrected.select(*inputs.columns, (F.col("level") + F.sinh("prediction")).alias("centre"))
 
 
 def point_forecast(inputs: DataFrame, features: Sequence[str], trees: GBTRegressionModel | None) -> DataFrame:

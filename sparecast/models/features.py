@@ -26,6 +26,9 @@ LAGS = (1, 2, 3, 12)
 MEAN_SPANS = (3, 12)
 LAG_COLUMNS = [*(f"lag_{lag}" for lag in LAGS), *(f"mean_{span}" for span in MEAN_SPANS), "prev_tightness_eu"]
 
+# Demand is a count, so a forecast of a few hundredths means none; as a lower bound it would miss every zero.
+NO_DEMAND_ROOT = 0.2
+
 PART_ATTRIBUTES = ["demand_type", "fam_fleet_count", "fam_age_15_25_share"]
 
 
@@ -148,5 +151,4 @@ def with_future(monthly: DataFrame, origin: int, months_ahead: int) -> DataFrame
 
 def to_demand(root: Column) -> Column:
     """Back from the square-root scale. This keeps order, so a quantile stays a quantile."""
-    positive = F.greatest(root, F.lit(0.0))
-    return positive * positive
+    return F.when(root > NO_DEMAND_ROOT, root * root).otherwise(0.0)
