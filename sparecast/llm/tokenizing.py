@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from sparecast.llm.arrays import bounds_of, from_binary, ranges, to_binary, to_strings
 
-# The words that a worker remembers take at most this many bytes; the earliest, which are the common ones, stay.
-REMEMBERED_BYTES = 8 << 20
+# A worker remembers words until they take this much memory; the earliest, which are the common ones, stay.
+REMEMBERED_BYTES = 128 << 20
+BYTES_PER_ENTRY = 120
 WORDS_PER_CALL = 512
 
 # First bytes of UTF-8 characters that cannot be white space: printable ASCII, and all leads but C2 and E1 to E3.
@@ -36,8 +37,8 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.words = pa.array([], pa.large_binary())
-        self.ids, self.id_bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.known: dict[bytes, bytes] = {}
+        self.room = REMEMBERED_BYTES
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which must be valid UTF-8, and the bounds of each text among them. Null is empty."""
@@ -50,29 +51,34 @@ class Encoder:
         is_cut[spaces[NEVER_SPACE[data[spaces + 1]]]] = is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        n_known = len(self.words)
-        coded = pa.concat_arrays([self.words, to_binary(data, cuts)]).dictionary_encode()
-        new_ids, new_bounds = self._encode_words(coded.dictionary[n_known:])
-        ids, id_bounds = np.append(self.ids, new_ids), np.append(self.id_bounds, new_bounds[1:] + len(self.ids))
-        self._remember(coded.dictionary, ids, id_bounds)
-
-        codes = coded.indices.to_numpy()[n_known:]
-        firsts = id_bounds[codes]
-        sizes = id_bounds[codes + 1] - firsts
+        coded = to_binary(data, cuts).dictionary_encode()
+        ids, id_bounds = from_binary(pa.array(self._look_up(coded.dictionary), pa.large_binary()), np.uint32)
+        codes = coded.indices.to_numpy()
+        firsts, sizes = id_bounds[codes], np.diff(id_bounds)[codes]
         return ids[ranges(firsts, sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words per call, and tell them apart again by the bytes that their tokens stand for."""
-        strings, found = to_strings(words), []
-        for first in range(0, len(strings), WORDS_PER_CALL):
-            group = [strings[first : first + WORDS_PER_CALL]]
-            found += self.tokenizer.encode_batch_fast(group, is_pretokenized=True, add_special_tokens=False)[0].ids
-        ids = np.array(found, np.uint32)
-        return ids, np.searchsorted(bounds_of(self.token_bytes[ids]), from_binary(words)[1])
-
-    def _remember(self, words: pa.Array, ids: np.ndarray, id_bounds: np.ndarray) -> None:
-        count = np.searchsorted(from_binary(words)[1], REMEMBERED_BYTES, "right") - 1
-        self.words, self.ids, self.id_bounds = words[:count], ids[: id_bounds[count]], id_bounds[: count + 1]
+    def _look_up(self, distinct: pa.Array) -> list[bytes]:
+        """The ids of each word, from memory or else from the tokenizer."""
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for first in range(0, len(missing), WORDS_PER_CALL):
+            places = missing[first : first + WORDS_PER_CALL]
+            for place, ids in zip(places, self._encode_words([words[place] for place in places])):
+                found[place] = ids
+                if self.room > 0:
+                    self.known[words[place]] = ids
+                    self.room -= len(words[place]) + len(ids) + BYTES_PER_ENTRY
+        return found
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Encode many words in one call, and tell them apart again by the bytes that their tokens stand for."""
+        strings = list(map(bytes.decode, words))
+        (encoded,) = self.tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32)
+        cuts = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds_of(list(map(len, words)))) * ids.itemsize
+        joined = ids.tobytes()
+        return [joined[first:last] for first, last in pairwise(cuts.tolist())]
 
 
 @lru_cache(maxsize=1)
