@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.llm.arrays import from_binary, mix, owners_of, to_binary
-from sparecast.llm.tasks import Batches, Columns, describe_texts, id_and_text, map_batches, text_chunks
+from sparecast.llm.tasks import Batches, Columns, describe_texts, id_and_text, map_batches, map_groups, text_chunks
 from sparecast.llm.window_network import WindowNetwork, frequency_classes
 from sparecast.llm.words import Words
 from sparecast.sources.scratch import materialize, temporary_table
@@ -37,7 +37,7 @@ class LanguageModelSettings:
     """The model's size and training.
 
     An epoch goes through all documents in ``averagings`` steps and hides ``mask_rate`` of their words. Each step
-    has one task per ``shard_words`` words, so the model depends on the data and the seed but not on the cluster.
+    has one shard per ``shard_words`` words, so the model depends on the data and the seed but not on the cluster.
     """
 
     vocabulary_size: int = 4096
@@ -156,21 +156,19 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, settings: LanguageModelSe
         epoch, part = divmod(step, settings.averagings)
         drawn = encoded.select("tokens", F.xxhash64("doc_id", "tokens", F.lit(settings.seed), F.lit(epoch)).alias("lot"))
         due = drawn.where(F.pmod("lot", F.lit(settings.averagings)) == part)
-        shards = due.repartition(n_shards, "lot").sortWithinPartitions("lot")
+        shards = due.withColumn("shard", F.pmod(F.hash("lot"), F.lit(n_shards)))
         improve = partial(_improve, network=network, start=weights, settings=settings)
-        changes = map_batches(shards, improve, "change array<int>").select(F.posexplode("change"))
+        changes = map_groups(shards, ["shard"], improve, "change array<int>").select(F.posexplode("change"))
         means = changes.groupBy("pos").agg((F.sum("col") / F.count("col")).alias("mean")).toArrow()
         weights = weights.copy()
         weights[means["pos"].to_numpy()] += means["mean"].to_numpy() * WEIGHT_UNIT
     return MaskedLanguageModel(vocabulary, network, weights)
 
 
-def _improve(
-    batches: Batches, network: WindowNetwork, start: np.ndarray, settings: LanguageModelSettings
-) -> Iterator[Columns]:
-    """One pass of AdaGrad over a shard, giving the change of the weights. An empty shard gives nothing."""
-    weights, squares, n_steps = start.copy(), np.ones_like(start), 0
-    for chunk in text_chunks(batches, "tokens", TOKEN_CHUNK_BYTES):
+def _improve(shard: pa.Table, network: WindowNetwork, start: np.ndarray, settings: LanguageModelSettings) -> Columns:
+    """One pass of AdaGrad over a shard, giving the change of the weights."""
+    weights, squares = start.copy(), np.ones_like(start)
+    for chunk in text_chunks(shard.sort_by("lot").combine_chunks().to_batches(), "tokens", TOKEN_CHUNK_BYTES):
         padded, places = network.pad(*from_binary(chunk["tokens"], TOKEN))
         random = np.random.default_rng(chunk["lot"][0].as_py() % 2**64)
         hidden = random.choice(places, math.ceil(settings.mask_rate * len(places)), replace=False)
@@ -178,9 +176,7 @@ def _improve(
             gradient = network.gradient(weights, padded, hidden[first : first + settings.batch_size])
             squares += gradient * gradient
             weights -= settings.learning_rate * gradient / np.sqrt(squares)
-            n_steps += 1
-    if n_steps:
-        yield {"change": [np.rint((weights - start) / WEIGHT_UNIT).astype(np.int32)]}
+    return {"change": [np.rint((weights - start) / WEIGHT_UNIT).astype(np.int32)]}
 
 
 def _score(encoded: DataFrame, model: MaskedLanguageModel) -> DataFrame:
