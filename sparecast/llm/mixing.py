@@ -91,7 +91,9 @@ def plan_mixture(documents: DataFrame, weights: DataFrame, settings: MixSettings
     placed = sizes.join(starts, ["source_key", "lane"]).withColumn("position", position)
     ledger = materialize(placed.drop("lane", "lane_start"))
 
-    filled = _blocks(ledger, settings.block_words).join(_slots(sources, settings), ["source_key", "block"])
+    # The slots grow with the corpus. Without the hint, the planner would judge them by the few sources and broadcast them.
+    slots = _slots(sources, settings).hint("shuffle_hash")
+    filled = _blocks(ledger, settings.block_words).join(slots, ["source_key", "block"])
     cut = filled.withColumn("n_words", F.least("n_words", F.col("room") - F.col("offset")))
     return Mixture(ledger, cut.where(F.col("n_words") > 0).drop("room", "source_size", "target"))
 
