@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -135,16 +136,17 @@ class BoostedForecaster:
 
     @classmethod
     def calibrate(cls, rows: DataFrame, features: Sequence[str], trees: GBTRegressionModel | None) -> BoostedForecaster:
-        """Make a forecaster of fitted trees by measuring their errors on these rows. Without any, intervals are empty."""
+        """Make a forecaster of fitted trees by measuring their errors on these rows; without any, all are 0."""
         centred = with_centre(rows, features, trees)
         errors = materialize(centred.select(_band().alias("size_band"), _root_error("centre").alias("error")))
         sizes = dict(errors.groupBy("size_band").count().collect())
         twice = errors.withColumn("size_band", F.explode(F.array("size_band", F.lit(ALL_BANDS))))
-        measured = {band: own for band, *own in exact_quantiles(twice, ["size_band"], "error", QUANTILE_LEVELS).collect()}
-        pooled = measured.get(ALL_BANDS, [0.0] * len(QUANTILE_LEVELS))
+        quantiles = exact_quantiles(twice, ["size_band"], "error", QUANTILE_LEVELS)
+        measured = {band: np.array(own) for band, *own in quantiles.collect()}
+        pooled = measured.get(ALL_BANDS, np.zeros(len(QUANTILE_LEVELS)))
         counts = [sizes.get(band, 0) for band in range(FIRST_MONTH_BAND + 1)]
         offsets = [
-            [(n * own + POOLED_ROWS * shared) / (n + POOLED_ROWS) for own, shared in zip(measured.get(band, pooled), pooled)]
+            ((n * measured.get(band, pooled) + POOLED_ROWS * pooled) / (n + POOLED_ROWS)).tolist()
             for band, n in enumerate(counts)
         ]
         return cls(features, trees, offsets, counts)

@@ -33,8 +33,10 @@ ROUNDS_TO_ZERO = 0.5
 
 
 def error_measures(only: Column | None = None) -> dict[str, Column]:
-    """Aggregates over (``only`` some) rows with an ``actual`` and a ``prediction`` that do not depend on their order."""
-    actual, prediction = (F.col(name) if only is None else F.when(only, F.col(name)) for name in ("actual", "prediction"))
+    """Aggregates over all or ``only`` some rows with an ``actual`` and a ``prediction``, whatever their order."""
+    actual, prediction = F.col("actual"), F.col("prediction")
+    if only is not None:
+        actual, prediction = F.when(only, actual), F.when(only, prediction)
     error = prediction - actual
     size, mean_square = F.abs(error), F.avg(error * error)
     return {

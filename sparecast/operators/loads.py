@@ -32,7 +32,8 @@ ARRIVAL_RULES = each("sum({})", [*DEMAND_COUNTS, "source_rows", "late_rows"])
 def load_totals(detail: DataFrame, history_before: dt.date) -> DataFrame:
     """The monthly totals of each ``load``: one for all that arrived before a day, then one per calendar month."""
     day = F.col("loaded_at").cast("date")
-    labelled = dated_rows(detail).withColumn("load", F.when(day >= history_before, month_label(day)).otherwise(FIRST_LOAD))
+    load = F.when(day >= history_before, month_label(day)).otherwise(FIRST_LOAD)
+    labelled = dated_rows(detail).withColumn("load", load)
     return labelled.groupBy("load", *PART_MONTH).agg(
         *(total(name).alias(name) for name in DEMAND_COUNTS),
         row_count().alias("source_rows"),

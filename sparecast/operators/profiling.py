@@ -51,7 +51,7 @@ def describe_text(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]
 
 
 def column_totals(frame: DataFrame) -> DataFrame:
-    """Control figures per column: rows, filled and distinct values, and a ``total`` of numbers, text lengths or days."""
+    """Per column: rows, filled and distinct values, and a ``total`` of numbers, text lengths or days."""
     amounts = {"string": F.length, "date": F.unix_date}
     cells = (
         F.struct(

@@ -94,9 +94,9 @@ def incremental_demand_merge(
     What is new is told by file, so rows count whatever their time of arrival, and merged files are never read
     again and may be archived. If a merged file has been rewritten, the table is built anew from the export.
     """
-    warehouse = Warehouse(spark, output_dir)
+    name, warehouse = "monthly_demand_by_load", Warehouse(spark, output_dir)
     schema = loads.load_totals(spark.createDataFrame([], SCHEMAS["demand_detail"]), history_before).drop("load").schema
-    table = warehouse.append_table(Layer.PROCESSED, "monthly_demand_by_load", schema, demand.PART_MONTH, loads.LOAD_RULES)
+    table = warehouse.append_table(Layer.PROCESSED, name, schema, demand.PART_MONTH, loads.LOAD_RULES)
     # A stopped run may have left loads of its delivery unmerged.
     _merge_delivery(warehouse, table)
     if _stage_new_files(warehouse, data_dir, history_before):

@@ -155,7 +155,10 @@ def boosted_quantile_forecast(
 
 
 def attention_quantile_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping | AttentionSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Mapping | AttentionSettings | None = None,
 ) -> DataFrame:
     """Train an attention network over each part's recent months, save it, and forecast with four quantiles."""
     chosen = _as_settings(AttentionSettings, settings)

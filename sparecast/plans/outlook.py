@@ -74,7 +74,8 @@ def rolling_backtest(
     latest = _latest_month(monthly)
 
     def replay(origin: int) -> DataFrame:
-        series = materialize(features.with_future(monthly.where(month_index("part_date") <= origin), origin, months_ahead))
+        known = monthly.where(month_index("part_date") <= origin)
+        series = materialize(features.with_future(known, origin, months_ahead))
         past, future = series.where(F.col("horizon") == 0), series.where(F.col("horizon") > 0)
         trees = boosted.fit_trees(boosted.training_set(past, HISTORY_FEATURES), chosen)
         recent = past.where(F.col("month_index") > origin - CALIBRATION_MONTHS)

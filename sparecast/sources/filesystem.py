@@ -47,7 +47,7 @@ class Location:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def files(self) -> DataFrame:
-        """The ``path`` of each data file here or below, and its ``state``: length and time of change. None is opened."""
+        """The ``path`` of each data file here or below, and its ``state``: its length and time of change."""
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
         return listed.select("path", F.concat_ws(":", "length", F.unix_micros("modificationTime")).alias("state"))
 

@@ -44,7 +44,8 @@ def read_sheet(spark: SparkSession, paths: list[str], name: str, lenient: bool =
     layout = StructType([StructField(title, declared.get(title, StringType())) for title in (*header, *extra)])
     reader = spark.read.options(**options, enforceSchema="false", columnNameOfCorruptRecord=UNREADABLE)
     sheet = reader.csv(paths, layout, mode="PERMISSIVE" if lenient else "FAILFAST")
-    columns = [(F.col(f"`{found[column]}`") if column in found else SUPPLIED[column]()).alias(column) for column in types]
+    values = (F.col(f"`{found[column]}`") if column in found else SUPPLIED[column]() for column in types)
+    columns = [value.alias(column) for value, column in zip(values, types)]
     if lenient:
         # The parser counts a record's fields only if all of them are read, so the unknown ones come along.
         unknown = F.concat_ws(",", *(f"`{title}`" for title in header if title not in declared))

@@ -43,7 +43,8 @@ def test_neighbours_are_paired_across_partition_boundaries(rows):
     def measures(previous, current):
         return {"pairs": previous.isNotNull().cast("int"), "mixed": previous["x"] * (current["x"] + 100)}
 
-    found = neighbour_totals(rows.selectExpr("*", "place div 40 AS series"), ["name"], "series", "place", ["x"], measures)
+    in_series = rows.selectExpr("*", "place div 40 AS series")
+    found = neighbour_totals(in_series, ["name"], "series", "place", ["x"], measures)
     below_the_range_sort = physical_plan(found).split("rangepartitioning")[1]
     assert "Aggregate" in below_the_range_sort and below_the_range_sort.count("hashpartitioning") == 1
     assert sorted(found.collect()) == [

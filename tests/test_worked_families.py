@@ -46,7 +46,8 @@ def test_segments_and_life_cycle_use_strict_comparisons(spark):
         (0.26, 0.29): "government",
         **dict.fromkeys([(0.25, 0.71), (0.26, 0.7), (0.24, 0.7), (0.26, 0.3), (0.25, 0.29)], "none"),
     }
-    ages = [family(name, age_0_8_share=0.3 + by, age_25_plus_share=0.2 + by) for name, by in (("on", 0), ("over", 0.01))]
+    steps = {"on": 0, "over": 0.01}
+    ages = [family(name, age_0_8_share=0.3 + by, age_25_plus_share=0.2 + by) for name, by in steps.items()]
     rows = fleet(spark, *(family(str(case), *case) for case in cases), *ages)
     found = by_key(families.largest_family_segments(rows), "aircraft_family")
     assert {case: found[str(case)].segment for case in cases} == cases
@@ -54,7 +55,8 @@ def test_segments_and_life_cycle_use_strict_comparisons(spark):
 
 
 def test_a_share_on_its_median_is_not_high(spark):
-    shares = {"prime": (0.4, 0.9), "growth": (0.1, 0.8), "government": (0.5, 0.2), "niche": (0.2, 0.1), "on": (0.3, 0.5)}
+    shares = {"prime": (0.4, 0.9), "growth": (0.1, 0.8), "government": (0.5, 0.2), "niche": (0.2, 0.1)}
+    shares["on"] = (0.3, 0.5)
     found = families.quadrants(fleet(spark, *(family(name, *own) for name, own in shares.items()))).collect()
     assert {row[0]: row[-3:] for row in found} == {name: (0.3, 0.5, name.replace("on", "niche")) for name in shares}
 
@@ -64,7 +66,8 @@ def test_targets_lie_above_their_scopes_upper_quartile(spark):
     rows = fleet(spark, *(family(name, *own) for name, own in shares.items()))
     found = families.top_quartile_targets(rows, majors(spark, "a", "c")).collect()
     # Among all families only e is old enough, and its commercial share is on the quartile, not above it.
-    assert {row[:2]: row.age_threshold for row in found} == pytest.approx({("commercial", "e"): 0.35, ("major", "c"): 0.25})
+    thresholds = {row[:2]: row.age_threshold for row in found}
+    assert thresholds == pytest.approx({("commercial", "e"): 0.35, ("major", "c"): 0.25})
 
 
 def test_fragmentation_ranks_only_what_exceeds_the_quantile(spark):
@@ -75,8 +78,8 @@ def test_fragmentation_ranks_only_what_exceeds_the_quantile(spark):
 
 def test_the_operator_trend_recovers_a_power_law(spark):
     sizes = {4: 6, 100: 30, 400: 60, 7: 0}
-    found = families.operator_trend(fleet(spark, *(family(str(n), fleet_count=n, num_operators=k) for n, k in sizes.items())))
-    rows = found.collect()
+    operated = fleet(spark, *(family(str(n), fleet_count=n, num_operators=k) for n, k in sizes.items()))
+    rows = families.operator_trend(operated).collect()
     assert len(rows) == 3
     assert all((row.slope, 10**row.intercept, row[-1]) == pytest.approx((0.5, 3, row.num_operators)) for row in rows)
 

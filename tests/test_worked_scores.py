@@ -109,7 +109,8 @@ def test_a_title_inside_an_open_section_is_one_of_its_rows(spark):
     suggested = fixed((14, 25, 45, 45), "02/30/24", "", "VALVE", "list", "CALL/")
     first, second = ["Published Prices", "header", published], ["Other Suggested Prices", "header", suggested]
     found = by_key(reports.price_lists(current_report(spark, "", *first, *second, "", *second)), "line_no")
-    assert {line: row.kind for line, row in found.items()} == dict.fromkeys((5, 6, 7, 8), "published") | {12: "suggested"}
+    kinds = {line: row.kind for line, row in found.items()}
+    assert kinds == dict.fromkeys((5, 6, 7, 8), "published") | {12: "suggested"}
     assert found[5][3:] == (dt.date(2024, 2, 29), "ACME", "PUMP", "net", "NE", 12.5, "EA")
     assert found[12][3:] == (None, None, "VALVE", "list", None, None, None)
 
@@ -117,7 +118,8 @@ def test_a_title_inside_an_open_section_is_one_of_its_rows(spark):
 def test_repair_fields_are_cut_by_position(spark):
     widths = (14, 25, 15, 15, 10)
     full = fixed(widths, "11/03/25", "D" * 25, "S" * 15, "123456789012.25", "1234567.50", "21")
-    found = reports.repair_history(current_report(spark, "MROHistory", "header", full, fixed(widths, *"????", "1", "1.5")))
+    unreadable = fixed(widths, *"????", "1", "1.5")
+    found = reports.repair_history(current_report(spark, "MROHistory", "header", full, unreadable))
     assert sorted(row[1:] for row in found.collect()) == [
         (4, dt.date(2025, 11, 3), "D" * 25, "S" * 15, 123456789012.25, 1234567.5, 21),
         (5, None, "?", "?", None, 1, None),
