@@ -8,7 +8,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from sparecast.llm.tasks import Batches, Columns, id_and_text, map_batches, text
 from sparecast.llm.tokenizing import Encoder, shared_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, sequence_id long, offset long, token_ids binary"
-SEQUENCES_PER_TASK = 2**32
+SEQUENCES_PER_PARTITION = 2**32
 
 
 @dataclass(frozen=True)
@@ -64,7 +63,9 @@ class OpenBins:
         return sequence
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, settings: PackingSettings = PackingSettings()) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer_file: str, settings: PackingSettings = PackingSettings()
+) -> DataFrame:
     """One row per piece of a document, with its place in a sequence and its ``token_ids`` as little-endian uint32.
 
     A document is its text's ids and then ``end_id``; a null or empty text is that id alone. Only a document
@@ -79,12 +80,15 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, settings: PackingS
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def pack(batches: Batches) -> Iterator[Columns]:
-        first_id = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
-        bins = OpenBins(settings.sequence_length, settings.open_bins, first_id)
+        bins = None
         for chunk in text_chunks(batches):
+            bins = bins or OpenBins(settings.sequence_length, settings.open_bins, chunk["first_id"][0].as_py())
             yield _pack_chunk(chunk, shared_encoder(definition.value), bins, settings.end_id)
 
-    return map_batches(id_and_text(documents).withColumn("text", F.make_valid_utf8("text")), pack, PIECES)
+    # The partition's own number, unlike its task's, stays unique when the result is coalesced.
+    first_id = F.spark_partition_id().cast("long") * SEQUENCES_PER_PARTITION
+    texts = id_and_text(documents).withColumns({"text": F.make_valid_utf8("text"), "first_id": first_id})
+    return map_batches(texts, pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
