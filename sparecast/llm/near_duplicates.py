@@ -56,7 +56,8 @@ def group_near_duplicates(documents: DataFrame, settings: NearDuplicateSettings
     sketch = partial(_sketch, settings=settings)
     sketches = materialize(describe_texts(documents, sketch, "n_shingles long, digest binary, buckets array<long>"))
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    originals = sketches.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("original"))
+    # Aggregates are stored before they are joined back, which leaves Spark free to split a crowded key.
+    originals = materialize(sketches.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("original")))
     nodes = materialize(
         sketches.join(originals, "digest", "left").select(
             "doc_id", "n_shingles", F.when(linkable, F.col("original")).otherwise(F.col("doc_id")).alias("node")
@@ -92,7 +93,6 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     entries = sketches.select(F.col("doc_id").alias("node"), weight, F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     shared = buckets.where(F.col("pivot") != F.col("last")).select("bucket", "pivot")
-    # Storing the shared buckets parts the join from the aggregation, so that Spark can split a crowded bucket.
     return entries.join(materialize(shared).hint("shuffle_hash"), "bucket").select("pivot", "node", "weight").distinct()
 
 
