@@ -7,7 +7,8 @@
 4. Neighbourhoods are cut into tiles of bounded size. A task confirms links within a tile on the full
    sets and returns a spanning forest, never the pairs.
 5. Where a neighbourhood took several tiles, members still outside its largest component meet all others
-   in further tiles. No candidate is skipped, and a huge group of copies is not compared with itself.
+   in further tiles, unless too many of their shingles are theirs alone. So no link is lost, and neither
+   a huge group of copies nor a crowd that merely shares a passage is compared with itself.
 """
 
 from __future__ import annotations
@@ -18,14 +19,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.llm.arrays import from_binary, owners_of, to_binary
+from sparecast.functions.arithmetic import varies
+from sparecast.llm.arrays import bounds_of, owners_of
 from sparecast.llm.components import LINKS, connected_components
 from sparecast.llm.superminhash import band_keys, shingle_sets, signatures
 from sparecast.llm.tasks import Columns, describe_texts, id_and_text, map_groups
+from sparecast.operators.profiling import value_counts
 from sparecast.sources.scratch import materialize
 
 # Lists of ids are broadcast up to this length, which spares the texts a shuffle.
@@ -98,10 +102,7 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
 
 def _link_neighbourhoods(documents: DataFrame, members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The ``root`` of every ``node`` that has a confirmed link."""
-    involved = _join_ids(id_and_text(documents), members.select(F.col("node").alias("doc_id")).distinct(), "left_semi")
-    sets = describe_texts(
-        involved, lambda texts: {"shingles": to_binary(*shingle_sets(texts, settings.shingle_words))}, "shingles binary"
-    ).withColumnRenamed("doc_id", "node")
+    sets = _sets_of(documents, members, settings)
 
     def confirm(tiles: DataFrame) -> DataFrame:
         filled = sets.join(tiles.select("pivot", "row", "column", "node", "root").hint("shuffle_hash"), "node")
@@ -116,15 +117,49 @@ def _link_neighbourhoods(documents: DataFrame, members: DataFrame, settings: Nea
     roots = connected_components(confirm(tiles))
     if large.isEmpty():
         return roots
-    labelled = members.join(large, "pivot").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return connected_components(roots.unionByName(confirm(_stray_tiles(materialize(labelled), settings))))
+    crowded = members.join(large, "pivot", "left_semi")
+    labelled = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    hopeful = materialize(_with_a_chance(documents, materialize(labelled), settings))
+    return connected_components(roots.unionByName(confirm(_stray_tiles(hopeful, settings))))
+
+
+def _sets_of(documents: DataFrame, members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The ``shingles`` of every ``node`` among the members."""
+
+    def describe(texts: pa.Array) -> Columns:
+        shingles, bounds = shingle_sets(texts, settings.shingle_words)
+        return {"shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64))}
+
+    involved = _join_ids(id_and_text(documents), members.select(F.col("node").alias("doc_id")).distinct(), "left_semi")
+    return describe_texts(involved, describe, "shingles array<long>").withColumnRenamed("doc_id", "node")
+
+
+def _with_a_chance(documents: DataFrame, members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The members that could still gain a link, in neighbourhoods of several components.
+
+    A shingle that no other member has can be in no intersection, yet counts in every union, and so do those of the
+    partner. Counting them takes one aggregation, and rules out most texts that have only a passage in common.
+    """
+    undecided = members.groupBy("pivot").agg(varies("root").alias("is_open")).where("is_open")
+    members = members.join(materialize(undecided), "pivot", "left_semi")
+    shingles = _sets_of(documents, members, settings).select("node", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), varies("node").alias("is_shared"))
+    private = value_counts(holders.where(~F.col("is_shared")), ["node"], "n_private")
+    counted = materialize(members.join(private, "node", "left").fillna(0, ["n_private"]))
+    size = F.col("weight") - MEMBER_WEIGHT
+    least = counted.groupBy("pivot").agg(F.min("n_private").alias("least_private"), F.min(size).alias("least_size"))
+    most_common = size - F.col("n_private")
+    least_union = size + F.greatest("least_private", F.col("least_size") - most_common)
+    bounded = counted.join(materialize(least), "pivot")
+    return bounded.where(100 * most_common >= settings.similarity_pct * least_union).select(*members.columns)
 
 
 def _stray_tiles(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Tiles in which each member outside its neighbourhood's largest component meets every other member."""
+    members = members.join(materialize(_tile_counts(members, "n_rows", settings)), "pivot")
     components = members.groupBy("pivot", "root").agg(F.sum("weight").alias("weight"))
     largest = components.groupBy("pivot").agg(F.max(F.struct("weight", "root"))["root"].alias("root"))
-    strays = members.join(largest, ["pivot", "root"], "left_anti")
+    strays = members.join(materialize(largest), ["pivot", "root"], "left_anti")
     widths = materialize(_tile_counts(strays, "n_columns", settings))
     visitors = strays.join(widths, "pivot").select(
         "*", F.explode(_every_tile("n_rows")).alias("row"), _own_tile("n_columns").alias("column")
@@ -152,9 +187,9 @@ def _link_tile(tile: pa.Table, similarity_pct: int) -> Columns:
 
     Members of one component are not compared, nor those whose parity bitmaps already prove too many differences.
     """
-    shingles, bounds = from_binary(tile["shingles"].combine_chunks(), np.uint64)
-    sizes, sets = np.diff(bounds), np.split(shingles, bounds[1:-1])
-    bitmaps = _parity_bitmaps(shingles, sizes)
+    shingles = pc.list_flatten(tile["shingles"]).to_numpy().view(np.uint64)
+    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
+    sets, bitmaps = np.split(shingles, bounds_of(sizes)[1:-1]), _parity_bitmaps(shingles, sizes)
     before = tile["root"].to_numpy()
     roots = before.copy()
     for member in range(1, len(roots)):

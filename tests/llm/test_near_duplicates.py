@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -44,7 +45,8 @@ def crowded_texts():
     cloud = [edited(original, chance.randint(0, 4), chance) for _ in range(150)]
     twins = [edited(text, 1, chance) for text in cloud[:50]]
     quoting = [f"{prose('passage', 100)} {prose(number, chance.randint(5, 40))}" for number in range(60)]
-    texts = [*chain, *cloud, *twins, *quoting, "One two", "ONE\ttwo ", "two one", "É", "é", "a a a a a a", "a a a a a", ""]
+    tiny = ["One two", "ONE\ttwo ", "two one", "É", "é", "a a a a a a", "a a a a a", ""]
+    texts = [*chain, *cloud, *twins, *quoting, *tiny]
     chance.shuffle(texts)
     return texts
 
@@ -55,6 +57,15 @@ def test_groups_equal_those_of_all_pairs_however_small_the_tiles(spark, like_a_c
     assert sorted(group_near_duplicates(numbered(spark, texts), settings).collect()) == all_pairs(texts, similarity_pct)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_with_itself(spark):
+    texts = [f"{prose('passage', 100)} {prose(number, 20)}" for number in range(200)]
+    texts.append(f"{texts[150]} copied")
+    with mock.patch.object(near_duplicates, "_stray_tiles", wraps=near_duplicates._stray_tiles) as tiling:
+        found = group_near_duplicates(numbered(spark, texts), NearDuplicateSettings(tile_shingles=3000))
+    assert [(row.doc_id, row.component_id) for row in found.collect() if not row.kept] == [(200, 150)]
+    assert {row.node for row in tiling.call_args.args[0].collect()} == {150, 200}
+
+
 def test_a_pair_right_on_the_limit_is_linked_and_long_texts_are_read_whole(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BROADCAST_IDS", 0)
     on, below = prose("on", 104).split(), prose("below", 104).split()
@@ -97,7 +108,8 @@ def test_stopping_early_gives_the_signature_of_the_full_permutations():
 def test_signatures_are_unbiased_and_vary_less_than_independent_hashes():
     pairs, size = 400, 128
     pools = mix(np.arange(pairs * 40)).reshape(pairs, 40)
-    first, second = (signatures(part.ravel(), np.arange(pairs + 1) * 30, size) for part in (pools[:, :30], pools[:, 10:]))
+    bounds = np.arange(pairs + 1) * 30
+    first, second = (signatures(part.ravel(), bounds, size) for part in (pools[:, :30], pools[:, 10:]))
     estimates = (first == second).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.01)
     assert estimates.var() < 0.7 * 0.25 / size
