@@ -23,10 +23,12 @@ from sparecast.sources.scratch import new_folder
 Columns = Mapping[str, Any]
 Batches = Iterable[pa.RecordBatch]
 
-# Work on a chunk needs some thirty times its size in memory. Each row counts as a little more than its text.
+# Work on a chunk needs some fifteen times its size in memory. Each row counts as a little more than its text.
 CHUNK_BYTES = 3 << 20
 ROW_BYTES = 256
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Run ``work`` once over the batches of each partition; it yields its result as columns by name."""
@@ -70,31 +72,41 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 
 
 def text_chunks(batches: Batches, column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a chunk holds at most ``limit`` bytes besides its first row."""
+    """Cut batches evenly between rows, so that a chunk holds at most ``limit`` bytes besides its first row."""
     for batch in batches:
         if not len(batch):
             continue
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy() + ROW_BYTES)
-        cuts = np.flatnonzero(np.diff(ends // limit)) + 1
+        cuts = np.flatnonzero(np.diff((ends - 1) * -(-ends[-1] // limit) // ends[-1])) + 1
         for first, last in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(first, last - first)
 
 
 def result_layout(spark: SparkSession, schema: str) -> pa.Schema:
     """The Arrow schema for a task's result. Also sees to it that tasks can import this package."""
-    _ship_library(spark)
+    _prepare_session(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
 def _pass_through(documents: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
     """Apply ``change`` to chunks of whole rows. The other columns go by number, since Arrow cannot take every name."""
-    _ship_library(documents.sparkSession)
+    _prepare_session(documents.sparkSession)
     names = documents.columns
     numbered = documents.toDF(*("text" if name.lower() == "text" else f"_{n}" for n, name in enumerate(names)))
     return numbered.mapInArrow(lambda batches: map(change, text_chunks(batches)), numbered.schema).toDF(*names)
 
 
 @cache
+def _prepare_session(spark: SparkSession) -> None:
+    """Ship the code, and unless the user has chosen a size, keep Arrow batches of texts from growing to 64 MB.
+
+    An executor holds each batch several times over, outside its heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send the source files to the executors, unless they were themselves submitted as an archive."""
     root = Path(__file__).parents[1]
