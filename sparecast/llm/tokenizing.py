@@ -13,20 +13,21 @@ from tokenizers.pre_tokenizers import ByteLevel
 from sparecast.llm.arrays import bounds_of, from_binary, ranges, to_binary, to_strings
 
 # A worker remembers words until they take this much memory; the earliest, which are the common ones, stay.
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 48 << 20
 BYTES_PER_ENTRY = 120
 WORDS_PER_CALL = 512
 
 # First bytes of UTF-8 characters that cannot be white space: printable ASCII, and all leads but C2 and E1 to E3.
 NEVER_SPACE = np.zeros(256, bool)
 NEVER_SPACE[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 
 
 class Encoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, without padding or truncation.
 
-    A byte-level tokenizer never merges across the space before a word, so texts are cut there and the ids
-    of each piece are remembered. Any other tokenizer is given the whole texts.
+    A byte-level tokenizer never merges across the space before a word or the stop after it, so texts are cut
+    there and the ids of each piece are remembered. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -37,6 +38,10 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        # White space before an added token ends a text of its own, so such a token does not begin a word.
+        self.begins_word = NEVER_SPACE.copy()
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            self.begins_word[token.content.encode()[0]] = False
         self.known: dict[bytes, bytes] = {}
         self.room = REMEMBERED_BYTES
 
@@ -46,17 +51,23 @@ class Encoder:
             encoded = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in to_strings(texts)]
             return np.fromiter(chain.from_iterable(encoded), np.uint32), bounds_of(list(map(len, encoded)))
         data, text_bounds = from_binary(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[NEVER_SPACE[data[spaces + 1]]]] = is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = self._safe_cuts(data, text_bounds)
         coded = to_binary(data, cuts).dictionary_encode()
         ids, id_bounds = from_binary(pa.array(self._look_up(coded.dictionary), pa.large_binary()), np.uint32)
         codes = coded.indices.to_numpy()
         firsts, sizes = id_bounds[codes], np.diff(id_bounds)[codes]
         return ids[ranges(firsts, sizes)], bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
 
+    def _safe_cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """The places between bytes where the tokenizer's own pattern is sure to cut, whatever lies around."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[text_bounds] = True
+        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        gaps = gaps[self.begins_word[data[gaps + 1]] & ~is_cut[gaps + 1]]
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        is_cut[gaps] = is_cut[gaps[data[gaps] == ord("\n")] + 1] = is_cut[stops[LETTER[data[stops]]] + 1] = True
+        return np.flatnonzero(is_cut)
+
     def _look_up(self, distinct: pa.Array) -> list[bytes]:
         """The ids of each word, from memory or else from the tokenizer."""
         words = distinct.to_numpy(zero_copy_only=False).tolist()
@@ -91,12 +102,13 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     """Whether every token stands for as many bytes as it has letters, and none reaches back over a word's space."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
         and all(tokenizer.token_to_id(letter) is not None for letter in ByteLevel.alphabet())
-        and not any(getattr(model, name, None) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and all(t.content.isascii() and " " not in t.content and not (t.lstrip or t.rstrip) for t in added)
+        and not any(getattr(model, name, None) for name in extras)
+        and all(t.content.isascii() and not (set(t.content) & set(" \n.,") or t.lstrip or t.rstrip) for t in added)
     )
