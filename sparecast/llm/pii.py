@@ -22,6 +22,7 @@ from sparecast.llm.pii_candidates import KINDS, TRIGGER, Candidate, base_spans,
 from sparecast.llm.pii_examples import Example, invent_examples
 from sparecast.llm.spans import coverage, redacted, texts_matching
 from sparecast.llm.tasks import describe_texts, edit_texts, id_and_text
+from sparecast.operators.sketches import sample_groups
 
 SPANS = "spans array<struct<kind: string, start: long, end: long, base: boolean, probability: double>>"
 TREES = BoostingSettings(trees=50, depth=6, learning_rate=0.35, bins=32)
@@ -53,12 +54,11 @@ class PiiModel:
 
 def train_pii_model(documents: DataFrame, n_examples: int = 6000, seed: int = 0) -> PiiModel:
     """Fit a model on ``n_examples`` invented values, set into short passages of at most as many documents."""
-    order = F.xxhash64("doc_id", F.lit(seed))
-    start = F.pmod(order, F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(1))) + 1
-    passage = F.make_valid_utf8(F.substring("text", start.cast("int"), PASSAGE_CHARACTERS))
-    passages = id_and_text(documents).dropna(subset="text").select(order.alias("order"), passage.alias("passage"))
-    sample = passages.orderBy("order", "passage").limit(n_examples).repartition(1).collect()
-    return fit_pii_model(invent_examples([row.passage for row in sorted(sample)], n_examples, seed))
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(1))) + 1
+    passage = F.min(F.make_valid_utf8(F.substring("text", start.cast("int"), PASSAGE_CHARACTERS))).alias("passage")
+    texts = id_and_text(documents)
+    sample = sample_groups(texts, ["doc_id"], lambda drawn: drawn.groupBy("doc_id").agg(passage), n_examples, seed)
+    return fit_pii_model(invent_examples([row.passage or "" for row in sample.collect()], n_examples, seed))
 
 
 def fit_pii_model(examples: Sequence[Example], miss_cost: float = 2.0) -> PiiModel:
