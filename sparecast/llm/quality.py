@@ -15,6 +15,7 @@ from sparecast.llm.arrays import bounds_of, mix, owners_of, run_sums, to_binary
 from sparecast.llm.boosting import BoostedTrees, BoostingSettings, fit_trees
 from sparecast.llm.tasks import Columns, describe_texts, filter_texts, id_and_text
 from sparecast.llm.words import Words, hash_values
+from sparecast.operators.sketches import sample_groups
 from sparecast.sources.scratch import materialize
 
 # The characters that each of these statistics counts.
@@ -63,9 +64,9 @@ def train_quality_model(
     count once, and of conflicting labels the lower holds. Without examples every document scores one half.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).dropna()
-    verdicts = known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    present = verdicts.join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = F.broadcast(materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)))
+    present, verdict = known.join(documents.select("doc_id"), "doc_id", "left_semi"), F.min("quality").alias("quality")
+    drawn = sample_groups(present, ["doc_id"], lambda rows: rows.groupBy("doc_id").agg(verdict), max_examples, seed=0)
+    sample = F.broadcast(materialize(drawn))
     measured = document_statistics(id_and_text(documents).join(sample, "doc_id", "left_semi"))
     once = measured.groupBy("doc_id").agg(F.min(F.struct(*STATISTICS)).alias("row")).select("doc_id", "row.*")
     examples = once.join(sample, "doc_id").toArrow().sort_by("doc_id")
