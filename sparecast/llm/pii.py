@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.llm.arrays import bounds_of
-from sparecast.llm.boosting import BoostedTrees, BoostingSettings, fit_trees, sigmoid
-from sparecast.llm.pii_candidates import KINDS, TRIGGER, Candidate, base_spans, candidate_features, propose
+from sparecast.llm.boosting import SCORED_AT_ONCE, BoostedTrees, BoostingSettings, fit_trees, sigmoid
+from sparecast.llm.pii_candidates import KINDS, TRIGGER, base_spans, candidate_features, propose
 from sparecast.llm.pii_examples import Example, invent_examples
 from sparecast.llm.spans import coverage, redacted, texts_matching
 from sparecast.llm.tasks import describe_texts, edit_texts, id_and_text
@@ -93,16 +93,16 @@ def redact_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def scan_texts(texts: pa.Array, model: PiiModel) -> list[list[Finding]]:
-    """The findings of each text of a batch, whose candidates are scored together."""
+    """The findings of each text of a batch. Candidates are scored in blocks, since a table of figures has millions."""
     suspects = texts_matching(texts, TRIGGER)
-    proposed = list(map(propose, suspects.values()))
-    features = np.vstack([candidate_features("", []), *map(candidate_features, suspects.values(), proposed)])
-    probabilities = np.split(model.probability(features), bounds_of(list(map(len, proposed)))[1:])
-    findings: list[list[Finding]] = [[] for _ in range(len(texts))]
-    for (row, text), candidates, scores in zip(suspects.items(), proposed, probabilities):
-        scored = (Finding(*candidate, False, score) for candidate, score in zip(candidates, scores.tolist()))
-        findings[row] = _select(text, [found for found in scored if found.probability >= model.thresholds[found.kind]])
-    return findings
+    proposed = ((row, candidate) for row, text in suspects.items() for candidate in propose(text))
+    likely: dict[int, list[Finding]] = {row: [] for row in suspects}
+    while block := list(islice(proposed, SCORED_AT_ONCE)):
+        scores = model.probability(candidate_features((suspects[row], candidate) for row, candidate in block))
+        for (row, candidate), score in zip(block, scores.tolist()):
+            if score >= model.thresholds[candidate.kind]:
+                likely[row].append(Finding(*candidate, False, score))
+    return [_select(suspects[row], likely[row]) if row in suspects else [] for row in range(len(texts))]
 
 
 def _select(text: str, likely: list[Finding]) -> list[Finding]:
@@ -118,13 +118,14 @@ def _select(text: str, likely: list[Finding]) -> list[Finding]:
 
 def _labelled(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features, labels and kinds of the candidates that touch the annotated part of each example."""
-    features, labels, kinds = [candidate_features("", [])], [], []
-    for text, start, end, spans in examples:
-        candidates: list[Candidate] = [found for found in propose(text) if found.start < end and found.end > start]
-        features.append(candidate_features(text, candidates))
-        labels += [found in spans for found in candidates]
-        kinds += [found.kind for found in candidates]
-    return np.vstack(features), np.array(labels, bool), np.array(kinds, str)
+    touching = [
+        (text, found, found in spans)
+        for text, start, end, spans in examples
+        for found in propose(text)
+        if found.start < end and found.end > start
+    ]
+    labels, kinds = [label for *_, label in touching], [found.kind for _, found, _ in touching]
+    return candidate_features(row[:2] for row in touching), np.array(labels, bool), np.array(kinds, str)
 
 
 def _platt_scaling(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import ipaddress
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -79,18 +79,18 @@ def base_spans(text: str) -> list[Candidate]:
     return spans
 
 
-def propose(text: str) -> list[Candidate]:
+def propose(text: str) -> Iterator[Candidate]:
     """Everything that could be personal data. Candidates overlap, and one span may be proposed as several kinds."""
-    found = [*_loose_emails(text), *_digit_runs(text)]
+    yield from _loose_emails(text)
+    yield from _digit_runs(text)
     for kind, pattern in LOOSE_FORMATS.items():
         if kind != "ip" or TWO_COLONS.search(text):
-            found += [Candidate(kind, *match.span()) for match in pattern.finditer(text)]
-    return found
+            yield from (Candidate(kind, *match.span()) for match in pattern.finditer(text))
 
 
-def candidate_features(text: str, candidates: Sequence[Candidate]) -> np.ndarray:
-    """One row per candidate: its format, then its context."""
-    rows = [(*_format(kind, text[start:end]), *_context(text, kind, start, end)) for kind, start, end in candidates]
+def candidate_features(candidates: Iterable[tuple[str, Candidate]]) -> np.ndarray:
+    """One row per candidate, given with its text: its format, then its context."""
+    rows = [_format(span.kind, text[span.start : span.end]) + _context(text, *span) for text, span in candidates]
     return np.array(rows, np.float32).reshape(len(rows), N_FEATURES)
 
 

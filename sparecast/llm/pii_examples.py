@@ -49,10 +49,11 @@ ANNOUNCEMENTS = {
 DECOY_FORMATS = (
     *("20##-0%-1#", "1#.0%.19##", "0%/1#/20##", "20##-0%-1# 1#:%#:%#", "0%.0%.20## 1#:3#", "19##-20##", "% ### ###"),
     *("%#.###.###", "%## ### ###", "%.###.###.###", "#.########", "0.##########", "%####.##", "978-#-###-#####-#"),
-    *("#.#.####.###", "%#.1##.1#.1##", "1##.1##.1##.2##", "# ## ### # ## ##", "%# %# %# %# %# %#", "19## 19## 20## 20##"),
+    *("#.#.####.###", "%#.1##.1#.1##", "1##.1##.1##.2##", "# ## ### # ## ##", "%# %# %# %# %# %#"),
     *("%##-###-###-#", "%#####-#", "%####-####", "%######", "1#########", "%############", "%#################"),
     *("^^########", "&&&&########&&&&", "^^## #### ^^^^ ####", "^^################", "&&:&&:&&:&&:&&:&&", "a::b", "::"),
     *("~@~", "~@#.#.#", "## @ #.##", "~ @~", "~ (at) ~", "%## %## %## %##", "(19##) %##-%##", "%#.#### -%#.####"),
+    "19## 19## 20## 20##",
 )
 DECOY_ANNOUNCEMENTS = ("Order ", "invoice no. ", "ISBN ", "serial: ", "version ", "ref ", "total ", "P/N ", "id=")
 
