@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparecast.functions.arithmetic import varies
 from sparecast.llm.arrays import GOLDEN, mix, owners_of, ranges, run_sums
 from sparecast.llm.tasks import Batches, Columns, map_batches, text_chunks
 from sparecast.llm.words import Words
@@ -26,6 +27,9 @@ from sparecast.sources.scratch import materialize
 
 # Tokens with a digit, mail addresses and links are values, not wording.
 VALUE_PATTERN = r"[0-9@]|://"
+WILDCARD = "<*>"
+
+TEXT_KEY = ["document", "digest"]
 LAST_ID = 2**63 - 1
 
 
@@ -54,14 +58,13 @@ def drop_recurring_lines(documents: DataFrame, settings: TemplateSettings = Temp
     lines with the same words. Rows that share an id count as one document, and those without an id as one
     that comes last. Other columns pass through, except that an ``n_dropped_lines`` is replaced. No rows give no rows.
     """
-    rows = documents.select(
-        F.struct("*").alias("row"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("document"),
-        F.xxhash64("text").alias("digest"),
-    )
-    dropped = _lines_to_drop(rows.select("document", "digest", "row.text"), settings)
+    rows = documents.select(F.struct("*").alias("row"), *_text_key())
+    matches = _recurring_lines(rows.select(*TEXT_KEY, "row.text"), settings)
+    if settings.keep_first:
+        matches = matches.where(F.col("document") != F.col("first"))
+    dropped = matches.groupBy(*TEXT_KEY).agg(F.collect_set("line_no").alias("dropped"))
     # Hashing the line numbers spares the texts a sort.
-    joined = rows.join(dropped.hint("shuffle_hash"), ["document", "digest"], "left")
+    joined = rows.join(dropped.hint("shuffle_hash"), TEXT_KEY, "left")
     split = joined.withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n")))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     text = F.coalesce(F.array_join(F.transform(remaining, lambda number: F.get("lines", number)), "\n"), "row.text")
@@ -70,22 +73,42 @@ def drop_recurring_lines(documents: DataFrame, settings: TemplateSettings = Temp
     return split.select(cleaned.alias("row")).select("row.*")
 
 
-def _lines_to_drop(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The numbers of the ``dropped`` lines of each text that has any. Only hashes are shuffled."""
+def recurring_templates(documents: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
+    """What ``drop_recurring_lines`` would remove, for review: each ``template`` in words, and its ``n_documents``.
+
+    A line is listed under its most widespread template, which has ``<*>`` wherever its lines differ.
+    """
+    texts = documents.select(*_text_key(), "text")
+    matches = _recurring_lines(texts, settings).groupBy(*TEXT_KEY, "line_no")
+    widest = matches.agg(F.max(F.struct("n_documents", "template")).alias("best"))
+    lines = texts.select(*TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    tokens = F.posexplode(F.regexp_extract_all("line", F.lit(r"[^ \t-\r]+"), 0)).alias("place", "token")
+    places = lines.join(widest, [*TEXT_KEY, "line_no"]).select("best", tokens).groupBy("best", "place")
+    worded = places.agg(F.when(varies("token"), WILDCARD).otherwise(F.min("token")).alias("token"))
+    wording = F.array_join(F.sort_array(F.collect_list(F.struct("place", "token")))["token"], " ")
+    return worded.groupBy("best").agg(wording.alias("template")).select("template", "best.n_documents")
+
+
+def _text_key() -> list[Column]:
+    document = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    return [document.alias("document"), F.xxhash64("text").alias("digest")]
+
+
+def _recurring_lines(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """One row per line and recurring ``template`` of it, with its ``first`` document. Only hashes are shuffled."""
     fields = ", ".join(f"field_{number} int" for number in range(settings.fields))
     schema = f"document long, digest long, line_no int, leaf long, n_open int, {fields}"
     lines = materialize(map_batches(texts, partial(_parse, settings=settings), schema))
     # The aggregates are stored before they are joined, which leaves Spark free to split a hot leaf or template.
     busy = materialize(lines.groupBy("leaf").count().where(F.col("count") >= settings.min_documents).select("leaf"))
     votes = materialize(lines.join(busy.hint("shuffle_hash"), "leaf", "left_semi")).select(
-        "document", "digest", "line_no", F.explode(_templates(settings)).alias("template")
+        *TEXT_KEY, "line_no", F.explode(_templates(settings)).alias("template")
     )
-    spread = votes.groupBy("template").agg(F.count_distinct("document").alias("n"), F.min("document").alias("first"))
-    recurring = materialize(spread.where(F.col("n") >= settings.min_documents).select("template", "first"))
-    matches = votes.join(recurring.hint("shuffle_hash"), "template")
-    if settings.keep_first:
-        matches = matches.where(F.col("document") != F.col("first"))
-    return matches.groupBy("document", "digest").agg(F.collect_set("line_no").alias("dropped"))
+    spread = votes.groupBy("template").agg(
+        F.count_distinct("document").alias("n_documents"), F.min("document").alias("first")
+    )
+    recurring = materialize(spread.where(F.col("n_documents") >= settings.min_documents))
+    return votes.join(recurring.hint("shuffle_hash"), "template")
 
 
 def _templates(settings: TemplateSettings) -> Column:

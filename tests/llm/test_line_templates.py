@@ -6,7 +6,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from sparecast.llm.line_templates import TemplateSettings, drop_recurring_lines
+from sparecast.llm.line_templates import TemplateSettings, drop_recurring_lines, recurring_templates
 from sparecast.llm.queries import boilerplate_removal
 from tests.llm.corpus import ODD_ROWS, assert_keeps_clashing_columns, documents, numbered, prose, stored_texts, words_of
 
@@ -44,12 +44,14 @@ def test_the_query_equals_the_plain_version(spark, medium_data):
 def test_numbers_names_and_links_are_generalised_but_prose_and_figures_stay(spark, like_a_cluster):
     def boilerplate(n):
         name, topic = prose(("name", n), 2).split()
-        return [f"Page {n} of 12", f"Posted by {name} and filed under {topic} today", f"{n} comments at http://{name}.test"]
+        return [f"Page {n} of 12", f"Posted by {name} and filed under {topic} today", f"{n} views at http://{name}"]
 
     bodies = [f"{prose(n, 30)}\n\n{n} {n + 1}.5 {n * 7}\nOf the {prose(n, 1)}" for n in range(6)]
     texts = ["\n".join([body, *boilerplate(n)]) for n, body in enumerate(bodies)]
     assert cleaned(drop_recurring_lines(numbered(spark, texts))) == [texts[0], *bodies[1:]]
     assert cleaned(drop_recurring_lines(numbered(spark, texts), TemplateSettings(keep_first=False))) == bodies
+    listed = dict(recurring_templates(numbered(spark, texts)).collect())
+    assert listed == {"Page <*> of 12": 6, "Posted by <*> and filed under <*> today": 6, "<*> views at <*>": 6}
 
 
 def test_templates_count_documents_not_lines_or_rows(spark):
