@@ -121,8 +121,9 @@ class _Grower:
         )
         left, left_gain = self._leaf(g, h, limits)
         right, right_gain = self._leaf(g[:, -1:] - g, h[:, -1:] - h, limits)
-        allowed = (np.minimum(n, len(rows) - n) >= self.settings.min_leaf_rows) & (self.directions * (right - left) >= 0)
-        gains = np.where(allowed, left_gain + right_gain - left_gain[:, -1:], 0)
+        large_enough = np.minimum(n, len(rows) - n) >= self.settings.min_leaf_rows
+        monotonic = self.directions * (right - left) >= 0
+        gains = np.where(large_enough & monotonic, left_gain + right_gain - left_gain[:, -1:], 0)
         best = np.unravel_index(gains.argmax(), gains.shape)
         return (*map(int, best), (left[best] + right[best]) / 2) if gains[best] > 1e-6 else None
 

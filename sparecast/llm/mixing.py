@@ -91,7 +91,7 @@ def plan_mixture(documents: DataFrame, weights: DataFrame, settings: MixSettings
     placed = sizes.join(starts, ["source_key", "lane"]).withColumn("position", position)
     ledger = materialize(placed.drop("lane", "lane_start"))
 
-    # The slots grow with the corpus. Without the hint, the planner would judge them by the few sources and broadcast them.
+    # The slots grow with the corpus, but the planner would judge them by the few sources and broadcast them.
     slots = _slots(sources, settings).hint("shuffle_hash")
     filled = _blocks(ledger, settings.block_words).join(slots, ["source_key", "block"])
     cut = filled.withColumn("n_words", F.least("n_words", F.col("room") - F.col("offset")))
@@ -105,7 +105,8 @@ def mixed_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """
     identity = ["doc_id", "source_key", "digest"]
     stretches = mixture.placements.groupBy(*identity, "position", "epoch").agg(
-        F.collect_list("first_word").alias("firsts"), F.collect_list(F.col("first_word") + F.col("n_words")).alias("ends")
+        F.collect_list("first_word").alias("firsts"),
+        F.collect_list(F.col("first_word") + F.col("n_words")).alias("ends"),
     )
     # Where one stretch ends and the next begins, the passage goes on.
     firsts = F.sort_array(F.array_except("firsts", "ends")).alias("first_word")

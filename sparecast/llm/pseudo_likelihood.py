@@ -60,7 +60,7 @@ class LanguageModelSettings:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tokens by falling count. A key is a frequent word's, or the number of a shape that ``n_members`` words share."""
+    """The tokens by falling count. A key stands for a frequent word, or for a shape that ``n_members`` words share."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -133,7 +133,7 @@ def _word_keys(words: Words) -> np.ndarray:
     """For each distinct word, a hash whose lowest bits are its shape."""
     data, bounds = from_binary(words.distinct)
     first, last = bounds[:-1], bounds[1:] - 1
-    outline = data[first].astype(np.uint64) << 16 | data[np.maximum(last - 1, first)].astype(np.uint64) << 8 | data[last]
+    outline = [1 << 16, 1 << 8, 1] @ data[[first, np.maximum(last - 1, first), last]].astype(np.int64)
     return (words.distinct_hashes // SHAPES * SHAPES + mix(outline) % SHAPES).view(np.int64)
 
 
@@ -154,8 +154,8 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, settings: LanguageModelSe
     n_shards = max(1, math.ceil(vocabulary.counts.sum() / (settings.averagings * settings.shard_words)))
     for step in range(settings.epochs * settings.averagings):
         epoch, part = divmod(step, settings.averagings)
-        drawn = encoded.select("tokens", F.xxhash64("doc_id", "tokens", F.lit(settings.seed), F.lit(epoch)).alias("lot"))
-        due = drawn.where(F.pmod("lot", F.lit(settings.averagings)) == part)
+        lot = F.xxhash64("doc_id", "tokens", F.lit(settings.seed), F.lit(epoch))
+        due = encoded.select("tokens", lot.alias("lot")).where(F.pmod("lot", F.lit(settings.averagings)) == part)
         shards = due.withColumn("shard", F.pmod(F.hash("lot"), F.lit(n_shards)))
         improve = partial(_improve, network=network, start=weights, settings=settings)
         changes = map_groups(shards, ["shard"], improve, "change array<int>").select(F.posexplode("change"))

@@ -51,7 +51,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_step: int = 20) -> DataFrame:
-    """The exact ``k`` best inner products, in steps of 1/64, of each embedding whose id is a multiple of ``query_step``."""
+    """The exact ``k`` best inner products, in steps of 1/64, of each embedding whose id ``query_step`` divides."""
     vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("vector", quantize("embedding", 64))
     return top_inner_products(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
 

@@ -41,13 +41,15 @@ def quantize(vector: Column | str, scale: float) -> Column:
     return F.when(squared_length < MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
 
 
-def top_inner_products(queries: DataFrame, rows: DataFrame, k: int, settings: SearchSettings = SearchSettings()) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, rows: DataFrame, k: int, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
     """Each query's ``k`` best rows (all, if fewer): ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and an integer ``vector``, as ``quantize`` makes it; other columns are ignored. Ties go
     to the smaller ``vec_id``, and a query does not find the row with its own id. Rows with a null id or vector take
     no part. A repeated id counts once, with its least vector. Missing components of a shorter vector are 0. If either
-    input is empty, so is the result. Rows and queries are dealt into blocks by their ids, so equal vectors do not crowd.
+    input is empty, so is the result. Rows and queries are dealt into blocks by id, so equal vectors do not crowd.
     """
     queries, rows = _usable(queries), _usable(rows)
     n_query_blocks = max(1, math.ceil(queries.count() / settings.block_queries))
@@ -118,7 +120,8 @@ def _search_block(queries: pa.Table, rows: pa.Table, k: int) -> Columns:
     rows = rows.sort_by("vec_id")
     query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     own_rows = np.where(np.isin(query_ids, row_ids), np.searchsorted(row_ids, query_ids), -1)
-    asked, offered = np.split(_matrix(pa.chunked_array(queries["vector"].chunks + rows["vector"].chunks)), [len(queries)])
+    vectors = _matrix(pa.chunked_array(queries["vector"].chunks + rows["vector"].chunks))
+    asked, offered = np.split(vectors, [len(queries)])
     lists, groups = SortedLists(offered), range(QUERIES_AT_ONCE, len(queries), QUERIES_AT_ONCE)
     results = [lists.search(*group, k) for group in zip(np.split(asked, groups), np.split(own_rows, groups))]
     best, scores, _ = map(np.concatenate, zip(*results))

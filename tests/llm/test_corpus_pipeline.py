@@ -15,7 +15,8 @@ FOOTER = "\nAll rights reserved since {}"
 
 
 def data_folder(spark, path, rows, labels=()):
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{path}/documents.parquet")
+    counted = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    counted.write.parquet(f"{path}/documents.parquet")
     table(spark, labels, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
     return str(path)
 

@@ -59,7 +59,7 @@ def test_the_query_reports_the_base_spans_and_leaves_clean_documents_alone(spark
         (f"just {SECRET_KEY}", []),
         ("user=ana password=${FROM_VAULT}", []),
         (f"see https://docs.example/d/{SECRET_KEY}", []),
-        ("DB_USER=ana\nDB_PWD=k9!x\nDB_HOST=db.example:5432", ["identifier ana", "password k9!x", "endpoint db.example:5432"]),
+        ("DB_USER=ana\nDB_PWD=k9!x\nDB_HOST=db.test:54", ["identifier ana", "password k9!x", "endpoint db.test:54"]),
         ("postgres://ana:k9!x@db.example/shop", ["identifier ana", "password k9!x", "endpoint db.example/shop"]),
         (f"{ACCESS_ID}, {SECRET_KEY}", [f"access {ACCESS_ID}", f"key {SECRET_KEY}"]),
         ("login: ana token=abcdef", ["identifier ana", "assign token=abcdef"]),

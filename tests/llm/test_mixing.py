@@ -79,7 +79,8 @@ def test_shards_hold_full_blocks_in_multinomial_shares_and_texts_follow_the_plan
     assert Counter(word for row in mixed for word in words_of(row.text)) == planned
     assert all(row.text in texts[row.doc_id] for row in mixed)
     assert {text for n, text in texts.items() if n % 7 == 5} <= {row.text for row in mixed}
-    assert {(sources[int(float(word)) % 7], n) for word, n in planned.items()} == {("big", 1), ("small", 1), ("small", 2)}
+    repeats = {(sources[int(float(word)) % 7], n) for word, n in planned.items()}
+    assert repeats == {("big", 1), ("small", 1), ("small", 2)}
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])

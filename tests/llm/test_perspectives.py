@@ -25,7 +25,8 @@ def test_each_of_three_speakers_is_the_assistant_once(spark):
     views = rotated(spark, [(1, number, *turn) for number, turn in enumerate(said)][::-1])
     assert set(views) == {(1, 0, "Ana Li"), (1, 0, "bo"), (1, 0, "cy")}
     assert views[1, 0, "cy"].text == (
-        "[system\nBe brief.]\n[user name=Ana_Li\nHi 😀]\n[user name=bo\nYo]\n[x]\n[assistant\nHm]\n[user name=Ana_Li\nBye]\n"
+        "[system\nBe brief.]\n[user name=Ana_Li\nHi 😀]\n[user name=bo\nYo]\n[x]\n"
+        "[assistant\nHm]\n[user name=Ana_Li\nBye]\n"
     )
     ana = views[1, 0, "Ana Li"]
     assert (ana.turn_mask, learned(ana), ana.n_loss_chars) == ([False, True, False, False, True], ["Hi 😀]", "Bye]"], 9)
@@ -33,8 +34,8 @@ def test_each_of_three_speakers_is_the_assistant_once(spark):
 
 
 def test_nulls_ties_repeats_and_long_texts(spark):
-    rows = [(None, None, "a", "last"), (None, 1, "a", "y"), (None, 1, "a", "y"), (None, 1, "a", None), (None, 0, None, "?")]
-    views = rotated(spark, [*rows, (2, 0, "system", "alone"), (3, 0, "a", LONG_TEXT)])
+    rows = [(None, None, "a", "last"), (None, 1, "a", "y"), (None, 1, "a", "y"), (None, 1, "a", None)]
+    views = rotated(spark, [*rows, (None, 0, None, "?"), (2, 0, "system", "alone"), (3, 0, "a", LONG_TEXT)])
     assert set(views) == {(None, 0, "a"), (3, 0, "a")}
     assert views[None, 0, "a"].text.startswith("[user\n?]\n")
     assert learned(views[None, 0, "a"]) == ["]", "y]", "y]", "last]"]

@@ -65,9 +65,9 @@ def test_the_query_reports_the_base_spans_and_leaves_clean_documents_alone(spark
 
 def test_held_out_values_are_found_and_probabilities_are_calibrated(model):
     examples = invent_examples([prose(-n, 25) for n in range(1, 200)], 2000, seed=1)
-    findings = scan_texts(pa.array([example.text for example in examples]), model)
-    added = [(f[:3] in example.spans, f.probability) for example, own in zip(examples, findings) for f in own if not f.base]
-    found = [span in {f[:3] for f in own} for example, own in zip(examples, findings) for span in example.spans]
+    scanned = list(zip(examples, scan_texts(pa.array([example.text for example in examples]), model)))
+    added = [(f[:3] in example.spans, f.probability) for example, own in scanned for f in own if not f.base]
+    found = [span in {f[:3] for f in own} for example, own in scanned for span in example.spans]
     precision, confidence = (sum(values) / len(added) for values in zip(*added))
     assert sum(found) / len(found) > 0.97 and precision > 0.97
     assert confidence == pytest.approx(precision, abs=0.03)

@@ -44,7 +44,8 @@ def test_the_probabilities_of_a_hidden_token_sum_to_one():
 def test_a_prediction_sees_both_sides_within_its_reach_and_its_own_text():
     text = [1, 2, 3, 4, 5, 6, 0]
     changed = [log_probabilities([*text[:n], (text[n] + 1) % 7, *text[n + 1 :]])[3] for n in (0, 1, 2, 4, 5, 6)]
-    assert [abs(value - log_probabilities(text)[3]) > 1e-5 for value in changed] == [False, True, True, True, True, False]
+    matters = [abs(value - log_probabilities(text)[3]) > 1e-5 for value in changed]
+    assert matters == [False, True, True, True, True, False]
     np.testing.assert_allclose(log_probabilities([5, 5], text, [2])[2:-1], log_probabilities(text), rtol=1e-6)
 
 
