@@ -19,7 +19,7 @@ from sparecast.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the hard rules or the trees trained on the folder's ``labels`` reject, null and empty texts among it."""
+    """Drop what the hard rules or the trees trained on the folder's ``labels`` reject, such as null or empty texts."""
     return filter_quality(docs, train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
