@@ -88,7 +88,12 @@ class Warehouse:
         return MergeTable(self.versions(layer, name), schema, shard)
 
     def append_table(
-        self, layer: Layer, name: str, schema: StructType, keys: Sequence[str] = (), rules: Mapping[str, str] | None = None
+        self,
+        layer: Layer,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str] = (),
+        rules: Mapping[str, str] | None = None,
     ) -> AppendTable:
         """A table for many small updates, which are combined with the earlier rows when it is read."""
         return AppendTable(self.versions(layer, name), schema, keys, rules)
