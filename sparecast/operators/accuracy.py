@@ -204,7 +204,7 @@ def model_points() -> dict[str, Column]:
     return {model: F.col(f"pred_{model}") for model in MODELS}
 
 
-def own_series_skill(rows: DataFrame, points: Mapping[str, Column]) -> DataFrame:
+def own_series_skill(rows: DataFrame, points: Mapping[str, Column] | None = None) -> DataFrame:
     """Scaled error and direction hits per split and model, comparing only neighbours within one part."""
     in_series = Window.partitionBy("pn", "dataset").orderBy("month_index")
     actual, change = F.col("actual"), F.col("change")
@@ -214,7 +214,7 @@ def own_series_skill(rows: DataFrame, points: Mapping[str, Column]) -> DataFrame
             F.abs(point - actual).alias("abs_error"),
             (point - F.lag(point).over(in_series)).alias("move"),
         )
-        for model, point in points.items()
+        for model, point in (points or model_points()).items()
     )
     skill = (
         rows.withColumns({"change": actual - F.lag(actual).over(in_series), "models": F.array(*per_model)})
