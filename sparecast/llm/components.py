@@ -27,13 +27,14 @@ def union_find(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For every ``node`` or ``root`` of the links, a row with the smallest id it can reach as its ``root``.
+    """For every ``node`` or ``root`` linked with another, a row with the smallest id it can reach as its ``root``.
 
     Each pass moves every link on to its root's smallest known root, brings the links of a node together,
     and contracts each batch by union-find. Paths halve with every pass. Links are never gathered by
     their root, so a component may be of any size.
     """
     links = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
+    links = links.where(F.col("node") != F.col("root"))
     while True:
         links = materialize(links)
         ends = links.select(F.explode(F.array("node", "root")).alias("node"), "root")
@@ -42,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return known.select("node", "root")
         onward = known.select(F.col("node").alias("root"), F.col("root").alias("next"))
         moved = links.join(onward, "root").select("node", F.col("next").alias("root"))
-        links = map_batches(moved.hint("rebalance", "node").sortWithinPartitions("node"), _contract, LINKS)
+        links = map_batches(moved.repartition("node").sortWithinPartitions("node"), _contract, LINKS)
 
 
 def _contract(batches: Batches) -> Iterator[Columns]:

@@ -102,7 +102,7 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
 
 def _link_neighbourhoods(documents: DataFrame, members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The ``root`` of every ``node`` that has a confirmed link."""
-    sets = _sets_of(documents, members, settings)
+    sets = _sets_of(documents, members, settings).dropDuplicates(["node"])
 
     def confirm(tiles: DataFrame) -> DataFrame:
         filled = sets.join(tiles.select("pivot", "row", "column", "node", "root").hint("shuffle_hash"), "node")

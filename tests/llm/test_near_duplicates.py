@@ -84,10 +84,11 @@ def test_odd_rows_are_each_their_own_group(odd_documents, no_documents):
 
 def test_components_of_long_paths_and_large_stars(spark, like_a_cluster, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100"})
     path = random.Random(0).sample(range(300), 300)
     links = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(1000, 1400)), (7000, 7000)]
     found = dict(connected_components(table(spark, links, "node long, root long")).collect())
-    assert found == dict.fromkeys(path, 0) | dict.fromkeys([*range(1000, 1400), 5000], 1000) | {7000: 7000}
+    assert found == dict.fromkeys(path, 0) | dict.fromkeys([*range(1000, 1400), 5000], 1000)
 
 
 def test_stopping_early_gives_the_signature_of_the_full_permutations():
