@@ -92,7 +92,8 @@ def incremental_demand_merge(
     """Merge each new load of the export into the stored monthly totals, late rows included.
 
     What is new is told by file, so rows count whatever their time of arrival, and merged files are never read
-    again and may be archived. If a merged file has been rewritten, the table is built anew from the export.
+    again and may be archived. If a merged file has been rewritten, or the export now lies elsewhere, the table is
+    built anew from it.
     """
     name, warehouse = "monthly_demand_by_load", Warehouse(spark, output_dir)
     schema = loads.load_totals(spark.createDataFrame([], SCHEMAS["demand_detail"]), history_before).drop("load").schema
@@ -169,17 +170,19 @@ def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stage_new_files(warehouse: Warehouse, data_dir: str, history_before: dt.date) -> bool:
     """Sum the files not read before into the next delivery, in one scan; false if there are none."""
-    last = warehouse.versions(Layer.PROCESSED, DELIVERY).current()
-    known, number = (last.manifest["files"], last.manifest["number"] + 1) if last else ({}, 1)
-    present = dict(locate_table(warehouse.spark, data_dir, "demand_detail").files().collect())
-    rewritten = [path for path, state in present.items() if known.get(path, state) != state]
-    if rewritten and known.keys() - present.keys():
+    export = locate_table(warehouse.spark, data_dir, "demand_detail")
+    stored = warehouse.versions(Layer.PROCESSED, DELIVERY).current()
+    last = stored.manifest if stored else {"number": 0, "export": export.uri(), "files": {}}
+    present, moved = dict(export.files().collect()), last["export"] != export.uri()
+    rewritten = [path for path, state in present.items() if last["files"].get(path, state) != state]
+    if rewritten and last["files"].keys() - present.keys():
         raise DataCheckError(f"{rewritten[0]} changed after it was merged, and other merged files are gone")
-    fresh = [path for path in present if rewritten or path not in known]
-    if fresh:
+    starts_over = moved or bool(rewritten)
+    known = {} if starts_over else last["files"]
+    if fresh := sorted(present.keys() - known.keys()):
         totals = loads.load_totals(read_table(warehouse.spark, data_dir, "demand_detail", fresh), history_before)
-        manifest = {"number": number, "starts_over": bool(rewritten), "files": known | present}
-        with warehouse.new_version(Layer.PROCESSED, DELIVERY, **manifest) as folder:
+        manifest = {"number": last["number"] + 1, "export": export.uri(), "files": known | present}
+        with warehouse.new_version(Layer.PROCESSED, DELIVERY, starts_over=starts_over, **manifest) as folder:
             totals.write.partitionBy("load").parquet(folder.path)
     return bool(fresh)
 

@@ -192,6 +192,7 @@ def test_new_files_count_whenever_they_arrived_and_merged_ones_are_not_read_agai
 
     pq.write_table(arrow_table("demand_detail", first * 3), merged)
     assert_matches_definition(demand.incremental_demand_merge(spark, data, output), data, name)
+    assert_matches_definition(demand.incremental_demand_merge(spark, whole, output), whole, name)
 
 
 def test_an_input_rewritten_at_equal_size_makes_the_run_start_over(spark, tmp_path, output):
