@@ -1,8 +1,9 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), with a network trained on the corpus.
 
 Every word is hidden in turn and predicted from both sides; a document's score is the sum of those
-log-probabilities. The vocabulary comes from exact counts over all documents, and all documents take part in
-training: tasks improve the weights on their own shards, and Spark averages the results.
+log-probabilities. The network predicts a token: a frequent word, or the shape of a rarer one. The words of a shape
+share its probability by their exact counts in the lexicon, a table that has every word of the corpus and grows with it.
+All documents take part in training: tasks improve the weights on their own shards, and Spark averages the results.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -18,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.llm.arrays import from_binary, mix, owners_of, to_binary
+from sparecast.llm.arrays import bounds_of, from_binary, mix, owners_of, to_binary
 from sparecast.llm.tasks import Batches, Columns, describe_texts, id_and_text, map_batches, map_groups, text_chunks
 from sparecast.llm.window_network import WindowNetwork, frequency_classes
 from sparecast.llm.words import Words
-from sparecast.sources.scratch import materialize, temporary_table
+from sparecast.sources.scratch import materialize
 
 # Words outside the vocabulary share this many tokens, by their first byte and their last two.
 SHAPES = 1024
@@ -38,6 +39,9 @@ class LanguageModelSettings:
 
     An epoch goes through all documents in ``averagings`` steps and hides ``mask_rate`` of their words. Each step
     has one shard per ``shard_words`` words, so the model depends on the data and the seed but not on the cluster.
+
+    A word that makes up more than one in ``common_words`` of the corpus is common. Tasks hold the counts of those, so
+    fewer than that many; all others are joined, and none of them can be a hot key. Scores are the same either way.
     """
 
     vocabulary_size: int = 4096
@@ -51,6 +55,7 @@ class LanguageModelSettings:
     batch_size: int = 2048
     learning_rate: float = 0.1
     shard_words: int = 4_000_000
+    common_words: int = 2_000_000
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -60,73 +65,96 @@ class LanguageModelSettings:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tokens by falling count. A key stands for a frequent word, or for a shape that ``n_members`` words share."""
+    """The part of a lexicon that every task holds.
+
+    Tokens go by falling count; a key stands for a frequent word, or for a shape that ``n_members`` words share.
+    ``common`` has the count of each common word under its key.
+    """
 
     keys: np.ndarray
     counts: np.ndarray
     n_members: np.ndarray
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """One token per word, and the bounds of each text among them."""
-        words, index = Words(texts), pd.Index(self.keys)
-        keys = _word_keys(words)
-        own, by_shape = index.get_indexer(keys), index.get_indexer(np.arange(SHAPES))
-        return np.where(own >= 0, own, by_shape[keys % SHAPES]).astype(TOKEN)[words.codes], words.bounds
+    common: pd.Series
+
+    def encode(self, texts: pa.Array) -> Columns:
+        """Per text: one token per word, the summed log-counts of its common words, and the keys of the others."""
+        words = Words(texts)
+        keys, codes = _word_keys(words), words.codes
+        own, by_shape = self._tokens.get_indexer(keys), self._tokens.get_indexer(np.arange(SHAPES))
+        counts = self.common.reindex(keys, fill_value=0).to_numpy()
+        rare, log_counts = (counts == 0)[codes], _log_counts(counts)[codes]
+        return {
+            "tokens": to_binary(np.where(own >= 0, own, by_shape[keys % SHAPES]).astype(TOKEN)[codes], words.bounds),
+            "common_log_counts": np.bincount(owners_of(words.counts), log_counts, len(texts)),
+            "rare_keys": pa.ListArray.from_arrays(bounds_of(rare)[words.bounds], keys[codes[rare]]),
+        }
+
+    @cached_property
+    def _tokens(self) -> pd.Index:
+        return pd.Index(self.keys)
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
+    """A network with its weights, and the ``lexicon`` of its corpus, which stays on the cluster."""
+
+    lexicon: DataFrame
     vocabulary: Vocabulary
     network: WindowNetwork
     weights: np.ndarray
 
-    def word_log_probabilities(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The log-probability of each word given its neighbours. The words of a shape share its probability evenly."""
-        shared = np.log(np.maximum(self.vocabulary.n_members, 1))
-        return self.network.log_probabilities(self.weights, *self.network.pad(tokens, bounds)) - shared[tokens]
-
 
 def train_language_model(
     documents: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()
 ) -> MaskedLanguageModel:
     """Train on all documents, for example those of a trusted corpus. Without words, all shapes are equally likely."""
-    vocabulary = count_vocabulary(documents, settings.vocabulary_size)
-    with temporary_table(_encode(documents, vocabulary)) as encoded:
-        return _train(encoded, vocabulary, settings)
+    lexicon = count_words(documents)
+    vocabulary = choose_vocabulary(lexicon, settings)
+    return _train(_encode(documents, vocabulary), lexicon, vocabulary, settings)
 
 
 def score_documents(documents: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     """Per input row: ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` (natural log) and ``pseudo_perplexity``.
 
-    Every word of a text of any length is scored. A null or empty text has a log-likelihood of 0 and no perplexity.
-    Equal texts score alike up to rounding. Repeated rows and null ids are scored like any others, other columns are
-    ignored, and no rows give no rows. Nothing is shuffled.
+    Every word of a text of any length is scored; one that the lexicon lacks counts as seen once. A null or empty text
+    has a log-likelihood of 0 and no perplexity. Equal texts score alike up to rounding. Repeated rows and null ids are
+    scored like any others, other columns are ignored, and no rows give no rows. No text is shuffled.
     """
     return _score(_encode(documents, model.vocabulary), model)
 
 
 def score_against_corpus(documents: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()) -> DataFrame:
     """Train on the documents and score them as ``score_documents`` does, encoding the texts only once for both."""
-    vocabulary = count_vocabulary(documents, settings.vocabulary_size)
-    encoded = materialize(_encode(documents, vocabulary))
-    return _score(encoded, _train(encoded, vocabulary, settings))
+    lexicon = count_words(documents)
+    vocabulary = choose_vocabulary(lexicon, settings)
+    encoded = _encode(documents, vocabulary)
+    return _score(encoded, _train(encoded, lexicon, vocabulary, settings))
 
 
-def count_vocabulary(documents: DataFrame, size: int) -> Vocabulary:
-    """The ``size`` most frequent words of the corpus, with ties settled by hash, and the shapes of all the others."""
+def count_words(documents: DataFrame) -> DataFrame:
+    """The lexicon of a corpus: a 64-bit ``key`` for each different word, and its count ``n``."""
     partial_counts = map_batches(id_and_text(documents).select("text"), _count_words, "key long, n long")
-    with temporary_table(partial_counts.groupBy("key").agg(F.sum("n").alias("n"))) as words:
-        frequent = words.orderBy(F.desc("n"), "key").limit(size).toArrow()
-        by_shape = words.groupBy(F.pmod("key", F.lit(SHAPES))).agg(F.sum("n"), F.count("n")).collect()
-    keys, counts = frequent["key"].to_numpy(), frequent["n"].to_numpy()
+    return materialize(partial_counts.groupBy("key").agg(F.sum("n").alias("n")))
+
+
+def choose_vocabulary(lexicon: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()) -> Vocabulary:
+    """Tokens for the most frequent words, with ties settled by hash, and for the shapes of all the others."""
+    frequent = lexicon.orderBy(F.desc("n"), "key").limit(settings.vocabulary_size).toArrow()
     shapes = np.zeros((SHAPES, 2), np.int64)
-    for shape, *totals in by_shape:
+    for shape, *totals in lexicon.groupBy(F.pmod("key", F.lit(SHAPES))).agg(F.sum("n"), F.count("n")).collect():
         shapes[shape] = totals
+    common = lexicon.where(F.col("n") > max(1, int(shapes[:, 0].sum()) // settings.common_words)).toArrow()
+    keys, counts = frequent["key"].to_numpy(), frequent["n"].to_numpy()
     own = np.column_stack([counts, np.ones_like(counts)])
     np.subtract.at(shapes, keys % SHAPES, own)
     keys, totals = np.append(keys, np.arange(SHAPES)), np.vstack([own, shapes])
     order = np.argsort(-totals[:, 0], kind="stable")
-    return Vocabulary(keys[order], *totals[order].T)
+    return Vocabulary(keys[order], *totals[order].T, pd.Series(common["n"].to_numpy(), common["key"].to_numpy()))
+
+
+def _log_counts(counts: np.ndarray) -> np.ndarray:
+    """In single precision, so that sums in double precision are exact in any order."""
+    return np.log(np.maximum(counts, 1)).astype(np.float32)
 
 
 def _word_keys(words: Words) -> np.ndarray:
@@ -144,10 +172,15 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
 
 
 def _encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    return describe_texts(documents, lambda texts: {"tokens": to_binary(*vocabulary.encode(texts))}, "tokens binary")
+    """The encoded texts. Storing them fixes each ``row`` number, whatever task is repeated later."""
+    schema = "tokens binary, common_log_counts double, rare_keys array<long>"
+    encoded = describe_texts(documents, vocabulary.encode, schema)
+    return materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _train(encoded: DataFrame, vocabulary: Vocabulary, settings: LanguageModelSettings) -> MaskedLanguageModel:
+def _train(
+    encoded: DataFrame, lexicon: DataFrame, vocabulary: Vocabulary, settings: LanguageModelSettings
+) -> MaskedLanguageModel:
     classes = frequency_classes(vocabulary.counts, settings.n_classes)
     network = WindowNetwork(classes, settings.reach, settings.embedding_size, settings.hidden_size)
     weights = network.initial_weights(vocabulary.counts, settings.seed)
@@ -162,7 +195,7 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, settings: LanguageModelSe
         means = changes.groupBy("pos").agg((F.sum("col") / F.count("col")).alias("mean")).toArrow()
         weights = weights.copy()
         weights[means["pos"].to_numpy()] += means["mean"].to_numpy() * WEIGHT_UNIT
-    return MaskedLanguageModel(vocabulary, network, weights)
+    return MaskedLanguageModel(lexicon, vocabulary, network, weights)
 
 
 def _improve(shard: pa.Table, network: WindowNetwork, start: np.ndarray, settings: LanguageModelSettings) -> Columns:
@@ -180,12 +213,30 @@ def _improve(shard: pa.Table, network: WindowNetwork, start: np.ndarray, setting
 
 
 def _score(encoded: DataFrame, model: MaskedLanguageModel) -> DataFrame:
-    def add_up(batches: Batches) -> Iterator[Columns]:
-        for chunk in text_chunks(batches, "tokens", TOKEN_CHUNK_BYTES):
-            tokens, bounds = from_binary(chunk["tokens"], TOKEN)
-            sizes = np.diff(bounds)
-            totals = np.bincount(owners_of(sizes), model.word_log_probabilities(tokens, bounds), len(sizes))
-            yield {"doc_id": chunk["doc_id"], "n_tokens": sizes, "pseudo_log_likelihood": totals}
-
-    scored = map_batches(encoded, add_up, "doc_id long, n_tokens long, pseudo_log_likelihood double")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
+    """Per row, the sum over its words of log P(token | neighbours) - log count(token) + log count(word)."""
+    predict = partial(_predict, network=model.network, weights=model.weights, token_counts=model.vocabulary.counts)
+    predicted = map_batches(encoded.drop("rare_keys"), predict, "row long, doc_id long, n_tokens long, subtotal double")
+    # A word seen once adds log 1, so the join can do without the largest part of the lexicon.
+    recurring = model.lexicon.where(F.col("n") > 1).select("key", F.log("n").cast("float").alias("log_count"))
+    rare_words = encoded.select("row", F.explode("rare_keys").alias("key")).join(recurring.hint("shuffle_hash"), "key")
+    rare = rare_words.groupBy("row").agg(F.sum("log_count").alias("rare_log_counts"))
+    total = F.col("subtotal") + F.coalesce("rare_log_counts", F.lit(0.0))
+    return predicted.join(rare.hint("shuffle_hash"), "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        total.alias("pseudo_log_likelihood"),
+        F.exp(-F.try_divide(total, "n_tokens")).alias("pseudo_perplexity"),
+    )
+
+
+def _predict(
+    batches: Batches, network: WindowNetwork, weights: np.ndarray, token_counts: np.ndarray
+) -> Iterator[Columns]:
+    """Each row's score, still without the log-counts of its rare words."""
+    log_counts = _log_counts(token_counts)
+    for chunk in text_chunks(batches, "tokens", TOKEN_CHUNK_BYTES):
+        tokens, bounds = from_binary(chunk["tokens"], TOKEN)
+        sizes = np.diff(bounds)
+        by_word = network.log_probabilities(weights, *network.pad(tokens, bounds)) - log_counts[tokens]
+        subtotal = np.bincount(owners_of(sizes), by_word, len(sizes)) + chunk["common_log_counts"].to_numpy()
+        yield {"row": chunk["row"], "doc_id": chunk["doc_id"], "n_tokens": sizes, "subtotal": subtotal}

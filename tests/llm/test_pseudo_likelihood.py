@@ -5,13 +5,18 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from sparecast.llm.arrays import from_binary
 from sparecast.llm.pseudo_likelihood import (
+    TOKEN,
     LanguageModelSettings,
-    count_vocabulary,
+    choose_vocabulary,
+    count_words,
     score_against_corpus,
     score_documents,
     train_language_model,
@@ -72,7 +77,10 @@ def test_held_out_text_is_predicted_from_both_sides_whatever_the_layout(spark):
 
 def test_the_vocabulary_accounts_for_every_word(spark, small_data):
     counts = Counter(word for text in stored_texts(small_data).values() for word in words_of(text))
-    vocabulary = count_vocabulary(read_corpus_table(spark, small_data, "documents"), 50)
+    lexicon = count_words(read_corpus_table(spark, small_data, "documents"))
+    assert sorted(row.n for row in lexicon.collect()) == sorted(counts.values())
+    vocabulary = choose_vocabulary(lexicon, LanguageModelSettings(vocabulary_size=50, common_words=1000))
+    assert sorted(vocabulary.common) == sorted(n for n in counts.values() if 1000 * n > counts.total())
     assert (vocabulary.counts.sum(), vocabulary.n_members.sum()) == (counts.total(), len(counts))
     assert vocabulary.counts[abs(vocabulary.keys) > 2**20].tolist() == [n for _, n in counts.most_common(50)]
 
@@ -80,9 +88,26 @@ def test_the_vocabulary_accounts_for_every_word(spark, small_data):
 def test_the_query_scores_every_word_better_than_by_frequency_alone(spark, medium_data):
     rows, texts = pseudo_likelihoods(spark, medium_data).collect(), stored_texts(medium_data)
     assert {row.doc_id: row.n_tokens for row in rows} == {n: len(words_of(text)) for n, text in texts.items()}
-    known = count_vocabulary(read_corpus_table(spark, medium_data, "documents"), LanguageModelSettings.vocabulary_size)
-    counts, members = known.counts[known.counts > 0], known.n_members[known.counts > 0]
-    assert sum(row.pseudo_log_likelihood for row in rows) > counts @ (np.log(counts / counts.sum() / members) + 0.1)
+    counts = np.array(list(Counter(word for text in texts.values() for word in words_of(text)).values()))
+    assert sum(row.pseudo_log_likelihood for row in rows) > counts @ (np.log(counts / counts.sum()) + 0.1)
+
+
+@pytest.mark.parametrize("common_words", [1, 20, 10**6])
+def test_words_share_their_shape_by_count_whether_held_or_joined(spark, like_a_cluster, common_words):
+    # Made-up words; those from "k" to "er" have one shape.
+    counts = Counter({"the": 40, "keeper": 12, "kipper": 3, "kisser": 1, "of": 5})
+    corpus = list(counts.elements())
+    random.Random(0).shuffle(corpus)
+    settings = replace(SMALL, vocabulary_size=1, averagings=1, common_words=common_words)
+    model = train_language_model(numbered(spark, [" ".join(corpus[:30]), " ".join(corpus[30:])]), settings)
+    texts = [*(f"the {word} of" for word in ("keeper", "kipper", "kisser", "kzqxer")), " ".join(corpus)]
+    scores = [row.pseudo_log_likelihood for row in sorted(score_documents(numbered(spark, texts), model).collect())]
+    np.testing.assert_allclose(np.exp(np.subtract(scores[:4], scores[2])), [12, 3, 1, 1], rtol=1e-4)
+
+    tokens = from_binary(model.vocabulary.encode(pa.array(texts[4:]))["tokens"], TOKEN)
+    by_network = model.network.log_probabilities(model.weights, *model.network.pad(*tokens)).sum()
+    within_shapes = sum(math.log(counts[word] / 16) for word in corpus if word.startswith("k"))
+    assert scores[4] == pytest.approx(by_network + within_shapes, rel=1e-5)
 
 
 def test_odd_rows_are_scored(odd_documents, no_documents):
