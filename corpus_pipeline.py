@@ -3,19 +3,29 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` is the
 data folder. All but the last return the columns of ``docs``. What becomes of nulls, empty and long texts, ties and
 repeated rows is told by each stage and by the operator that it calls; no rows give no rows.
+
+``spark-submit corpus_pipeline.py DATA OUTPUT`` builds the training set, and resumes a run that was stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.llm.line_templates import drop_recurring_lines
 from sparecast.llm.mixing import mixed_documents
 from sparecast.llm.near_duplicates import drop_near_duplicates
+from sparecast.llm.packing import assemble_sequences
 from sparecast.llm.quality import filter_quality, train_quality_model
 from sparecast.llm.queries import pack_with_checksums, read_corpus_table, text_length, weighted_mixture
+from sparecast.session import build_session
 from sparecast.sources.scratch import materialize
+from sparecast.sources.tables import input_fingerprint
+from sparecast.sources.warehouse import Layer, Warehouse
+
+SEQUENCES = "training_sequences"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +74,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build_training_set(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Keep each stage's result and row counts in ``output_dir``, then store and return the assembled sequences.
+
+    Stages that have finished for the same ``documents`` and ``labels`` are not repeated, so a stopped run resumes.
+    For another tokenizer, take another folder.
+    """
+    warehouse = Warehouse(spark, output_dir, input_fingerprint(spark, data_dir, "documents", "labels"))
+    docs, resuming = read_corpus_table(spark, data_dir, "documents"), True
+    for name, stage in STAGES:
+        resuming = resuming and warehouse.is_finished(Layer.PROCESSED, name)
+        if not resuming:
+            with warehouse.draft(Layer.PROCESSED, name, stage(spark, docs, data_dir)) as result:
+                warehouse.report(name, rows_in=docs.count(), rows_out=result.count())
+        docs = warehouse.read(Layer.PROCESSED, name)
+    if resuming and warehouse.is_finished(Layer.FINAL, SEQUENCES):
+        return warehouse.read(Layer.FINAL, SEQUENCES)
+    return warehouse.write(Layer.FINAL, SEQUENCES, assemble_sequences(docs))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="the folder for the results; name it again to resume")
+    options = parser.parse_args()
+    build_training_set(build_session(), options.data_dir, options.output_dir)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", text_length()) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()

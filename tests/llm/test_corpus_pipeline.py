@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sparecast.sources.scratch import materialize
+from sparecast.sources.warehouse import Layer, Warehouse
 from tests.llm.corpus import ODD_ROWS, assert_keeps_clashing_columns, documents, prose, table, words_of
+from tests.stopping import Stop, stopped_before_publishing
 
 FOOTER = "\nAll rights reserved since {}"
 
@@ -64,3 +66,17 @@ def test_each_stage_takes_odd_rows(spark, tmp_path, odd_documents, name, gone):
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
+
+
+def test_a_stopped_build_resumes_at_the_unfinished_stage(spark, tmp_path, output):
+    data = data_folder(spark, tmp_path, [(n, prose(n % 5, 20 if n == 6 else 200), "a") for n in range(7)])
+    with stopped_before_publishing("source_mixing/v00001"), pytest.raises(Stop):
+        corpus_pipeline.build_training_set(spark, data, output)
+    sequences = corpus_pipeline.build_training_set(spark, data, output)
+    assert {doc_id for row in sequences.collect() for doc_id in row.doc_ids} == set(range(5))
+    assert corpus_pipeline.build_training_set(spark, data, output).inputFiles() == sequences.inputFiles()
+
+    warehouse = Warehouse(spark, output)
+    for name, rows_in, rows_out in (("quality_rules", 7, 6), ("line_dedup", 6, 6), ("near_dedup", 6, 5)):
+        assert warehouse.versions(Layer.PROCESSED, name).current().folder.name == "v00001"
+        assert warehouse.read_document(Layer.REPORTS, name) == {"rows_in": rows_in, "rows_out": rows_out}
