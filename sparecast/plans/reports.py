@@ -31,7 +31,7 @@ def report_demand_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """Lay the current reports' counts over the stored monthly table, adding new months and revising old ones.
 
     The table is built from the export when that has changed. Only quarters with reported months
-    are rewritten.
+    are rewritten, and if the report files are those that were applied last, they are not even read.
     """
     monthly = monthly_totals(read_table(spark, data_dir, "demand_detail"))
     exported = monthly.withColumn("origin", F.lit(report_counts.FROM_DETAIL))
@@ -41,8 +41,10 @@ def report_demand_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     export = f"export {input_fingerprint(spark, data_dir, 'demand_detail')}"
     if export not in table.applied():
         table.replace(exported, export)
-    reported = report_counts.reported_counts(report_months(spark, data_dir))
-    table.merge(reported, report_counts.overlay_counts, "reports", table.applied().get("reports", 0) + 1)
+    delivery, applied = f"reports {input_fingerprint(spark, data_dir, 'market_reports')}", table.applied()
+    if applied.get(delivery) != (latest := max(applied.values())):
+        reported = report_counts.reported_counts(report_months(spark, data_dir))
+        table.merge(reported, report_counts.overlay_counts, delivery, latest + 1)
     return table.read()
 
 

@@ -216,6 +216,17 @@ def test_the_report_upsert_can_be_stopped_and_repeated(spark, awkward_data, outp
         assert_matches_definition(upserted, awkward_data, "report_demand_upsert")
 
 
+def test_the_report_upsert_writes_only_when_the_reports_have_changed(spark, tmp_path, output):
+    versions = Warehouse(spark, output).versions(Layer.PROCESSED, "monthly_demand_with_reports")
+    data = write_tables(tmp_path, demand_detail=TABLES["demand_detail"], market_reports=[])
+    for arrived, expected in ((None, "v00002"), (None, "v00002"), (TABLES["market_reports"], "v00003")):
+        if arrived:
+            write_tables(tmp_path, market_reports=arrived)
+        upserted = reports.report_demand_upsert(spark, data, output)
+        assert versions.current().folder.name == expected
+    assert_matches_definition(upserted, data, "report_demand_upsert")
+
+
 def test_ingesting_reports_twice_stores_each_row_once(spark, awkward_data, output):
     for _ in range(2):
         reports.report_ingest(spark, awkward_data, output)
