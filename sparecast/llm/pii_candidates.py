@@ -56,7 +56,9 @@ OTHER_CUES = r"order|invoice|isbn|serial|version|build|ticket|\bref|total|part n
 CUE_PATTERN = re.compile("|".join(f"(?P<{name}>{cue})" for name, cue in {**CUES, "other": OTHER_CUES}.items()))
 CONTEXT_CHARACTERS = 32
 COUNTED_MARKS = " -./(:@+["
-N_FEATURES = len(KINDS) + len(COUNTED_MARKS) + 18
+# A number that follows within one mark. Reversed text has the one before in the same form.
+NEIGHBOUR = re.compile(r"(?P<mark>[ ./-]?)(?P<number>[(+)]?[0-9][0-9()+./:-]*)")
+N_FEATURES = len(KINDS) + len(COUNTED_MARKS) + 23
 
 
 class Candidate(NamedTuple):
@@ -162,19 +164,28 @@ def _format(kind: str, value: str) -> tuple[float, ...]:
         value.lstrip("(").startswith("0"),
         value.startswith(("3", "4", "5", "6")),
         sum(mark in value for mark in " -./"),
+        value.rstrip(string.digits).endswith(" "),
     )
 
 
 def _context(text: str, kind: str, start: int, end: int) -> tuple[float, ...]:
-    before, after = text[max(0, start - CONTEXT_CHARACTERS) : start].lower(), text[end : end + 2]
+    before, after = text[max(0, start - CONTEXT_CHARACTERS) : start].lower(), text[end : end + CONTEXT_CHARACTERS]
     *_, cue = None, *CUE_PATTERN.finditer(before)
     announced = cue and cue.lastgroup
     return (
         before[-1:].isalnum(),
         after[:1].isalnum(),
         bool(DIGITS.search(before[-3:])),
-        bool(DIGITS.search(after)),
+        bool(DIGITS.search(after[:2])),
+        *_neighbour(before[::-1]),
+        *_neighbour(after),
         announced == kind,
         announced == "other",
         announced not in (None, kind, "other"),
     )
+
+
+def _neighbour(outwards: str) -> tuple[bool, int]:
+    """Whether a number runs on from the candidate without a space, and the length of the number next to it."""
+    found = NEIGHBOUR.match(outwards)
+    return (found["mark"] != " ", len(found["number"])) if found else (False, 0)

@@ -56,6 +56,9 @@ DECOY_FORMATS = (
     "19## 19## 20## 20##",
 )
 DECOY_ANNOUNCEMENTS = ("Order ", "invoice no. ", "ISBN ", "serial: ", "version ", "ref ", "total ", "P/N ", "id=")
+# What stands between two values of one record.
+FIELD_SEPARATORS = (" ", " ", " ", " ", ", ", "\t", "\n", " | ")
+PAIR_SHARE = 0.3
 
 
 class Example(NamedTuple):
@@ -68,16 +71,21 @@ class Example(NamedTuple):
 
 
 def invent_examples(passages: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """Set one value between the words of each passage in turn; about half are personal data."""
+    """Set a value between the words of each passage in turn; about half are personal data.
+
+    Some come in pairs, as in a record or a log line, where a strict pattern would run on from one into the next.
+    """
     chance, examples = random.Random(seed), []
     for number in range(count):
         words = passages[number % len(passages)].split(" ") if passages else []
         cut = chance.randint(0, len(words))
-        kind, announcement, value = _personal(chance) if chance.random() < 0.5 else _decoy(chance)
-        before = " ".join([*words[:cut], announcement])
+        text, values = " ".join([*words[:cut], ""]), []
+        for separator in ("", chance.choice(FIELD_SEPARATORS)) if chance.random() < PAIR_SHARE else ("",):
+            kind, announcement, value = _personal(chance) if chance.random() < 0.5 else _decoy(chance)
+            text += separator + announcement + value
+            values.append(Candidate(kind, len(text) - len(value), len(text)))
         after = " ".join([chance.choice(("", "", "", ".", ",")), *words[cut:]])
-        start, end = len(before), len(before) + len(value)
-        examples.append(Example(before + value + after, start, end, (Candidate(kind, start, end),) if kind else ()))
+        examples.append(Example(text + after, values[0].start, len(text), tuple(each for each in values if each.kind)))
     return examples
 
 

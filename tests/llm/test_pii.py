@@ -78,6 +78,8 @@ def test_held_out_values_are_found_and_probabilities_are_calibrated(model):
     [
         ("mail jo.ann [at] example [dot] org today", ["email jo.ann [at] example [dot] org"]),
         ("reach us on (212) 555-0147, thanks", ["phone (212) 555-0147"]),
+        ("seen +1 (212) 555-0147 203.0.113.77 today", ["phone +1 (212) 555-0147", "ip 203.0.113.77"]),
+        ("row 2024-03-15 212-555-0147 219-09-9999 ok", ["phone 212-555-0147", "ssn 219-09-9999"]),
         ("Phone: 2125550147", ["phone 2125550147"]),
         ("Order 2125550147", []),
         ("pay to DE89 3704 0044 0532 0130 00 soon", ["iban DE89 3704 0044 0532 0130 00"]),
