@@ -2,7 +2,8 @@
 
 A user name, a short password or a host name means little alone. It is reported only if a complementary part
 lies within reach in the same scope: a secret for an identifier or an endpoint, and one of those for a secret.
-A scope ends at a blank line, a ``[section]`` heading or a ``---`` rule. Base spans are reported even alone.
+A scope ends at a blank line, a ``[section]`` heading or a ``---`` rule. Base spans are reported even alone,
+and so are secrets that say what they are: private keys, and tokens with their issuer's prefix.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ class Part(NamedTuple):
 
 
 class Finder(NamedTuple):
-    """A pattern for one kind of part. A weak part is the group ``value``; a base span is the whole match."""
+    """A pattern for one kind of part. A base span is the whole match; any other part is the group ``value``."""
 
     kind: str
     role: str
@@ -64,8 +65,17 @@ def _looks_random(value: str) -> bool:
 
 ASSIGNED = r"""["']? *[:=] *["']?"""
 KEY_START = r"(?:\b|_)"
+BASE64_RUN = re.compile(r"[A-Za-z0-9+/=]{16,}")
+# An armoured key goes up to its closing line or, where the text was cut, to its last encoded line.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    rf"(?:[^-]*(?:-[^-]+)*-----END [A-Z ]{{1,40}}-----|(?:\s+{BASE64_RUN.pattern})+)"
+)
+# The published prefixes of access tokens of GitHub, GitLab, Slack, Stripe and Google.
+TOKEN_PREFIXES = r"gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza"
+SIGNED_WEB_TOKEN = r"eyJ[\w-]{8,1000}\.eyJ[\w-]{8,}\.[\w-]{16,}"
 
-# The formats of the parts. Where weak ones overlap, the earlier in this list wins.
+# The formats of the parts. Where those that are not base spans overlap, the earlier in this list wins.
 FINDERS = (
     Finder(
         "assign",
@@ -76,6 +86,14 @@ FINDERS = (
     ),
     Finder("access", IDENTIFIER, True, r"(?P<value>AKIA[A-Z0-9]{16,})"),
     Finder("hex", SECRET, True, r"(?P<value>[0-9a-f]{24,})"),
+    Finder("private_key", SECRET, False, rf"(?P<value>{PRIVATE_KEY})", lambda value: bool(BASE64_RUN.search(value))),
+    Finder(
+        "token",
+        SECRET,
+        False,
+        rf"\b(?P<value>(?:{TOKEN_PREFIXES})[\w-]{{20,}}|{SIGNED_WEB_TOKEN})",
+        lambda value: len(set(value[-16:])) > 4,
+    ),
     Finder("identifier", IDENTIFIER, False, r"://(?P<value>[^\s:/@]{1,128}):[^\s/@]{1,256}@"),
     Finder("password", SECRET, False, r"://[^\s:/@]{0,128}:(?P<value>[^\s/@]{1,256})@", _is_real),
     Finder("endpoint", ENDPOINT, False, r"://(?:[^\s/@]{1,385}@)?(?P<value>[\w.-]*\w(?::[0-9]+)?(?:/[\w./~%+-]*)?)"),
@@ -107,6 +125,7 @@ FINDERS = (
 )
 KINDS = tuple(dict.fromkeys(finder.kind for finder in FINDERS))
 BASE_KINDS = tuple(finder.kind for finder in FINDERS if finder.base)
+STRONG_KINDS = (*BASE_KINDS, "private_key", "token")
 
 
 def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
@@ -154,12 +173,12 @@ def _link(text: str, found: Sequence[Part], reach: int) -> list[Part]:
     return [
         part._replace(credential=parts[first[number]].start) if number in first else part
         for number, part in enumerate(parts)
-        if part.base or number in first
+        if part.kind in STRONG_KINDS or number in first
     ]
 
 
 def _without_overlaps(text: str, parts: Sequence[Part]) -> Iterator[Part]:
-    """All base spans, and each weak part that covers more than they do and overlaps no earlier weak part."""
+    """All base spans, and each other part that covers more than they do and overlaps no earlier such part."""
     in_base, taken = coverage(text, (part for part in parts if part.base)), bytearray(len(text))
     for part in parts:
         if part.base:

@@ -72,6 +72,30 @@ def test_weak_parts_need_a_complement_in_their_scope(text, expected):
     assert reported(text) == expected
 
 
+# Assembled from the made-up key above, in the outward form of the real things.
+ARMOURED = "-----BEGIN {0} KEY-----\n{1}\n-----END {0} KEY-----"
+KEY_BLOCK = ARMOURED.format("RSA PRIVATE", f"Proc-Type: 4,ENCRYPTED\n\n{SECRET_KEY}\nQQ==")
+CUT_KEY_BLOCK = ARMOURED.format("PRIVATE", SECRET_KEY).rsplit("\n", 1)[0]
+TOKEN_BODY = SECRET_KEY.replace("/", "")
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        (f"see\n{KEY_BLOCK}\nthanks", [f"private_key {KEY_BLOCK}"]),
+        (f"{CUT_KEY_BLOCK}\nand so on\n{KEY_BLOCK}", [f"private_key {CUT_KEY_BLOCK}", f"private_key {KEY_BLOCK}"]),
+        (ARMOURED.format("PUBLIC", SECRET_KEY), []),
+        (ARMOURED.format("PRIVATE", "(your key here)"), []),
+        (f"use ghp_{TOKEN_BODY}.", [f"token ghp_{TOKEN_BODY}"]),
+        (f"Bearer eyJmadeUp00.eyJmadeUp11.{TOKEN_BODY}", [f"token eyJmadeUp00.eyJmadeUp11.{TOKEN_BODY}"]),
+        (f"user=ana ghp_{TOKEN_BODY}", ["identifier ana", f"token ghp_{TOKEN_BODY}"]),
+        ("ghp_" + "x" * 36, []),
+    ],
+)
+def test_secrets_that_say_what_they_are_need_no_complement(text, expected):
+    assert reported(text) == expected
+
+
 def test_parts_link_up_to_the_reach_and_no_further():
     assert reported("user=ana pwd=k9!x", reach=5) == ["identifier ana", "password k9!x"]
     assert reported("user=ana pwd=k9!x", reach=4) == []
