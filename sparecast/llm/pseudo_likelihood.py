@@ -41,7 +41,7 @@ class LanguageModelSettings:
     has one shard per ``shard_words`` words, so the model depends on the data and the seed but not on the cluster.
 
     A word that makes up more than one in ``common_words`` of the corpus is common. Tasks hold the counts of those, so
-    fewer than that many; all others are joined, and none of them can be a hot key. Scores are the same either way.
+    fewer than that many, which keeps the corpus's hot keys out of the join. Scores are the same either way.
     """
 
     vocabulary_size: int = 4096
