@@ -3,7 +3,7 @@
 Each source's documents are laid end to end and cut into numbered blocks. Every output shard draws from a
 multinomial how many of its slots each source fills. A source's n-th slot takes the block that a
 pseudorandom permutation puts at place n, and the blocks are joined to the slots by that index. Only
-sizes and positions are shuffled until ``mixed_documents`` fetches the texts.
+sizes and positions are shuffled until ``mixed_blocks`` or ``mixed_documents`` fetches the texts.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ LANES = 2048
 # One task draws this many consecutive shards, a series, from an even share of every source's blocks.
 SHARDS_PER_SERIES = 64
 FEISTEL_PASSES = 6
+IDENTITY = ["doc_id", "source_key", "digest"]
 SLOTS = "shard long, slot long, source_key string, epoch long, block long, room long"
 
 
@@ -98,29 +99,42 @@ def plan_mixture(documents: DataFrame, weights: DataFrame, settings: MixSettings
     return Mixture(ledger, cut.where(F.col("n_words") > 0).drop("room", "source_size", "target"))
 
 
+def mixed_blocks(documents: DataFrame, mixture: Mixture) -> DataFrame:
+    """The mix as blocks: one row per ``slot`` of a ``shard``, with its ``source`` and the passages that fill it.
+
+    Those are listed in order by ``doc_ids``, ``lengths`` in words and ``texts``. Only the block that ends an epoch or
+    reaches a source's target may be short. A shard lies in one partition, in the order of its slots, ready to be
+    written. Texts without words are in no block, other columns are ignored, and no rows give no rows.
+    """
+    passages = _cut_texts(documents.select("doc_id", "source", "text"), mixture, _stretches(mixture))
+    length = (F.col("cut.end_word") - F.col("cut.first_word")).alias("length")
+    placed = passages.select(
+        "cut.shard", "cut.slot", "row.source", F.struct("cut.offset", "row.doc_id", length, "text").alias("passage")
+    )
+    slots = placed.repartition("shard").groupBy("shard", "slot", "source")
+    blocks = slots.agg(F.sort_array(F.collect_list("passage")).alias("passages"))
+    return blocks.sortWithinPartitions("shard", "slot").selectExpr(
+        "shard", "slot", "source", "passages.doc_id AS doc_ids", "passages.length AS lengths", "passages.text AS texts"
+    )
+
+
 def mixed_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix as documents: one row per epoch and unbroken passage taken, with the other columns of its document.
 
-    A document taken whole keeps its text exactly. One taken twice appears twice, under the same id.
+    A document taken whole keeps its text exactly. One taken twice appears twice, under the same id. Each partition
+    holds a random share of the documents, in the order of the slots where they begin. So its sources alternate as
+    drawn and the repeats of a document lie apart, although the texts are shuffled only once.
     """
-    identity = ["doc_id", "source_key", "digest"]
-    stretches = mixture.placements.groupBy(*identity, "position", "epoch").agg(
-        F.collect_list("first_word").alias("firsts"),
-        F.collect_list(F.col("first_word") + F.col("n_words")).alias("ends"),
-    )
-    # Where one stretch ends and the next begins, the passage goes on.
-    firsts = F.sort_array(F.array_except("firsts", "ends")).alias("first_word")
-    ends = F.sort_array(F.array_except("ends", "firsts")).alias("end_word")
-    passages = stretches.select(F.struct(*identity).alias("key"), F.inline(F.arrays_zip(firsts, ends)))
 
-    others = F.struct("*").withField("text", F.lit("")).alias("row")
-    rows = documents.select(F.struct(*_identity()).alias("key"), others, "text")
-    if not mixture.ledger.groupBy(*identity).count().where(F.col("count") > 1).isEmpty():
-        # Each repeat has passages of its own, and needs to meet the text only once.
-        rows = rows.dropDuplicates(["key"])
-    wanted = rows.join(passages.hint("shuffle_hash"), "key").select("text", "row", "first_word", "end_word")
-    excerpts = wanted.mapInArrow(_excerpts, wanted.schema)
-    return excerpts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    def unjoined(edge: str, step: int, facing: str) -> Column:
+        return F.filter("cuts", lambda cut, place: ~cut[edge].eqNullSafe(F.get("cuts", place + step)[facing]))
+
+    # Where one stretch ends and the next begins, the passage goes on.
+    opening, closing = unjoined("first_word", -1, "end_word"), unjoined("end_word", 1, "first_word")
+    joined = F.zip_with(opening, closing, lambda first, last: first.withField("end_word", last["end_word"]))
+    passages = _cut_texts(documents, mixture, _stretches(mixture).withColumn("cuts", joined))
+    ordered = passages.sortWithinPartitions("cut.shard", "cut.slot", "cut.offset")
+    return ordered.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def permute(places: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -256,12 +270,33 @@ def _draw_sources(quotas: np.ndarray, shard_blocks: int, random: np.random.Gener
     return np.concatenate(shards)
 
 
+def _stretches(mixture: Mixture) -> DataFrame:
+    """Per input row and epoch, its ``key`` and its ``cuts``: each stretch of words, in order, and its place."""
+    end_word = (F.col("first_word") + F.col("n_words")).alias("end_word")
+    cuts = F.sort_array(F.collect_list(F.struct("first_word", end_word, "shard", "slot", "offset")))
+    grouped = mixture.placements.groupBy(*IDENTITY, "position", "epoch").agg(cuts.alias("cuts"))
+    return grouped.select(F.struct(*IDENTITY).alias("key"), "cuts")
+
+
+def _cut_texts(documents: DataFrame, mixture: Mixture, wanted: DataFrame) -> DataFrame:
+    """One row per wanted ``cut``, with its ``text`` and the other columns of its document as ``row``."""
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = documents.select(F.struct(*_identity()).alias("key"), others, "text")
+    if not mixture.ledger.groupBy(*IDENTITY).count().where(F.col("count") > 1).isEmpty():
+        # Each repeat has cuts of its own, and needs to meet the text only once.
+        rows = rows.dropDuplicates(["key"])
+    whole = rows.join(wanted.hint("shuffle_hash"), "key").select("text", "row", "cuts")
+    return whole.mapInArrow(_excerpts, whole.select("text", "row", F.explode("cuts").alias("cut")).schema)
+
+
 def _excerpts(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Cut each text down to its words from ``first_word`` to before ``end_word``."""
+    """The words of each cut, from ``first_word`` to before ``end_word``. A text is split once for all its cuts."""
     for chunk in text_chunks(batches):
-        words = Words(chunk["text"])
-        first, end = chunk["first_word"].to_numpy(), chunk["end_word"].to_numpy()
-        starts = np.where(first == 0, words.byte_bounds[:-1], words.starts[words.bounds[:-1] + first])
-        stops = np.where(end == words.counts, words.byte_bounds[1:] - 1, words.ends[words.bounds[:-1] + end - 1])
-        texts = [words.data[start:stop].tobytes() for start, stop in zip(starts.tolist(), stops.tolist())]
-        yield chunk.set_column(0, chunk.field(0), pa.array(texts, pa.binary()).cast(chunk["text"].type, safe=False))
+        words, cuts = Words(chunk["text"]), chunk["cuts"].flatten()
+        owners = owners_of(chunk["cuts"].value_lengths().to_numpy())
+        first, end = (words.bounds[owners] + cuts.field(edge).to_numpy() for edge in ("first_word", "end_word"))
+        starts = np.where(first == words.bounds[owners], words.byte_bounds[owners], words.starts[first])
+        stops = np.where(end == words.bounds[owners + 1], words.byte_bounds[owners + 1] - 1, words.ends[end - 1])
+        excerpts = [words.data[start:stop].tobytes() for start, stop in zip(starts.tolist(), stops.tolist())]
+        texts = pa.array(excerpts, pa.binary()).cast(chunk["text"].type, safe=False)
+        yield pa.record_batch({"text": texts, "row": chunk["row"].take(owners), "cut": cuts})

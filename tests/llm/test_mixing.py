@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import cycle
+from itertools import cycle, groupby, pairwise
 
 import numpy as np
 import pytest
 
-from sparecast.llm.mixing import MixSettings, mixed_documents, permute, plan_mixture
+from sparecast.llm.mixing import MixSettings, mixed_blocks, mixed_documents, permute, plan_mixture
 from sparecast.llm.queries import source_mix, weighted_mixture
 from tests.llm.corpus import ODD_ROWS, assert_keeps_clashing_columns, documents, table, words_of
 
@@ -27,6 +27,11 @@ def plain_targets(sizes):
     return targets | {source: float(left * weight / sum(weights.values())) for source, weight in weights.items()}
 
 
+def by_partition(frame):
+    rows = frame.selectExpr("*", "spark_partition_id() AS partition").collect()
+    return [list(group) for _, group in groupby(rows, lambda row: row.partition)]
+
+
 def assert_meets_targets(rows):
     sizes, taken = Counter(), Counter()
     for row in rows:
@@ -53,7 +58,10 @@ def test_odd_rows_are_mixed_like_any_others(odd_documents, no_documents):
     words = Counter(row.doc_id for row in mixed.collect() for _ in words_of(row.text))
     assert words == Counter(row.doc_id for row in usage for _ in range(row.taken))
     assert_keeps_clashing_columns(mixed, odd_documents)
+    blocks = mixed_blocks(odd_documents, mixture).collect()
+    assert Counter(n for row in blocks for n, text in zip(row.doc_ids, row.texts) for _ in words_of(text)) == words
     nothing = weighted_mixture(no_documents)
+    assert mixed_blocks(no_documents, nothing).collect() == []
     assert nothing.usage().collect() == mixed_documents(no_documents, nothing).collect() == []
 
 
@@ -83,6 +91,31 @@ def test_shards_hold_full_blocks_in_multinomial_shares_and_texts_follow_the_plan
     assert repeats == {("big", 1), ("small", 1), ("small", 2)}
 
 
+def test_blocks_and_documents_come_in_the_order_drawn(spark, like_a_cluster):
+    texts = [" ".join(f"{n}.{place}" for place in range(1 + n % 9 if n else 900)) for n in range(600)]
+    corpus = documents(spark, [(n, text, "early" if n < 400 else "late") for n, text in enumerate(texts)])
+    weights = table(spark, [("early", 1.0), ("late", 1.0)], WEIGHTS)
+    mixture = plan_mixture(corpus, weights, MixSettings(block_words=8, shard_blocks=5))
+    planned = defaultdict(list)
+    for row in mixture.placements.orderBy("shard", "slot", "offset").collect():
+        planned[row.shard, row.slot] += [f"{row.doc_id}.{row.first_word + step}" for step in range(row.n_words)]
+
+    partitions = by_partition(mixed_blocks(corpus, mixture))
+    blocks = [row for rows in partitions for row in rows]
+    assert sorted((row[:2], " ".join(row.texts).split()) for row in blocks) == list(planned.items())
+    assert all(row.lengths == [len(text.split()) for text in row.texts] for row in blocks)
+    assert all(earlier[:2] < later[:2] for rows in partitions for earlier, later in pairwise(rows))
+    assert sum(len({row.shard for row in rows}) for rows in partitions) == len({row.shard for row in blocks})
+
+    partitions = by_partition(mixed_documents(corpus, mixture))
+    for rows in partitions:
+        still_to_come = (word for words in planned.values() for word in words)
+        assert all(row.text.split()[0] in still_to_come for row in rows)
+    short = [row.doc_id for rows in partitions for row in rows if row.doc_id]
+    n_repeats, n_adjacent = len(short) - len(set(short)), sum(one == other for one, other in pairwise(short))
+    assert n_repeats > 200 and n_adjacent < n_repeats / 10
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
 def test_each_key_selects_its_own_permutation(size):
     first, second = (permute(np.arange(size), np.full(size, size), np.full(size, key)).tolist() for key in (1, 2**40))
