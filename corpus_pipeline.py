@@ -10,6 +10,8 @@ repeated rows is told by each stage and by the operator that it calls; no rows g
 from __future__ import annotations
 
 import argparse
+import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from sparecast.llm.mixing import mixed_documents
 from sparecast.llm.near_duplicates import drop_near_duplicates
 from sparecast.llm.packing import assemble_sequences
 from sparecast.llm.quality import filter_quality, train_quality_model
-from sparecast.llm.queries import pack_with_checksums, read_corpus_table, text_length, weighted_mixture
+from sparecast.llm.queries import pack_with_checksums, read_corpus_table, text_length, tokenizer_file, weighted_mixture
 from sparecast.session import build_session
 from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import input_fingerprint
@@ -78,11 +80,13 @@ def build_training_set(spark: SparkSession, data_dir: str, output_dir: str) -> D
     """Keep each stage's result and row counts in ``output_dir``, then store and return the assembled sequences.
 
     Stages that have finished for the same ``documents`` and ``labels`` are not repeated, so a stopped run resumes.
-    For another tokenizer, take another folder.
+    If the tokenizer has changed, only the packing is done again.
     """
-    warehouse = Warehouse(spark, output_dir, input_fingerprint(spark, data_dir, "documents", "labels"))
+    tables = input_fingerprint(spark, data_dir, "documents", "labels")
+    tokenizer = hashlib.sha256(Path(tokenizer_file()).read_bytes()).hexdigest()
     docs, resuming = read_corpus_table(spark, data_dir, "documents"), True
     for name, stage in STAGES:
+        warehouse = Warehouse(spark, output_dir, f"{tables} {tokenizer}" if stage is pack_sequences else tables)
         resuming = resuming and warehouse.is_finished(Layer.PROCESSED, name)
         if not resuming:
             with warehouse.draft(Layer.PROCESSED, name, stage(spark, docs, data_dir)) as result:

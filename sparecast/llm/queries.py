@@ -93,8 +93,13 @@ def weighted_mixture(documents: DataFrame) -> Mixture:
     return plan_mixture(documents, cyclic_weights(documents, SOURCE_WEIGHTS))
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The path of ``TOKENIZER``. Its folder defaults to ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def pack_with_checksums(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces with the CRC-32 of their ids. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
-    pieces = pack_documents(documents, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
+    """The packed pieces with the CRC-32 of their ids."""
+    pieces = pack_documents(documents, tokenizer_file(tokenizer_dir))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "token_ids")

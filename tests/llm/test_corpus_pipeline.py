@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sparecast.llm.queries import TOKENIZER
 from sparecast.sources.scratch import materialize
 from sparecast.sources.warehouse import Layer, Warehouse
 from tests.llm.corpus import ODD_ROWS, assert_keeps_clashing_columns, documents, prose, table, words_of
@@ -68,7 +71,7 @@ def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
 
 
-def test_a_stopped_build_resumes_at_the_unfinished_stage(spark, tmp_path, output):
+def test_a_build_repeats_only_unfinished_or_outdated_stages(spark, tmp_path, output, monkeypatch):
     data = data_folder(spark, tmp_path, [(n, prose(n % 5, 20 if n == 6 else 200), "a") for n in range(7)])
     with stopped_before_publishing("source_mixing/v00001"), pytest.raises(Stop):
         corpus_pipeline.build_training_set(spark, data, output)
@@ -76,6 +79,11 @@ def test_a_stopped_build_resumes_at_the_unfinished_stage(spark, tmp_path, output
     assert {doc_id for row in sequences.collect() for doc_id in row.doc_ids} == set(range(5))
     assert corpus_pipeline.build_training_set(spark, data, output).inputFiles() == sequences.inputFiles()
 
+    (tmp_path / TOKENIZER).symlink_to(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    repacked = corpus_pipeline.build_training_set(spark, data, output)
+    assert {row.token_ids for row in repacked.collect()} != {row.token_ids for row in sequences.collect()}
+
     warehouse = Warehouse(spark, output)
     for name, rows_in, rows_out in (("quality_rules", 7, 6), ("line_dedup", 6, 6), ("near_dedup", 6, 5)):
         assert warehouse.versions(Layer.PROCESSED, name).current().folder.name == "v00001"
