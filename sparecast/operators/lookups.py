@@ -18,14 +18,14 @@ def lookup(
     """Join ``table`` to ``frame`` (left or inner) without sending all rows of one key to one task.
 
     The table is broadcast if it is small; it is counted unless the caller knows ``table_rows``.
-    Otherwise it is repeated for every salt, and each row picks its salt by a hash of its own values,
-    which gives the same salt again if its task is retried.
+    Otherwise it is repeated for every salt, and each row picks its salt by a hash of its own values and
+    of its partition's number. That spreads even equal rows, and gives the same salt again if a task is retried.
     """
     if table_rows is None:
         table_rows = table.count()
     if table_rows <= BROADCAST_ROWS:
         return frame.join(F.broadcast(table), list(keys), how)
-    salted = frame.withColumn("_salt", F.pmod(F.hash(*frame.columns), F.lit(SALTS)))
+    salted = frame.withColumn("_salt", F.pmod(F.hash(*frame.columns, F.spark_partition_id()), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # The hint stops the planner from broadcasting the copies on the strength of the table's own size.
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
