@@ -16,6 +16,8 @@ Order = Sequence[Column | str]
 # Takes the previous and the current row, as structs, and gives numbers to add up by name.
 PairMeasures = Callable[[Column, Column], Mapping[str, Column]]
 
+POSITIONS_PER_BLOCK = 4096
+
 
 def top_rows(frame: DataFrame, order: Order, size: int, rank: str) -> DataFrame:
     """The first rows of the whole frame, numbered from 1. Only ``size`` rows ever reach the window."""
@@ -60,6 +62,23 @@ def number_across_blocks(blocks: DataFrame, name: str, keys: Sequence[str], star
     return positioned.drop("_block", "_serial", "_shift")
 
 
+def with_total_before(frame: DataFrame, keys: Sequence[str], position: str, amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over a group's earlier rows, which ``position`` numbers without repeats.
+
+    Sums run within blocks of positions and then over the blocks' totals, so no window holds the rows of a group.
+    The frame is read twice, and keys must not be null.
+    """
+
+    def earlier(partition: Sequence[str], order: str) -> Column:
+        rows = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(amount).over(rows), F.lit(0))
+
+    place, blocks = [*keys, "_block"], frame.withColumn("_block", F.expr(f"{position} div {POSITIONS_PER_BLOCK}"))
+    totals = blocks.groupBy(*place).agg(F.sum(amount).alias(amount))
+    shifted = blocks.join(totals.select(*place, earlier(keys, "_block").alias("_shift")), place)
+    return shifted.withColumn(name, F.col("_shift") + earlier(place, position)).drop("_block", "_shift")
+
+
 def neighbour_totals(
     frame: DataFrame, keys: Sequence[str], series: str, step: str, columns: Sequence[str], measures: PairMeasures
 ) -> DataFrame:

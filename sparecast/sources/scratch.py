@@ -54,6 +54,27 @@ def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class LatestTable:
+    """The state of an iteration: like ``materialize``, but each table is removed once the next one is stored."""
+
+    def __init__(self) -> None:
+        self._folder: Location | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        folder = new_folder(frame.sparkSession, "scratch")
+        stored = _store(frame, folder)
+        folder.remove_at_exit()
+        self.close()
+        self._folder = folder
+        return stored
+
+    def close(self) -> None:
+        """Remove the last table now rather than when the application ends."""
+        if self._folder:
+            self._folder.remove()
+        self._folder = None
+
+
 def _store(frame: DataFrame, folder: Location, by: Sequence[str] = ()) -> DataFrame:
     frame.write.partitionBy(*by).parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)

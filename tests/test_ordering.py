@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from sparecast.operators.ordering import neighbour_totals, top_per_group, top_rows, with_position
+from sparecast.operators.ordering import neighbour_totals, top_per_group, top_rows, with_position, with_total_before
 from tests.plans import physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -61,3 +61,9 @@ def test_top_rows_are_numbered_in_order(rows):
 def test_a_short_group_gives_all_its_rows(rows):
     expected = [(*row, rank) for group in sorted(set(GROUPS)) for rank, row in enumerate(members(group)[:2], 1)]
     assert sorted(top_per_group(rows, ["name"], ["place"], 2, "rank").collect()) == expected
+
+
+def test_running_totals_carry_over_from_block_to_block(spark):
+    rows = spark.range(60).selectExpr("id % 2 AS key", "id * 1000 AS position", "id AS amount")
+    found = with_total_before(rows, ["key"], "position", "amount", "before").select("amount", "before").collect()
+    assert sorted(found) == [(n, sum(range(n % 2, n, 2))) for n in range(60)]

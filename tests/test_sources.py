@@ -21,7 +21,7 @@ from sparecast.sources import append_table
 from sparecast.sources.filesystem import Location
 from sparecast.sources.merge_table import MergeTable
 from sparecast.sources.schemas import SCHEMAS
-from sparecast.sources.scratch import materialize, shared_root, temporary_table
+from sparecast.sources.scratch import LatestTable, materialize, shared_root, temporary_table
 from sparecast.sources.tables import input_fingerprint, read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 from tests.tables import arrow_table, frame, write_tables
@@ -211,3 +211,13 @@ def test_the_current_version_is_found_without_listing_or_needing_the_older_ones(
     assert versions.current() is None
     versions.publish(folders[18], {})
     assert (versions.current().folder.name, versions.next_folder().name) == ("v00019", "v00022")
+
+
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    latest = LatestTable()
+    first = latest.store(spark.range(3))
+    second = latest.store(first.selectExpr("id + 1 AS id"))
+    files = [Location(spark, table.inputFiles()[0]) for table in (first, second)]
+    assert [file.exists() for file in files] == [False, True] and sorted(second.collect()) == [(1,), (2,), (3,)]
+    latest.close()
+    assert not files[1].exists()
