@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.llm.tasks import Batches, Columns, map_batches
-from sparecast.sources.scratch import materialize
+from sparecast.sources.scratch import LatestTable
 
 LINKS = "node long, root long"
 
@@ -30,15 +30,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For every ``node`` or ``root`` linked with another, a row with the smallest id it can reach as its ``root``.
 
     Each pass moves every link on to its root's smallest known root, brings the links of a node together,
-    and contracts each batch by union-find. Paths halve with every pass. Links are never gathered by
-    their root, so a component may be of any size.
+    and contracts each batch by union-find. Paths halve with every pass. Both sides of the join by root are
+    stored tables, as is the result. That leaves Spark free to split a crowded key, so a component may be of any size.
     """
     links = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
     links = links.where(F.col("node") != F.col("root"))
+    latest_links, latest_roots = LatestTable(), LatestTable()
     while True:
-        links = materialize(links)
-        ends = links.select(F.explode(F.array("node", "root")).alias("node"), "root")
-        known = ends.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("highest"))
+        links = latest_links.store(links)
+        ends = links.select(F.explode(F.array("node", "root")).alias("node"), "root").groupBy("node")
+        known = latest_roots.store(ends.agg(F.min("root").alias("root"), F.max("root").alias("highest")))
         if known.where(F.col("root") != F.col("highest")).isEmpty():
             return known.select("node", "root")
         onward = known.select(F.col("node").alias("root"), F.col("root").alias("next"))
