@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.llm import credentials, pii_candidates
+from sparecast.llm.lexical_search import rank_documents
 from sparecast.llm.line_templates import drop_recurring_lines
 from sparecast.llm.mixing import Mixture, cyclic_weights, plan_mixture
 from sparecast.llm.near_duplicates import NearDuplicateSettings, group_near_duplicates
@@ -16,6 +17,7 @@ from sparecast.llm.perspectives import rotate_perspectives
 from sparecast.llm.pii import find_personal_data, train_pii_model
 from sparecast.llm.pseudo_likelihood import score_against_corpus
 from sparecast.llm.quality import assess_quality, train_quality_model
+from sparecast.llm.simhash import group_by_simhash
 from sparecast.llm.spans import summarise_spans
 from sparecast.llm.threshold_search import quantize, top_inner_products
 
@@ -79,6 +81,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(documents, train_quality_model(documents, read_corpus_table(spark, data_dir, "labels")))
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and its group of documents whose fingerprints nearly agree."""
+    groups = group_by_simhash(read_corpus_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` documents that match each benchmark item best by BM25: the first to check for leaked test items."""
+    items = read_corpus_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    ranked = rank_documents(items, read_corpus_table(spark, data_dir, "documents"), k)
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

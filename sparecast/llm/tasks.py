@@ -13,7 +13,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +42,16 @@ def map_groups(frame: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
     return frame.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_pydict(work(group), layout), schema)
 
 
+def map_values(spark: SparkSession, function: Callable[..., Any], kind: str, *arguments: Column | str) -> Column:
+    """The column of type ``kind`` that ``function`` gives for each row's arguments. Other columns stay in the JVM."""
+    layout = result_layout(spark, f"value {kind}")[0].type
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), layout)
+
+    return F.arrow_udf(apply, kind)(*arguments)
+
+
 def describe_texts(documents: DataFrame, describe: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """One row per input row: its ``doc_id`` and the columns that ``describe`` computes from the texts."""
 
@@ -82,6 +92,19 @@ def text_chunks(batches: Batches, column: str = "text", limit: int = CHUNK_BYTES
             yield batch.slice(first, last - first)
 
 
+def whole_runs(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by an integer ``key`` anew, so that the rows of one key stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if cut := int(np.searchsorted(keys, keys[-1])):
+            yield pa.concat_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def result_layout(spark: SparkSession, schema: str) -> pa.Schema:
     """The Arrow schema for a task's result. Also sees to it that tasks can import this package."""
     _prepare_session(spark)

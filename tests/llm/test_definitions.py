@@ -9,10 +9,12 @@ from sparecast.llm import queries
 from sparecast.llm.definitions import corpus_sql
 
 
-@pytest.mark.parametrize("name", ["chat_perspectives", "nearest_embeddings", "near_duplicate_groups"])
+@pytest.mark.parametrize(
+    "name", ["chat_perspectives", "nearest_embeddings", "near_duplicate_groups", "benchmark_rankings"]
+)
 def test_the_query_matches_its_definition(spark, medium_data, name):
     with duckdb.connect(config={"temp_directory": ""}) as database:
-        for table in ("documents", "embeddings", "conversations"):
+        for table in ("documents", "embeddings", "conversations", "benchmark"):
             database.execute(f"CREATE VIEW {table} AS FROM '{medium_data}/{table}.parquet'")
         expected = database.sql(corpus_sql(name)).to_arrow_table().to_pylist()
     found = getattr(queries, name)(spark, medium_data).toArrow().to_pylist()
