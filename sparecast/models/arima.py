@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import finite
-from sparecast.sources.schemas import TEST
+from sparecast.sources.schemas import TEST, TRAIN
 
 # The fitting code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,30 +56,66 @@ def forecast_histories(histories: list[np.ndarray], specification: Specification
     lead_in = PERIOD + 1
     end = lead_in + max(map(len, histories))
     changes = np.zeros((end + steps, len(histories), 1))
-
-    def expected(month: int, shocks: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-        ar, ma, seasonal_ar, seasonal_ma = coefficients
-        year_ago = month - PERIOD
-        autoregression = ar * changes[month - 1] + seasonal_ar * (changes[year_ago] - ar * changes[year_ago - 1])
-        return autoregression + ma * shocks[month - 1] + seasonal_ma * (shocks[year_ago] + ma * shocks[year_ago - 1])
-
     with np.errstate(all="ignore"):
         for part, history in enumerate(histories):
             changes[end - len(history) + 1 : end, part, 0] = np.diff(history)
         shocks = np.zeros((end + steps, len(histories), grid.shape[1]))
         squared_error = np.zeros(shocks.shape[1:])
         for month in range(lead_in, end):
-            shocks[month] = changes[month] - expected(month, shocks, grid)
+            shocks[month] = changes[month] - _expected_change(month, changes, shocks, grid)
             squared_error += shocks[month] ** 2
         best = squared_error.argmin(axis=1)
         fitted_shocks = np.take_along_axis(shocks, best[None, :, None], axis=2)
         for month in range(end, end + steps):
-            changes[month] = expected(month, fitted_shocks, grid[:, best, None])
+            changes[month] = _expected_change(month, changes, fitted_shocks, grid[:, best, None])
 
     last = np.array([history[-1] if len(history) >= specification.min_history else np.nan for history in histories])
     return last[:, None] + changes[end:, :, 0].T.cumsum(axis=1)
 
 
+def follow_histories(histories: list[np.ndarray], n_fitted: np.ndarray, specification: Specification) -> np.ndarray:
+    """Forecast every value from those before it, with coefficients fitted on each history's first ``n_fitted``.
+
+    The histories are aligned at their starts. A part whose fitted values are too few gets NaN.
+    """
+    grid, lead_in = np.array(list(product(*specification[1:]))).T, PERIOD + 1
+    values = np.zeros((max(map(len, histories)), len(histories)))
+    for part, history in enumerate(histories):
+        values[: len(history), part] = history
+    with np.errstate(all="ignore"):
+        changes = np.pad(np.diff(values, axis=0), [(lead_in + 1, 0), (0, 0)])[..., None]
+        expected, shocks = np.zeros((2, len(changes), len(histories), grid.shape[1]))
+        squared_error = np.zeros(shocks.shape[1:])
+        for month in range(lead_in, len(changes)):
+            expected[month] = _expected_change(month, changes, shocks, grid)
+            shocks[month] = changes[month] - expected[month]
+            squared_error += np.where(month - lead_in < n_fitted[:, None], shocks[month] ** 2, 0)
+        steps = expected[lead_in:, np.arange(len(histories)), squared_error.argmin(axis=1)]
+        forecasts = np.pad(values[:-1], [(1, 0), (0, 0)]) + steps
+    return np.where(n_fitted >= specification.min_history, forecasts, np.nan).T
+
+
+def forecast_held_out_months(split: DataFrame, model: str) -> DataFrame:
+    """Forecast each Validation and Test row from the rows before it, with a model fitted on the part's Train rows.
+
+    Where those are too few or the fit gives no finite value, the previous value is used, or else 0.
+    """
+    specification = SPECIFICATIONS[model]
+
+    @F.pandas_udf("array<double>")
+    def follow(histories: pd.Series, n_train: pd.Series) -> pd.Series:
+        chunks = (slice(start, start + PARTS_PER_FIT) for start in range(0, len(histories), PARTS_PER_FIT))
+        fits = (follow_histories(list(histories[some]), n_train.to_numpy()[some], specification) for some in chunks)
+        return pd.Series([row for fit in fits for row in fit], dtype=object)
+
+    in_order = F.sort_array(F.collect_list(F.struct("month_index", "dataset", "actual")))
+    parts = split.groupBy("pn").agg(in_order.alias("rows"), F.count_if(F.col("dataset") == TRAIN).alias("n_train"))
+    fitted = parts.withColumn("forecasts", follow(F.col("rows.actual").cast("array<double>"), "n_train"))
+    rows = fitted.select("*", F.posexplode("rows").alias("step", "row")).where(F.col("step") >= F.col("n_train"))
+    forecast = F.coalesce(finite(F.get("forecasts", "step")), F.get("rows.actual", F.col("step") - 1).cast("double"))
+    return rows.select("pn", "row.*", F.greatest(forecast, F.lit(0.0)).alias("prediction"))
+
+
 def forecast_test_months(split: DataFrame, steps: int) -> DataFrame:
     """One row per Test row and model, fitted on the part's earlier rows, and anew after every ``steps`` Test rows.
 
@@ -115,6 +151,13 @@ def forecast_test_months(split: DataFrame, steps: int) -> DataFrame:
     )
 
 
+def _expected_change(month: int, changes: np.ndarray, shocks: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    ar, ma, seasonal_ar, seasonal_ma = coefficients
+    year_ago = month - PERIOD
+    autoregression = ar * changes[month - 1] + seasonal_ar * (changes[year_ago] - ar * changes[year_ago - 1])
+    return autoregression + ma * shocks[month - 1] + seasonal_ma * (shocks[year_ago] + ma * shocks[year_ago - 1])
+
+
 def _forecasts(specification: Specification, steps: int) -> Column:
     @F.pandas_udf("array<double>")
     def fit_and_forecast(histories: pd.Series) -> pd.Series:
