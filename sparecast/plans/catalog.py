@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sparecast.operators import catalog, profiling
 from sparecast.operators.demand import dated_rows, demand_parts
+from sparecast.operators.near_numbers import nearest_numbers
 from sparecast.sources.schemas import SHEET_TITLES
+from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
@@ -34,6 +36,25 @@ def catalog_match(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return stored
 
 
+def catalog_near_matches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 5, max_distance: int = 2
+) -> DataFrame:
+    """For every demand part that the catalog lacks, list the most similar catalog numbers with their codes.
+
+    Many such parts are only mistyped. The list goes to the reports layer as a sheet for review.
+    """
+    name, warehouse = "catalog_near_matches", Warehouse(spark, output_dir)
+    codes = materialize(catalog.best_codes(_assignments(spark, data_dir)).drop("score"))
+    unmatched = demand_parts(_detail(spark, data_dir)).join(codes, "pn", "left_anti")
+    nearest = nearest_numbers(unmatched, codes, size, max_distance)
+    # Parts without a match stay out of the join, where their null keys would all meet in one task.
+    coded = nearest.join(codes.withColumnRenamed("pn", "catalog_pn"), "catalog_pn")
+    listed = nearest.where(F.col("match_rank") == 0).unionByName(coded, allowMissingColumns=True)
+    with warehouse.draft(Layer.PROCESSED, name, listed) as stored:
+        warehouse.write(Layer.REPORTS, f"{name}_csv", stored.orderBy("pn", "match_rank"), "csv")
+    return stored
+
+
 def catalog_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the catalog over as CSV files, and count each distinct row as the receiver will read it."""
     titles = SHEET_TITLES["pn_assignments"]
