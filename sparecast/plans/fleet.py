@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from sparecast.operators import families, fleet
+from sparecast.operators import collinearity, families, fleet
 from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import read_table
 from sparecast.sources.warehouse import Layer, Warehouse
@@ -59,6 +59,15 @@ def fleet_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.feature_correlations(fleet.family_features(materialize(_aircraft(spark, data_dir))))
 
 
+def fleet_feature_selection(
+    spark: SparkSession, data_dir: str, limit: float = collinearity.MAX_INFLATION
+) -> DataFrame:
+    """Test the fleet features for variance inflation, and drop the redundant ones one at a time. Mean age stays."""
+    features = fleet.family_features(materialize(_aircraft(spark, data_dir)))
+    selection = collinearity.select_features(features, families.KEY_FEATURES, ["age_mean"], limit)
+    return selection.withColumnRenamed("n_rows", "n_families")
+
+
 def family_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the largest mostly leased, mostly owned, teardown-age and still young families."""
     return families.watchlists(read_family_totals(spark, data_dir), _majors(spark, data_dir))
