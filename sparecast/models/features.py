@@ -41,6 +41,16 @@ def part_ids(detail: DataFrame) -> DataFrame:
     return with_position(detail.select("pn").dropna().distinct(), ["pn"], "part_id")
 
 
+def new_part_ids(arrivals: DataFrame, mapping: DataFrame) -> DataFrame:
+    """A ``part_id`` for each part that a mapping lacks: those after its greatest, by ``first_loaded_at`` and number.
+
+    Going by arrival makes the ids the same whether a mapping is extended load by load or all at once.
+    """
+    next_id = mapping.agg(F.coalesce(F.max("part_id") + 1, F.lit(0))).first()[0]
+    unmapped = arrivals.join(mapping, "pn", "left_anti")
+    return with_position(unmapped, ["first_loaded_at", "pn"], "part_id", start=next_id).select("pn", "part_id")
+
+
 def demand_series(monthly: DataFrame) -> DataFrame:
     """The monthly table with its ``month_index`` and the target."""
     return monthly.withColumns({"month_index": month_index("part_date"), "actual": F.col("eu_companies")})

@@ -15,7 +15,7 @@ from sparecast.models import arima, attention, baselines, boosted, features
 from sparecast.models.attention import AttentionForecaster, AttentionSettings
 from sparecast.models.boosted import BoostedForecaster, BoostedSettings
 from sparecast.operators.accuracy import held_out_errors, within_part_accuracy
-from sparecast.operators.checks import require_same_rows
+from sparecast.operators.checks import require_same_rows, require_unique
 from sparecast.operators.classification import DEMAND_TYPES, classify
 from sparecast.operators.demand import PART_MONTH, fill_calendar, monthly_totals
 from sparecast.operators.enrichment import enrich
@@ -23,6 +23,7 @@ from sparecast.operators.scoring import PREDICTION_KEY, side_by_side
 from sparecast.plans.enrichment import read_family_links, read_fleet_sizes
 from sparecast.session import in_parallel
 from sparecast.sources.filesystem import Location
+from sparecast.sources.json_maps import read_json_map, write_json_map
 from sparecast.sources.schemas import TRAIN
 from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import input_fingerprint, read_table
@@ -39,6 +40,8 @@ PREDICTIONS = "model_predictions"
 MAPPING = "part_index"
 MAPPING_SCHEMA = "pn string, part_id long"
 
+GROWING_MAPPING, MAPPING_FILE = "part_ids", "part_ids.json"
+
 
 def store_trained_predictions(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
     """Train both models on the stored monthly table with fleet features, and store their forecasts side by side."""
@@ -113,6 +116,30 @@ def part_index(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return stored
 
 
+def extend_part_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mapping_file: str | None = None
+) -> DataFrame:
+    """Give new parts the next ids of a part number mapping. No id changes, so that saved models stay valid.
+
+    A mapping is a file with one JSON object from number to id: ``mapping_file``, or else the one that this job stored
+    last, if any. The extended one is stored in the same form. It keeps the parts that the export no longer has.
+    """
+    warehouse, parts = Warehouse(spark, output_dir), read_table(spark, data_dir, "demand_detail").dropna(subset="pn")
+    if not mapping_file and (last := warehouse.versions(Layer.MODELS, GROWING_MAPPING).current()):
+        mapping_file = (last.folder / MAPPING_FILE).path
+    old = spark.createDataFrame([], MAPPING_SCHEMA).limit(0)
+    if mapping_file:
+        old = read_json_map(spark, mapping_file, *old.columns)
+    for column in old.columns:
+        require_unique(old, [column], f"the mapping {mapping_file}")
+    arrivals = materialize(parts.groupBy("pn").agg(F.min("loaded_at").alias("first_loaded_at")))
+    new = features.new_part_ids(arrivals, old)
+    mapping = materialize(old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True))))
+    with warehouse.new_version(Layer.MODELS, GROWING_MAPPING) as folder:
+        write_json_map(mapping, folder / MAPPING_FILE, *old.columns)
+    return mapping.join(arrivals, "pn")
+
+
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each part's monthly series in time into Train, Validation and Test rows."""
     return read_split(spark, data_dir).select(*PREDICTION_KEY, "part_date", "actual", "dataset")
@@ -132,7 +159,9 @@ def empirical_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return baselines.empirical_quantiles(read_split(spark, data_dir))
 
 
-def intermittent_demand_forecast(spark: SparkSession, data_dir: str, smoothing: float = 0.1) -> DataFrame:
+def intermittent_demand_forecast(
+    spark: SparkSession, data_dir: str, smoothing: float = baselines.SMOOTHING
+) -> DataFrame:
     """Forecast every month of every part, and the one after its last, by the Croston, SBA and TSB methods."""
     monthly = read_monthly_counts(spark, data_dir).select(*PART_MONTH, F.col("eu_companies").alias("actual"))
     return baselines.intermittent_forecasts(fill_calendar(monthly), smoothing)

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
+from sparecast.errors import SchemaError
+from sparecast.operators.column_types import STORED_AS, infer_types
+from sparecast.operators.demand import PART_MONTH, monthly_totals, part_months
+from sparecast.operators.frames import named
 from sparecast.operators.profiling import column_totals
 from sparecast.session import in_parallel
 from sparecast.sources.schemas import SCHEMAS
 from sparecast.sources.scratch import temporary_table
-from sparecast.sources.sheets import SUPPLIED, UNREADABLE, read_sheet
+from sparecast.sources.sheets import SUPPLIED, UNREADABLE, Sheet, read_sheet
 from sparecast.sources.warehouse import Layer, Warehouse
 
 SHEETS = ("fleet_register", "demand_detail")
@@ -30,6 +36,36 @@ def load_supplier_sheets(spark: SparkSession, data_dir: str, output_dir: str | N
     return reduce(DataFrame.unionByName, totals)
 
 
+def sum_sheet_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sheet_name: str = "demand_detail",
+    key_titles: Sequence[str] = tuple(PART_MONTH),
+) -> DataFrame:
+    """Load a demand sheet of unknown layout, and sum each of its numeric columns per part and month.
+
+    Only the ``key_titles`` of the part number and the month must be known. The other columns' types follow from all
+    their values, and are reported. The stored table has a typed column for each numeric one; the result has a row.
+    """
+    name, warehouse = f"{sheet_name}_monthly", Warehouse(spark, output_dir)
+    sheet, (part, month) = Sheet.open(spark, [f"{data_dir}/{sheet_name}.csv"]), key_titles
+    if missing := [title for title in key_titles if title not in sheet.titles]:
+        raise SchemaError(f"{sheet_name}: column {missing[0]} is missing")
+    records = sheet.parse({month: DateType()})
+    types = infer_types(records, {title: sheet.field(title) for title in sheet.titles if title not in key_titles})
+    numeric = {title: kind for title, kind in types.items() if kind in STORED_AS}
+    # Titles may hold any character, so the columns go by number until they are stored.
+    counts = {f"_{place}": sheet.field(title).cast(STORED_AS[numeric[title]]) for place, title in enumerate(numeric)}
+    typed = records.select(sheet.field(part).alias("pn"), sheet.field(month).alias("part_date"), *named(counts))
+    monthly = monthly_totals(typed) if counts else part_months(typed)
+    with warehouse.draft(Layer.PROCESSED, name, monthly.toDF(*key_titles, *numeric)) as stored:
+        warehouse.report(name, column_types=types)
+    titles, kinds = (F.lit(list(values)).cast("array<string>") for values in (numeric, numeric.values()))
+    cells = {"column_name": titles, "column_type": kinds, "total": F.array(*counts).cast("array<double>")}
+    return stored.toDF(*PART_MONTH, *counts).select(*PART_MONTH, F.inline(F.arrays_zip(*named(cells))))
+
+
 def _store_sheet(warehouse: Warehouse, name: str, sheet: DataFrame) -> DataFrame:
     with temporary_table(sheet) as records:
         is_readable = F.col(UNREADABLE).isNull()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -35,10 +37,13 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The absolute, percent-encoded form, as Spark gives it in ``_metadata.file_path``."""
-        qualified = self._fs.makeQualified(self._path).toString()
-        return Location(self.spark, qualified)._path.toUri().toString()
+        return Location(self.spark, self.qualified())._path.toUri().toString()
 
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
@@ -46,10 +51,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def files(self) -> DataFrame:
+    def files(self, *also: Column) -> DataFrame:
         """The ``path`` of each data file here or below, and its ``state``: its length and time of change."""
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
-        return listed.select("path", F.concat_ws(":", "length", F.unix_micros("modificationTime")).alias("state"))
+        state = F.concat_ws(":", "length", F.unix_micros("modificationTime"))
+        return listed.select("path", state.alias("state"), *also)
 
     def fingerprint(self) -> str:
         """Text that changes when a file here or below is added, removed, renamed or rewritten."""
@@ -71,11 +77,18 @@ class Location:
         self.write_bytes(json.dumps(document, indent=2).encode())
 
     def write_bytes(self, content: bytes) -> None:
-        """Create this file by renaming a finished draft, so that nobody sees half of it."""
+        self.write_joined(content, [])
+
+    def write_joined(self, opening: bytes, files: Sequence[Location], closing: bytes = b"") -> None:
+        """Create this file from others, end to end. A finished draft is renamed, so that nobody sees half of it."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(bytearray(content))
+            stream.write(bytearray(opening))
+            for file in files:
+                with contextlib.closing(file._fs.open(file._path)) as source:
+                    source.transferTo(stream)
+            stream.write(bytearray(closing))
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):

@@ -1,53 +1,94 @@
-"""The suppliers' sheets: CSV files whose header gives the columns by title or by name, in any order."""
+"""The suppliers' sheets: CSV files whose header gives the columns by title or by name, in any order.
+
+Fields may hold quoted line breaks, and a file of any size is read by many tasks all the same.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import csv
+import io
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType
 
 from sparecast.errors import SchemaError
+from sparecast.operators.frames import evaluate_once
 from sparecast.sources.csv_files import DIALECT
+from sparecast.sources.records import Quoting, read_records
 from sparecast.sources.schemas import SCHEMAS, SHEET_TITLES
 
 UNREADABLE = "unreadable_record"
 
+# The header is looked for within this many lines, of this many characters each.
+HEADER_LINES, HEADER_CHARS = 256, 100_000
+
+# A quote opens a field only at the field's start. Elsewhere, as in 5" BOLT, it is just a character.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+UNCLOSED_FIELD = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+
 # Columns that a sheet need not have, and what takes their place.
 SUPPLIED: dict[str, Callable[[], Column]] = {
     "aircraft_id": F.monotonically_increasing_id,
-    "loaded_at": lambda: F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+    "loaded_at": lambda: F.col("modified").cast("timestamp_ntz"),
 }
 
 
+@dataclass(frozen=True)
+class Sheet:
+    """Some CSV files with the same ``titles``. A repeated title has its place added."""
+
+    spark: SparkSession
+    paths: list[str]
+    titles: list[str]
+    line_end: str
+
+    @classmethod
+    def open(cls, spark: SparkSession, paths: list[str]) -> Sheet:
+        """Read only the header."""
+        lines = spark.read.text(paths, lineSep="\n").select(F.substring("value", 1, HEADER_CHARS)).take(HEADER_LINES)
+        head = "".join(f"{line}\n" for (line,) in lines).lstrip("\r\n")
+        given = next(csv.reader(text := io.StringIO(head, newline="")), [])
+        titles = [title if given.index(title) == place else f"{title}_{place}" for place, title in enumerate(given)]
+        return cls(spark, paths, titles, "\r" if head[: text.tell()].endswith("\r") else "\n")
+
+    def parse(self, types: Mapping[str, DataType], lenient: bool = False) -> DataFrame:
+        """Each record's ``file`` id, when that was ``modified``, and its fields: text, unless ``types`` says otherwise.
+
+        Blank lines are skipped, and empty fields are null. A record with the wrong number of fields or a value of the
+        wrong type is an error, unless ``lenient``: then its text is in the field ``unreadable_record``.
+        """
+        text, quoting = F.col("record"), Quoting(self.line_end, UNCLOSED_FIELD)
+        without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+        trimmed = read_records(self.spark, self.paths, quoting).withColumn("record", without_cr)
+
+        def fields(kinds: Mapping[str, DataType], mode: str) -> Column:
+            own = (f"_{n} {kinds.get(title, StringType()).simpleString()}" for n, title in enumerate(self.titles))
+            options = {**DIALECT, "mode": mode, "columnNameOfCorruptRecord": UNREADABLE}
+            return F.from_csv(text, ", ".join([*own, f"{UNREADABLE} string"]), options)
+
+        if len(trimmed.where("is_first").select(fields({}, "PERMISSIVE")).distinct().take(2)) > 1:
+            raise SchemaError(f"the files of {self.paths[0]} do not all have the same header")
+        filled = trimmed.where(~F.col("is_first") & (text != ""))
+        return evaluate_once(filled, {"fields": fields(types, "PERMISSIVE" if lenient else "FAILFAST")})
+
+    def field(self, title: str) -> Column:
+        """The value under a title in a parsed record."""
+        return F.col(f"fields._{self.titles.index(title)}")
+
+
 def read_sheet(spark: SparkSession, paths: list[str], name: str, lenient: bool = False) -> DataFrame:
-    """A table's columns under their declared types. Fields may hold quoted line breaks, and empty ones are null.
+    """A table's columns under their declared types, then ``file``, ``modified`` and ``unreadable_record``.
 
-    Unknown columns are ignored, and a missing one is an error. So is a record with the wrong number of fields or a
-    value of the wrong type, unless ``lenient``: then its text is in a further column, ``unreadable_record``,
-    and the result should be stored whole before it is filtered.
+    Unknown columns are ignored, and a missing one is an error. For the rest, see ``Sheet.parse``.
     """
     titles, types = SHEET_TITLES.get(name, {}), {field.name: field.dataType for field in SCHEMAS[name]}
-    # Naming the line end keeps a CR inside a field as it is. Where lines end in CRLF, the parser finds that itself.
-    options = {**DIALECT, "multiLine": "true", "lineSep": "\n"}
-    header = spark.read.options(**options).csv(paths).columns
-    if any("\r" in title for title in header):
-        del options["lineSep"]
-        header = spark.read.options(**options).csv(paths).columns
-
-    found = {column: title for column in types for title in (column, titles.get(column)) if title in header}
+    sheet = Sheet.open(spark, paths)
+    found = {column: title for column in types for title in (column, titles.get(column)) if title in sheet.titles}
     if missing := [titles.get(column, column) for column in types if column not in found and column not in SUPPLIED]:
         raise SchemaError(f"{name}: {'; '.join(f'column {title} is missing' for title in missing)}")
-    declared = {title: types[column] for column, title in found.items()}
-    extra = [UNREADABLE] if lenient else []
-    layout = StructType([StructField(title, declared.get(title, StringType())) for title in (*header, *extra)])
-    reader = spark.read.options(**options, enforceSchema="false", columnNameOfCorruptRecord=UNREADABLE)
-    sheet = reader.csv(paths, layout, mode="PERMISSIVE" if lenient else "FAILFAST")
-    values = (F.col(f"`{found[column]}`") if column in found else SUPPLIED[column]() for column in types)
-    columns = [value.alias(column) for value, column in zip(values, types)]
-    if lenient:
-        # The parser counts a record's fields only if all of them are read, so the unknown ones come along.
-        unknown = F.concat_ws(",", *(f"`{title}`" for title in header if title not in declared))
-        columns += [F.col(UNREADABLE), unknown.alias("other_fields")]
-    return sheet.select(*columns)
+    parsed = sheet.parse({title: types[column] for column, title in found.items()}, lenient)
+    values = ((sheet.field(found[column]) if column in found else SUPPLIED[column]()).alias(column) for column in types)
+    return parsed.select(*values, "file", "modified", f"fields.{UNREADABLE}")

@@ -13,12 +13,14 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparecast.errors import SchemaError
 from sparecast.sources.filesystem import Location
+from sparecast.sources.records import file_id
 from sparecast.sources.schemas import SCHEMAS
-from sparecast.sources.sheets import read_sheet
+from sparecast.sources.sheets import SUPPLIED, read_sheet
 from sparecast.sources.text_files import read_numbered_lines, read_report_files
 from sparecast.sources.versions import VersionedFolder
 
@@ -36,14 +38,21 @@ READABLE_AS = {
 def read_table(spark: SparkSession, data_dir: str, name: str, files: Sequence[str] = ()) -> DataFrame:
     """Read an input table, or some ``files`` of it. A missing or mistyped column fails instead of reading as null."""
     table = locate_table(spark, data_dir, name)
-    paths = list(files) or [table.path]
-    if table.name == f"{name}.csv":
-        return read_sheet(spark, paths, name)
     if table.name == name:
         return RAW_READERS[name](table)
-    options = {"basePath": table.path} if files and table.is_folder() else {}
-    check_schema(name, spark.read.options(**options).parquet(paths[0]).schema)
-    return spark.read.options(**options).schema(SCHEMAS[name]).parquet(*paths)
+    return _read_files(table, name, files).select(*SCHEMAS[name].names)
+
+
+def read_row_hashes(spark: SparkSession, data_dir: str, name: str, files: Sequence[str]) -> DataFrame:
+    """For each row of some files of a table with ``loaded_at``: its ``file`` id and a ``hash`` of its values.
+
+    A time of arrival that is only the file's own is left out, so that a copy of a sheet hashes like the original.
+    """
+    rows = _read_files(locate_table(spark, data_dir, name), name, files)
+    own = rows.withColumn("loaded_at", F.nullif("loaded_at", SUPPLIED["loaded_at"]()))
+    # The hash passes over nulls, so where they stand has to be part of it.
+    values = (part for column in SCHEMAS[name].names for part in (F.col(column), F.isnull(column)))
+    return own.select("file", F.xxhash64(*values).alias("hash"))
 
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> Location:
@@ -90,3 +99,15 @@ def check_schema(name: str, found: StructType) -> None:
             faults.append(f"column {field.name} is {stored[field.name]}, not {declared}")
     if faults:
         raise SchemaError(f"{name}: {'; '.join(faults)}")
+
+
+def _read_files(table: Location, name: str, files: Sequence[str]) -> DataFrame:
+    """The rows of a CSV or Parquet table, with their ``file`` id and when that was ``modified``."""
+    paths, reader = list(files) or [table.path], table.spark.read
+    if table.name == f"{name}.csv":
+        return read_sheet(table.spark, paths, name)
+    if files and table.is_folder():
+        reader = reader.option("basePath", table.path)
+    check_schema(name, reader.parquet(paths[0]).schema)
+    origin = file_id().alias("file"), F.col("_metadata.file_modification_time").alias("modified")
+    return reader.schema(SCHEMAS[name]).parquet(*paths).select("*", *origin)
