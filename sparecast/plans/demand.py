@@ -4,27 +4,28 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.errors import DataCheckError
 from sparecast.functions.arithmetic import total
 from sparecast.operators import classification, demand, loads, profiling
 from sparecast.operators.checks import require_single_valued
 from sparecast.operators.frames import named
 from sparecast.sources.append_table import AppendTable
+from sparecast.sources.ledger import LEDGER, take_stock
 from sparecast.sources.schemas import DEMAND_COUNTS, SCHEMAS
 from sparecast.sources.scratch import materialize
-from sparecast.sources.tables import locate_table, read_table
+from sparecast.sources.tables import locate_table, read_row_hashes, read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
 # All rows that arrived before this day form the first load.
 HISTORY_BEFORE = dt.date(2025, 10, 1)
 
-# The totals of the files that arrived last, by load. Its manifest records all files read so far.
-DELIVERY = "demand_delivery"
+# The totals of the files that arrived last, by load, and beside them the ledger of all files seen so far.
+DELIVERY, LEDGER_FOLDER = "demand_delivery", "ledger"
 
 
 class MonthlySummary(NamedTuple):
@@ -87,20 +88,25 @@ def demand_preparation(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def incremental_demand_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, history_before: dt.date = HISTORY_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    history_before: dt.date = HISTORY_BEFORE,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Merge each new load of the export into the stored monthly totals, late rows included.
 
-    What is new is told by file, so rows count whatever their time of arrival, and merged files are never read
-    again and may be archived. If a merged file has been rewritten, or the export now lies elsewhere, the table is
-    built anew from it.
+    What is new is told by the content of files, so rows count whatever their time of arrival, and a file that is
+    renamed, moved or sent again counts once. Merged files are never read again and may be archived. If one has been
+    rewritten, the table is built anew, unless that would lose archived rows: then the job fails. ``rebuild`` forgets
+    all that was merged and starts over from the files present.
     """
     name, warehouse = "monthly_demand_by_load", Warehouse(spark, output_dir)
     schema = loads.load_totals(spark.createDataFrame([], SCHEMAS["demand_detail"]), history_before).drop("load").schema
     table = warehouse.append_table(Layer.PROCESSED, name, schema, demand.PART_MONTH, loads.LOAD_RULES)
     # A stopped run may have left loads of its delivery unmerged.
     _merge_delivery(warehouse, table)
-    if _stage_new_files(warehouse, data_dir, history_before):
+    if _stage_new_files(warehouse, data_dir, history_before, rebuild):
         _merge_delivery(warehouse, table)
     return table.read()
 
@@ -168,23 +174,22 @@ def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "demand_detail")
 
 
-def _stage_new_files(warehouse: Warehouse, data_dir: str, history_before: dt.date) -> bool:
-    """Sum the files not read before into the next delivery, in one scan; false if there are none."""
-    export = locate_table(warehouse.spark, data_dir, "demand_detail")
-    stored = warehouse.versions(Layer.PROCESSED, DELIVERY).current()
-    last = stored.manifest if stored else {"number": 0, "export": export.uri(), "files": {}}
-    present, moved = dict(export.files().collect()), last["export"] != export.uri()
-    rewritten = [path for path, state in present.items() if last["files"].get(path, state) != state]
-    if rewritten and last["files"].keys() - present.keys():
-        raise DataCheckError(f"{rewritten[0]} changed after it was merged, and other merged files are gone")
-    starts_over = moved or bool(rewritten)
-    known = {} if starts_over else last["files"]
-    if fresh := sorted(present.keys() - known.keys()):
-        totals = loads.load_totals(read_table(warehouse.spark, data_dir, "demand_detail", fresh), history_before)
-        manifest = {"number": last["number"] + 1, "export": export.uri(), "files": known | present}
-        with warehouse.new_version(Layer.PROCESSED, DELIVERY, starts_over=starts_over, **manifest) as folder:
+def _stage_new_files(warehouse: Warehouse, data_dir: str, history_before: dt.date, rebuild: bool) -> bool:
+    """Sum the files not counted before into the next delivery; false if the export is as it was."""
+    spark, name, last = warehouse.spark, "demand_detail", warehouse.versions(Layer.PROCESSED, DELIVERY).current()
+    ledger = spark.createDataFrame([], LEDGER).limit(0)
+    if last and not rebuild:
+        ledger = spark.read.schema(LEDGER).parquet((last.folder / LEDGER_FOLDER).path)
+    intake = take_stock(locate_table(spark, data_dir, name), ledger, partial(read_row_hashes, spark, data_dir, name))
+    if intake is None:
+        return False
+    manifest = {"number": last.manifest["number"] + 1 if last else 1, "starts_over": rebuild or intake.starts_over}
+    with warehouse.new_version(Layer.PROCESSED, DELIVERY, **manifest) as folder:
+        if intake.files:
+            totals = loads.load_totals(read_table(spark, data_dir, name, intake.files), history_before)
             totals.write.partitionBy("load").parquet(folder.path)
-    return bool(fresh)
+        intake.ledger.hint("rebalance").write.parquet((folder / LEDGER_FOLDER).path)
+    return True
 
 
 def _merge_delivery(warehouse: Warehouse, table: AppendTable) -> None:

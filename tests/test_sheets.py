@@ -8,15 +8,15 @@ from pathlib import Path
 import pytest
 
 from sparecast.errors import SchemaError
-from sparecast.plans.demand import demand_preparation
+from sparecast.plans.demand import demand_preparation, incremental_demand_merge
 from sparecast.plans.fleet import fleet_family_features
-from sparecast.plans.sheets import SHEETS, load_supplier_sheets
+from sparecast.plans.sheets import SHEETS, load_supplier_sheets, sum_sheet_columns
 from sparecast.sources.schemas import SHEET_TITLES
 from sparecast.sources.tables import read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_definition
-from tests.tables import by_key, demand_row, write_tables
+from tests.tables import by_key, demand_row, month, write_tables
 
 
 def write_sheet(folder, name, rows, line_end="\r\n", without=None):
@@ -64,3 +64,42 @@ def test_a_missing_title_stops_the_job_before_it_writes(spark, tmp_path, output)
     with pytest.raises(SchemaError, match="Total Sources is missing"):
         load_supplier_sheets(spark, write_sheet(tmp_path, "demand_detail", [], without="Total Sources"), output)
     assert not Path(output).exists()
+
+
+def test_a_sheet_that_is_sent_again_is_merged_once(spark, tmp_path, output):
+    for name in ("first", "second"):
+        (tmp_path / name).mkdir()
+        data = write_sheet(tmp_path / name, "demand_detail", [demand_row("007", 1, eu_companies=2)])
+        assert incremental_demand_merge(spark, data, output).select("pn", "eu_companies").collect() == [("007", 2)]
+
+
+def test_the_numeric_columns_of_an_unknown_sheet_are_told_from_all_their_values(spark, tmp_path, output):
+    cells = {
+        "Extra `count`.1": (["5", "", "-7"], "integer"),
+        "pn": (["0", "-0", str(2**63 - 1)], "integer"),
+        "price": (["1", "2.50", ""], "decimal"),
+        "blank": (["", "", ""], "decimal"),
+        **{
+            f"code {number}": (["1", "2", odd], "text")
+            for number, odd in enumerate(["0851", "123456E78", " 3", "3\n", "+3", "3.", ".5", "1,000", "٣", str(2**63)])
+        },
+    }
+    columns = [["P/N", "007", "007", ""], ["Month", *["2021-01-01"] * 3], *([t, *c] for t, (c, _) in cells.items())]
+    with (tmp_path / "offer.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows(zip(*columns))
+    totals = sum_sheet_columns(spark, str(tmp_path), output, "offer", ["P/N", "Month"]).collect()
+    sums = dict(zip(cells, (5, 0, 3.5, 0)))
+    assert totals == [("007", month(1), title, cells[title][1], total) for title, total in sums.items()]
+
+    warehouse = Warehouse(spark, output)
+    types = warehouse.read_document(Layer.REPORTS, "offer_monthly")["column_types"]
+    assert types == {title: kind for title, (_, kind) in cells.items()}
+    stored = warehouse.read(Layer.PROCESSED, "offer_monthly").dtypes
+    assert stored == [("P/N", "string"), ("Month", "date"), *zip(sums, ("bigint", "bigint", "double", "double"))]
+
+
+def test_a_sheet_without_numeric_columns_has_no_totals(spark, tmp_path):
+    (tmp_path / "demand_detail.csv").write_text("pn,part_date\n007,2021-01-01\n")
+    assert sum_sheet_columns(spark, str(tmp_path)).collect() == []
+    with pytest.raises(SchemaError, match="Month is missing"):
+        sum_sheet_columns(spark, str(tmp_path), key_titles=["pn", "Month"])

@@ -192,7 +192,38 @@ def test_new_files_count_whenever_they_arrived_and_merged_ones_are_not_read_agai
 
     pq.write_table(arrow_table("demand_detail", first * 3), merged)
     assert_matches_definition(demand.incremental_demand_merge(spark, data, output), data, name)
-    assert_matches_definition(demand.incremental_demand_merge(spark, whole, output), whole, name)
+    assert_matches_definition(demand.incremental_demand_merge(spark, whole, output, rebuild=True), whole, name)
+
+
+def test_renamed_resent_archived_and_moved_files_count_once(spark, tmp_path, output):
+    first, second, third = ([demand_row(pn, index, eu_companies=index) for pn in "AB"] for index in (50, 57, 58))
+    for rows in (first, first, second):
+        data = write_tables(tmp_path / "old place", demand_detail=rows)
+    demand.incremental_demand_merge(spark, data, output)
+
+    # In the new place the first two files are missing, and the third is there twice, under other names.
+    moved = tmp_path / "new place" / "demand_detail.parquet"
+    moved.mkdir(parents=True)
+    for name, rows in {"renamed": second, "sent again": second[::-1], "new": third}.items():
+        pq.write_table(arrow_table("demand_detail", rows), moved / f"{name}.parquet")
+    whole = write_tables(tmp_path / "whole", demand_detail=first + first + second + third)
+    merged = demand.incremental_demand_merge(spark, str(moved.parent), output)
+    assert_matches_definition(merged, whole, "incremental_demand_merge")
+
+
+def test_a_merge_that_would_lose_or_double_rows_is_refused(spark, tmp_path, output):
+    first, second = ([demand_row(pn, index, eu_companies=index) for pn in "ABC"] for index in (50, 57))
+    for rows in (first, second):
+        data = write_tables(tmp_path / "data", demand_detail=rows)
+    demand.incremental_demand_merge(spark, data, output)
+
+    rewritten = write_tables(tmp_path / "rewritten", demand_detail=first * 2)
+    with pytest.raises(DataCheckError, match="changed after it was merged, and other merged files are gone"):
+        demand.incremental_demand_merge(spark, rewritten, output)
+    pq.write_table(arrow_table("demand_detail", first + second), tmp_path / "demand_detail.parquet")
+    with pytest.raises(DataCheckError, match="its rows have come again"):
+        demand.incremental_demand_merge(spark, str(tmp_path), output)
+    assert_matches_definition(demand.incremental_demand_merge(spark, data, output), data, "incremental_demand_merge")
 
 
 def test_an_input_rewritten_at_equal_size_makes_the_run_start_over(spark, tmp_path, output):
