@@ -7,14 +7,15 @@ windows and joins by part cannot be skewed.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparecast.functions.arithmetic import row_count, total
+from sparecast.functions.arithmetic import percent, row_count, total
 from sparecast.functions.dates import month_index, month_label
-from sparecast.operators.frames import numeric_columns, with_constants, with_prefix
+from sparecast.operators.frames import named, numeric_columns, with_constants, with_prefix
 from sparecast.operators.profiling import describe_text, value_counts
 from sparecast.session import shuffle_partitions
 
@@ -63,6 +64,16 @@ def prepare_monthly(monthly: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def period_change(monthly: DataFrame, day: dt.date, counts: Sequence[str]) -> DataFrame:
+    """Per part and count: its total before a day, its total since, and the change in percent."""
+    is_since, figures = F.col("part_date") >= day, {}
+    for count in counts:
+        before, since = (total(F.when(in_period, F.col(count))) for in_period in (~is_since, is_since))
+        own = {"before": before, "since": since, "change_pct": percent(since - before, before)}
+        figures |= {f"{count}_{name}": figure for name, figure in own.items()}
+    return monthly.groupBy("pn").agg(*named(figures))
+
+
 def fill_calendar(monthly: DataFrame) -> DataFrame:
     """Add each part's missing months between its first and last as zero rows, marked ``is_filled``.
 

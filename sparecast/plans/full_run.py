@@ -25,19 +25,24 @@ log = logging.getLogger(__name__)
 
 
 def end_to_end_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, train_models: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_models: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Run all ten stages, and return the rows and parts in each stage's stored table.
 
     Every stage reads the stored tables of earlier ones. Started again on the same ``output_dir``,
     the run skips the stages that were finished for the same input files. With ``train_models``, an
-    eleventh stage makes the predictions, and none have to be delivered.
+    eleventh stage makes the predictions, and none have to be delivered. With ``buckets``, the tables
+    are stored by part and year, so that later stages and jobs join them by part without a shuffle.
     """
     # Reading checks each schema, so a bad input fails before anything is written.
     detail, assignments, family_map, register = (read_table(spark, data_dir, name) for name in MODEL_INPUTS)
     predictions = None if train_models else read_table(spark, data_dir, PREDICTIONS)
     used = MODEL_INPUTS if train_models else (*MODEL_INPUTS, PREDICTIONS)
-    warehouse = Warehouse(spark, output_dir, input_fingerprint(spark, data_dir, *used))
+    warehouse = Warehouse(spark, output_dir, input_fingerprint(spark, data_dir, *used), buckets)
     sizes = []
 
     def stage(layer: Layer, name: str, store: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from sparecast.sources.append_table import AppendTable
 from sparecast.sources.csv_files import read_written_csv, write_csv
 from sparecast.sources.filesystem import Location
+from sparecast.sources.layout import PART, PartLayout
 from sparecast.sources.merge_table import MergeTable, read_shards
 from sparecast.sources.scratch import new_folder
 from sparecast.sources.versions import Version, VersionedFolder
@@ -38,13 +39,17 @@ class Warehouse:
     """Stores tables and documents by layer and name; each write replaces the earlier one as a whole.
 
     ``inputs`` identifies what the results were computed from. It is recorded with each of them, so
-    that a restarted run can tell its own finished results from those of other inputs.
+    that a restarted run can tell its own finished results from those of other inputs. With ``buckets``, every
+    Parquet table that has a part number is written in a ``PartLayout``; reading finds a table's layout by itself.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, inputs: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, inputs: str | None = None, buckets: int | None = None
+    ):
         self.spark = spark
         self.root = Location(spark, root) if root else new_folder(spark, "output")
         self.inputs = inputs
+        self.buckets = buckets
 
     def versions(self, layer: Layer, name: str) -> VersionedFolder:
         return VersionedFolder(self.root / f"{layer}/{name}")
@@ -69,8 +74,12 @@ class Warehouse:
     ) -> Iterator[DataFrame]:
         """Write a table and yield it as read back. It is published only if the block's checks pass."""
         manifest = {"format": file_format, "schema": frame.schema.jsonValue()}
+        if self.buckets and file_format == "parquet" and PART in frame.columns and not by:
+            manifest["layout"] = PartLayout.new(self.buckets)._asdict()
         with self.new_version(layer, name, **manifest) as folder:
-            if file_format == "csv":
+            if "layout" in manifest:
+                PartLayout(**manifest["layout"]).write(frame, folder)
+            elif file_format == "csv":
                 write_csv(frame, folder.path, by)
             else:
                 frame.write.format(file_format).partitionBy(*by).save(folder.path)
@@ -122,6 +131,8 @@ class Warehouse:
 
     def _load(self, version: Version) -> DataFrame:
         schema = _schema(version)
+        if "layout" in version.manifest:
+            return PartLayout(**version.manifest["layout"]).read(version.folder, schema)
         if version.manifest["format"] == "csv":
             return read_written_csv(self.spark, version.folder.path, schema)
         return self.spark.read.schema(schema).format(version.manifest["format"]).load(version.folder.path)
