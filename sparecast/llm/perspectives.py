@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.operators.ordering import with_position
+from sparecast.llm.dialogues import SEGMENT_KEY, gather_turns
+from sparecast.operators.ordering import with_total_before
 from sparecast.sources.scratch import materialize
 
 
@@ -29,74 +30,75 @@ def rotate_perspectives(
     """Render each conversation once per participant, who becomes the assistant while the others become named users.
 
     ``turns`` has ``conv_id``, ``turn``, ``text`` and the ``speaker`` column; others are ignored. The result has
-    ``conv_id``, ``segment``, ``perspective`` (the participant), ``n_turns``, ``text``, ``turn_mask`` (true for the
-    participant's turns), ``loss_spans`` (their texts with the closing marker, in code points, end exclusive) and
-    ``n_loss_chars``. Spans come from lengths, so markers within a text cannot shift them.
+    ``conv_id``, ``segment``, ``perspective`` (the participant), ``offset``, ``n_turns``, ``text``, ``turn_mask`` (true
+    for the participant's turns), ``loss_spans`` (their texts with the closing marker, in code points, end exclusive)
+    and ``n_loss_chars``. Spans come from lengths, so markers within a text cannot shift them.
 
-    A conversation of more than ``segment_turns`` turns continues in further segments, each rendered for those who
-    speak in it; no turn is lost and no task holds more than a segment. Texts are never cut.
+    Every participant gets the whole dialogue, in a row for each ``segment_turns`` turns, so that no task has to hold
+    more. Texts, masks and spans concatenate in the order of ``segment``. Spans count from the start of the dialogue,
+    where a row's text begins at ``offset``. The text of a turn is never cut.
 
     System turns keep their role, and a null speaker is a user without a name; neither has a perspective. A null
     text is empty. Turns go by number, null last, with ties by speaker and then text; repeated rows all appear.
     Turns without a ``conv_id`` form one conversation. No rows give no rows.
     """
-    spoken = turns.select(
-        # Unlike a bare null, a struct that holds a null joins with itself.
-        F.struct("conv_id").alias("conversation"),
-        F.struct(
-            F.col("turn").isNull().alias("unnumbered"),
-            "turn",
-            F.col(speaker).cast("string").alias("speaker"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        ).alias("turn"),
+    turn = F.struct(
+        F.col("turn").isNull().alias("unnumbered"),
+        "turn",
+        F.col(speaker).cast("string").alias("speaker"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
-    segments = _in_segments(spoken, segment_turns).groupBy("conversation", "segment")
-    dialogues = segments.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    participants = F.array_remove(F.array_compact(F.array_distinct("turns.speaker")), template.system_speaker)
-    return _render(dialogues.withColumn("perspective", F.explode(participants)), template)
+    whole, cut = gather_turns(turns, turn, segment_turns)
+    views = whole.select("*", _participants(template), F.lit(0).cast("long").alias("offset"))
+    if cut is not None:
+        views = views.unionByName(cut.join(_offsets(cut, template), SEGMENT_KEY))
+    return _render(views, template)
 
 
-def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Give each turn its ``segment``. Only the turns of long conversations have to be numbered for that."""
-    sizes = turns.groupBy("conversation").count()
-    long = materialize(sizes.where(F.col("count") > segment_turns).select("conversation"))
-    if long.isEmpty():
-        return turns.withColumn("segment", F.lit(0).cast("long"))
-    short = turns.join(long, "conversation", "left_anti").withColumn("segment", F.lit(0))
-    # The serial number lets the sort part even identical turns, among which order makes no difference.
-    to_number = turns.join(long, "conversation", "left_semi").withColumn("serial", F.monotonically_increasing_id())
-    numbered = with_position(materialize(to_number), ["turn", "serial"], "position", ["conversation"])
-    return short.unionByName(numbered.selectExpr("conversation", "turn", f"position div {segment_turns} AS segment"))
+def _participants(template: ChatTemplate) -> Column:
+    speakers = F.array_compact(F.array_distinct("turns.speaker"))
+    return F.explode(F.array_remove(speakers, template.system_speaker)).alias("perspective")
 
 
-def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:
-    def is_own(turn: Column) -> Column:
-        return turn["speaker"].eqNullSafe(F.col("perspective"))
+def _offsets(cut: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Where each segment begins for each participant of its conversation, whether or not they speak in it."""
+    view, everyone = ["conversation", "perspective"], cut.select("conversation", _participants(template)).distinct()
+    length = F.length(F.array_join(_pieces(template), "")).alias("length")
+    lengths = materialize(cut.join(materialize(everyone), "conversation").select(*view, "segment", length))
+    return with_total_before(lengths, view, "segment", "length", "offset").drop("length")
+
+
+def _is_own(turn: Column) -> Column:
+    return turn["speaker"].eqNullSafe(F.col("perspective"))
+
 
+def _pieces(template: ChatTemplate) -> Column:
     def rendered(turn: Column) -> Column:
         named = F.concat(F.lit("user name="), F.regexp_replace(turn["speaker"], r"[ \t-\r]", "_"))
-        header = F.when(is_own(turn), "assistant").when(turn["speaker"] == template.system_speaker, "system")
+        header = F.when(_is_own(turn), "assistant").when(turn["speaker"] == template.system_speaker, "system")
         header = F.coalesce(header, named, F.lit("user"))
         return F.concat(F.lit(template.opening), header, F.lit("\n"), turn["text"], F.lit(template.closing + "\n"))
 
+    return F.transform("turns", rendered)
+
+
+def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:
     def with_end(ends: Column, piece: Column) -> Column:
-        return F.array_append(ends, F.coalesce(F.try_element_at(ends, F.lit(-1)), F.lit(0)) + F.length(piece))
+        return F.array_append(ends, F.coalesce(F.try_element_at(ends, F.lit(-1)), "offset") + F.length(piece))
 
     def loss_span(turn: Column, end: Column) -> Column:
         start = end - 1 - len(template.closing) - F.length(turn["text"])
-        return F.when(is_own(turn), F.struct(start.alias("start"), (end - 1).alias("end")))
+        return F.when(_is_own(turn), F.struct(start.alias("start"), (end - 1).alias("end")))
 
     ends = F.aggregate("pieces", F.array().cast("array<long>"), with_end)
-    laid_out = views.withColumn("pieces", F.transform("turns", rendered))
+    laid_out = views.withColumn("pieces", _pieces(template))
     masked = laid_out.withColumn("loss_spans", F.array_compact(F.zip_with("turns", ends, loss_span)))
     n_loss_chars = F.aggregate("loss_spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return masked.select(
-        "conversation.conv_id",
-        "segment",
-        "perspective",
+        *("conversation.conv_id", "segment", "perspective", "offset"),
         F.size("turns").alias("n_turns"),
         F.array_join("pieces", "").alias("text"),
-        F.transform("turns", is_own).alias("turn_mask"),
+        F.transform("turns", _is_own).alias("turn_mask"),
         "loss_spans",
         n_loss_chars.alias("n_loss_chars"),
     )

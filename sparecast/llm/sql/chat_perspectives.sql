@@ -6,20 +6,21 @@ WITH numbered AS (
            ) - 1 AS place
     FROM conversations
 ), views AS (
-    SELECT DISTINCT conv_id, place // 512 AS segment, role AS perspective FROM numbered WHERE role <> 'system'
+    SELECT DISTINCT conv_id, role AS perspective FROM numbered WHERE role <> 'system'
 ), pieces AS (
-    SELECT v.*, place, role IS NOT DISTINCT FROM perspective AS own, length(text || '<|im_end|>') AS learned,
+    SELECT v.*, place, place // 512 AS segment,
+           role IS NOT DISTINCT FROM perspective AS own, length(text || '<|im_end|>') AS learned,
            '<|im_start|>'
            || CASE WHEN role = perspective THEN 'assistant'
                    WHEN role = 'system' THEN 'system'
                    ELSE coalesce('user name=' || regexp_replace(role, '[ \t-\r]', '_', 'g'), 'user') END
            || chr(10) || text || '<|im_end|>' || chr(10) AS piece
-    FROM views v JOIN numbered n ON n.conv_id IS NOT DISTINCT FROM v.conv_id AND place // 512 = segment
+    FROM views v JOIN numbered n ON n.conv_id IS NOT DISTINCT FROM v.conv_id
 ), placed AS (
-    SELECT *, (sum(length(piece)) OVER (PARTITION BY conv_id, segment, perspective ORDER BY place) - 1)::BIGINT AS stop
+    SELECT *, (sum(length(piece)) OVER (PARTITION BY conv_id, perspective ORDER BY place) - 1)::BIGINT AS stop
     FROM pieces
 )
-SELECT conv_id, segment, perspective, count(*)::INT AS n_turns,
+SELECT conv_id, segment, perspective, min(stop + 1 - length(piece)) AS "offset", count(*)::INT AS n_turns,
        string_agg(piece, '' ORDER BY place) AS text,
        list(own ORDER BY place) AS turn_mask,
        list({'start': stop - learned, 'end': stop} ORDER BY place) FILTER (own) AS loss_spans,

@@ -17,7 +17,7 @@ def rotated(spark, rows, **options):
 
 
 def learned(row):
-    return [row.text[span.start : span.end] for span in row.loss_spans]
+    return [row.text[span.start - row.offset : span.end - row.offset] for span in row.loss_spans]
 
 
 def test_each_of_three_speakers_is_the_assistant_once(spark):
@@ -51,6 +51,29 @@ def test_long_conversations_continue_in_segments_without_losing_a_turn(spark, li
     assert len(views) == 20 + 3 + 1
 
 
+def plain_rendering(turns, perspective):
+    text, spans = "", []
+    for speaker, said in turns:
+        header = {perspective: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
+        text += f"[{header}\n"
+        spans += [(len(text), len(text) + len(said) + 1)] * (speaker == perspective)
+        text += f"{said}]\n"
+    return list(text), [speaker == perspective for speaker, _ in turns], spans
+
+
+def test_every_participant_gets_the_whole_of_a_long_dialogue(spark, like_a_cluster):
+    def dialogue(length):
+        middle = [(("ana", "bo😀")[n % 2], f"é{n}") for n in range(length - 3)]
+        return [("system", "Rules."), ("early", "Bye."), *middle, ("late", "Hello?")]
+
+    views = rotated(spark, [(length, n, *turn) for length in (513, 5000) for n, turn in enumerate(dialogue(length))])
+    assert len(views) == 4 * (2 + 10)
+    for length, _, perspective in (key for key in views if key[1] == 0):
+        rows = [views[length, segment, perspective] for segment in range(-(-length // 512))]
+        joined = tuple([item for row in rows for item in row[name]] for name in ("text", "turn_mask", "loss_spans"))
+        assert joined == plain_rendering(dialogue(length), perspective)
+
+
 def test_no_python_runs_in_the_plan(spark):
     plan = physical_plan(rotate_perspectives(table(spark, [(1, 0, "a", "x")], TURNS)))
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas")) and plan.count("Exchange") == 1
