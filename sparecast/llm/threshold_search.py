@@ -18,8 +18,6 @@ from sparecast.sources.scratch import materialize
 
 MATCHES = "query_id long, vec_id long, score long"
 NO_SCORE = -(2**63) + 1
-# Two vectors whose squared lengths are below this have an inner product that fits 64 bits.
-MAX_SQUARED_LENGTH = 9e18
 QUERIES_AT_ONCE = 128
 
 
@@ -34,11 +32,14 @@ class SearchSettings:
 def quantize(vector: Column | str, scale: float) -> Column:
     """Each component x as floor(scale * x).
 
-    Null if the vector is null, has a null or non-finite component, or is so long that scores could overflow.
+    Null if the vector is null or has a null or non-finite component. A finite one beyond 64 bits is an error.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length < MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error("a component exceeds 64 bits"))
+
+    return F.when(F.forall(vector, lambda x: F.abs(x) < math.inf), F.transform(vector, whole))
 
 
 def top_inner_products(
@@ -50,6 +51,7 @@ def top_inner_products(
     to the smaller ``vec_id``, and a query does not find the row with its own id. Rows with a null id or vector take
     no part. A repeated id counts once, with its least vector. Missing components of a shorter vector are 0. If either
     input is empty, so is the result. Rows and queries are dealt into blocks by id, so equal vectors do not crowd.
+    Vectors of any size take part; a score beyond 64 bits is an error.
     """
     queries, rows = _usable(queries), _usable(rows)
     n_query_blocks = max(1, math.ceil(queries.count() / settings.block_queries))
@@ -93,8 +95,10 @@ class SortedLists:
             fresh = np.flatnonzero(met & ~seen)
             seen |= met
 
-            offered = (asking @ self.vectors[fresh].T).astype(np.int64)
-            offered[own_rows[searching, None] == fresh] = NO_SCORE
+            # A query's product with itself is no score, and need not fit 64 bits.
+            is_own = own_rows[searching, None] == fresh
+            offered = np.where(is_own, 0, asking @ self.vectors[fresh].T).astype(np.int64)
+            offered[is_own] = NO_SCORE
             best[searching], scores[searching] = _merge(best[searching], scores[searching], fresh, offered)
             threshold = np.maximum(asking * self.components[depth - 1], asking * self.components[-depth]).sum(axis=1)
             depths[searching] = depth

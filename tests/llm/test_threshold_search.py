@@ -43,10 +43,24 @@ def test_a_query_stops_long_before_the_end_of_the_lists():
 
 def test_odd_vectors(spark):
     usable = [(1, [0.5, -0.01]), (2, [1.0]), (2, [1.0]), (3, []), (4, [0.0, 0.0]), (5, [-0.3, 0.7, 9.0])]
-    unusable = [(None, [1.0]), (6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [-math.inf]), (10, [1e30])]
+    unusable = [(None, [1.0]), (6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [-math.inf])]
     embeddings = with_clashing_columns(table(spark, usable + unusable, "vec_id long, embedding array<float>"))
     rows = embeddings.withColumn("vector", quantize("embedding", 64))
     vectors = {n: [math.floor(64 * x) for x in vector] for n, vector in usable}
     assert sorted(top_inner_products(rows, rows, 20).collect()) == brute_force(vectors, vectors, 20)
     nothing = table(spark, [], VECTORS)
     assert top_inner_products(rows, nothing, 3).collect() == top_inner_products(nothing, rows, 3).collect() == []
+
+
+def test_huge_vectors_take_part_and_only_a_true_overflow_fails(spark):
+    def search(vectors):
+        rows = table(spark, list(vectors.items()), "vec_id long, embedding array<double>")
+        rows = rows.withColumn("vector", quantize("embedding", 64))
+        return sorted(top_inner_products(rows.where("vec_id % 20 = 0"), rows, 20).collect())
+
+    vectors = {0: [1.0, 0.0], 1: [0.5, 0.0], 2: [5e7, 0.0], 20: [0.0, 5e7]}
+    assert search(vectors) == brute_force({n: [int(64 * x) for x in own] for n, own in vectors.items()}, [0, 20], 20)
+    with pytest.raises(Exception, match="OverflowError"):
+        search({0: [5e7], 1: [5e7]})
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        search({0: [1e30]})
