@@ -1,10 +1,14 @@
 """Removing boilerplate lines by the templates they share, found with a fixed-depth parse tree.
 
 As in Drain (He et al., 2017), tokens that look like values are masked, and a line descends by its number
-of tokens and its leading tokens to a leaf. Lines of one leaf share a template if they differ in only a
-few fields. Drain finds those by reading a leaf's lines in turn. Here the rest of a line is cut into equal
-fields and the line votes for each template that leaves a few of them open, so that templates come from
-counting: the result does not depend on row order, and no task has to hold a leaf.
+of tokens and its leading tokens to a leaf. Drain then finds a leaf's templates by reading its lines in turn. Here they
+come from counting, so that the result does not depend on row order and no task has to hold a leaf:
+
+1. A line is cut into one field more than it may have variable tokens, so a template leaves at least one field whole.
+   Only lines with a field that recurs in their leaf go on, and those with the same wording go on as one.
+2. Their tokens are counted by leaf, position and token.
+3. A line's template keeps its most frequent tokens, as many as must be fixed and all that tie with the last of them.
+   The other positions are variable, wherever and however many they are.
 """
 
 from __future__ import annotations
@@ -12,15 +16,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.functions.arithmetic import varies
-from sparecast.llm.arrays import GOLDEN, mix, owners_of, ranges, run_sums
+from sparecast.functions.arithmetic import row_count, varies
+from sparecast.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges, run_sums
 from sparecast.llm.tasks import Batches, Columns, map_batches, text_chunks
 from sparecast.llm.words import Words
 from sparecast.sources.scratch import materialize
@@ -30,6 +34,7 @@ VALUE_PATTERN = r"[0-9@]|://"
 WILDCARD = "<*>"
 
 TEXT_KEY = ["document", "digest"]
+LINE_KEY = [*TEXT_KEY, "line_no"]
 LAST_ID = 2**63 - 1
 
 
@@ -37,15 +42,14 @@ LAST_ID = 2**63 - 1
 class TemplateSettings:
     """A template recurs if ``min_documents`` documents have it.
 
-    The tokens after the ``leading_tokens`` are cut into ``fields``, of which up to ``open_fields`` may vary;
-    a short line opens only as many as leave it ``min_fixed_tokens``. With ``keep_first``, the document with
-    the smallest id keeps its lines of a template, so that a much copied text survives once.
+    A template fixes the ``leading_tokens``, at least ``fixed_pct`` percent of a line's tokens, and no fewer than
+    ``min_fixed_tokens``. With ``keep_first``, the document with the smallest id keeps its lines of a template, so that
+    a much copied text survives once.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
-    fields: int = 5
-    open_fields: int = 2
+    fixed_pct: int = 70
     min_fixed_tokens: int = 4
     keep_first: bool = True
 
@@ -76,17 +80,17 @@ def drop_recurring_lines(documents: DataFrame, settings: TemplateSettings = Temp
 def recurring_templates(documents: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """What ``drop_recurring_lines`` would remove, for review: each ``template`` in words, and its ``n_documents``.
 
-    A line is listed under its most widespread template, which has ``<*>`` wherever its lines differ.
+    A template has ``<*>`` wherever its lines differ. Null and empty texts have none, repeated rows and null ids count
+    as in ``drop_recurring_lines``, other columns are ignored, and no rows give no rows.
     """
     texts = documents.select(*_text_key(), "text")
-    matches = _recurring_lines(texts, settings).groupBy(*TEXT_KEY, "line_no")
-    widest = matches.agg(F.max(F.struct("n_documents", "template")).alias("best"))
+    matches = _recurring_lines(texts, settings).select(*LINE_KEY, F.struct("n_documents", "template").alias("found"))
     lines = texts.select(*TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     tokens = F.posexplode(F.regexp_extract_all("line", F.lit(r"[^ \t-\r]+"), 0)).alias("place", "token")
-    places = lines.join(widest, [*TEXT_KEY, "line_no"]).select("best", tokens).groupBy("best", "place")
+    places = lines.join(matches.distinct(), LINE_KEY).select("found", tokens).groupBy("found", "place")
     worded = places.agg(F.when(varies("token"), WILDCARD).otherwise(F.min("token")).alias("token"))
     wording = F.array_join(F.sort_array(F.collect_list(F.struct("place", "token")))["token"], " ")
-    return worded.groupBy("best").agg(wording.alias("template")).select("template", "best.n_documents")
+    return worded.groupBy("found").agg(wording.alias("template")).select("template", "found.n_documents")
 
 
 def _text_key() -> list[Column]:
@@ -95,15 +99,12 @@ def _text_key() -> list[Column]:
 
 
 def _recurring_lines(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """One row per line and recurring ``template`` of it, with its ``first`` document. Only hashes are shuffled."""
-    fields = ", ".join(f"field_{number} int" for number in range(settings.fields))
-    schema = f"document long, digest long, line_no int, leaf long, n_open int, {fields}"
+    """One row per line whose ``template`` recurs, with that template's ``first`` document."""
+    schema = "document long, digest long, line_no int, leaf long, wording long, fields array<int>"
     lines = materialize(map_batches(texts, partial(_parse, settings=settings), schema))
-    # The aggregates are stored before they are joined, which leaves Spark free to split a hot leaf or template.
-    busy = materialize(lines.groupBy("leaf").count().where(F.col("count") >= settings.min_documents).select("leaf"))
-    votes = materialize(lines.join(busy.hint("shuffle_hash"), "leaf", "left_semi")).select(
-        *TEXT_KEY, "line_no", F.explode(_templates(settings)).alias("template")
-    )
+    busy = _recurring(lines.withColumn("n_lines", F.lit(1)), ["leaf"], settings)
+    crowded = materialize(lines.join(busy, "leaf", "left_semi"))
+    votes = crowded.drop("leaf", "fields").join(_templates(texts, _candidates(crowded, settings), settings), "wording")
     spread = votes.groupBy("template").agg(
         F.count_distinct("document").alias("n_documents"), F.min("document").alias("first")
     )
@@ -111,43 +112,88 @@ def _recurring_lines(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
     return votes.join(recurring.hint("shuffle_hash"), "template")
 
 
-def _templates(settings: TemplateSettings) -> Column:
-    """A key for each way to leave ``n_open`` of a line's fields open."""
+def _recurring(rows: DataFrame, keys: list[str], settings: TemplateSettings) -> DataFrame:
+    """The keys that have enough lines for a recurring template, with their ``frequency``.
 
-    def key(left_open: tuple[int, ...]) -> Column:
-        fields = (F.lit("*") if number in left_open else f"field_{number}" for number in range(settings.fields))
-        return F.xxhash64("leaf", *fields)
+    They are stored before they are joined back, which leaves Spark free to split a hot one.
+    """
+    counts = rows.groupBy(*keys).agg(F.sum("n_lines").alias("frequency"))
+    return materialize(counts.where(F.col("frequency") >= settings.min_documents)).hint("shuffle_hash")
+
+
+def _candidates(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Each ``wording`` that has a recurring field, with its ``n_lines`` and the place of the first of them."""
+    first = F.min(F.struct(*LINE_KEY, "leaf", "fields")).alias("first")
+    wordings = materialize(lines.groupBy("wording").agg(row_count().alias("n_lines"), first))
+    fields = wordings.select("wording", "n_lines", "first.leaf", F.explode("first.fields").alias("field"))
+    shared = fields.join(_recurring(fields, ["leaf", "field"], settings), ["leaf", "field"], "left_semi")
+    chosen = wordings.join(shared.select("wording").distinct(), "wording")
+    return chosen.select("wording", "n_lines", *(f"first.{name}" for name in LINE_KEY))
+
+
+def _templates(texts: DataFrame, candidates: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The ``template`` of each candidate ``wording`` that has enough recurring tokens."""
+    entries = F.collect_list(F.struct("wording", "n_lines", "line_no")).alias("wanted")
+    split = texts.join(candidates.groupBy(*TEXT_KEY).agg(entries).hint("shuffle_hash"), TEXT_KEY)
+    fetched = F.transform("wanted", lambda line: line.withField("text", F.get("lines", line["line_no"])))
+    spelt = split.withColumn("lines", F.split("text", "\n")).select(F.inline(fetched)).dropDuplicates(["wording"])
+    schema = "wording long, n_lines long, n_fixed int, tokens array<long>"
+    tokens = materialize(map_batches(spelt, partial(_place_tokens, settings=settings), schema))
+    placed = tokens.select("wording", "n_lines", "n_fixed", F.explode("tokens").alias("token"))
+    by_frequency = F.sort_array(F.collect_list(F.struct("frequency", "token")), asc=False).alias("ranked")
+    ranked = placed.join(_recurring(placed, ["token"], settings), "token").groupBy("wording", "n_fixed")
+    cut = ranked.agg(by_frequency).withColumn("least", F.try_element_at("ranked", "n_fixed")["frequency"]).dropna()
+    fixed = F.filter("ranked", lambda token: token["frequency"] >= F.col("least"))["token"]
+    return materialize(cut.select("wording", F.xxhash64(fixed).alias("template"))).hint("shuffle_hash")
+
+
+class _Lines:
+    """The lines with a word of some texts. Each of their ``tokens`` is a hash of the token and its position."""
+
+    def __init__(self, texts: pa.Array, settings: TemplateSettings):
+        words = Words(texts)
+        sizes = np.diff(words.line_word_bounds)
+        is_value = pc.match_substring_regex(words.distinct, VALUE_PATTERN).to_numpy(zero_copy_only=False)[words.codes]
+        worded = 2 * run_sums(is_value, words.line_word_bounds) <= sizes
+        masked = np.where(is_value & np.repeat(worded, sizes), 0, words.hashes)
+        self.tokens = mix(masked + ranges(0, sizes).view(np.uint64) * GOLDEN).view(np.int64)
+        self._running, filled = bounds_of(self.tokens), np.flatnonzero(sizes)
 
-    return F.coalesce(
-        *(
-            F.when(F.col("n_open") == count, F.array(*map(key, combinations(range(settings.fields), count))))
-            for count in range(settings.open_fields + 1)
-        )
-    )
+        self.owners, self.numbers = owners_of(words.line_counts)[filled], ranges(0, words.line_counts)[filled]
+        self.firsts, self.sizes = words.line_word_bounds[filled], sizes[filled]
+        self.leading = np.minimum(self.sizes, settings.leading_tokens)
+        self.leaves = mix(self.sizes).view(np.int64) + self.hashes(self.firsts, self.firsts + self.leading)
+        least = np.maximum(-(-self.sizes * settings.fixed_pct // 100), settings.min_fixed_tokens)
+        self.n_fixed = np.where(worded[filled], np.minimum(least, self.sizes), self.sizes)
+
+    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """One hash for each run of tokens."""
+        return self._running[stops] - self._running[starts]
+
+    def fields(self) -> pa.Array:
+        counts = self.sizes - self.n_fixed + 1
+        own, numbers = owners_of(counts), ranges(0, counts)
+        first, length = (self.firsts + self.leading)[own], (self.sizes - self.leading)[own]
+        hashes = self.hashes(*(first + length * (numbers + end) // counts[own] for end in (0, 1)))
+        return pa.ListArray.from_arrays(bounds_of(counts), hashes.astype(np.int32))
 
 
 def _parse(batches: Batches, settings: TemplateSettings) -> Iterator[Columns]:
-    """For each line with a word: its leaf in the tree, and a hash of each field."""
+    """For each line with a word: its leaf in the tree, and hashes of its masked wording and of each field."""
     for chunk in text_chunks(batches):
-        words = Words(chunk["text"])
-        sizes = np.diff(words.line_word_bounds)
-        is_value = pc.match_substring_regex(words.distinct, VALUE_PATTERN).to_numpy(zero_copy_only=False)[words.codes]
-        worded = 2 * run_sums(is_value, words.line_word_bounds) <= sizes
-        tokens = np.where(is_value & np.repeat(worded, sizes), 0, words.hashes)
-        running = np.zeros(len(tokens) + 1, np.uint64)
-        np.cumsum(mix(tokens + ranges(0, sizes).view(np.uint64) * GOLDEN), out=running[1:])
-
-        lines = np.flatnonzero(sizes)
-        firsts, sizes = words.line_word_bounds[lines], sizes[lines]
-        leading = np.minimum(sizes, settings.leading_tokens)
-        cuts = firsts + leading + np.outer(np.arange(settings.fields + 1), sizes - leading) // settings.fields
-        fields = np.diff(running[cuts], axis=0).astype(np.int32)
-        owners = owners_of(words.line_counts)[lines]
+        lines = _Lines(chunk["text"], settings)
         yield {
-            "document": chunk["document"].take(owners),
-            "digest": chunk["digest"].take(owners),
-            "line_no": ranges(0, words.line_counts)[lines],
-            "leaf": (mix(sizes) + running[cuts[0]] - running[firsts]).view(np.int64),
-            "n_open": np.clip(sizes - settings.min_fixed_tokens, 0, settings.open_fields) * worded[lines],
-            **{f"field_{number}": field for number, field in enumerate(fields)},
+            **{name: chunk[name].take(lines.owners) for name in TEXT_KEY},
+            "line_no": lines.numbers,
+            "leaf": lines.leaves,
+            "wording": lines.hashes(lines.firsts, lines.firsts + lines.sizes),
+            "fields": lines.fields(),
         }
+
+
+def _place_tokens(batches: Batches, settings: TemplateSettings) -> Iterator[Columns]:
+    """For texts of one line: how many tokens must be fixed, and a hash of each with its leaf and position."""
+    for chunk in text_chunks(batches):
+        lines = _Lines(chunk["text"], settings)
+        tokens = pa.ListArray.from_arrays(bounds_of(lines.sizes), lines.tokens + np.repeat(lines.leaves, lines.sizes))
+        yield {"wording": chunk["wording"], "n_lines": chunk["n_lines"], "n_fixed": lines.n_fixed, "tokens": tokens}

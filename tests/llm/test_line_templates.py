@@ -4,22 +4,36 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
 
 from sparecast.llm.line_templates import TemplateSettings, drop_recurring_lines, recurring_templates
 from sparecast.llm.queries import boilerplate_removal
 from tests.llm.corpus import ODD_ROWS, assert_keeps_clashing_columns, documents, numbered, prose, stored_texts, words_of
 
 
-def plain_templates(line):
+def plain_parse(line):
+    """A line's tokens and its fields, each with its leaf and place, and how many tokens must be fixed."""
     words = words_of(line)
     masked = [None if re.search("[0-9@]|://", word) else word for word in words]
+    n_fixed = min(len(words), max(4, -(-7 * len(words) // 10)))
     if 2 * masked.count(None) > len(words):
-        return [tuple(words)]
-    rest = masked[2:]
-    fields = [tuple(rest[len(rest) * number // 5 : len(rest) * (number + 1) // 5]) for number in range(5)]
-    choices = combinations(range(5), min(max(len(words) - 4, 0), 2)) if words else ()
-    return [(len(words), *masked[:2], *("*" if n in free else fields[n] for n in range(5))) for free in choices]
+        masked, n_fixed = words, len(words)
+    leaf, rest, count = (len(words), *masked[:2]), masked[2:], len(words) - n_fixed + 1
+    fields = [(leaf, n, *rest[len(rest) * n // count : len(rest) * (n + 1) // count]) for n in range(count)]
+    return [(leaf, *token) for token in enumerate(masked)], fields, n_fixed
+
+
+def plain_cleaning(texts):
+    """The lines that each document keeps."""
+    lines = [(n, line, *plain_parse(line)) for n, text in texts.items() for line in text.split("\n") if words_of(line)]
+    by_field = Counter(field for *_, fields, _ in lines for field in fields)
+    candidates = [line for line in lines if max(map(by_field.get, line[3])) >= 5]
+    by_token, templates, holders = Counter(token for line in candidates for token in line[2]), {}, defaultdict(set)
+    for doc_id, line, tokens, _, n_fixed in candidates:
+        least = sorted(map(by_token.get, tokens))[-n_fixed]
+        templates[line] = tuple(token for token in tokens if by_token[token] >= least)
+        holders[templates[line]].add(doc_id)
+    firsts = {line: min(holders[template]) for line, template in templates.items() if len(holders[template]) >= 5}
+    return {n: [line for line in text.split("\n") if firsts.get(line, n) == n] for n, text in texts.items()}
 
 
 def cleaned(result):
@@ -27,17 +41,11 @@ def cleaned(result):
 
 
 def test_the_query_equals_the_plain_version(spark, medium_data):
-    texts, holders = stored_texts(medium_data), defaultdict(set)
-    for doc_id, text in texts.items():
-        for line in text.split("\n"):
-            for template in plain_templates(line):
-                holders[template].add(doc_id)
-    firsts = {template: min(ids) for template, ids in holders.items() if len(ids) >= 5}
+    expected = plain_cleaning(texts := stored_texts(medium_data))
     rows = boilerplate_removal(spark, medium_data).collect()
     assert len(rows) == len(texts) and sum(row.n_dropped_lines for row in rows) > 100
     for row in rows:
-        lines = texts[row.doc_id].split("\n")
-        kept = [line for line in lines if all(firsts.get(t, row.doc_id) == row.doc_id for t in plain_templates(line))]
+        lines, kept = texts[row.doc_id].split("\n"), expected[row.doc_id]
         assert (row.text, row.n_chars, row.n_dropped_lines) == ("\n".join(kept), len(row.text), len(lines) - len(kept))
 
 
@@ -54,6 +62,19 @@ def test_numbers_names_and_links_are_generalised_but_prose_and_figures_stay(spar
     assert listed == {"Page <*> of 12": 6, "Posted by <*> and filed under <*> today": 6, "<*> views at <*>": 6}
 
 
+def test_any_positions_may_vary_but_most_must_be_fixed(spark):
+    def notice(seed, n):
+        words = ["Dear", "reader", *prose(seed, 20).split()]
+        words[3::5] = [prose(("name", n), 1), ("north", "south")[n % 2], *prose(("place", n), 2).split()]
+        return " ".join(words)
+
+    essays = [f"{prose('shared', 620)} {prose(n, 380)}" for n in range(12)]
+    texts = [f"{notice('one', n)}\n{essay}\n{notice('other', n)} again" for n, essay in enumerate(essays)]
+    expected = [texts[0], *essays[1:]]
+    assert cleaned(drop_recurring_lines(numbered(spark, texts))) == expected
+    assert ["\n".join(lines) for lines in plain_cleaning(dict(enumerate(texts))).values()] == expected
+
+
 def test_templates_count_documents_not_lines_or_rows(spark):
     rows = [(n, "in four\nin four\nin five") for n in (1, 2, 3, 4, 4)] + [(None, "in five\n" * 30_000 + "end")]
     found = Counter(drop_recurring_lines(documents(spark, rows)).select("doc_id", "text", "n_dropped_lines").collect())
@@ -69,4 +90,4 @@ def test_odd_rows_pass_unchanged(odd_documents, no_documents):
     result = drop_recurring_lines(odd_documents.selectExpr("*", "'stale' AS n_dropped_lines"))
     assert Counter((*row[:3], row[-1]) for row in result.collect()) == Counter((*row, 0) for row in ODD_ROWS)
     assert_keeps_clashing_columns(result, odd_documents)
-    assert drop_recurring_lines(no_documents).collect() == []
+    assert drop_recurring_lines(no_documents).collect() == recurring_templates(odd_documents).collect() == []
