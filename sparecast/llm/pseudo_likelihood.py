@@ -1,9 +1,10 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), with a network trained on the corpus.
 
 Every word is hidden in turn and predicted from both sides; a document's score is the sum of those
-log-probabilities. The network predicts a token: a frequent word, or the shape of a rarer one. The words of a shape
-share its probability by their exact counts in the lexicon, a table that has every word of the corpus and grows with it.
-All documents take part in training: tasks improve the weights on their own shards, and Spark averages the results.
+log-probabilities. The network first predicts a token: a frequent word, or the shape of a rarer one. For a shape it goes
+on to four hashed digits of the word. Those adjust the word's share of its shape, known from its exact count in the
+lexicon, a table that has every word of the corpus and grows with it. Every word of every document is a training
+target: tasks improve the weights on their own shards, and Spark averages the results.
 """
 
 from __future__ import annotations
@@ -16,18 +17,18 @@ from functools import cached_property, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.llm.arrays import bounds_of, from_binary, mix, owners_of, to_binary
 from sparecast.llm.tasks import Batches, Columns, describe_texts, id_and_text, map_batches, map_groups, text_chunks
-from sparecast.llm.window_network import WindowNetwork, frequency_classes
+from sparecast.llm.window_network import BASE, N_DIGITS, TOKEN_BITS, WindowNetwork, frequency_classes, tokens_of
 from sparecast.llm.words import Words
 from sparecast.sources.scratch import materialize
 
 # Words outside the vocabulary share this many tokens, by their first byte and their last two.
 SHAPES = 1024
-TOKEN = np.dtype("<u2")
+TOKEN = np.dtype("<u4")
 TOKEN_CHUNK_BYTES = 1 << 20
 # Weights are averaged as whole multiples of this, so that the order of summing cannot change the model.
 WEIGHT_UNIT = 2.0**-20
@@ -37,8 +38,8 @@ WEIGHT_UNIT = 2.0**-20
 class LanguageModelSettings:
     """The model's size and training.
 
-    An epoch goes through all documents in ``averagings`` steps and hides ``mask_rate`` of their words. Each step
-    has one shard per ``shard_words`` words, so the model depends on the data and the seed but not on the cluster.
+    An epoch goes through all words of all documents in ``averagings`` steps. Each step has one shard per
+    ``shard_words`` words, so the model depends on the data and the seed but not on the cluster.
 
     A word that makes up more than one in ``common_words`` of the corpus is common. Tasks hold the counts of those, so
     fewer than that many, which keeps the corpus's hot keys out of the join. Scores are the same either way.
@@ -51,16 +52,15 @@ class LanguageModelSettings:
     hidden_size: int = 32
     epochs: int = 1
     averagings: int = 3
-    mask_rate: float = 0.15
-    batch_size: int = 2048
+    batch_size: int = 8192
     learning_rate: float = 0.1
     shard_words: int = 4_000_000
     common_words: int = 2_000_000
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.vocabulary_size + SHAPES > np.iinfo(TOKEN).max:
-            raise ValueError(f"vocabulary_size must be at most {np.iinfo(TOKEN).max - SHAPES}")
+        if self.vocabulary_size + SHAPES >= 2**TOKEN_BITS:
+            raise ValueError(f"vocabulary_size must be below {2**TOKEN_BITS - SHAPES}")
 
 
 @dataclass(frozen=True)
@@ -77,14 +77,15 @@ class Vocabulary:
     common: pd.Series
 
     def encode(self, texts: pa.Array) -> Columns:
-        """Per text: one token per word, the summed log-counts of its common words, and the keys of the others."""
+        """Per text: each word's token and digits, the summed log-counts of its common words, and the others' keys."""
         words = Words(texts)
         keys, codes = _word_keys(words), words.codes
         own, by_shape = self._tokens.get_indexer(keys), self._tokens.get_indexer(np.arange(SHAPES))
         counts = self.common.reindex(keys, fill_value=0).to_numpy()
         rare, log_counts = (counts == 0)[codes], _log_counts(counts)[codes]
+        spelt = np.where(own >= 0, own, by_shape[keys % SHAPES] | keys // SHAPES << TOKEN_BITS)
         return {
-            "tokens": to_binary(np.where(own >= 0, own, by_shape[keys % SHAPES]).astype(TOKEN)[codes], words.bounds),
+            "tokens": to_binary(spelt.astype(TOKEN)[codes], words.bounds),
             "common_log_counts": np.bincount(owners_of(words.counts), log_counts, len(texts)),
             "rare_keys": pa.ListArray.from_arrays(bounds_of(rare)[words.bounds], keys[codes[rare]]),
         }
@@ -158,11 +159,37 @@ def _log_counts(counts: np.ndarray) -> np.ndarray:
 
 
 def _word_keys(words: Words) -> np.ndarray:
-    """For each distinct word, a hash whose lowest bits are its shape."""
+    """For each distinct word, a hash whose lowest bits are its shape. Its digits come next.
+
+    Three of them stand for its length and for the two bytes inside either end, and the fourth for the whole word.
+    """
     data, bounds = from_binary(words.distinct)
     first, last = bounds[:-1], bounds[1:] - 1
-    outline = [1 << 16, 1 << 8, 1] @ data[[first, np.maximum(last - 1, first), last]].astype(np.int64)
-    return (words.distinct_hashes // SHAPES * SHAPES + mix(outline) % SHAPES).view(np.int64)
+
+    def hashed(*places: np.ndarray) -> np.ndarray:
+        return mix(256 ** np.arange(len(places))[::-1] @ data[np.clip(places, first, last)].astype(np.int64))
+
+    keys = words.distinct_hashes
+    for digit in (hashed(last - 3, last - 2), hashed(first + 1, first + 2), (last - first).view(np.uint64)):
+        keys = keys * BASE + digit % BASE
+    return (keys * SHAPES + hashed(first, last - 1, last) % SHAPES).view(np.int64)
+
+
+def _digit_shares(lexicon: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """By digit, value and token, the share of a shape's occurrences; nothing for the tokens of single words."""
+
+    def cell(key: Column | np.ndarray, digits: Column | np.ndarray, position: int) -> Column | np.ndarray:
+        return (position * BASE + digits % BASE) * SHAPES + key % SHAPES
+
+    low, units = F.pmod("key", F.lit(SHAPES * BASE**N_DIGITS)), [SHAPES * BASE**n for n in range(N_DIGITS)]
+    cells = F.array(*(cell(low, F.floor(low / unit), position) for position, unit in enumerate(units)))
+    summed = lexicon.select("n", F.explode(cells).alias("cell")).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts, keys = np.zeros((N_DIGITS, BASE, SHAPES), np.int64), vocabulary.keys
+    counts.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
+    is_shape = keys == keys % SHAPES
+    for position, unit in enumerate(units):
+        np.subtract.at(counts.reshape(-1), cell(keys, keys // unit, position), vocabulary.counts * ~is_shape)
+    return np.ascontiguousarray(counts[..., keys % SHAPES] * is_shape / np.maximum(vocabulary.counts, 1), np.float32)
 
 
 def _count_words(batches: Batches) -> Iterator[Columns]:
@@ -182,7 +209,8 @@ def _train(
     encoded: DataFrame, lexicon: DataFrame, vocabulary: Vocabulary, settings: LanguageModelSettings
 ) -> MaskedLanguageModel:
     classes = frequency_classes(vocabulary.counts, settings.n_classes)
-    network = WindowNetwork(classes, settings.reach, settings.embedding_size, settings.hidden_size)
+    sizes = settings.reach, settings.embedding_size, settings.hidden_size
+    network = WindowNetwork(classes, _digit_shares(lexicon, vocabulary), *sizes)
     weights = network.initial_weights(vocabulary.counts, settings.seed)
     n_shards = max(1, math.ceil(vocabulary.counts.sum() / (settings.averagings * settings.shard_words)))
     for step in range(settings.epochs * settings.averagings):
@@ -203,8 +231,7 @@ def _improve(shard: pa.Table, network: WindowNetwork, start: np.ndarray, setting
     weights, squares = start.copy(), np.ones_like(start)
     for chunk in text_chunks(shard.sort_by("lot").combine_chunks().to_batches(), "tokens", TOKEN_CHUNK_BYTES):
         padded, places = network.pad(*from_binary(chunk["tokens"], TOKEN))
-        random = np.random.default_rng(chunk["lot"][0].as_py() % 2**64)
-        hidden = random.choice(places, math.ceil(settings.mask_rate * len(places)), replace=False)
+        hidden = np.random.default_rng(chunk["lot"][0].as_py() % 2**64).permutation(places)
         for first in range(0, len(hidden), settings.batch_size):
             gradient = network.gradient(weights, padded, hidden[first : first + settings.batch_size])
             squares += gradient * gradient
@@ -213,7 +240,7 @@ def _improve(shard: pa.Table, network: WindowNetwork, start: np.ndarray, setting
 
 
 def _score(encoded: DataFrame, model: MaskedLanguageModel) -> DataFrame:
-    """Per row, the sum over its words of log P(token | neighbours) - log count(token) + log count(word)."""
+    """Per row, the sum over its words of what the network gives, less log count(token), plus log count(word)."""
     predict = partial(_predict, network=model.network, weights=model.weights, token_counts=model.vocabulary.counts)
     predicted = map_batches(encoded.drop("rare_keys"), predict, "row long, doc_id long, n_tokens long, subtotal double")
     # A word seen once adds log 1, so the join can do without the largest part of the lexicon.
@@ -237,6 +264,6 @@ def _predict(
     for chunk in text_chunks(batches, "tokens", TOKEN_CHUNK_BYTES):
         tokens, bounds = from_binary(chunk["tokens"], TOKEN)
         sizes = np.diff(bounds)
-        by_word = network.log_probabilities(weights, *network.pad(tokens, bounds)) - log_counts[tokens]
+        by_word = network.log_probabilities(weights, *network.pad(tokens, bounds)) - log_counts[tokens_of(tokens)]
         subtotal = np.bincount(owners_of(sizes), by_word, len(sizes)) + chunk["common_log_counts"].to_numpy()
         yield {"row": chunk["row"], "doc_id": chunk["doc_id"], "n_tokens": sizes, "subtotal": subtotal}

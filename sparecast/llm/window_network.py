@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +14,9 @@ from sparecast.llm.arrays import bounds_of, owners_of
 
 SCORED_AT_ONCE = 2048
 
+# A word is given as its token in the low 16 bits, and above them four hexadecimal digits that tell it from the others.
+TOKEN_BITS, N_DIGITS, BASE = 16, 4, 16
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -21,9 +25,15 @@ class WindowNetwork:
     The embeddings of ``reach`` tokens on either side, each in its own place, feed one tanh layer. From that, one
     softmax picks the hidden token's class and a second picks the token within the class, which gives exact
     probabilities for a fraction of a full softmax's work. Classes are the runs of token ids between ``class_bounds``.
+
+    Where several words share a token, four more softmaxes each pick one of the word's digits. They start from
+    ``digit_shares``: by digit, value and token, the share of the token's occurrences. The network gives the token's
+    probability times the mean factor by which they raise those shares. Times the word's own share of the token, that
+    is an exact probability over the whole lexicon, however large.
     """
 
     class_bounds: np.ndarray
+    digit_shares: np.ndarray
     reach: int
     embedding_size: int
     hidden_size: int
@@ -51,34 +61,42 @@ class WindowNetwork:
         return padded, places
 
     def log_probabilities(self, weights: np.ndarray, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The log-probability of the token at each place, given only its neighbours."""
-        layers, order = self._layers(weights), np.argsort(padded[places], kind="stable")
+        """The log-probability of the word at each place, given only its neighbours, less that within its token."""
+        layers, order = self._layers(weights), np.argsort(tokens_of(padded[places]), kind="stable")
         result = np.empty(len(places), np.float32)
         for first in range(0, len(places), SCORED_AT_ONCE):
             batch = order[first : first + SCORED_AT_ONCE]
             *_, state = self._read(layers, padded, places[batch])
             totals = np.zeros(len(batch), np.float32)
-            for layer, units, rows, answers in self._choices(padded[places[batch]]):
+            for layer, units, rows, answers in self._choices(tokens_of(padded[places[batch]])):
                 logits = _logits(layers, layer, units, state[rows])
                 totals[rows] += logits[answers, np.arange(len(answers))]
                 totals[rows] -= np.log(np.exp(logits, out=logits).sum(axis=0))
+            rows, *_, factors = self._spell(layers, padded[places[batch]], state)
+            totals[rows] += np.log(factors.mean(axis=0))
             result[batch] = totals
         return result
 
     def gradient(self, weights: np.ndarray, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities of the tokens at these places."""
-        places = places[np.argsort(padded[places], kind="stable")]
+        places = places[np.argsort(tokens_of(padded[places]), kind="stable")]
         gradient = np.zeros_like(weights)
         layers, slopes = self._layers(weights), self._layers(gradient)
         neighbours, inputs, state = self._read(layers, padded, places)
         by_state = np.zeros_like(state)
-        for layer, units, rows, answers in self._choices(padded[places]):
+        for layer, units, rows, answers in self._choices(tokens_of(padded[places])):
             errors = np.exp(_logits(layers, layer, units, state[rows]))
             errors /= errors.sum(axis=0)
             errors[answers, np.arange(len(answers))] -= 1
             slopes[layer][units] = errors @ state[rows]
             slopes[f"{layer}_bias"][units, 0] = errors.sum(axis=1)
             by_state[rows] += errors.T @ layers[layer][units]
+        rows, right, errors, factors = self._spell(layers, padded[places], state)
+        errors[right] -= 1
+        errors *= (factors / factors.sum(axis=0))[:, None]
+        errors = errors.reshape(N_DIGITS * BASE, len(rows))
+        slopes["digit"][:], slopes["digit_bias"][:, 0] = errors @ state[rows], errors.sum(axis=1)
+        by_state[rows] += errors.T @ layers["digit"]
         by_state *= 1 - state * state
         slopes["hidden"][:] = inputs.T @ by_state
         slopes["hidden_bias"][:] = by_state.sum(axis=0)
@@ -96,6 +114,8 @@ class WindowNetwork:
             "class_bias": (n_classes, 1),
             "token": (self.n_tokens, self.hidden_size),
             "token_bias": (self.n_tokens, 1),
+            "digit": (N_DIGITS * BASE, self.hidden_size),
+            "digit_bias": (N_DIGITS * BASE, 1),
         }
 
     def _layers(self, weights: np.ndarray) -> dict[str, np.ndarray]:
@@ -106,7 +126,7 @@ class WindowNetwork:
     def _read(self, layers: dict[str, np.ndarray], padded: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
         """The neighbours of each place, their embeddings side by side, and the hidden layer's state."""
         steps = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
-        neighbours = padded[places[:, None] + steps].astype(np.intp)
+        neighbours = tokens_of(padded[places[:, None] + steps]).astype(np.intp)
         inputs = layers["embedding"].take(neighbours, axis=0).reshape(len(places), -1)
         return neighbours, inputs, np.tanh(inputs @ layers["hidden"] + layers["hidden_bias"])
 
@@ -118,6 +138,26 @@ class WindowNetwork:
             if last > first and high - low > 1:
                 yield "token", slice(low, high), slice(first, last), targets[first:last] - low
 
+    def _spell(self, layers: dict[str, np.ndarray], words: np.ndarray, state: np.ndarray) -> tuple:
+        """The rows of the words that share a token, an index of their digits, all digits' chances, and the factors."""
+        rows = np.flatnonzero(self._is_shared[tokens_of(words)])
+        positions = np.arange(N_DIGITS)[:, None]
+        right = positions, (words[rows] >> TOKEN_BITS + 4 * positions) & (BASE - 1), np.arange(len(rows))
+        chances = np.exp(_logits(layers, "digit", slice(None), state[rows])).reshape(N_DIGITS, BASE, len(rows))
+        odds = chances[right]
+        chances *= self.digit_shares.take(tokens_of(words[rows]), axis=2)
+        totals = chances.sum(axis=1)
+        chances /= totals[:, None]
+        return rows, right, chances, odds / totals
+
+    @cached_property
+    def _is_shared(self) -> np.ndarray:
+        return np.count_nonzero(self.digit_shares, axis=(0, 1)) > N_DIGITS
+
+
+def tokens_of(words: np.ndarray) -> np.ndarray:
+    return words.astype(np.uint16)
+
 
 def frequency_classes(token_counts: np.ndarray, n_classes: int) -> np.ndarray:
     """Class bounds for tokens sorted by count. Equal shares of the counts' roots give frequent tokens small classes."""

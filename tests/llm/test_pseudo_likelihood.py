@@ -25,9 +25,13 @@ from sparecast.llm.queries import pseudo_likelihoods, read_corpus_table
 from sparecast.llm.window_network import WindowNetwork
 from tests.llm.corpus import ODD_ROWS, numbered, stored_texts, words_of
 
-NETWORK = WindowNetwork(np.array([0, 1, 3, 7]), reach=2, embedding_size=3, hidden_size=4)
+# Three words share token 6: their digits, and their shares of it.
+SHARING = {0x0123: 0.5, 0x0923: 0.3, 0xF124: 0.2}
+DIGIT_SHARES = np.zeros((4, 16, 7))
+DIGIT_SHARES[..., 6] = sum(share * np.eye(16)[digits >> 4 * np.arange(4) & 15] for digits, share in SHARING.items())
+NETWORK = WindowNetwork(np.array([0, 1, 3, 7]), DIGIT_SHARES, reach=2, embedding_size=3, hidden_size=4)
 WEIGHTS = np.random.default_rng(0).normal(0, 0.7, len(NETWORK.initial_weights(np.ones(7), 0)))
-SMALL = LanguageModelSettings(vocabulary_size=100, averagings=2, mask_rate=1, batch_size=128, shard_words=8000)
+SMALL = LanguageModelSettings(vocabulary_size=100, averagings=2, batch_size=128, shard_words=8000)
 
 
 def log_probabilities(*texts):
@@ -35,6 +39,26 @@ def log_probabilities(*texts):
     return NETWORK.log_probabilities(WEIGHTS, *NETWORK.pad(np.concatenate(texts), bounds))
 
 
+def plain_score(model, counts, words):
+    """The pseudo-log-likelihood of a text, one word and one softmax at a time."""
+    network, known = model.network, list({*counts, *words})
+    layers, outputs = network._layers(model.weights), ("class", "token", "digit")
+    codes = dict(zip(known, from_binary(model.vocabulary.encode(pa.array(known))["tokens"], TOKEN)[0].tolist()))
+    token = {word: code % 2**16 for word, code in codes.items()}
+    digits = {word: [16 * n + code // 16 ** (4 + n) % 16 for n in range(4)] for word, code in codes.items()}
+    padded, score = [network.n_tokens] * 2 + [token[word] for word in words] + [network.n_tokens] * 2, 0
+    for place, word in enumerate(words):
+        inputs = np.concatenate([layers["embedding"][padded[place + step]] for step in (0, 1, 3, 4)])
+        state = np.tanh(inputs @ layers["hidden"] + layers["hidden_bias"])
+        odds = {name: np.exp(layers[name] @ state + layers[f"{name}_bias"][:, 0]) for name in outputs}
+        own = np.searchsorted(network.class_bounds, token[word], "right") - 1
+        score += math.log(odds["class"][own] / odds["class"].sum())
+        score += math.log(odds["token"][token[word]] / odds["token"][slice(*network.class_bounds[own : own + 2])].sum())
+        weight = {other: (counts[other] or 1) * odds["digit"][digits[other]] for other in known}
+        score += math.log(np.mean(weight[word] / sum(weight[other] for other in counts if token[other] == token[word])))
+    return score
+
+
 def sentences(seed):
     """Made-up text in which a sentence's middle word follows from both of its neighbours, but from neither alone."""
     chance = random.Random(seed)
@@ -43,7 +67,9 @@ def sentences(seed):
 
 
 def test_the_probabilities_of_a_hidden_token_sum_to_one():
-    assert sum(math.exp(log_probabilities([3, 1, token, 6, 0])[2]) for token in range(7)) == pytest.approx(1)
+    words = dict.fromkeys(range(6), 1) | {digits << 16 | 6: share for digits, share in SHARING.items()}
+    chances = [share * math.exp(log_probabilities([3, 1, word, 5, 0])[2]) for word, share in words.items()]
+    assert sum(chances) == pytest.approx(1)
 
 
 def test_a_prediction_sees_both_sides_within_its_reach_and_its_own_text():
@@ -55,7 +81,7 @@ def test_a_prediction_sees_both_sides_within_its_reach_and_its_own_text():
 
 
 def test_the_gradient_equals_finite_differences():
-    padded, places = NETWORK.pad(np.array([0, 4, 2, 2, 6, 1, 3]), np.array([0, 5, 7]))
+    padded, places = NETWORK.pad(np.array([0, 4, 2, 2, 0x0923_0006, 1, 3]), np.array([0, 5, 7]))
 
     def loss(weights):
         return -NETWORK.log_probabilities(weights, padded, places).sum(dtype=float)
@@ -93,7 +119,7 @@ def test_the_query_scores_every_word_better_than_by_frequency_alone(spark, mediu
 
 
 @pytest.mark.parametrize("common_words", [1, 20, 10**6])
-def test_words_share_their_shape_by_count_whether_held_or_joined(spark, like_a_cluster, common_words):
+def test_scores_equal_a_plain_forward_pass_whether_counts_are_held_or_joined(spark, like_a_cluster, common_words):
     # Made-up words; those from "k" to "er" have one shape.
     counts = Counter({"the": 40, "keeper": 12, "kipper": 3, "kisser": 1, "of": 5})
     corpus = list(counts.elements())
@@ -102,12 +128,15 @@ def test_words_share_their_shape_by_count_whether_held_or_joined(spark, like_a_c
     model = train_language_model(numbered(spark, [" ".join(corpus[:30]), " ".join(corpus[30:])]), settings)
     texts = [*(f"the {word} of" for word in ("keeper", "kipper", "kisser", "kzqxer")), " ".join(corpus)]
     scores = [row.pseudo_log_likelihood for row in sorted(score_documents(numbered(spark, texts), model).collect())]
-    np.testing.assert_allclose(np.exp(np.subtract(scores[:4], scores[2])), [12, 3, 1, 1], rtol=1e-4)
+    assert scores == pytest.approx([plain_score(model, counts, text.split()) for text in texts], rel=1e-5)
 
-    tokens = from_binary(model.vocabulary.encode(pa.array(texts[4:]))["tokens"], TOKEN)
-    by_network = model.network.log_probabilities(model.weights, *model.network.pad(*tokens)).sum()
-    within_shapes = sum(math.log(counts[word] / 16) for word in corpus if word.startswith("k"))
-    assert scores[4] == pytest.approx(by_network + within_shapes, rel=1e-5)
+
+def test_the_context_decides_between_rare_words_of_one_shape(spark):
+    corpus = numbered(spark, ["goal keeper saves", "smoked kipper tastes"] * 400)
+    model = train_language_model(corpus, replace(SMALL, vocabulary_size=0, averagings=1, batch_size=32))
+    texts = ["goal keeper saves", "goal kipper saves", "smoked kipper tastes", "smoked keeper tastes"]
+    scores = [row.pseudo_log_likelihood for row in sorted(score_documents(numbered(spark, texts), model).collect())]
+    assert scores[0] > scores[1] + 0.5 and scores[2] > scores[3] + 0.5
 
 
 def test_odd_rows_are_scored(odd_documents, no_documents):
