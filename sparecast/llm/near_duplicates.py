@@ -54,8 +54,9 @@ def group_near_duplicates(documents: DataFrame, settings: NearDuplicateSettings
 
     Documents are linked if the Jaccard similarity of their shingle sets reaches ``similarity_pct``; a tie
     with it counts. Texts of any length are read whole. Those that are null or without words are linked with
-    nothing, and so is a row without an id, which is kept. Rows that share an id must be copies, and each
-    gets the same answer. Other columns are ignored, and no rows give no rows.
+    nothing, and so is a row without an id, which is kept. Repeated rows get the same answer. Rows that share an id
+    but not their text are each linked by their own text, and that id may tie their groups into one. Other columns are
+    ignored, and no rows give no rows.
     """
     sketch = partial(_sketch, settings=settings)
     sketches = materialize(describe_texts(documents, sketch, "n_shingles long, digest binary, buckets array<long>"))
@@ -102,7 +103,8 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
 
 def _link_neighbourhoods(documents: DataFrame, members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The ``root`` of every ``node`` that has a confirmed link."""
-    sets = _sets_of(documents, members, settings).dropDuplicates(["node"])
+    digested = _sets_of(documents, members, settings).withColumn("digest", F.xxhash64("shingles"))
+    sets = digested.repartition("node").dropDuplicates(["node", "digest"]).drop("digest")
 
     def confirm(tiles: DataFrame) -> DataFrame:
         filled = sets.join(tiles.select("pivot", "row", "column", "node", "root").hint("shuffle_hash"), "node")

@@ -14,7 +14,9 @@ from sparecast.llm.arrays import bounds_of, mix
 from sparecast.llm.components import connected_components
 from sparecast.llm.near_duplicates import NearDuplicateSettings, drop_near_duplicates, group_near_duplicates
 from sparecast.llm.superminhash import FRACTION_BITS, signatures
-from tests.llm.corpus import LONG_TEXT, assert_keeps_clashing_columns, numbered, prose, table, words_of
+from sparecast.sources import scratch
+from tests.llm.corpus import LONG_TEXT, assert_keeps_clashing_columns, documents, numbered, prose, table, words_of
+from tests.plans import physical_plan
 
 
 def all_pairs(texts, similarity_pct):
@@ -114,3 +116,27 @@ def test_signatures_are_unbiased_and_vary_less_than_independent_hashes():
     estimates = (first == second).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.01)
     assert estimates.var() < 0.7 * 0.25 / size
+
+
+def test_each_text_of_a_shared_id_finds_its_near_copies(spark):
+    one, other = prose("one", 200), prose("other", 200)
+    groups = group_near_duplicates(documents(spark, [(1, one), (1, other), (2, f"{one} more"), (3, f"{other} more")]))
+    assert sorted(groups.select("doc_id", "component_id").collect()) == [(1, 1), (1, 1), (2, 1), (3, 1)]
+
+
+def test_a_large_group_of_copies_and_a_large_star_are_split_over_tasks(spark, like_a_cluster, configure, monkeypatch):
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure({f"spark.sql.adaptive.{name}": "4k" for name in sizes})
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+
+    def final_plan(frame):
+        frame.collect()
+        return physical_plan(frame)
+
+    text = prose("copied", 40)
+    assert "skew=true" in final_plan(group_near_duplicates(numbered(spark, [text] * 6000 + [f"{text} more"])))
+
+    plans, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda frame, *rest: plans.append(final_plan(frame)) or store(frame, *rest))
+    roots = connected_components(spark.range(20_000).selectExpr("id AS node", "1L AS root"))
+    assert roots.select("root").distinct().collect() == [(0,)] and any("skew=true" in plan for plan in plans)
