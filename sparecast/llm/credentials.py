@@ -31,6 +31,7 @@ REACH = 200
 
 SCOPE_BREAK = re.compile(r"\n[ \t\r]*+(?:\[[^\[\]\n]{1,80}\]|-{3,}+)?[ \t\r]*+(?=\n)")
 PLACEHOLDER = re.compile(r"[$<{%*].*|x+|\.+|true|false|null|none|nil|required|optional", re.IGNORECASE)
+PLAIN_WORD = re.compile(r"[A-Za-z][a-z-]++[.!?)]*+")
 MIN_ENTROPY_BITS = 3.7
 
 
@@ -140,7 +141,10 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
-    """Every row with all its columns, and a tag such as ``[PASSWORD]`` for each span in its text. Null stays null."""
+    """Every row with all its columns, and a tag such as ``[PASSWORD]`` for each span in its text.
+
+    Null and empty texts stay as they are. Long texts, ties, repeated rows and no rows go as in ``find_secrets``.
+    """
     return edit_texts(documents, lambda texts: redacted(texts, scan_texts(texts, reach)))
 
 
@@ -168,6 +172,7 @@ def _link(text: str, found: Sequence[Part], reach: int) -> list[Part]:
         for roles in scopes.values()
         for role, complement in COMPLEMENTS
         for link in _nearest_join(parts, roles[role], roles[complement], reach)
+        if not all(_reads_as_prose(text, parts[number]) for number in link)
     ]
     first = dict(zip(*union_find(*np.array(links).T))) if links else {}
     return [
@@ -177,6 +182,13 @@ def _link(text: str, found: Sequence[Part], reach: int) -> list[Part]:
     ]
 
 
+def _reads_as_prose(text: str, part: Part) -> bool:
+    """Whether a part is only a web link, or an ordinary word after a colon. Two such parts make no credential."""
+    if part.kind == "password":
+        return text.endswith(": ", 0, part.start) and bool(PLAIN_WORD.fullmatch(text, part.start, part.end))
+    return part.role == ENDPOINT and text.endswith(("http://", "https://"), 0, part.start)
+
+
 def _without_overlaps(text: str, parts: Sequence[Part]) -> Iterator[Part]:
     """All base spans, and each other part that covers more than they do and overlaps no earlier such part."""
     in_base, taken = coverage(text, (part for part in parts if part.base)), bytearray(len(text))

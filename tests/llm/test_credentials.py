@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sparecast.llm.credentials import find_secrets, redact_secrets, scan_texts
+from sparecast.llm.credentials import Part, _nearest_join, find_secrets, redact_secrets, scan_texts
 from sparecast.llm.queries import leaked_secrets
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_keeps_clashing_columns, numbered, stored_texts
 
@@ -59,6 +60,9 @@ def test_the_query_reports_the_base_spans_and_leaves_clean_documents_alone(spark
         (f"just {SECRET_KEY}", []),
         ("user=ana password=${FROM_VAULT}", []),
         (f"see https://docs.example/d/{SECRET_KEY}", []),
+        ("See https://example.com/docs for more. The key: practice every day.", []),
+        ("See https://example.com/docs. The key: pr4ctice", ["endpoint example.com/docs.", "password pr4ctice"]),
+        ("host: db.example\npwd: letmein", ["endpoint db.example", "password letmein"]),
         ("DB_USER=ana\nDB_PWD=k9!x\nDB_HOST=db.test:54", ["identifier ana", "password k9!x", "endpoint db.test:54"]),
         ("postgres://ana:k9!x@db.example/shop", ["identifier ana", "password k9!x", "endpoint db.example/shop"]),
         (f"{ACCESS_ID}, {SECRET_KEY}", [f"access {ACCESS_ID}", f"key {SECRET_KEY}"]),
@@ -101,6 +105,22 @@ def test_parts_link_up_to_the_reach_and_no_further():
     assert reported("user=ana pwd=k9!x", reach=4) == []
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(1, 3), st.booleans()), max_size=12), st.integers(0, 6))
+def test_the_interval_join_takes_the_nearest_of_all_parts_and_on_a_tie_the_earlier(layout, reach):
+    ends = accumulate(gap + length for gap, length, _ in layout)
+    parts = [Part("", end - length, end, False, "") for (_, length, _), end in zip(layout, ends)]
+    left, right = ([number for number, (*_, side) in enumerate(layout) if side is own] for own in (True, False))
+    gaps = [(max(parts[b].start - parts[a].end, parts[a].start - parts[b].end), a, b) for a in left for b in right]
+    nearest = {a: b for gap, a, b in sorted(gaps, reverse=True) if gap <= reach}
+    assert dict(_nearest_join(parts, left, right, reach)) == nearest
+
+
+def test_the_query_adds_the_linked_parts_to_the_base_spans(spark, tmp_path):
+    numbered(spark, ["login: ana token=abcdef"]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert leaked_secrets(spark, str(tmp_path)).first().spans == "identifier:7:10,assign:11:23"
+
+
 def test_each_account_of_a_long_list_is_a_credential_of_its_own():
     (parts,) = scan_texts(pa.array(["\n".join(f"username=u{n} pwd=p!{n}" for n in range(5000))]))
     assert len(parts) == 10_000
