@@ -29,10 +29,10 @@ def cheapest_repair(turns, faults):
         if turn and fault in (None, "truncated"):
             edits += [(extra, "K", [turn]), *((extra + 1, "R", [(role, turn[1])]) for role in ROLES)]
         longer = (
-            (cost + 5 * len(new) + price, audit + "I" * len(new) + letter, [*done, *((role, "") for role in new), *kept])
+            (cost + 5 * len(new) + price, audit + "I" * len(new) + edit, done + [(role, "") for role in new] + kept)
             for cost, audit, done in ways
             for new in INSERTIONS
-            for price, letter, kept in edits
+            for price, edit, kept in edits
         )
         viable = (way for way in sorted(longer, reverse=True) if re.fullmatch("s?(ua)*u?", initials(way[2])))
         ways = list({initials(way[2][-1:]): way for way in viable}.values())

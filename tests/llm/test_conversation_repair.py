@@ -85,7 +85,7 @@ def test_insertions_fall_alike_in_segments(spark):
 
 
 def test_nulls_long_texts_and_no_rows(spark):
-    rows = [(None, None, None, None), (1, 0, "user", f"{LONG_TEXT}."), (1, 0, "assistant", "Ünï 😀?\r\n"), (2, 7, "", "")]
+    rows = [(None, None, None, None), (1, 0, "user", f"{LONG_TEXT}."), (1, 0, "assistant", "Ü 😀?\r\n"), (2, 7, "", "")]
     assert summaries(spark, rows * 2) == plain_summaries(rows * 2)
     assert summaries(spark, []) == {}
     with pytest.raises(ValueError, match="must not be free"):
