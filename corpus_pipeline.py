@@ -23,7 +23,7 @@ from sparecast.llm.packing import assemble_sequences
 from sparecast.llm.quality import filter_quality, train_quality_model
 from sparecast.llm.queries import pack_with_checksums, read_corpus_table, text_length, tokenizer_file, weighted_mixture
 from sparecast.session import build_session
-from sparecast.sources.scratch import materialize
+from sparecast.sources.scratch import LatestTable
 from sparecast.sources.tables import input_fingerprint
 from sparecast.sources.warehouse import Layer, Warehouse
 
@@ -69,10 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result as Parquet to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's ``documents``, writing each result as Parquet to the shared folder.
+
+    A stage's result is removed once the next one is stored.
+    """
+    docs, latest = read_corpus_table(spark, sf_dir, "documents"), LatestTable()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = latest.store(stage(spark, docs, sf_dir))
     return docs
 
 
