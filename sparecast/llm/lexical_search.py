@@ -25,10 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.functions.arithmetic import total
+from sparecast.functions.arithmetic import row_count, total
 from sparecast.llm.arrays import bounds_of, from_binary, owners_of, to_binary
 from sparecast.llm.ball_tree import Ball, Leaders, SparseRows
-from sparecast.llm.tasks import ROW_BYTES, Batches, Columns, describe_texts, map_batches, text_chunks
+from sparecast.llm.tasks import ROW_BYTES, Batches, Columns, describe_texts, map_batches
 from sparecast.llm.words import Words
 from sparecast.operators.ordering import top_per_group
 from sparecast.sources.scratch import materialize, temporary_table
@@ -46,7 +46,7 @@ TERM_BYTES = np.array(
 class RankingSettings:
     """BM25's k1 in tenths and b in percent, and how the work is divided, which changes no result.
 
-    A block has at most ``block_bytes`` of queries besides its first one, and a tree about ``tree_entries`` counts.
+    A block has one query or at most ``block_bytes`` of them, and a tree about ``tree_entries`` counts.
     """
 
     k1_tenths: int = 12
@@ -88,21 +88,19 @@ def rank_documents(
 
 
 def _query_blocks(queries: DataFrame, limit: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """The ids and texts of the queries, fetched one bounded block at a time."""
-
-    def pack(batches: Batches) -> Iterator[Columns]:
-        for chunk in text_chunks(batches, limit=limit):
-            yield {name: pa.ListArray.from_arrays([0, len(chunk)], chunk[name]) for name in chunk.column_names}
-
+    """The ids and texts of the queries, one block at a time. They are halved by hash until a half is small enough."""
     typed = queries.select(F.col("query_id").cast("long"), F.col("text").cast("string")).dropna()
-    if not (size := typed.agg(total(F.octet_length("text") + ROW_BYTES)).first()[0]):
-        return
-    asked = typed.groupBy("query_id").agg(F.min("text").alias("text")).repartition(math.ceil(size / limit), "query_id")
-    packed = map_batches(asked, pack, "query_id array<long>, text array<string>")
-    with temporary_table(packed.withColumn("block", F.array_min("query_id"))) as blocks:
-        for (block,) in blocks.select("block").collect():
-            fetched = blocks.where(F.col("block") == block).toArrow()
-            yield fetched["query_id"][0].values.to_numpy(), fetched["text"][0].values
+    with temporary_table(typed.groupBy("query_id").agg(F.min("text").alias("text"))) as asked:
+        pending = [(1, 0)]
+        while pending:
+            modulus, remainder = pending.pop()
+            block = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(modulus)) == remainder)
+            n_queries, size = block.agg(row_count(), total(F.octet_length("text") + ROW_BYTES)).first()
+            if size > limit and n_queries > 1:
+                pending += [(2 * modulus, remainder), (2 * modulus, remainder + modulus)]
+            elif n_queries:
+                fetched = block.toArrow()
+                yield fetched["query_id"].to_numpy(), fetched["text"].combine_chunks()
 
 
 def _search_block(
