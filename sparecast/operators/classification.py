@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import TOLERANCE, row_count, total
 from sparecast.functions.dates import month_label
 from sparecast.operators.demand import dated_rows
+from sparecast.operators.frames import named
 from sparecast.operators.ordering import top_per_group
 from sparecast.operators.profiling import with_share
 
@@ -63,16 +66,13 @@ def monthly_moments(demand: str = "eu_inquiries") -> dict[str, Column]:
 
 def classify_months(monthly: DataFrame) -> DataFrame:
     """What ``classify`` gives, from a monthly table with the ``monthly_moments``."""
-    size, amount = F.sum("_values").cast("double"), F.sum("_sum")
-    demand_date = F.when(F.col("_demands") > 0, F.col("part_date"))
-    moments = monthly.groupBy("pn").agg(
-        F.try_divide(amount, size).alias("mean_demand"),
-        F.try_divide(F.sqrt(F.abs(size * F.sum("_squares") - amount * amount)), size).alias("std_demand"),
-        F.sum("_demands").alias("periods_with_demand"),
-        F.sum("_rows").alias("total_periods"),
-        F.datediff(F.max(demand_date), F.min(demand_date)).alias("demand_span"),
-    )
-    return _with_class(moments, "pn")
+    return _with_class(monthly.groupBy("pn").agg(*named(_part_moments(lambda aggregate: aggregate))), "pn")
+
+
+def with_class_of_months(monthly: DataFrame) -> DataFrame:
+    """Replace the ``monthly_moments`` of every row by its part's metrics, through a window instead of a join."""
+    moments = _part_moments(lambda aggregate: aggregate.over(Window.partitionBy("pn")))
+    return _with_class(monthly.withColumns(moments), *monthly.drop(*monthly_moments()).columns)
 
 
 def with_demand_type(frame: DataFrame, classes: DataFrame) -> DataFrame:
@@ -139,12 +139,24 @@ def _spread(name: str) -> list[Column]:
     return [F.min(name).alias(f"{name}_min"), F.max(name).alias(f"{name}_max"), F.avg(name).alias(f"{name}_mean")]
 
 
-def _with_class(moments: DataFrame, key: str) -> DataFrame:
+def _part_moments(by_part: Callable[[Column], Column]) -> dict[str, Column]:
+    size, amount, squares = (by_part(F.sum(name)).cast("double") for name in ("_values", "_sum", "_squares"))
+    demand_date = F.when(F.col("_demands") > 0, F.col("part_date"))
+    return {
+        "mean_demand": F.try_divide(amount, size),
+        "std_demand": F.try_divide(F.sqrt(F.abs(size * squares - amount * amount)), size),
+        "periods_with_demand": by_part(F.sum("_demands")),
+        "total_periods": by_part(F.sum("_rows")),
+        "demand_span": F.datediff(by_part(F.max(demand_date)), by_part(F.min(demand_date))),
+    }
+
+
+def _with_class(moments: DataFrame, *keep: str) -> DataFrame:
     gaps, mean = F.col("periods_with_demand") - 1, F.col("mean_demand")
     adi = F.when(gaps > 0, F.col("demand_span") / gaps / DAYS_PER_MONTH).otherwise(F.col("total_periods"))
     cv2 = F.when(mean > 0, (F.col("std_demand") / mean) ** 2).otherwise(0.0)
     return moments.select(
-        key,
+        *keep,
         adi.alias("adi"),
         cv2.alias("cv2"),
         demand_type(adi, cv2).alias("demand_type"),

@@ -51,12 +51,18 @@ def monthly_totals(detail: DataFrame, counts: Sequence[str] | None = None, also:
 
 def prepare_monthly(monthly: DataFrame, classes: DataFrame) -> DataFrame:
     """The monthly table with calendar fields and each part's demand class."""
-    return monthly.join(classes.select("pn", "demand_type", "adi", "cv2"), "pn", "left").select(
+    classed = monthly.join(classes.select("pn", "demand_type", "adi", "cv2"), "pn", "left")
+    return with_calendar(classed, numeric_columns(monthly))
+
+
+def with_calendar(classed: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """The columns of the prepared table, from monthly rows that already have their part's class."""
+    return classed.select(
         "pn",
         F.year("part_date").alias("year"),
         F.month("part_date").alias("month"),
         "part_date",
-        *numeric_columns(monthly),
+        *counts,
         month_label("part_date").alias("entry_month"),
         "demand_type",
         "adi",

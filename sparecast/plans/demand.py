@@ -29,22 +29,21 @@ DELIVERY, LEDGER_FOLDER = "demand_delivery", "ledger"
 
 
 class MonthlySummary(NamedTuple):
-    """What one scan of the export gives: monthly totals, classes, and the numbers of part-months and unusable rows."""
+    """What one scan of the export gives: monthly totals, classes, every ``pn`` seen, and the number of part-months."""
 
     totals: DataFrame
     classes: DataFrame
+    numbers: DataFrame
     n_months: int
-    n_unplaced: int
 
 
 def summarise_export(detail: DataFrame, counts: Sequence[str] = DEMAND_COUNTS) -> MonthlySummary:
     """Sum the export by part and month, once, keeping what the classes need beside the counts."""
-    moments, sizes = classification.monthly_moments(), Observation()
-    months = detail.groupBy(*demand.PART_MONTH).agg(*(total(name).alias(name) for name in counts), *named(moments))
-    placed = F.col("pn").isNotNull() & F.col("part_date").isNotNull()
-    figures = {"n_months": F.count_if(placed), "n_unplaced": total(F.when(~placed, F.col("_rows")))}
-    stored = materialize(months.observe(sizes, *named(figures))).where(placed)
-    return MonthlySummary(stored.drop(*moments), classification.classify_months(stored), **sizes.get)
+    sizes = Observation()
+    stored = materialize(_months_with_moments(detail, counts, sizes))
+    months = demand.dated_rows(stored)
+    totals, classes = months.drop(*classification.monthly_moments()), classification.classify_months(months)
+    return MonthlySummary(totals, classes, stored.select("pn"), sizes.get["n_months"])
 
 
 def store_classes(warehouse: Warehouse, detail: DataFrame, key: str = "pn") -> DataFrame:
@@ -58,11 +57,15 @@ def store_classes(warehouse: Warehouse, detail: DataFrame, key: str = "pn") -> D
 
 def store_monthly_table(warehouse: Warehouse, detail: DataFrame, classes: DataFrame | None = None) -> DataFrame:
     """Store the monthly table once its classes are checked, and report the rows that it cannot use."""
-    name, summary = "demand_preparation", summarise_export(detail)
-    prepared = demand.prepare_monthly(summary.totals, summary.classes if classes is None else classes)
+    name, sizes = "demand_preparation", Observation()
+    months = demand.dated_rows(_months_with_moments(detail, DEMAND_COUNTS, sizes))
+    if classes is None:
+        prepared = demand.with_calendar(classification.with_class_of_months(months), DEMAND_COUNTS)
+    else:
+        prepared = demand.prepare_monthly(months.drop(*classification.monthly_moments()), classes)
     with warehouse.draft(Layer.PROCESSED, name, prepared) as stored:
         require_single_valued(stored, "pn", ["demand_type", "adi", "cv2"], name)
-        warehouse.report(name, rows_without_pn_or_part_date=summary.n_unplaced)
+        warehouse.report(name, rows_without_pn_or_part_date=sizes.get["n_unplaced"])
     return stored
 
 
@@ -174,6 +177,15 @@ def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "demand_detail")
 
 
+def _months_with_moments(detail: DataFrame, counts: Sequence[str], sizes: Observation) -> DataFrame:
+    """The sums by part and month, nulls included, observing the part-months and the rows that have no place."""
+    sums = (total(name).alias(name) for name in counts)
+    months = detail.groupBy(*demand.PART_MONTH).agg(*sums, *named(classification.monthly_moments()))
+    placed = F.col("pn").isNotNull() & F.col("part_date").isNotNull()
+    figures = {"n_months": F.count_if(placed), "n_unplaced": total(F.when(~placed, F.col("_rows")))}
+    return months.observe(sizes, *named(figures))
+
+
 def _stage_new_files(warehouse: Warehouse, data_dir: str, history_before: dt.date, rebuild: bool) -> bool:
     """Sum the files not counted before into the next delivery; false if the export is as it was."""
     spark, name, last = warehouse.spark, "demand_detail", warehouse.versions(Layer.PROCESSED, DELIVERY).current()

@@ -20,6 +20,7 @@ from sparecast.operators.classification import DEMAND_TYPES, classify
 from sparecast.operators.demand import PART_MONTH, fill_calendar, monthly_totals
 from sparecast.operators.enrichment import enrich
 from sparecast.operators.scoring import PREDICTION_KEY, side_by_side
+from sparecast.plans.demand import summarise_export
 from sparecast.plans.enrichment import read_family_links, read_fleet_sizes
 from sparecast.session import in_parallel
 from sparecast.sources.filesystem import Location
@@ -84,9 +85,10 @@ def read_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_totals(read_table(spark, data_dir, "demand_detail"), features.SERIES_COUNTS)
 
 
-def read_part_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each part's demand class and fleet features."""
-    classes = classify(read_table(spark, data_dir, "demand_detail"))
+def read_part_attributes(spark: SparkSession, data_dir: str, classes: DataFrame | None = None) -> DataFrame:
+    """Each part's demand class and fleet features. Without ``classes``, the export is scanned for them."""
+    if classes is None:
+        classes = classify(read_table(spark, data_dir, "demand_detail"))
     enriched = enrich(classes, *read_family_links(spark, data_dir), read_fleet_sizes(spark, data_dir))
     return enriched.select("pn", *features.PART_ATTRIBUTES)
 
@@ -102,10 +104,11 @@ def read_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_inputs_and_mapping(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The materialized inputs of both models, and the part number mapping that they use."""
-    mapping = features.part_ids(read_table(spark, data_dir, "demand_detail"))
-    attributes = features.with_part_range(read_part_attributes(spark, data_dir), mapping)
-    return materialize(_model_inputs(spark, data_dir, attributes)), mapping
+    """The materialized inputs of both models, and the part number mapping that they use, from one scan."""
+    summary = summarise_export(read_table(spark, data_dir, "demand_detail"), features.SERIES_COUNTS)
+    mapping = features.part_ids(summary.numbers)
+    attributes = features.with_part_range(read_part_attributes(spark, data_dir, summary.classes), mapping)
+    return materialize(features.with_past(summary.totals).join(attributes, "pn", "left")), mapping
 
 
 def part_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
