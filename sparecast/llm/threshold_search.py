@@ -1,9 +1,15 @@
-"""Exact top-k search by inner product, with the threshold algorithm of Fagin, Lotem and Naor."""
+"""Exact top-k search by inner product, with the threshold algorithm of Fagin, Lotem and Naor.
+
+The rows are stored once and stay where they are. The queries visit them in blocks, and each carries its k-th score
+from one block of rows to the next, so that it stops sooner there or skips the block altogether.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.llm.arrays import owners_of, ranges
-from sparecast.llm.tasks import Columns, result_layout
+from sparecast.llm.tasks import Batches, Columns, map_batches
 from sparecast.operators.ordering import top_per_group
 from sparecast.sources.scratch import materialize
 
@@ -23,7 +29,7 @@ QUERIES_AT_ONCE = 128
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """One task searches a block of about ``block_rows`` rows for about ``block_queries`` queries."""
+    """A task searches at most ``block_rows`` rows at a time, for about ``block_queries`` queries."""
 
     block_rows: int = 16_384
     block_queries: int = 8_192
@@ -50,21 +56,19 @@ def top_inner_products(
     Both inputs have ``vec_id`` and an integer ``vector``, as ``quantize`` makes it; other columns are ignored. Ties go
     to the smaller ``vec_id``, and a query does not find the row with its own id. Rows with a null id or vector take
     no part. A repeated id counts once, with its least vector. Missing components of a shorter vector are 0. If either
-    input is empty, so is the result. Rows and queries are dealt into blocks by id, so equal vectors do not crowd.
+    input is empty, so is the result. Rows and queries are dealt out by id, so equal vectors do not crowd.
     Vectors of any size take part; a score beyond 64 bits is an error.
     """
     queries, rows = _usable(queries), _usable(rows)
-    n_query_blocks = max(1, math.ceil(queries.count() / settings.block_queries))
-    n_row_blocks = max(1, math.ceil(rows.count() / settings.block_rows))
-    tile = ["query_block", "row_block"]
-    queries = _deal(queries, "query_block", n_query_blocks, "row_block", n_row_blocks).groupBy(*tile)
-    layout = result_layout(rows.sparkSession, MATCHES)
-    rows = _deal(rows, "row_block", n_row_blocks, "query_block", n_query_blocks).groupBy(*tile)
-    found = queries.cogroup(rows).applyInArrow(
-        lambda asked, offered: pa.Table.from_pydict(_search_block(asked, offered, k), layout), MATCHES
-    )
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    n_blocks = max(1, math.ceil(queries.count() / settings.block_queries))
+
+    def search(block: int) -> DataFrame:
+        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == block).toArrow()
+        found = map_batches(rows, partial(_search_rows, queries=asked, k=k, block_rows=settings.block_rows), MATCHES)
+        best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        return materialize(best.select("query_id", "rank", "vec_id", "score"))
+
+    return reduce(DataFrame.union, map(search, range(n_blocks)))
 
 
 class SortedLists:
@@ -75,17 +79,20 @@ class SortedLists:
         self.rows = np.argsort(-vectors, axis=0, kind="stable")
         self.components = np.take_along_axis(vectors, self.rows, axis=0)
 
-    def search(self, queries: np.ndarray, own_rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(
+        self, queries: np.ndarray, own_rows: np.ndarray, k: int, floors: np.ndarray | int = NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The best rows of each query, their scores, and how deep the query had to read the lists.
 
         A query reads a list from the top if its component is positive, from the bottom if it is negative, and
         scores each row it meets in full. No unread row can beat the threshold: the score of the components at
         the depth reached. A query stops once its k-th score is above that; merely equal, an unread row might
         still win the tie. The queries go down together, and a row that one meets is scored for all still searching.
+        ``floors`` are the k-th scores known from other blocks, which stop a query in the same way.
         """
         n_rows = len(self.vectors)
         best, scores = np.full((len(queries), k), n_rows), np.full((len(queries), k), NO_SCORE)
-        searching, depths = np.arange(len(queries)), np.zeros(len(queries), int)
+        searching, depths = np.flatnonzero(floors <= self._threshold(queries, 1)), np.zeros(len(queries), int)
         seen, depth = np.zeros(n_rows, bool), 0
         while len(searching) and not seen.all():
             asking, read = queries[searching], slice(depth, depth := min(n_rows, max(k, 2 * depth)))
@@ -100,37 +107,42 @@ class SortedLists:
             offered = np.where(is_own, 0, asking @ self.vectors[fresh].T).astype(np.int64)
             offered[is_own] = NO_SCORE
             best[searching], scores[searching] = _merge(best[searching], scores[searching], fresh, offered)
-            threshold = np.maximum(asking * self.components[depth - 1], asking * self.components[-depth]).sum(axis=1)
             depths[searching] = depth
-            searching = searching[scores[searching, -1] <= threshold]
+            searching = searching[np.maximum(scores[:, -1], floors)[searching] <= self._threshold(asking, depth)]
         return best, scores, depths
 
+    def _threshold(self, queries: np.ndarray, depth: int) -> np.ndarray:
+        return np.maximum(queries * self.components[depth - 1], queries * self.components[-depth]).sum(axis=1)
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     filled = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return materialize(filled.groupBy("vec_id").agg(F.min("vector").alias("vector")).dropna())
 
 
-def _deal(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Put each vector into one block of its own side, once for every block of the other."""
-    dealt = vectors.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_own)))
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+def _search_rows(batches: Batches, queries: pa.Table, k: int, block_rows: int) -> Iterator[Columns]:
+    """Each query's best rows among all those of a task."""
+    ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), NO_SCORE)
+    for batch in batches:
+        for first in range(0, len(batch) if len(queries) else 0, block_rows):
+            new_ids, new_scores = _search_block(queries, batch.slice(first, block_rows), scores[:, -1], k)
+            ids, scores = np.hstack([ids, new_ids]), np.hstack([scores, new_scores])
+            leaders = np.lexsort((ids, -scores))[:, :k]
+            ids, scores = np.take_along_axis(ids, leaders, 1), np.take_along_axis(scores, leaders, 1)
+    found = scores != NO_SCORE
+    yield {"query_id": queries["vec_id"].to_numpy()[found.nonzero()[0]], "vec_id": ids[found], "score": scores[found]}
 
 
-def _search_block(queries: pa.Table, rows: pa.Table, k: int) -> Columns:
-    if not len(queries) or not len(rows):
-        return {"query_id": [], "vec_id": [], "score": []}
+def _search_block(queries: pa.Table, rows: pa.RecordBatch, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     # With the rows sorted by id, the earlier row wins a tie.
     rows = rows.sort_by("vec_id")
     query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     own_rows = np.where(np.isin(query_ids, row_ids), np.searchsorted(row_ids, query_ids), -1)
-    vectors = _matrix(pa.chunked_array(queries["vector"].chunks + rows["vector"].chunks))
-    asked, offered = np.split(vectors, [len(queries)])
-    lists, groups = SortedLists(offered), range(QUERIES_AT_ONCE, len(queries), QUERIES_AT_ONCE)
-    results = [lists.search(*group, k) for group in zip(np.split(asked, groups), np.split(own_rows, groups))]
+    asked, offered = np.split(_matrix(pa.chunked_array([*queries["vector"].chunks, rows["vector"]])), [len(queries)])
+    lists, groups = SortedLists(offered), (slice(n, n + QUERIES_AT_ONCE) for n in range(0, len(asked), QUERIES_AT_ONCE))
+    results = [lists.search(asked[group], own_rows[group], k, floors[group]) for group in groups]
     best, scores, _ = map(np.concatenate, zip(*results))
-    found = scores != NO_SCORE
-    return {"query_id": query_ids[found.nonzero()[0]], "vec_id": row_ids[best[found]], "score": scores[found]}
+    return row_ids.take(best, mode="clip"), scores
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

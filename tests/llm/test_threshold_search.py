@@ -41,6 +41,12 @@ def test_a_query_stops_long_before_the_end_of_the_lists():
         assert depths[0] < len(vectors) / 10
 
 
+def test_a_block_that_cannot_reach_the_known_score_is_not_read():
+    lists, queries = SortedLists(np.array([[1.0, 2.0], [3.0, 1.0]])), np.ones((2, 2))
+    _, scores, depths = lists.search(queries, np.array([-1, -1]), 1, floors=np.array([6, 4]))
+    assert depths[0] == 0 and scores[1].tolist() == [4]
+
+
 def test_odd_vectors(spark):
     usable = [(1, [0.5, -0.01]), (2, [1.0]), (2, [1.0]), (3, []), (4, [0.0, 0.0]), (5, [-0.3, 0.7, 9.0])]
     unusable = [(None, [1.0]), (6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [-math.inf])]
