@@ -123,7 +123,8 @@ def mixed_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
 
     A document taken whole keeps its text exactly. One taken twice appears twice, under the same id. Each partition
     holds a random share of the documents, in the order of the slots where they begin. So its sources alternate as
-    drawn and the repeats of a document lie apart, although the texts are shuffled only once.
+    drawn and the repeats of a document lie apart, although the texts are shuffled only once. Null and empty texts
+    have no words to take and do not appear, and no rows give no rows.
     """
 
     def unjoined(edge: str, step: int, facing: str) -> Column:

@@ -92,7 +92,11 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``lengths`` that an attention mask needs."""
+    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``lengths`` that an attention mask needs.
+
+    Every piece of ``pack_documents`` takes its place, so a null id is listed as null, an empty text as its end marker,
+    and a repeated row twice. Other columns are ignored, and no rows give no rows.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "token_ids")))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"))
     return sequences.select(

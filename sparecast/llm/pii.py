@@ -88,7 +88,10 @@ def find_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def redact_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
-    """Every row with all its columns, and a tag such as ``[PHONE]`` for each span in its text. Null stays null."""
+    """Every row with all its columns, and a tag such as ``[PHONE]`` for each span in its text.
+
+    Null and empty texts stay as they are. Long texts, ties, repeated rows and no rows go as in ``find_personal_data``.
+    """
     return edit_texts(documents, lambda texts: redacted(texts, scan_texts(texts, model)))
 
 

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sparecast.llm import pii
 from sparecast.llm.pii import find_personal_data, fit_pii_model, redact_personal_data, scan_texts, train_pii_model
 from sparecast.llm.pii_candidates import base_spans, propose
 from sparecast.llm.pii_examples import invent_examples
@@ -111,3 +112,21 @@ def test_odd_rows_have_no_spans(odd_documents, no_documents):
     assert Counter(row[:3] for row in redacted.collect()) == Counter(ODD_ROWS)
     assert_keeps_clashing_columns(redacted, odd_documents)
     assert find_personal_data(no_documents, train_pii_model(no_documents, n_examples=20)).collect() == []
+
+
+@settings(deadline=None, database=None)
+@given(st.sets(st.tuples(st.integers(0, 12), st.integers(1, 4), st.sampled_from([0.6, 0.9])), max_size=10))
+def test_overlaps_go_to_the_most_probable_then_the_longest_then_the_first(drawn):
+    left, winners = set(drawn), []
+    while left:
+        start, length, _ = max(left, key=lambda span: (span[2], span[1], -span[0]))
+        winners.append((start, start + length))
+        left = {span for span in left if span[0] >= start + length or span[0] + span[1] <= start}
+    likely = [pii.Finding("phone", start, start + length, False, chance) for start, length, chance in drawn]
+    assert [found[1:3] for found in pii._select("x" * 16, likely)] == sorted(winners)
+
+
+def test_the_query_adds_the_models_spans_to_the_base_ones(spark, tmp_path):
+    numbered(spark, ["Please call (202) 555-0147 today.", prose(0, 60)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data(spark, str(tmp_path)).where("doc_id = 0").first()
+    assert (found.n_phone, found.spans) == (0, "phone:12:26")

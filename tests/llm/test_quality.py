@@ -88,3 +88,16 @@ def test_constraints_hold_even_where_the_labels_go_against_them():
     assert steps(free, 0).min() < -0.1 and steps(bound, 2).min() < 0 < steps(bound, 2).max()
     assert ((bound.probability(features) > 0.5) == labels).mean() > 0.8
     assert ((free.probability(features) > 0.5) == labels).mean() > 0.95
+
+
+def test_the_node_arrays_score_as_a_walk_down_each_tree():
+    features = np.random.default_rng(0).normal(size=(400, 3))
+    trees = fit_trees(features, features[:, 0] * features[:, 1] > 0.1)
+
+    def walk(node, row):
+        if trees.left[node] == node:
+            return trees.value[node]
+        return walk(trees.left[node] + (row[trees.feature[node]] > trees.threshold[node]), row)
+
+    walked = [trees.prior + sum(walk(root, row) for root in trees.roots) for row in features]
+    np.testing.assert_allclose(trees.log_odds(features), walked)
