@@ -49,6 +49,8 @@ def read_row_hashes(spark: SparkSession, data_dir: str, name: str, files: Sequen
     A time of arrival that is only the file's own is left out, so that a copy of a sheet hashes like the original.
     """
     rows = _read_files(locate_table(spark, data_dir, name), name, files)
+    if "file" not in rows.columns:
+        rows = rows.withColumns({"file": file_id(), "modified": F.col("_metadata.file_modification_time")})
     own = rows.withColumn("loaded_at", F.nullif("loaded_at", SUPPLIED["loaded_at"]()))
     # The hash passes over nulls, so where they stand has to be part of it.
     values = (part for column in SCHEMAS[name].names for part in (F.col(column), F.isnull(column)))
@@ -102,12 +104,10 @@ def check_schema(name: str, found: StructType) -> None:
 
 
 def _read_files(table: Location, name: str, files: Sequence[str]) -> DataFrame:
-    """The rows of a CSV or Parquet table, with their ``file`` id and when that was ``modified``."""
     paths, reader = list(files) or [table.path], table.spark.read
     if table.name == f"{name}.csv":
         return read_sheet(table.spark, paths, name)
     if files and table.is_folder():
         reader = reader.option("basePath", table.path)
     check_schema(name, reader.parquet(paths[0]).schema)
-    origin = file_id().alias("file"), F.col("_metadata.file_modification_time").alias("modified")
-    return reader.schema(SCHEMAS[name]).parquet(*paths).select("*", *origin)
+    return reader.schema(SCHEMAS[name]).parquet(*paths)
