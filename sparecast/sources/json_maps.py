@@ -28,7 +28,7 @@ def read_json_map(spark: SparkSession, path: str, key: str, value: str) -> DataF
     is_damaged = (F.col(value).isNull() & ~F.col("is_empty")) | (F.col("opens") != F.col("is_first"))
     if members.agg(F.count_if("opens"), F.count_if("closes"), F.count_if(is_damaged)).first() != (1, 1, 0):
         raise DataCheckError(f"{path} is not one JSON object of whole numbers")
-    return members.select(key, value)
+    return members.where(~F.col("is_empty")).select(key, value)
 
 
 def write_json_map(table: DataFrame, file: Location, key: str, value: str) -> None:
