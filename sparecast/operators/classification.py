@@ -70,9 +70,9 @@ def classify_months(monthly: DataFrame) -> DataFrame:
 
 
 def with_class_of_months(monthly: DataFrame) -> DataFrame:
-    """Replace the ``monthly_moments`` of every row by its part's metrics, through a window instead of a join."""
-    moments = _part_moments(lambda aggregate: aggregate.over(Window.partitionBy("pn")))
-    return _with_class(monthly.withColumns(moments), *monthly.drop(*monthly_moments()).columns)
+    """Add ``classify_months`` to every row, through a window instead of a join. A row without a month is on its own."""
+    part = Window.partitionBy("pn", F.col("part_date").isNull())
+    return _with_class(monthly.withColumns(_part_moments(lambda aggregate: aggregate.over(part))), *monthly.columns)
 
 
 def with_demand_type(frame: DataFrame, classes: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class MonthlySummary(NamedTuple):
 def summarise_export(detail: DataFrame, counts: Sequence[str] = DEMAND_COUNTS) -> MonthlySummary:
     """Sum the export by part and month, once, keeping what the classes need beside the counts."""
     sizes = Observation()
-    stored = materialize(_months_with_moments(detail, counts, sizes))
+    stored = materialize(_measured(_months_with_moments(detail, counts), sizes))
     months = demand.dated_rows(stored)
     totals, classes = months.drop(*classification.monthly_moments()), classification.classify_months(months)
     return MonthlySummary(totals, classes, stored.select("pn"), sizes.get["n_months"])
@@ -57,12 +57,13 @@ def store_classes(warehouse: Warehouse, detail: DataFrame, key: str = "pn") -> D
 
 def store_monthly_table(warehouse: Warehouse, detail: DataFrame, classes: DataFrame | None = None) -> DataFrame:
     """Store the monthly table once its classes are checked, and report the rows that it cannot use."""
-    name, sizes = "demand_preparation", Observation()
-    months = demand.dated_rows(_months_with_moments(detail, DEMAND_COUNTS, sizes))
+    name, sizes, months = "demand_preparation", Observation(), _months_with_moments(detail, DEMAND_COUNTS)
     if classes is None:
-        prepared = demand.with_calendar(classification.with_class_of_months(months), DEMAND_COUNTS)
+        classed = classification.with_class_of_months(months)
     else:
-        prepared = demand.prepare_monthly(months.drop(*classification.monthly_moments()), classes)
+        classed = months.join(classes, "pn", "left")
+    # Measured in the last stage, since Spark drops the observations of an earlier one that turns out empty.
+    prepared = demand.with_calendar(demand.dated_rows(_measured(classed, sizes)), DEMAND_COUNTS)
     with warehouse.draft(Layer.PROCESSED, name, prepared) as stored:
         require_single_valued(stored, "pn", ["demand_type", "adi", "cv2"], name)
         warehouse.report(name, rows_without_pn_or_part_date=sizes.get["n_unplaced"])
@@ -177,10 +178,14 @@ def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "demand_detail")
 
 
-def _months_with_moments(detail: DataFrame, counts: Sequence[str], sizes: Observation) -> DataFrame:
-    """The sums by part and month, nulls included, observing the part-months and the rows that have no place."""
+def _months_with_moments(detail: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """The sums by part and month, including those of the rows that lack either."""
     sums = (total(name).alias(name) for name in counts)
-    months = detail.groupBy(*demand.PART_MONTH).agg(*sums, *named(classification.monthly_moments()))
+    return detail.groupBy(*demand.PART_MONTH).agg(*sums, *named(classification.monthly_moments()))
+
+
+def _measured(months: DataFrame, sizes: Observation) -> DataFrame:
+    """Observe the number of part-months, and of the rows that have no place in one."""
     placed = F.col("pn").isNotNull() & F.col("part_date").isNotNull()
     figures = {"n_months": F.count_if(placed), "n_unplaced": total(F.when(~placed, F.col("_rows")))}
     return months.observe(sizes, *named(figures))
