@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.llm.boosting import SCORED_AT_ONCE, BoostedTrees, BoostingSettings, fit_trees, sigmoid
-from sparecast.llm.pii_candidates import KINDS, TRIGGER, base_spans, candidate_features, propose
+from sparecast.llm.arrays import from_binary, to_binary
+from sparecast.llm.boosting import BoostedTrees, BoostingSettings, fit_trees, sigmoid
+from sparecast.llm.pii_candidates import KINDS, TRIGGER, Page, base_spans, propose
 from sparecast.llm.pii_examples import Example, invent_examples
+from sparecast.llm.pii_features import N_FEATURES, candidate_features
 from sparecast.llm.spans import coverage, redacted, texts_matching
 from sparecast.llm.tasks import describe_texts, edit_texts, id_and_text
 from sparecast.operators.sketches import sample_groups
@@ -49,7 +50,10 @@ class PiiModel:
     thresholds: dict[str, float]
 
     def probability(self, features: np.ndarray) -> np.ndarray:
-        return sigmoid(self.slope * self.trees.log_odds(features) + self.intercept)
+        """Equal rows, which a table of figures is full of, go down the trees once."""
+        rows = to_binary(features.ravel(), np.arange(len(features) + 1) * N_FEATURES).dictionary_encode()
+        distinct = from_binary(rows.dictionary, features.dtype)[0].reshape(-1, N_FEATURES)
+        return sigmoid(self.slope * self.trees.log_odds(distinct) + self.intercept)[rows.indices.to_numpy()]
 
 
 def train_pii_model(documents: DataFrame, n_examples: int = 6000, seed: int = 0) -> PiiModel:
@@ -98,13 +102,13 @@ def redact_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
 def scan_texts(texts: pa.Array, model: PiiModel) -> list[list[Finding]]:
     """The findings of each text of a batch. Candidates are scored in blocks, since a table of figures has millions."""
     suspects = texts_matching(texts, TRIGGER)
-    proposed = ((row, candidate) for row, text in suspects.items() for candidate in propose(text))
-    likely: dict[int, list[Finding]] = {row: [] for row in suspects}
-    while block := list(islice(proposed, SCORED_AT_ONCE)):
-        scores = model.probability(candidate_features((suspects[row], candidate) for row, candidate in block))
-        for (row, candidate), score in zip(block, scores.tolist()):
-            if score >= model.thresholds[candidate.kind]:
-                likely[row].append(Finding(*candidate, False, score))
+    page, rows = Page(list(suspects.values())), list(suspects)
+    likely: dict[int, list[Finding]] = {row: [] for row in rows}
+    for block in propose(page):
+        scores = model.probability(candidate_features(page, block))
+        chosen = scores >= model.thresholds[block.kind]
+        for (owner, candidate), score in zip(page.locate(block.where(chosen)), scores[chosen].tolist()):
+            likely[rows[owner]].append(Finding(*candidate, False, score))
     return [_select(suspects[row], likely[row]) if row in suspects else [] for row in range(len(texts))]
 
 
@@ -121,14 +125,15 @@ def _select(text: str, likely: list[Finding]) -> list[Finding]:
 
 def _labelled(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features, labels and kinds of the candidates that touch the annotated part of each example."""
+    page = Page([example.text for example in examples])
     touching = [
-        (text, found, found in spans)
-        for text, start, end, spans in examples
-        for found in propose(text)
-        if found.start < end and found.end > start
+        (row, found in examples[owner].spans, found.kind)
+        for block in propose(page)
+        for row, (owner, found) in zip(candidate_features(page, block), page.locate(block))
+        if found.start < examples[owner].end and found.end > examples[owner].start
     ]
-    labels, kinds = [label for *_, label in touching], [found.kind for _, found, _ in touching]
-    return candidate_features(row[:2] for row in touching), np.array(labels, bool), np.array(kinds, str)
+    rows, labels, kinds = zip(*touching) if touching else ((), (), ())
+    return np.array(rows, np.float32).reshape(-1, N_FEATURES), np.array(labels, bool), np.array(kinds, str)
 
 
 def _platt_scaling(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

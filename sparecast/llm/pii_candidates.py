@@ -1,15 +1,18 @@
-"""Spans that might be personal data, and the features by which a model tells which are."""
+"""Spans that might be personal data: strict formats, loose ones, and every run of digit groups."""
 
 from __future__ import annotations
 
 import ipaddress
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
+from sparecast.llm.arrays import bounds_of, ranges
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "iban")
 
@@ -34,31 +37,15 @@ LOOSE_FORMATS = {
     "iban": re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
 }
 TWO_COLONS = re.compile(r":[0-9a-fA-F]{0,4}:")
-DIGIT_GROUP = re.compile(r"\([0-9]++\)|\+?[0-9]++")
 DIGITS = re.compile(r"[0-9]+")
-SSN = re.compile(r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}")
-GROUP_SEPARATORS = ("", " ", "-", ".", "/")
+GROUP_SEPARATORS = " -./"
 MOST_GROUPS = 6
 LONGEST_MAILBOX = 64
 # How many digits a run of digit groups needs to be proposed as each kind.
 DIGIT_COUNTS = {"card": range(13, 20), "phone": range(7, 16), "ssn": range(9, 10)}
 
-# Words that announce each kind, and words that announce other numbers.
-CUES = {
-    "email": r"mail|contact|write|courriel|correo",
-    "ip": r"\bip(v6)?\b|host|server|addr|client",
-    "card": r"card|visa|amex|karte|carte|tarjeta",
-    "phone": r"phone|\bt[eé]l|call|fax|mobil|m[oó]vil|cell",
-    "ssn": r"\bssn\b|social security|taxpayer",
-    "iban": r"iban|account|konto|compte|cuenta",
-}
-OTHER_CUES = r"order|invoice|isbn|serial|version|build|ticket|\bref|total|part n|p/n|tracking|\bdate|\btime|\bid\b"
-CUE_PATTERN = re.compile("|".join(f"(?P<{name}>{cue})" for name, cue in {**CUES, "other": OTHER_CUES}.items()))
 CONTEXT_CHARACTERS = 32
-COUNTED_MARKS = " -./(:@+["
-# A number that follows within one mark. Reversed text has the one before in the same form.
-NEIGHBOUR = re.compile(r"(?P<mark>[ ./-]?)(?P<number>[(+)]?[0-9][0-9()+./:-]*)")
-N_FEATURES = len(KINDS) + len(COUNTED_MARKS) + 23
+PROPOSED_AT_ONCE = 1 << 14
 
 
 class Candidate(NamedTuple):
@@ -67,6 +54,45 @@ class Candidate(NamedTuple):
     end: int
 
 
+class Candidates(NamedTuple):
+    """Spans of a page that are proposed as one kind."""
+
+    kind: str
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Candidates:
+        return Candidates(self.kind, self.starts[chosen], self.ends[chosen])
+
+
+class Page:
+    """Texts laid end to end between blank margins, so that no candidate's context reaches into another text.
+
+    ``characters`` has a byte per code point, ``?`` for all beyond ASCII. A group is a longest stretch of digits;
+    ``group_bounds`` tells where each one lies in ``digits``, the values of all digits of the page.
+    """
+
+    def __init__(self, texts: Sequence[str]):
+        self.texts, self.text = texts, ("\n" * CONTEXT_CHARACTERS).join(["", *texts, ""])
+        self.offsets = bounds_of([len(text) + CONTEXT_CHARACTERS for text in texts])[:-1] + CONTEXT_CHARACTERS
+        self.characters = np.frombuffer(self.text.encode("ascii", "replace"), np.uint8)
+        values = self.characters - np.uint8(ord("0"))
+        edges = np.flatnonzero(np.diff(values < 10)) + 1
+        self.group_starts, self.group_ends = edges.reshape(-1, 2).T.copy()
+        self.digits, self.group_bounds = values[values < 10], bounds_of(self.group_ends - self.group_starts)
+
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        """The number of the text in which each place lies."""
+        return np.searchsorted(self.offsets, places, "right") - 1
+
+    def locate(self, spans: Candidates) -> Iterator[tuple[int, Candidate]]:
+        """Each span within its own text, after that text's number."""
+        owners = self.owners(spans.starts)
+        starts, ends = spans.starts - self.offsets[owners], spans.ends - self.offsets[owners]
+        for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()):
+            yield owner, Candidate(spans.kind, start, end)
+
+
 def base_spans(text: str) -> list[Candidate]:
     """Leftmost, non-overlapping matches of each strict format, without those that fail their check."""
     spans, done, last_sign = [], 0, 0
@@ -77,23 +103,28 @@ def base_spans(text: str) -> list[Candidate]:
         if start < last_sign:
             spans.append(Candidate("email", start, done := domain.end()))
     for kind, pattern in BASE_FORMATS.items():
-        spans += [Candidate(kind, *match.span()) for match in pattern.finditer(text) if _passes(kind, match[0])]
+        spans += [Candidate(kind, *match.span()) for match in pattern.finditer(text) if passes_check(kind, match[0])]
     return spans
 
 
-def propose(text: str) -> Iterator[Candidate]:
-    """Everything that could be personal data. Candidates overlap, and one span may be proposed as several kinds."""
-    yield from _loose_emails(text)
-    yield from _digit_runs(text)
-    for kind, pattern in LOOSE_FORMATS.items():
-        if kind != "ip" or TWO_COLONS.search(text):
-            yield from (Candidate(kind, *match.span()) for match in pattern.finditer(text))
+def propose(page: Page) -> Iterator[Candidates]:
+    """Everything that could be personal data, in blocks of bounded size, none of them empty.
+
+    Candidates overlap, and one span may be proposed as several kinds.
+    """
+    for kind in ("email", *LOOSE_FORMATS):
+        placed = zip(page.offsets.tolist(), page.texts)
+        spans = ((offset + start, offset + end) for offset, text in placed for start, end in _loose_spans(kind, text))
+        while block := list(islice(spans, PROPOSED_AT_ONCE)):
+            yield Candidates(kind, *np.array(block).T)
+    yield from _digit_runs(page)
 
 
-def candidate_features(candidates: Iterable[tuple[str, Candidate]]) -> np.ndarray:
-    """One row per candidate, given with its text: its format, then its context."""
-    rows = [_format(span.kind, text[span.start : span.end]) + _context(text, *span) for text, span in candidates]
-    return np.array(rows, np.float32).reshape(len(rows), N_FEATURES)
+def one_of(characters: np.ndarray, choices: str) -> np.ndarray:
+    """Which of a page's characters are among these."""
+    table = np.zeros(256, bool)
+    table[list(choices.encode())] = True
+    return table.take(characters)
 
 
 def luhn_sum(digits: str) -> int:
@@ -106,8 +137,8 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(letter, 36)) for letter in account[4:] + account[:4])) % 97
 
 
-def _passes(kind: str, value: str) -> bool:
-    """Whether a value meets the range, length or checksum of its kind."""
+def passes_check(kind: str, value: str) -> bool:
+    """Whether a match of a strict or loose format meets the range, length or checksum of its kind."""
     groups = DIGITS.findall(value)
     digits = "".join(groups)
     match kind:
@@ -121,8 +152,6 @@ def _passes(kind: str, value: str) -> bool:
             return 12 <= len(digits) <= 19 and luhn_sum(digits) % 10 == 0
         case "phone":
             return 9 <= len(digits) <= 15
-        case "ssn":
-            return bool(SSN.fullmatch(value))
     return iban_remainder(value.replace(" ", "")) == 1
 
 
@@ -133,59 +162,32 @@ def _is_ipv6(value: str) -> bool:
         return False
 
 
-def _loose_emails(text: str) -> Iterator[Candidate]:
-    for sign in AT_SIGN.finditer(text):
-        mailbox = LOOSE_MAILBOX.search(text, max(0, sign.start() - LONGEST_MAILBOX), sign.start())
-        if mailbox and (domain := LOOSE_DOMAIN.match(text, sign.end())):
-            yield Candidate("email", mailbox.start(), domain.end())
-
-
-def _digit_runs(text: str) -> Iterator[Candidate]:
-    """Every run of neighbouring digit groups, as each kind that could have that many digits."""
-    run: list[re.Match] = []
-    for group in DIGIT_GROUP.finditer(text):
-        adjoins = run and text[run[-1].end() : group.start()] in GROUP_SEPARATORS
-        run = [*run[1 - MOST_GROUPS :], group] if adjoins else [group]
-        n_digits = 0
-        for first in reversed(run):
-            n_digits += len(first[0].strip("+()"))
-            for kind, counts in DIGIT_COUNTS.items():
-                if n_digits in counts:
-                    yield Candidate(kind, first.start(), group.end())
-
-
-def _format(kind: str, value: str) -> tuple[float, ...]:
-    groups = [len(group) for group in DIGITS.findall(value)] or [0]
-    return (
-        *(kind == other for other in KINDS),
-        *map(value.count, COUNTED_MARKS),
-        *(len(value), sum(groups), len(groups), groups[0], groups[-1], max(groups), min(groups)),
-        _passes(kind, value),
-        value.lstrip("(").startswith("0"),
-        value.startswith(("3", "4", "5", "6")),
-        sum(mark in value for mark in " -./"),
-        value.rstrip(string.digits).endswith(" "),
-    )
-
-
-def _context(text: str, kind: str, start: int, end: int) -> tuple[float, ...]:
-    before, after = text[max(0, start - CONTEXT_CHARACTERS) : start].lower(), text[end : end + CONTEXT_CHARACTERS]
-    *_, cue = None, *CUE_PATTERN.finditer(before)
-    announced = cue and cue.lastgroup
-    return (
-        before[-1:].isalnum(),
-        after[:1].isalnum(),
-        bool(DIGITS.search(before[-3:])),
-        bool(DIGITS.search(after[:2])),
-        *_neighbour(before[::-1]),
-        *_neighbour(after),
-        announced == kind,
-        announced == "other",
-        announced not in (None, kind, "other"),
-    )
-
-
-def _neighbour(outwards: str) -> tuple[bool, int]:
-    """Whether a number runs on from the candidate without a space, and the length of the number next to it."""
-    found = NEIGHBOUR.match(outwards)
-    return (found["mark"] != " ", len(found["number"])) if found else (False, 0)
+def _loose_spans(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    if kind == "email":
+        for sign in AT_SIGN.finditer(text):
+            mailbox = LOOSE_MAILBOX.search(text, max(0, sign.start() - LONGEST_MAILBOX), sign.start())
+            if mailbox and (domain := LOOSE_DOMAIN.match(text, sign.end())):
+                yield mailbox.start(), domain.end()
+    elif kind != "ip" or TWO_COLONS.search(text):
+        yield from (match.span() for match in LOOSE_FORMATS[kind].finditer(text))
+
+
+def _digit_runs(page: Page) -> Iterator[Candidates]:
+    """Every run of neighbouring digit groups, as each kind that could have that many digits.
+
+    A group takes in the brackets around it, or else a plus sign before it.
+    """
+    before = page.characters[page.group_starts - 1]
+    bracketed = one_of(before, "(") & one_of(page.characters[page.group_ends], ")")
+    starts, ends = page.group_starts - (bracketed | one_of(before, "+")), page.group_ends + bracketed
+    allowed_gaps = one_of(page.characters[ends[:-1]], GROUP_SEPARATORS)
+    chains = bounds_of(starts[1:] - ends[:-1] > allowed_gaps)
+    for block in range(0, len(starts), PROPOSED_AT_ONCE):
+        groups = np.arange(block, min(block + PROPOSED_AT_ONCE, len(starts)))
+        n_runs = np.minimum(groups + 1 - np.searchsorted(chains, chains[groups]), MOST_GROUPS)
+        first, last = ranges(groups + 1 - n_runs, n_runs), np.repeat(groups, n_runs)
+        n_digits = page.group_bounds[last + 1] - page.group_bounds[first]
+        for kind, counts in DIGIT_COUNTS.items():
+            fitting = (n_digits >= counts.start) & (n_digits < counts.stop)
+            if fitting.any():
+                yield Candidates(kind, starts[first[fitting]], ends[last[fitting]])

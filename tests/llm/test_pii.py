@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from sparecast.llm import pii
 from sparecast.llm.pii import find_personal_data, fit_pii_model, redact_personal_data, scan_texts, train_pii_model
-from sparecast.llm.pii_candidates import base_spans, propose
+from sparecast.llm.pii_candidates import Page, base_spans, propose
 from sparecast.llm.pii_examples import invent_examples
 from sparecast.llm.queries import personal_data
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_keeps_clashing_columns, numbered, prose, stored_texts
@@ -95,7 +95,9 @@ def test_format_and_context_decide(model, text, expected):
 
 
 def test_candidates_overlap():
-    assert {("phone", 0, 11), ("ssn", 0, 11), ("phone", 4, 16), ("card", 0, 16)} <= set(propose("219-09-9999 1234"))
+    page = Page(["219-09-9999 1234"])
+    proposed = {candidate for block in propose(page) for _, candidate in page.locate(block)}
+    assert {("phone", 0, 11), ("ssn", 0, 11), ("phone", 4, 16), ("card", 0, 16)} <= proposed
 
 
 def test_redaction_counts_code_points_and_reads_to_the_end(spark, model):
