@@ -15,7 +15,7 @@ from sparecast.llm.pii_candidates import Candidate, iban_remainder, luhn_sum
 # In a format, these marks stand for a random character; ~ is a random word.
 ALPHABETS = {"#": string.digits, "%": "2345678", "^": string.ascii_uppercase, "&": "0123456789abcdef"}
 
-# Formats that are personal data wherever they stand.
+# Formats that are personal data without any words to announce them.
 DISTINCT_FORMATS = {
     "email": (
         *("~@~.com", "~.~##@~.~.org", "~é~@~.fr", "~@~ü.de", "~'~@~.ie", "~ @ ~.net", "~ [at] ~ [dot] com"),
@@ -56,6 +56,9 @@ DECOY_FORMATS = (
     "19## 19## 20## 20##",
 )
 DECOY_ANNOUNCEMENTS = ("Order ", "invoice no. ", "ISBN ", "serial: ", "version ", "ref ", "total ", "P/N ", "id=")
+# Layouts of phone numbers that are harmless where words call them something else, and their share of the decoys.
+SHARED_FORMATS = ("%##-%##-####", "%##.%##.####", "0%##/#######")
+RENAMED_SHARE = 0.08
 # What stands between two values of one record.
 FIELD_SEPARATORS = (" ", " ", " ", " ", ", ", "\t", "\n", " | ")
 PAIR_SHARE = 0.3
@@ -103,6 +106,8 @@ def _personal(chance: random.Random) -> tuple[str, str, str]:
 
 
 def _decoy(chance: random.Random) -> tuple[None, str, str]:
+    if chance.random() < RENAMED_SHARE:
+        return None, chance.choice(DECOY_ANNOUNCEMENTS), _fill(chance.choice(SHARED_FORMATS), chance)
     plain = (*PLAIN_FORMATS["phone"], *PLAIN_FORMATS["ssn"])
     form = chance.choice(plain if chance.random() < 0.25 else DECOY_FORMATS)
     return None, chance.choice(DECOY_ANNOUNCEMENTS) if chance.random() < 0.4 else "", _fill(form, chance)

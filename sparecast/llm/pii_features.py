@@ -24,7 +24,10 @@ CUES = {
     "ssn": r"\bssn\b|social security|taxpayer",
     "iban": r"iban|account|konto|compte|cuenta",
 }
-OTHER_CUES = r"order|invoice|isbn|serial|version|build|ticket|\bref|total|part n|p/n|tracking|\bdate|\btime|\bid\b"
+OTHER_CUES = (
+    r"order|invoice|isbn|serial|version|build|ticket|\bref|total|p/n|tracking|\bdate|\btime"
+    r"|\b(id|part|item|model|sku|batch|lot|stock|drawing)\b"
+)
 CUE_PATTERN = re.compile("|".join(f"(?P<{name}>{cue})" for name, cue in {**CUES, "other": OTHER_CUES}.items()))
 # A context can hold a cue only if its bytes match this; a question mark may stand for any letter.
 POSSIBLE_CUE = "|".join([*CUES.values(), OTHER_CUES, r"\?"]).replace(r"\b", "")

@@ -17,6 +17,7 @@ from sparecast.llm.pii_candidates import Page, base_spans, propose
 from sparecast.llm.pii_examples import invent_examples
 from sparecast.llm.queries import personal_data
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_keeps_clashing_columns, numbered, prose, stored_texts
+from tests.llm.pii_sentences import HARMLESS, PERSONAL
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -83,6 +84,7 @@ def test_held_out_values_are_found_and_probabilities_are_calibrated(model):
         ("row 2024-03-15 212-555-0147 219-09-9999 ok", ["phone 212-555-0147", "ssn 219-09-9999"]),
         ("Phone: 2125550147", ["phone 2125550147"]),
         ("Order 2125550147", []),
+        ("Part 331-200-1234", []),
         ("pay to DE89 3704 0044 0532 0130 00 soon", ["iban DE89 3704 0044 0532 0130 00"]),
         ("filed as 219-09-9999 last year", ["ssn 219-09-9999"]),
         ("seen at 2001:db8::8a2e:370:7334 twice", ["ip 2001:db8::8a2e:370:7334"]),
@@ -94,6 +96,16 @@ def test_format_and_context_decide(model, text, expected):
     assert [f"{found.kind} {text[found.start : found.end]}" for found in findings] == expected
 
 
+def test_sentences_that_the_example_generator_did_not_make(model):
+    texts = pa.array([re.sub("[«»]", "", sentence) for sentence in PERSONAL])
+    covered = [
+        any(found.start <= sentence.index("«") and found.end >= sentence.index("»") - 1 for found in own)
+        for sentence, own in zip(PERSONAL, scan_texts(texts, model))
+    ]
+    flagged = list(map(bool, scan_texts(pa.array(HARMLESS), model)))
+    assert sum(covered) >= 0.85 * len(PERSONAL) and sum(flagged) <= 0.15 * len(HARMLESS)
+
+
 def test_candidates_overlap():
     page = Page(["219-09-9999 1234"])
     proposed = {candidate for block in propose(page) for _, candidate in page.locate(block)}
