@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import reduce
 from itertools import cycle, groupby, pairwise
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
-from sparecast.llm.mixing import MixSettings, mixed_blocks, mixed_documents, permute, plan_mixture
+from sparecast.llm.arrays import mix
+from sparecast.llm.mixing import LANES, MixSettings, mixed_blocks, mixed_documents, permute, plan_mixture
 from sparecast.llm.queries import source_mix, weighted_mixture
 from tests.llm.corpus import ODD_ROWS, assert_keeps_clashing_columns, documents, table, words_of
 
@@ -27,6 +30,26 @@ def plain_targets(sizes):
     return targets | {source: float(left * weight / sum(weights.values())) for source, weight in weights.items()}
 
 
+def spark_hash(*values):
+    """Spark's xxhash64 of these byte strings, of which each seeds the next."""
+    return reduce(lambda seed, value: xxh64_intdigest(value, seed), values, 42)
+
+
+def plain_taken(texts, source, target, block_words):
+    """Lay a source's words end to end, shuffle the full blocks for each epoch, and count the first words by owner."""
+
+    def lane(doc_id):
+        digest = spark_hash(texts[doc_id].encode())
+        return spark_hash(doc_id.to_bytes(8, "little"), digest.to_bytes(8, "little"), bytes(4)) % LANES, doc_id
+
+    owners = [doc_id for doc_id in sorted(texts, key=lane) for _ in words_of(texts[doc_id])]
+    n_full, key, stream = len(owners) // block_words, spark_hash(f"={source}".encode(), bytes(4)), []
+    for epoch in range(2):
+        order = permute(np.arange(n_full), np.full(n_full, n_full), mix(np.full(n_full, key ^ epoch, np.uint64)))
+        stream += [owner for block in [*order, n_full] for owner in owners[block * block_words :][:block_words]]
+    return Counter(stream[: int(target + 0.5)])
+
+
 def by_partition(frame):
     rows = frame.selectExpr("*", "spark_partition_id() AS partition").collect()
     return [list(group) for _, group in groupby(rows, lambda row: row.partition)]
@@ -50,6 +73,16 @@ def test_the_query_meets_its_targets_and_repeats_on_another_layout(spark, medium
     assert sorted(source_mix(spark, medium_data).collect()) == rows
 
 
+def test_each_document_gives_the_words_that_a_plain_mix_takes_from_it(spark):
+    rows = [(n, f"w{n} " * (n % 29), "aaabbc"[n % 6]) for n in range(300)]
+    weights = table(spark, [("a", 3.0), ("b", 1.0), ("c", 2.0)], WEIGHTS)
+    usage = plan_mixture(documents(spark, rows), weights, MixSettings(block_words=7, shard_blocks=3)).usage().collect()
+    expected, sizes = Counter(), Counter(source for _, text, source in rows for _ in words_of(text))
+    for source, target in plain_targets(sizes).items():
+        expected += plain_taken({n: text for n, text, own in rows if own == source}, source, target, 7)
+    assert {row.doc_id: row.taken for row in usage} == {n: expected[n] for n in range(300)}
+
+
 def test_odd_rows_are_mixed_like_any_others(odd_documents, no_documents):
     mixture = weighted_mixture(odd_documents)
     usage, mixed = mixture.usage().collect(), mixed_documents(odd_documents, mixture)
