@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,12 +17,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables that are already partitioned by part are joined on part and month without another shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Recording a Python call site for every expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-ALL_JOIN_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
@@ -39,22 +38,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
 
 
-@contextmanager
-def reusing_partitions(spark: SparkSession) -> Iterator[None]:
-    """Within the block, a join leaves rows where they are if they are partitioned by some of its keys.
-
-    That suits keys with few rows each, such as the parts of a monthly table. A setting that the user has made stands.
-    """
-    if spark.conf.get(ALL_JOIN_KEYS_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(ALL_JOIN_KEYS_SETTING, "false")
-    try:
-        yield
-    finally:
-        spark.conf.unset(ALL_JOIN_KEYS_SETTING)
-
-
 def task_count(rows: int, fewest_per_task: int, most_per_task: int) -> int:
     """A number of tasks that follows from the data alone, so that a model comes out the same on any cluster.
 

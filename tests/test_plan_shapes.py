@@ -11,7 +11,6 @@ from sparecast.operators import quote_feed
 from sparecast.operators.catalog import best_codes
 from sparecast.operators.classification import classify
 from sparecast.plans.demand import summarise_export
-from sparecast.session import ALL_JOIN_KEYS_SETTING
 from sparecast.sources.tables import read_table
 from sparecast.sources.warehouse import Warehouse
 from tests.plans import physical_plan
@@ -49,16 +48,17 @@ def test_later_steps_reuse_the_partitioning_by_part(plan_of, name, shuffles):
 
 @pytest.mark.parametrize(("name", "n_inputs"), [("scored_market", 2), ("streamlined_results", 3)])
 def test_each_input_of_the_market_joins_is_shuffled_once_by_part(spark, small_data, monkeypatch, name, n_inputs):
-    plans, draft = {}, Warehouse.draft
+    plans, draft, settings = {}, Warehouse.draft, spark.conf.getAll
 
     def explained_draft(warehouse, layer, table, frame, *options):
+        assert spark.conf.getAll == settings
         plans[table] = physical_plan(frame)
         return draft(warehouse, layer, table, frame, *options)
 
     monkeypatch.setattr(Warehouse, "draft", explained_draft)
     all_jobs()[name](spark, small_data)
     assert plans[name].count("Exchange") == len(re.findall(r"hashpartitioning\(pn#\d+, \d+\)", plans[name])) == n_inputs
-    assert spark.conf.get(ALL_JOIN_KEYS_SETTING, None) is None
+    assert spark.conf.getAll == settings
 
 
 @pytest.mark.parametrize("name", ["top_part_trends", "family_watchlists", "report_quotes"])
