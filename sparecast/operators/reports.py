@@ -102,10 +102,16 @@ def rejected_reports(reports: DataFrame) -> DataFrame:
     return with_part_number(reports).where(F.col("pn").isNull()).drop("pn")
 
 
+def file_index(reports: DataFrame) -> DataFrame:
+    """Every file with its ``pn``. Only the rejected files, which have none, keep their text."""
+    return with_part_number(reports).withColumn("report_text", F.when(F.col("pn").isNull(), F.col("report_text")))
+
+
 def current_reports(reports: DataFrame) -> DataFrame:
-    """Each part's most recently fetched file; ties go to the greatest name."""
+    """Each part's most recently fetched file, its text split into ``lines``; ties go to the greatest name."""
     readable = with_part_number(reports).where(F.col("pn").isNotNull())
-    return top_per_group(readable, ["pn"], [F.desc(name) for name in RECENCY], 1, "_rank").drop("_rank")
+    latest = top_per_group(readable, ["pn"], [F.desc(name) for name in RECENCY], 1, "_rank")
+    return latest.withColumn("lines", F.split("report_text", "\n")).drop("_rank", "report_text")
 
 
 def month_cells(current: DataFrame) -> DataFrame:
@@ -142,20 +148,19 @@ def price_lists(current: DataFrame) -> DataFrame:
     return prices.replace(PRICE_KINDS, subset="section").withColumnRenamed("section", "kind")
 
 
-def file_accounts(reports: DataFrame, current: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per file: whether it is current, superseded or rejected, and its rows in each of the named tables."""
+def file_accounts(index: DataFrame, current: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per file of the index: whether it is current, superseded or rejected, and its rows in each named table."""
     yields = current.select("pn", "file_name", F.lit(True).alias("is_current"))
     for name, table in tables.items():
         yields = yields.join(value_counts(table, ["pn"], name), "pn", "left")
     status = F.when(F.col("pn").isNull(), "rejected").when(F.col("is_current"), "current").otherwise("superseded")
-    files = with_part_number(reports).join(yields.drop("pn"), "file_name", "left")
+    files = index.join(yields.drop("pn"), "file_name", "left")
     return files.select("file_name", "pn", status.alias("status"), *tables).fillna(0, subset=list(tables))
 
 
 def _with_lines(current: DataFrame) -> DataFrame:
     """Each report as an array of ``lines``, and of the same lines ``stripped``."""
-    split = current.select("pn", F.split("report_text", "\n").alias("lines"))
-    return split.withColumn("stripped", F.transform("lines", lambda line: strip(line)))
+    return current.select("pn", "lines", F.transform("lines", lambda line: strip(line)).alias("stripped"))
 
 
 def _lines_below_header(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:

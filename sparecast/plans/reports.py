@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.functions.dates import quarter_label
 from sparecast.operators import report_counts, reports
 from sparecast.operators.demand import monthly_totals
+from sparecast.session import in_parallel
 from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import input_fingerprint, read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
+# The typed tables and what extracts them, by the column that counts a file's rows in each.
+TYPED_TABLES = {
+    "month_rows": ("report_months", reports.month_cells),
+    "quote_rows": ("report_quotes", reports.quote_history),
+    "repair_rows": ("report_repairs", reports.repair_history),
+    "price_rows": ("report_prices", reports.price_lists),
+}
+
 
 def report_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each part's current report into four typed tables, and account for every file."""
+    """Load each part's current report into four typed tables, and account for every file.
+
+    The files' part numbers and the current reports' lines are stored once, and the tables written side by side.
+    """
     warehouse, files = Warehouse(spark, output_dir), read_table(spark, data_dir, "market_reports")
-    warehouse.write(Layer.QUARANTINE, "report_files", reports.rejected_reports(files))
-    current = materialize(reports.current_reports(files))
-    tables = {
-        "month_rows": warehouse.write(Layer.PROCESSED, "report_months", reports.month_cells(current)),
-        "quote_rows": warehouse.write(Layer.PROCESSED, "report_quotes", reports.quote_history(current)),
-        "repair_rows": warehouse.write(Layer.PROCESSED, "report_repairs", reports.repair_history(current)),
-        "price_rows": warehouse.write(Layer.PROCESSED, "report_prices", reports.price_lists(current)),
-    }
-    return warehouse.write(Layer.REPORTS, "report_ingest", reports.file_accounts(files, current, tables))
+    readings = reports.file_index(files), reports.current_reports(files)
+    index, current = in_parallel(spark, [partial(materialize, reading) for reading in readings])
+    writes = [partial(warehouse.write, Layer.PROCESSED, name, typed(current)) for name, typed in TYPED_TABLES.values()]
+    quarantine = partial(warehouse.write, Layer.QUARANTINE, "report_files", index.where("pn IS NULL").drop("pn"))
+    *tables, _ = in_parallel(spark, [*writes, quarantine])
+    accounts = reports.file_accounts(index, current, dict(zip(TYPED_TABLES, tables)))
+    return warehouse.write(Layer.REPORTS, "report_ingest", accounts)
 
 
 def report_demand_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
