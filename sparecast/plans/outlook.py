@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import asdict
 from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from sparecast.functions.dates import month_index
 from sparecast.models import boosted, features
 from sparecast.models.attention import AttentionForecaster
 from sparecast.models.boosted import HISTORY_FEATURES, BoostedForecaster, BoostedSettings
+from sparecast.models.features import HOLDOUT_ROWS
+from sparecast.models.horizons import HorizonShifts
 from sparecast.operators.accuracy import backtest_accuracy
 from sparecast.operators.ensembles import EVEN_WEIGHT, blended
 from sparecast.operators.scoring import PREDICTION_KEY, as_model
@@ -20,10 +24,10 @@ from sparecast.plans.forecasting import ATTENTION, BOOSTED
 from sparecast.session import in_parallel
 from sparecast.sources.filesystem import Location
 from sparecast.sources.schemas import FORECAST_COLUMNS
-from sparecast.sources.scratch import materialize
+from sparecast.sources.scratch import materialize, temporary_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
-# A backtest's model is fitted on all it may see, so its intervals come from its errors in this many last months.
+# A backtest's model is fitted on all it may see, so its intervals start from its errors in this many last months.
 CALIBRATION_MONTHS = 12
 
 
@@ -31,7 +35,8 @@ def next_month_forecast(spark: SparkSession, data_dir: str, output_dir: str | No
     """Forecast every part for the month after the data ends with the saved model, training one if there is none."""
     warehouse = Warehouse(spark, output_dir)
     (folder,) = _saved_models(warehouse, data_dir, BOOSTED)
-    upcoming = _with_future(folder, data_dir, 1).where(F.col("horizon") > 0)
+    monthly, attributes = _saved_inputs(folder, data_dir)
+    upcoming = _seen_from(monthly, attributes, _latest_month(monthly), 1).where(F.col("horizon") > 0)
     forecasts = BoostedForecaster.load(folder).forecast(upcoming, ["pn", "forecast_month", "last_month", "last_actual"])
     return warehouse.write(Layer.PREDICTIONS, "next_month_forecast", forecasts)
 
@@ -41,18 +46,34 @@ def ensemble_horizon_forecast(
 ) -> DataFrame:
     """Forecast every part's next months with both saved models, and deliver their average with intervals.
 
-    Each month is forecast directly from the known history. A model that is not stored yet is trained first.
+    Each month is forecast directly from the known history, and each model's quantiles are calibrated for each horizon
+    on a replay of the last three months, which no model is fitted on. A model that is not stored yet is trained first.
     """
     name, warehouse = "ensemble_horizon_forecast", Warehouse(spark, output_dir)
     trees, network = _saved_models(warehouse, data_dir, BOOSTED, ATTENTION)
-    series, is_future = materialize(_with_future(trees, data_dir, months_ahead)), F.col("horizon") > 0
+    monthly, attributes = _saved_inputs(trees, data_dir)
+    latest, seen_from = _latest_month(monthly), partial(_seen_from, monthly, materialize(attributes))
+    upcoming, pasts = materialize(seen_from(latest, months_ahead)), _before_holdout(seen_from, latest, months_ahead)
+    held_out = _actuals(monthly).where(F.col("month_index") > latest - HOLDOUT_ROWS)
     key, dates = ["pn", "horizon"], ["forecast_month", "last_month"]
-    first = as_model(BoostedForecaster.load(trees).forecast(series.where(is_future), key + dates), "a")
-    second = as_model(AttentionForecaster.load(network).forecast(series, key).where(is_future), "b")
+
+    def calibrated(model: BoostedForecaster | AttentionForecaster) -> tuple[DataFrame, HorizonShifts]:
+        def ahead(series: DataFrame) -> DataFrame:
+            return model.forecast(series, [*key, *dates, "month_index"]).where(F.col("horizon") > 0)
+
+        replayed = reduce(DataFrame.unionByName, map(ahead, pasts)).join(held_out, PREDICTION_KEY)
+        with temporary_table(replayed) as stored_replay:
+            shifts = HorizonShifts.measure(stored_replay)
+        return shifts.apply(ahead(upcoming).drop("month_index")), shifts
+
+    models = BoostedForecaster.load(trees), AttentionForecaster.load(network)
+    (a, shifts_a), (b, shifts_b) = in_parallel(spark, [partial(calibrated, model) for model in models])
+    first, second = as_model(a, "a"), as_model(b.drop(*dates), "b")
     points_first = sorted(FORECAST_COLUMNS, key=lambda column: not column.startswith("pred_"))
     forecasts = first.join(second, key).select(*key, *dates, *points_first, *blended(EVEN_WEIGHT).columns())
     with warehouse.draft(Layer.FINAL, name, forecasts) as stored:
         warehouse.write(Layer.FINAL, f"{name}_csv", stored, "csv")
+        warehouse.write_document(Layer.METRICS, "horizon_shifts", {"a": asdict(shifts_a), "b": asdict(shifts_b)})
         warehouse.report(name, months_ahead=months_ahead, model_a=trees.path, model_b=network.path)
     return stored
 
@@ -67,7 +88,8 @@ def rolling_backtest(
 ) -> DataFrame:
     """Replay the last year: retrain the boosted model at each origin and forecast the months up to the next.
 
-    The models use only each series' own past, since a part's class and id depend on later rows.
+    The models use only each series' own past, since a part's class and id depend on later rows. An origin's
+    quantiles are calibrated for each horizon on the misses of the origin before it, so one more origin is replayed.
     """
     name, warehouse, chosen = "rolling_backtest", Warehouse(spark, output_dir), BoostedSettings(**(settings or {}))
     monthly = materialize(forecasting.read_monthly_counts(spark, data_dir))
@@ -80,11 +102,15 @@ def rolling_backtest(
         trees = boosted.fit_trees(boosted.training_set(past, HISTORY_FEATURES), chosen)
         recent = past.where(F.col("month_index") > origin - CALIBRATION_MONTHS)
         model = BoostedForecaster.calibrate(recent, HISTORY_FEATURES, trees)
-        return model.forecast(future, [*PREDICTION_KEY, "horizon", "last_actual"])
+        made = model.forecast(future, [*PREDICTION_KEY, "horizon", "last_actual"])
+        return materialize(made.join(_actuals(monthly).where(F.col("month_index") > origin), PREDICTION_KEY))
 
-    replays = in_parallel(spark, [partial(replay, latest - months_ahead * back) for back in range(1, origins + 1)])
-    actuals = features.demand_series(monthly).select(*PREDICTION_KEY, "actual")
-    forecasts = reduce(DataFrame.unionByName, replays).join(actuals, PREDICTION_KEY).select(
+    def calibrated(own: DataFrame, earlier: DataFrame) -> DataFrame:
+        return HorizonShifts.measure(earlier).apply(own)
+
+    replays = in_parallel(spark, [partial(replay, latest - months_ahead * back) for back in range(1, origins + 2)])
+    shifted = in_parallel(spark, [partial(calibrated, *pair) for pair in pairwise(replays)])
+    forecasts = reduce(DataFrame.unionByName, shifted).select(
         *PREDICTION_KEY,
         (F.col("month_index") - F.col("horizon")).alias("origin_index"),
         *("horizon", "actual", "last_actual", "prediction", "q10", "q25", "q75", "q90"),
@@ -107,14 +133,28 @@ def _saved_models(warehouse: Warehouse, data_dir: str, *names: str) -> list[Loca
     return [saved.require_current().folder for saved in versions.values()]
 
 
-def _with_future(boosted_folder: Location, data_dir: str, months_ahead: int) -> DataFrame:
-    """The models' inputs for every series, continued past the end of the data, under the saved part number mapping."""
+def _saved_inputs(boosted_folder: Location, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored monthly table, and the parts' attributes under the saved part number mapping."""
     spark, mapping = boosted_folder.spark, forecasting.saved_mapping(boosted_folder)
-    monthly = materialize(forecasting.read_monthly_counts(spark, data_dir))
     attributes = features.with_part_range(forecasting.read_part_attributes(spark, data_dir), mapping)
-    series = features.with_future(monthly, _latest_month(monthly), months_ahead)
+    return materialize(forecasting.read_monthly_counts(spark, data_dir)), attributes
+
+
+def _seen_from(monthly: DataFrame, attributes: DataFrame, origin: int, months_ahead: int) -> DataFrame:
+    """The models' inputs for every series as it stood at the origin, continued past it."""
+    series = features.with_future(monthly.where(month_index("part_date") <= origin), origin, months_ahead)
     return series.withColumnRenamed("part_date", "forecast_month").join(attributes, "pn")
 
 
+def _before_holdout(seen_from: Callable[[int, int], DataFrame], latest: int, months_ahead: int) -> list[DataFrame]:
+    """The stored inputs at as many earlier origins as it takes for every horizon to fall on one held-out month."""
+    distances = range(HOLDOUT_ROWS, months_ahead + HOLDOUT_ROWS, HOLDOUT_ROWS)
+    return [materialize(seen_from(latest - distance, distance)) for distance in distances]
+
+
+def _actuals(monthly: DataFrame) -> DataFrame:
+    return features.demand_series(monthly).select(*PREDICTION_KEY, "actual")
+
+
 def _latest_month(monthly: DataFrame) -> int:
     return monthly.agg(F.max(month_index("part_date"))).first()[0] or 0
