@@ -56,6 +56,11 @@ def demand_series(monthly: DataFrame) -> DataFrame:
     return monthly.withColumns({"month_index": month_index("part_date"), "actual": F.col("eu_companies")})
 
 
+def latest_month(monthly: DataFrame) -> int:
+    """The index of the month in which the data ends, or 0 without any."""
+    return monthly.agg(F.max(month_index("part_date"))).first()[0] or 0
+
+
 def with_split(series: DataFrame, holdout: int = HOLDOUT_ROWS) -> DataFrame:
     """Add ``dataset``: a part's latest rows are Test, those before them Validation, the rest Train."""
     later_rows = row_count().over(Window.partitionBy("pn")) - F.row_number().over(in_series())

@@ -185,7 +185,7 @@ class GradientTrees:
         edges, stages = self.edges, self.stages
 
         def predict(models: pa.Array, features: pa.Array) -> pa.Array:
-            bins, numbers = _bins(edges, features), models.to_numpy()
+            bins, numbers = bin_numbers(edges, features), models.to_numpy()
             scores = np.zeros((len(numbers), stages[0].values.shape[1]))
             for model in np.unique(numbers):
                 own = numbers == model
@@ -286,13 +286,13 @@ def _bin_edges(examples: DataFrame, n_features: int, n_bins: int) -> np.ndarray:
     return np.array([counts.searchsorted(counts[-1] * np.arange(n_bins - 1) // (n_bins - 1) + 1) for counts in below])
 
 
-def _bins(edges: np.ndarray, features: pa.Array) -> np.ndarray:
+def bin_numbers(edges: np.ndarray, features: pa.Array) -> np.ndarray:
     return np.array(list(map(np.searchsorted, edges, _feature_cells(features, len(edges)))), np.uint8)
 
 
 def _bin_examples(edges: np.ndarray, n_outputs: int, batch: pa.RecordBatch) -> Iterator[Block]:
     models, target, start = (batch[name].to_numpy().astype(float) for name in ("model", "target", "start"))
-    bins = _bins(edges, batch["features"])
+    bins = bin_numbers(edges, batch["features"])
     for model in np.unique(models):
         own = models == model
         yield Block(int(model), bins[:, own], target[own], np.tile(start[own], (n_outputs, 1)))

@@ -36,7 +36,7 @@ def next_month_forecast(spark: SparkSession, data_dir: str, output_dir: str | No
     warehouse = Warehouse(spark, output_dir)
     (folder,) = _saved_models(warehouse, data_dir, BOOSTED)
     monthly, attributes = _saved_inputs(folder, data_dir)
-    upcoming = _seen_from(monthly, attributes, _latest_month(monthly), 1).where(F.col("horizon") > 0)
+    upcoming = _seen_from(monthly, attributes, features.latest_month(monthly), 1).where(F.col("horizon") > 0)
     forecasts = BoostedForecaster.load(folder).forecast(upcoming, ["pn", "forecast_month", "last_month", "last_actual"])
     return warehouse.write(Layer.PREDICTIONS, "next_month_forecast", forecasts)
 
@@ -52,7 +52,7 @@ def ensemble_horizon_forecast(
     name, warehouse = "ensemble_horizon_forecast", Warehouse(spark, output_dir)
     trees, network = _saved_models(warehouse, data_dir, BOOSTED, ATTENTION)
     monthly, attributes = _saved_inputs(trees, data_dir)
-    latest, seen_from = _latest_month(monthly), partial(_seen_from, monthly, materialize(attributes))
+    latest, seen_from = features.latest_month(monthly), partial(_seen_from, monthly, materialize(attributes))
     upcoming, pasts = materialize(seen_from(latest, months_ahead)), _before_holdout(seen_from, latest, months_ahead)
     held_out = _actuals(monthly).where(F.col("month_index") > latest - HOLDOUT_ROWS)
     key, dates = ["pn", "horizon"], ["forecast_month", "last_month"]
@@ -93,7 +93,7 @@ def rolling_backtest(
     """
     name, warehouse, chosen = "rolling_backtest", Warehouse(spark, output_dir), BoostedSettings(**(settings or {}))
     monthly = materialize(forecasting.read_monthly_counts(spark, data_dir))
-    latest = _latest_month(monthly)
+    latest = features.latest_month(monthly)
 
     def replay(origin: int) -> DataFrame:
         known = monthly.where(month_index("part_date") <= origin)
@@ -154,7 +154,3 @@ def _before_holdout(seen_from: Callable[[int, int], DataFrame], latest: int, mon
 
 def _actuals(monthly: DataFrame) -> DataFrame:
     return features.demand_series(monthly).select(*PREDICTION_KEY, "actual")
-
-
-def _latest_month(monthly: DataFrame) -> int:
-    return monthly.agg(F.max(month_index("part_date"))).first()[0] or 0
