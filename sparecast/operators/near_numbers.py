@@ -7,14 +7,18 @@ few of each such group can be among a number's nearest, and the rest are cut bef
 a number meets a bounded number of candidates, however large or dense the catalog.
 
 Variants grow with the k-th power of the length. Very long numbers are therefore joined on segments instead: of k + 1
-segments, one escapes all k edits.
+segments, one escapes all k edits. But where more known numbers share a segment than each has variants, as in a series
+with a long prefix, all that have this segment are joined on their variants after all.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparecast.functions.arithmetic import row_count
 from sparecast.operators.ordering import top_per_group
 from sparecast.session import shuffle_partitions
 from sparecast.sources.scratch import materialize
@@ -44,19 +48,20 @@ def nearest_numbers(
     asked = wanted.where(F.col("plain") != "").select("plain").repartition(width, "plain").distinct()
     offered = _with_plain_form(known).where(F.col("plain") != "").toDF("catalog_pn", "other")
     own_length, other_length = F.length("plain"), F.length("other")
-    short = _by_deletions(
-        asked.where(own_length <= longest_by_deletion),
-        offered.where(other_length <= longest_by_deletion + max_distance),
-        size,
-        max_distance,
-    )
-    long = _by_segments(
+    by_segments, crowded_asked, crowded_offered = _by_segments(
         asked.where(own_length > longest_by_deletion),
         offered.where(other_length > longest_by_deletion - max_distance),
         max_distance,
     )
+    is_short = other_length <= longest_by_deletion + max_distance
+    by_deletions = _by_deletions(
+        asked.where(own_length <= longest_by_deletion).unionByName(crowded_asked),
+        offered.where(is_short).unionByName(crowded_offered.where(~is_short)),
+        size,
+        max_distance,
+    )
     distance = F.levenshtein("plain", plain_form("catalog_pn"), max_distance)
-    near = short.unionByName(long).withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
+    near = by_deletions.unionByName(by_segments).withColumn("distance", distance).where("distance >= 0").distinct()
     # Stored, so that Spark is free to split a plain form with very many spellings.
     best = materialize(top_per_group(near, ["plain"], ["distance", "catalog_pn"], size, "match_rank"))
     listed = wanted.join(best, "plain", "left").fillna(0, ["match_rank"])
@@ -87,15 +92,30 @@ def _deletion_variants(numbers: DataFrame, column: str, deletions: int) -> DataF
     return variants.select(*numbers.columns, F.xxhash64("rest").alias("key"), "places")
 
 
-def _by_segments(asked: DataFrame, offered: DataFrame, max_distance: int) -> DataFrame:
-    def keyed(numbers: DataFrame, column: str, leeway: int) -> DataFrame:
-        """The segments of a number as if it were up to ``leeway`` longer or shorter, and had moved as far."""
-        around, segments = F.sequence(F.lit(-leeway), F.lit(leeway)), F.sequence(F.lit(0), F.lit(max_distance))
-        for name, values in {"growth": around, "shift": around, "segment": segments}.items():
-            numbers = numbers.withColumn(name, F.explode(values))
-        length = F.length(column) + F.col("growth")
-        start, stop = (F.floor(length * (F.col("segment") + end) / (max_distance + 1)).cast("int") for end in (0, 1))
-        text = F.substring(column, start + F.col("shift") + 1, stop - start)
-        return numbers.withColumn("key", F.xxhash64(length, "segment", text))
-
-    return keyed(asked, "plain", max_distance).join(keyed(offered, "other", 0), "key").select("plain", "catalog_pn")
+def _by_segments(asked: DataFrame, offered: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The pairs that share a rare segment, and the asked and the offered numbers that have a crowded one."""
+    asking = materialize(_segment_keys(asked, "plain", max_distance, leeway=max_distance).distinct())
+    offering = materialize(_segment_keys(offered, "other", max_distance, leeway=0))
+    n_variants = F.max(F.length("other")) ** max_distance / math.factorial(max_distance)
+    sizes = offering.groupBy("key").agg((row_count() > n_variants).alias("is_crowded"))
+    crowded = materialize(sizes.where("is_crowded").select("key").join(asking.select("key").distinct(), "key"))
+
+    def in_crowd(keyed: DataFrame, number: str) -> DataFrame:
+        members = keyed.join(crowded, "key", "left_semi").drop("key")
+        return members.repartition(shuffle_partitions(keyed.sparkSession), number).distinct()
+
+    # Both sides are stored, so that Spark is free to split a segment that very many ask for.
+    pairs = asking.join(materialize(offering.join(crowded, "key", "left_anti")), "key")
+    return pairs.select("plain", "catalog_pn"), in_crowd(asking, "plain"), in_crowd(offering, "catalog_pn")
+
+
+def _segment_keys(numbers: DataFrame, column: str, max_distance: int, leeway: int) -> DataFrame:
+    """A ``key`` for each segment of a number, as if it were up to ``leeway`` longer or shorter and had moved as far."""
+    around, segments = F.sequence(F.lit(-leeway), F.lit(leeway)), F.sequence(F.lit(0), F.lit(max_distance))
+    cut = numbers
+    for name, values in {"growth": around, "shift": around, "segment": segments}.items():
+        cut = cut.withColumn(name, F.explode(values))
+    length = F.length(column) + F.col("growth")
+    start, stop = (F.floor(length * (F.col("segment") + end) / (max_distance + 1)).cast("int") for end in (0, 1))
+    text = F.substring(column, start + F.col("shift") + 1, stop - start)
+    return cut.select(*numbers.columns, F.xxhash64(length, "segment", text).alias("key"))

@@ -55,6 +55,18 @@ def test_a_dense_series_offers_only_a_few_of_its_numbers(spark):
     assert 3 * candidates < sum(distance("5555", f"{number:04d}") <= 2 for number in range(10_000))
 
 
+def test_a_series_with_a_long_prefix_is_not_compared_pair_by_pair(spark, like_a_cluster):
+    prefix = "HYDRAULICRETURNLINEASSEMBLYLEFTWINGSTATION"
+    known = [f"{prefix}{number:04d}" for number in range(0, 4000, 3)]
+    wanted = [f"{prefix}0001", f"{prefix}2222X", f"{prefix[1:]}0999", f"Q{prefix[1:]}3000", f"{prefix}WXYZ"]
+    asked = numbers(spark, wanted).toDF("plain")
+    offered = numbers(spark, known).selectExpr("pn AS catalog_pn", "pn AS other")
+    pairs, _, crowd = near_numbers._by_segments(asked, offered, 2)
+    assert pairs.count() < 2 * len(wanted) and crowd.count() == len(known)
+    found = nearest_numbers(numbers(spark, wanted), numbers(spark, known))
+    assert sorted(found.collect()) == sorted(all_pairs(wanted, known, 5, 2))
+
+
 def test_the_review_list_gives_the_candidates_codes_even_for_very_long_numbers(spark, tmp_path, output):
     endless = "7Z" * 2000
     demand = [demand_row(pn, 1) for pn in ("ab-100", "ab-100", "BA100", "KNOWN", "--", "", f"{endless}1")]
