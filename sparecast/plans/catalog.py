@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.operators import catalog, profiling
+from sparecast.functions.arithmetic import row_count
+from sparecast.operators import catalog, code_suggestions, profiling
 from sparecast.operators.demand import dated_rows, demand_parts
+from sparecast.operators.lookups import lookup
 from sparecast.operators.near_numbers import nearest_numbers
 from sparecast.sources.schemas import SHEET_TITLES
 from sparecast.sources.scratch import materialize
@@ -55,6 +57,36 @@ def catalog_near_matches(
     return stored
 
 
+def catalog_code_suggestions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size: int = 5,
+    max_distance: int = 2,
+    least_reliability: float = 0.8,
+) -> DataFrame:
+    """Suggest an application and aircraft family for every demand part without one, from its nearest catalog numbers.
+
+    A suggestion is accepted only if such evidence has proved reliable on the parts whose code is known; those ratings
+    go to the metrics layer. The accepted ones are handed over as a sheet of rows to add to the catalog.
+    """
+    name, warehouse = "catalog_code_suggestions", Warehouse(spark, output_dir)
+    codes = materialize(catalog.best_codes(_assignments(spark, data_dir)).drop("score"))
+    parts = materialize(demand_parts(_detail(spark, data_dir)))
+    votes = materialize(code_suggestions.vote_on_codes(parts, codes, size, max_distance))
+    ratings = warehouse.write(Layer.METRICS, name, code_suggestions.rate_evidence(votes))
+    suggested = code_suggestions.suggestions(votes, ratings, least_reliability)
+    with_family = lookup(suggested, read_table(spark, data_dir, "app_family_map"), ["app_code"])
+    with warehouse.draft(Layer.PROCESSED, name, with_family.select(*suggested.columns, "aircraft_family")) as stored:
+        # A new row becomes the part's best one, so it has to carry the type too.
+        additions = stored.where("is_accepted").join(codes.drop("app_code"), "pn", "left").select("pn", *catalog.CODES)
+        sheet = additions.withColumnsRenamed(SHEET_TITLES["pn_assignments"])
+        warehouse.write(Layer.FINAL, "catalog_additions_csv", sheet, "csv")
+        counts = stored.agg(row_count(), F.count("app_code"), F.count_if("is_accepted")).first()
+        warehouse.report(name, **dict(zip(("parts_without_code", "suggested", "accepted"), counts)))
+    return stored
+
+
 def catalog_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the catalog over as CSV files, and count each distinct row as the receiver will read it."""
     titles = SHEET_TITLES["pn_assignments"]
