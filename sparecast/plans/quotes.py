@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from sparecast.operators import quote_feed, quotes
 from sparecast.operators.market import with_pressure
 from sparecast.plans.market import read_market_counts
+from sparecast.session import in_parallel
 from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import read_table
 from sparecast.sources.warehouse import Layer, Warehouse
@@ -23,10 +26,11 @@ def monthly_quotes(spark: SparkSession, data_dir: str, output_dir: str | None =
     Quotes with an unreadable month go to the quarantine layer.
     """
     name, warehouse, passed = "monthly_quotes", Warehouse(spark, output_dir), Observation()
-    raw, tracked = read_table(spark, data_dir, "market_quotes"), read_tracked_spellings(spark, data_dir)
+    raw = read_table(spark, data_dir, "market_quotes")
+    quarantine = partial(warehouse.write, Layer.QUARANTINE, "quotes_without_month", quotes.unreadable_quotes(raw))
+    tracked, _ = in_parallel(spark, [partial(read_tracked_spellings, spark, data_dir), quarantine])
     totals = quotes.tracked_quote_totals(raw, tracked).observe(passed, *quotes.filter_counts())
     with warehouse.draft(Layer.PROCESSED, name, quotes.within_period(totals).drop("n_quotes")) as stored:
-        warehouse.write(Layer.QUARANTINE, "quotes_without_month", quotes.unreadable_quotes(raw))
         warehouse.report(name, **passed.get)
     return stored
 
