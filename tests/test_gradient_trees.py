@@ -90,3 +90,16 @@ def test_without_examples_nothing_is_learnt_and_every_pass_loads_without_the_pac
     assert not predictions(trees, examples(spark, [[1.0, None]], np.zeros(1))).any()
     load = "import pickle, sys; sys.modules['sparecast'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(passes), check=True)
+
+
+@pytest.mark.parametrize(("depth", "n_rows"), [(0, 1), (2, 5000), (8, 300)])
+def test_all_quantiles_share_one_count_per_feature(monkeypatch, depth, n_rows):
+    chance, nodes = np.random.default_rng(depth), (1, len(LEVELS), 2**depth - 1)
+    cuts = chance.integers(0, 4, nodes), chance.integers(0, 6, nodes), np.ones(nodes)
+    stage = gradient_trees.Stage(*cuts, np.zeros((1, len(LEVELS), 2**depth)))
+    bins, scores = chance.integers(0, 6, (4, n_rows), np.uint8), chance.normal(size=(len(LEVELS), n_rows)).round()
+    block = gradient_trees.Block(0, bins, chance.normal(size=n_rows).round(), scores)
+    expected, counted, bincount = gradient_trees._count_gradients(stage, LOSS, 6, block), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda cells, **rest: counted.append(len(cells)) or bincount(cells, **rest))
+    np.testing.assert_array_equal(gradient_trees._count_by_kind(stage, LOSS, 6, block), expected)
+    assert counted == [n_rows] * len(bins)
