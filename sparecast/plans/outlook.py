@@ -30,6 +30,9 @@ from sparecast.sources.warehouse import Layer, Warehouse
 # A backtest's model is fitted on all it may see, so its intervals start from its errors in this many last months.
 CALIBRATION_MONTHS = 12
 
+# Each origin caches its examples while it trains, so only this many are replayed at a time.
+PARALLEL_ORIGINS = 3
+
 
 def next_month_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast every part for the month after the data ends with the saved model, training one if there is none."""
@@ -94,11 +97,13 @@ def rolling_backtest(
     name, warehouse, chosen = "rolling_backtest", Warehouse(spark, output_dir), BoostedSettings(**(settings or {}))
     monthly = materialize(forecasting.read_monthly_counts(spark, data_dir))
     latest = features.latest_month(monthly)
+    starts = [latest - months_ahead * back for back in range(1, origins + 2)]
+    # No feature looks ahead, so one table of them serves every origin.
+    series = materialize(features.with_lags(features.with_level(features.demand_series(monthly))))
 
     def replay(origin: int) -> DataFrame:
-        known = monthly.where(month_index("part_date") <= origin)
-        series = materialize(features.with_future(known, origin, months_ahead))
-        past, future = series.where(F.col("horizon") == 0), series.where(F.col("horizon") > 0)
+        future = features.future_rows(monthly.where(month_index("part_date") <= origin), origin, months_ahead)
+        past = series.where(F.col("month_index") <= origin)
         trees = boosted.fit_trees(boosted.training_set(past, HISTORY_FEATURES), chosen)
         recent = past.where(F.col("month_index") > origin - CALIBRATION_MONTHS)
         model = BoostedForecaster.calibrate(recent, HISTORY_FEATURES, trees)
@@ -108,7 +113,7 @@ def rolling_backtest(
     def calibrated(own: DataFrame, earlier: DataFrame) -> DataFrame:
         return HorizonShifts.measure(earlier).apply(own)
 
-    replays = in_parallel(spark, [partial(replay, latest - months_ahead * back) for back in range(1, origins + 2)])
+    replays = in_parallel(spark, [partial(replay, origin) for origin in starts], PARALLEL_ORIGINS)
     shifted = in_parallel(spark, [partial(calibrated, *pair) for pair in pairwise(replays)])
     forecasts = reduce(DataFrame.unionByName, shifted).select(
         *PREDICTION_KEY,
