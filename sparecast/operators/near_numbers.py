@@ -3,8 +3,9 @@
 Two numbers within k edits become equal when at most k characters are deleted from each, so they are joined on their
 deletion variants. Where numbers run in dense series, thousands share a variant. But those that reach it by deleting at
 the same places differ only in the deleted characters, so whatever alignment fits one of them fits all. Only the first
-few of each such group can be among a number's nearest, and the rest are cut before the shuffle. No match is lost, and
-a number meets a bounded number of candidates, however large or dense the catalog.
+few of each such group can be among a number's nearest, and the rest are cut before the join. No match is lost, and
+a number meets a bounded number of candidates, however large or dense the catalog. Most variants of a catalog are asked
+for by nobody; a Bloom filter, which never rejects one that is, keeps those out of the shuffle.
 
 Variants grow with the k-th power of the length. Very long numbers are therefore joined on segments instead: of k + 1
 segments, one escapes all k edits. But where more known numbers share a segment than each has variants, as in a series
@@ -19,12 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import row_count
+from sparecast.operators.deletion_variants import deletion_variants, key_filter, variant_count
 from sparecast.operators.ordering import top_per_group
 from sparecast.session import shuffle_partitions
 from sparecast.sources.scratch import materialize
 
 LONGEST_BY_DELETION = 40
 
+# A task joins about this many asked variants, so that it can sort them and their matches in memory.
+VARIANTS_PER_TASK = 400_000
+
 
 def plain_form(number: Column | str) -> Column:
     """Only the ASCII letters and digits of a part number, in upper case."""
@@ -60,7 +65,7 @@ def nearest_numbers(
         size,
         max_distance,
     )
-    distance = F.levenshtein("plain", plain_form("catalog_pn"), max_distance)
+    distance = F.levenshtein("plain", "other", max_distance)
     near = by_deletions.unionByName(by_segments).withColumn("distance", distance).where("distance >= 0").distinct()
     # Stored, so that Spark is free to split a plain form with very many spellings.
     best = materialize(top_per_group(near, ["plain"], ["distance", "catalog_pn"], size, "match_rank"))
@@ -75,21 +80,16 @@ def _with_plain_form(numbers: DataFrame) -> DataFrame:
 
 
 def _by_deletions(asked: DataFrame, offered: DataFrame, size: int, max_distance: int) -> DataFrame:
-    keys = materialize(_deletion_variants(asked, "plain", max_distance).select("key", "plain"))
-    shared = _deletion_variants(offered, "other", max_distance).join(keys, "key", "left_semi")
-    leaders = top_per_group(shared, ["key", "places"], ["catalog_pn"], size, "place_in_group")
-    return keys.join(leaders, "key").select("plain", "catalog_pn")
-
-
-def _deletion_variants(numbers: DataFrame, column: str, deletions: int) -> DataFrame:
-    """A row for each way to delete at most so many characters: a ``key`` for the rest, and one for the ``places``."""
-    variants = numbers.withColumns({"rest": F.col(column), "place": F.lit(1), "places": F.xxhash64(F.length(column))})
-    for _ in range(deletions):
-        # Deletions go from left to right. The place after the last character deletes nothing.
-        placed = variants.withColumn("place", F.explode(F.sequence("place", F.length("rest") + 1)))
-        shortened = F.overlay("rest", F.lit(""), "place", 1)
-        variants = placed.withColumns({"rest": shortened, "places": F.xxhash64("places", "place")})
-    return variants.select(*numbers.columns, F.xxhash64("rest").alias("key"), "places")
+    asked = materialize(asked)
+    n_keys = asked.agg(F.sum(variant_count(F.length("plain"), max_distance))).first()[0] or 0
+    width = max(shuffle_partitions(asked.sparkSession), n_keys // VARIANTS_PER_TASK)
+    keys = deletion_variants(asked.repartition(width, "plain"), "plain", "plain", max_distance).drop("places")
+    # Of the spellings of one plain form, too, only the first few can be among the nearest.
+    spellings = top_per_group(offered, ["other"], ["catalog_pn"], size, "spelling")
+    shared = deletion_variants(spellings, "other", "catalog_pn", max_distance, key_filter(keys, n_keys, width))
+    leaders = top_per_group(shared.repartition(width, "key"), ["key", "places"], ["catalog_pn"], size, "place_in_group")
+    candidates = leaders.select("key", "catalog_pn", plain_form("catalog_pn").alias("other"))
+    return keys.repartition(width, "key").join(candidates.hint("merge"), "key").drop("key")
 
 
 def _by_segments(asked: DataFrame, offered: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -106,7 +106,7 @@ def _by_segments(asked: DataFrame, offered: DataFrame, max_distance: int) -> tup
 
     # Both sides are stored, so that Spark is free to split a segment that very many ask for.
     pairs = asking.join(materialize(offering.join(crowded, "key", "left_anti")), "key")
-    return pairs.select("plain", "catalog_pn"), in_crowd(asking, "plain"), in_crowd(offering, "catalog_pn")
+    return pairs.select("plain", "catalog_pn", "other"), in_crowd(asking, "plain"), in_crowd(offering, "catalog_pn")
 
 
 def _segment_keys(numbers: DataFrame, column: str, max_distance: int, leeway: int) -> DataFrame:

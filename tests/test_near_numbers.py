@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from sparecast.operators import near_numbers
+from sparecast.operators.deletion_variants import deletion_variants, key_filter
 from sparecast.operators.near_numbers import nearest_numbers
 from sparecast.plans.catalog import catalog_near_matches
 from sparecast.sources.warehouse import Layer, Warehouse
@@ -83,3 +84,15 @@ def test_the_review_list_gives_the_candidates_codes_even_for_very_long_numbers(s
         ("ab-100", 2, "AB100", 0, "EXP"),
     ]
     assert Warehouse(spark, output).read(Layer.REPORTS, "catalog_near_matches_csv").count() == 7
+
+
+@pytest.mark.parametrize("room", [6_000, 3_000_000])
+def test_only_variants_that_nobody_asks_for_are_kept_out_of_the_shuffle(spark, room):
+    chance = random.Random(0)
+    known = [f"{chance.randrange(10**10):010d}" for _ in range(3000)]
+    keys = deletion_variants(numbers(spark, [f"X{own[1:]}" for own in known[:100]]), "pn", "pn", 2)
+    every = deletion_variants(numbers(spark, known), "pn", "pn", 2)
+    kept = deletion_variants(numbers(spark, known), "pn", "pn", 2, key_filter(keys, room, 4)).collect()
+    needed = every.join(keys, "key", "left_semi").collect()
+    assert len(needed) >= 1000 and set(needed) <= set(kept)
+    assert every.count() == 3000 * (1 + 10 + 45) > 20 * len(kept)
