@@ -39,7 +39,8 @@ def next_month_forecast(spark: SparkSession, data_dir: str, output_dir: str | No
     warehouse = Warehouse(spark, output_dir)
     (folder,) = _saved_models(warehouse, data_dir, BOOSTED)
     monthly, attributes = _saved_inputs(folder, data_dir)
-    upcoming = _seen_from(monthly, attributes, features.latest_month(monthly), 1).where(F.col("horizon") > 0)
+    future = features.future_rows(monthly, features.latest_month(monthly), 1)
+    upcoming = future.withColumnRenamed("part_date", "forecast_month").join(attributes, "pn")
     forecasts = BoostedForecaster.load(folder).forecast(upcoming, ["pn", "forecast_month", "last_month", "last_actual"])
     return warehouse.write(Layer.PREDICTIONS, "next_month_forecast", forecasts)
 
