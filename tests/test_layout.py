@@ -9,8 +9,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sparecast.plans.forecasting import trained_predictions
 from sparecast.plans.full_run import end_to_end_run
+from sparecast.plans.own_models import trained_model_evaluation
 from sparecast.plans.part_store import read_part_store, recent_demand_change
+from sparecast.session import shuffle_partitions
 from sparecast.sources.warehouse import Layer, Warehouse
 from tests.comparison import assert_matches_definition
 from tests.plans import physical_plan
@@ -64,3 +67,28 @@ def test_the_stages_of_a_bucketed_run_shuffle_none_of_the_earlier_ones(spark, aw
     assert not any("Exchange" in plans[stage] for stage in ("market_tightness", "streamlined_results"))
     final = Warehouse(spark, output).read(Layer.FINAL, "streamlined_results")
     assert_matches_definition(final, awkward_data, "streamlined_results")
+
+
+@pytest.fixture
+def shuffled(configure, monkeypatch):
+    """By stored table, the exchanges up to its buckets, in a session that has Spark's own rules for joins."""
+    configure({"spark.sql.requireAllClusterKeysForCoPartition": "true", "spark.sql.adaptive.enabled": "false"})
+    exchanges, draft = {}, Warehouse.draft
+
+    def explained_draft(warehouse, layer, table, frame, *options):
+        dealt = frame.repartition(warehouse.buckets, "pn") if warehouse.buckets and "pn" in frame.columns else frame
+        exchanges[table] = physical_plan(dealt).count("Exchange hashpartitioning")
+        return draft(warehouse, layer, table, frame, *options)
+
+    monkeypatch.setattr(Warehouse, "draft", explained_draft)
+    return exchanges
+
+
+def test_own_forecasts_are_paired_and_joined_to_the_market_where_they_lie(spark, tmp_path, output, shuffled):
+    rows = [demand_row(pn, index, eu_companies=index % 3) for pn in "AB" for index in range(9)]
+    data = write_tables(tmp_path, demand_detail=rows, pn_assignments=[], app_family_map=[], fleet_register=[])
+    trained_predictions(spark, data, output, {"a": {"trees": 1}, "b": {"epochs": 1}}, shuffle_partitions(spark))
+    scores = trained_model_evaluation(spark, data, output)
+    assert {row.n_rows for row in scores.where("demand_type = 'ALL'").collect()} == {6}
+    # Only the market's counts and the parts' classes are still dealt by part.
+    assert (shuffled["model_predictions"], shuffled["streamlined_results"]) == (0, 2)
