@@ -18,6 +18,7 @@ from sparecast.plans.own_models import multi_model_ensemble
 from sparecast.sources.warehouse import Layer, Warehouse
 from tests.comparison import defined
 from tests.forecasts import KEY, QUICK, series, table
+from tests.plans import physical_plan
 
 LONG = "pn string, month_index int, dataset string, actual long, model string, prediction double"
 MEMBERS = ["pred_a", "pred_b", "pred_arima", "pred_tsb"]
@@ -118,3 +119,11 @@ def test_other_members_need_no_training(spark, request, output, data):
     assert Warehouse(spark, output).versions(Layer.PREDICTIONS, PREDICTIONS).current() is None
     with pytest.raises(ValueError, match="must be some of"):
         multi_model_ensemble(spark, data, members=["oracle"])
+
+
+def test_the_smoothed_months_meet_the_held_out_ones_where_they_lie(spark, awkward_data, like_a_cluster, configure):
+    configure({"spark.sql.requireAllClusterKeysForCoPartition": "true"})
+    forecasts = own_models._member_forecasts(Warehouse(spark), awkward_data, ["tsb"])
+    exchanges = [line for line in physical_plan(forecasts).splitlines() if "Exchange" in line]
+    assert len(exchanges) == 2 and not any("part_date" in line for line in exchanges)
+    assert forecasts.count() == (series(awkward_data).dataset != "Train").sum()
