@@ -32,7 +32,8 @@ def vote_on_codes(parts: DataFrame, codes: DataFrame, size: int = 5, max_distanc
     """
     specific = F.when(~F.col("app_code").isin(*PLACEHOLDER_APPS), F.col("app_code"))
     coded = codes.where(specific.isNotNull()).select("pn", "app_code")
-    others = nearest_numbers(parts, coded, size + 1, max_distance).where(F.col("catalog_pn") != F.col("pn"))
+    # Of two matches, one at least is another number, so none that is further away could vote.
+    others = nearest_numbers(parts, coded, size + 1, max_distance, enough=2).where(F.col("catalog_pn") != F.col("pn"))
     part = Window.partitionBy("pn")
     nearest = top_per_group(others, ["pn"], ["match_rank"], size, "place")
     voters = nearest.withColumn("least", F.min("distance").over(part)).where(F.col("distance") == F.col("least"))

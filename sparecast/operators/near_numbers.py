@@ -7,6 +7,9 @@ few of each such group can be among a number's nearest, and the rest are cut bef
 a number meets a bounded number of candidates, however large or dense the catalog. Most variants of a catalog are asked
 for by nobody; a Bloom filter, which never rejects one that is, keeps those out of the shuffle.
 
+In a dense series a number has hundreds of neighbours two edits away, but enough at one. So the search is widened an
+edit at a time, and only for the numbers that still lack matches.
+
 Variants grow with the k-th power of the length. Very long numbers are therefore joined on segments instead: of k + 1
 segments, one escapes all k edits. But where more known numbers share a segment than each has variants, as in a series
 with a long prefix, all that have this segment are joined on their variants after all.
@@ -15,6 +18,7 @@ with a long prefix, all that have this segment are joined on their variants afte
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,16 +46,35 @@ def nearest_numbers(
     size: int = 5,
     max_distance: int = 2,
     longest_by_deletion: int = LONGEST_BY_DELETION,
+    enough: int | None = None,
 ) -> DataFrame:
     """For each wanted ``pn``, its nearest known ones: ``match_rank`` from 1, ``catalog_pn`` and ``distance``.
 
     Both inputs have each ``pn`` once. The distance is Levenshtein's between plain forms; ties go by ``catalog_pn``,
     and an empty plain form matches nothing. A number without a match within ``max_distance`` gets one row, of rank 0.
-    The result is the same for any ``longest_by_deletion``.
+    The result is the same for any ``longest_by_deletion``. If ``enough`` is given, a number with that many matches
+    within one or more edits gets none that are further away.
     """
     wanted, width = _with_plain_form(wanted), shuffle_partitions(wanted.sparkSession)
     asked = wanted.where(F.col("plain") != "").select("plain").repartition(width, "plain").distinct()
     offered = _with_plain_form(known).where(F.col("plain") != "").toDF("catalog_pn", "other")
+    found, needed = [], min(enough or size, size)
+    for distance in range(1, max_distance):
+        best = _best_within(asked, offered, size, distance, longest_by_deletion)
+        served = best.where(F.col("match_rank") == needed).select("plain")
+        found.append(best.join(served, "plain", "left_semi"))
+        asked = materialize(asked.join(served, "plain", "left_anti"))
+    found.append(_best_within(asked, offered, size, max_distance, longest_by_deletion))
+    # Stored, so that Spark is free to split a plain form with very many spellings.
+    best = materialize(reduce(DataFrame.unionByName, found))
+    listed = wanted.join(best, "plain", "left").fillna(0, ["match_rank"])
+    return listed.select("pn", "match_rank", "catalog_pn", "distance")
+
+
+def _best_within(
+    asked: DataFrame, offered: DataFrame, size: int, max_distance: int, longest_by_deletion: int
+) -> DataFrame:
+    """The stored nearest matches of each plain form that has any within the distance."""
     own_length, other_length = F.length("plain"), F.length("other")
     by_segments, crowded_asked, crowded_offered = _by_segments(
         asked.where(own_length > longest_by_deletion),
@@ -67,10 +90,7 @@ def nearest_numbers(
     )
     distance = F.levenshtein("plain", "other", max_distance)
     near = by_deletions.unionByName(by_segments).withColumn("distance", distance).where("distance >= 0").distinct()
-    # Stored, so that Spark is free to split a plain form with very many spellings.
-    best = materialize(top_per_group(near, ["plain"], ["distance", "catalog_pn"], size, "match_rank"))
-    listed = wanted.join(best, "plain", "left").fillna(0, ["match_rank"])
-    return listed.select("pn", "match_rank", "catalog_pn", "distance")
+    return materialize(top_per_group(near, ["plain"], ["distance", "catalog_pn"], size, "match_rank"))
 
 
 def _with_plain_form(numbers: DataFrame) -> DataFrame:

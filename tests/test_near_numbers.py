@@ -96,3 +96,18 @@ def test_only_variants_that_nobody_asks_for_are_kept_out_of_the_shuffle(spark, r
     needed = every.join(keys, "key", "left_semi").collect()
     assert len(needed) >= 1000 and set(needed) <= set(kept)
     assert every.count() == 3000 * (1 + 10 + 45) > 20 * len(kept)
+
+
+@pytest.mark.parametrize(("enough", "widened"), [(None, ["K55XY", "LONE1"]), (2, ["K55XY"])])
+def test_only_numbers_that_lack_close_matches_are_searched_further(spark, monkeypatch, enough, widened):
+    wanted, known = ["K5555", "K55XY", "LONE1"], ["LONE2", "LONE3", *(f"K5{number:03d}" for number in range(1000))]
+    searched, by_deletions = {}, near_numbers._by_deletions
+
+    def recorded(asked, offered, size, limit):
+        searched[limit] = sorted(row.plain for row in asked.collect())
+        return by_deletions(asked, offered, size, limit)
+
+    monkeypatch.setattr(near_numbers, "_by_deletions", recorded)
+    found = nearest_numbers(numbers(spark, wanted), numbers(spark, known), enough=enough)
+    assert sorted(found.collect()) == sorted(all_pairs(wanted, known, 5, 2))
+    assert searched == {1: wanted, 2: widened}
