@@ -63,6 +63,19 @@ def test_one_tree_equals_a_plain_search_however_the_rows_are_partitioned(spark):
         np.testing.assert_allclose(found, expected, rtol=0.01, atol=0.02)
 
 
+def test_values_get_their_exact_cells_though_few_take_the_costly_way(monkeypatch):
+    steps, reach, arcsinh, costly = gradient_trees.GRID_STEPS, gradient_trees.GRID_REACH, np.arcsinh, []
+    borders = np.sinh((np.arange(-reach - 2, reach + 2) + 0.5) / steps)
+    close = np.outer(borders, 1 + np.outer([-1, 1], [0, *np.logspace(-16, -3, 27)]).ravel())
+    spread = np.sinh(np.random.default_rng(0).uniform(-17, 17, (5, 50_000)))
+    monkeypatch.setattr(np, "arcsinh", lambda values: costly.append(values.size) or arcsinh(values))
+    for values in (close, np.array([np.nan, np.inf, -np.inf, 0.0, 1e300, -1e-300]), np.zeros(0), spread):
+        costly.clear()
+        expected = np.fmin(np.fmax(np.rint(arcsinh(values) * steps), -reach), reach) + reach
+        np.testing.assert_array_equal(gradient_trees._on_grid(values), expected)
+    assert sum(costly) < spread.size / 50
+
+
 def test_the_logistic_loss_corrects_the_starting_odds(spark):
     chance = np.random.default_rng(2)
     features, start = chance.integers(0, 2, (30_000, 2)).astype(float), chance.normal(size=30_000)
