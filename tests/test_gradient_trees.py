@@ -95,6 +95,15 @@ def test_held_out_examples_stop_only_the_model_whose_trees_do_not_carry_over(spa
     assert trees.stopped_early(held_out, LOSS).tree_counts() == [[2, 2, 2], [0, 0, 0], [0, 0, 0]]
 
 
+@pytest.mark.parametrize(("start", "n_stored"), [([0.5, 0.5, 0.5], 1), ([0.5, 0.5, 2.0], 3)])
+def test_a_starting_score_that_all_examples_share_is_stored_once(spark, start, n_stored):
+    rows = examples(spark, np.zeros((3, 1)), np.arange(3.0), start=np.array(start)).coalesce(1)
+    blocks = gradient_trees._write_blocks(rows, lambda batch: gradient_trees._bin_examples(np.zeros((1, 1)), batch))
+    (stored,) = blocks.toArrow().to_batches()
+    assert len(stored["scores"][0].as_py()) == 8 * n_stored
+    assert next(gradient_trees._read_blocks(2, [], stored)).scores.tolist() == [start, start]
+
+
 def test_without_examples_nothing_is_learnt_and_every_pass_loads_without_the_package(spark, monkeypatch):
     passes = []
     monkeypatch.setattr(gradient_trees, "sum_over_rows", lambda *call: passes.append(call[2]) or sum_over_rows(*call))
