@@ -72,3 +72,12 @@ def test_task_code_loads_where_the_package_is_not_installed():
     steps = [median_trees._count, median_trees._bin_rows, median_trees._unpack, median_trees.Growth(())]
     load = "import pickle, sys; sys.modules['sparecast'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(steps), check=True)
+
+
+def test_the_features_reach_python_as_one_column(spark):
+    rows = examples(spark, 50)
+    with mock.patch.object(type(rows), "mapInArrow", autospec=True, side_effect=type(rows).mapInArrow) as mapped:
+        with closing(training_set(rows)) as prepared:
+            (trees,) = prepared.fit([BoostedSettings(1, 1)])
+    assert mapped.call_args_list[0].args[0].columns == ["pn", "step", "label", "weight", "features"]
+    assert "array(" in rows.select(trees.prediction(FEATURES)).columns[0]
