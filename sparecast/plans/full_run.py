@@ -18,6 +18,7 @@ from sparecast.plans.evaluation import store_model_summary
 from sparecast.plans.fleet import store_family_features
 from sparecast.plans.forecasting import MODEL_INPUTS, PREDICTIONS, store_trained_predictions
 from sparecast.plans.market import store_market_table
+from sparecast.session import shuffle_partitions
 from sparecast.sources.tables import input_fingerprint, read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
@@ -35,13 +36,15 @@ def end_to_end_run(
 
     Every stage reads the stored tables of earlier ones. Started again on the same ``output_dir``,
     the run skips the stages that were finished for the same input files. With ``train_models``, an
-    eleventh stage makes the predictions, and none have to be delivered. With ``buckets``, the tables
-    are stored by part and year, so that later stages and jobs join them by part without a shuffle.
+    eleventh stage makes the predictions, and none have to be delivered. The tables are stored by part
+    and year, so that later stages and jobs join them by part without a shuffle. ``buckets`` defaults to
+    the session's shuffle partitions; 0 gives plain folders of files.
     """
     # Reading checks each schema, so a bad input fails before anything is written.
     detail, assignments, family_map, register = (read_table(spark, data_dir, name) for name in MODEL_INPUTS)
     predictions = None if train_models else read_table(spark, data_dir, PREDICTIONS)
     used = MODEL_INPUTS if train_models else (*MODEL_INPUTS, PREDICTIONS)
+    buckets = shuffle_partitions(spark) if buckets is None else buckets
     warehouse = Warehouse(spark, output_dir, input_fingerprint(spark, data_dir, *used), buckets)
     sizes = []
 

@@ -55,6 +55,13 @@ def test_only_the_table_whose_input_changed_is_built_again(spark, tmp_path, outp
     assert versions == ["v00002", "v00001"]
 
 
+def test_by_default_a_run_shuffles_its_monthly_rows_in_one_stage_only(spark, awkward_data, shuffled):
+    end_to_end_run(spark, awkward_data)
+    # The one exchange is that of the delivered predictions.
+    expected = {"fleet_enrichment": 0, "market_tightness": 0, "scored_market": 1, "streamlined_results": 0}
+    assert {stage: shuffled[stage] for stage in expected} == expected
+
+
 def test_the_stages_of_a_bucketed_run_shuffle_none_of_the_earlier_ones(spark, awkward_data, output, monkeypatch):
     plans, draft = {}, Warehouse.draft
 
