@@ -154,7 +154,12 @@ def forecast_test_months(split: DataFrame, steps: int) -> DataFrame:
 def _expected_change(month: int, changes: np.ndarray, shocks: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     ar, ma, seasonal_ar, seasonal_ma = coefficients
     year_ago = month - PERIOD
-    autoregression = ar * changes[month - 1] + seasonal_ar * (changes[year_ago] - ar * changes[year_ago - 1])
+    if not (seasonal_ar.any() or seasonal_ma.any()):
+        return ar * changes[month - 1] + ma * shocks[month - 1]
+    if ar.any():
+        autoregression = ar * changes[month - 1] + seasonal_ar * (changes[year_ago] - ar * changes[year_ago - 1])
+    else:
+        autoregression = seasonal_ar * changes[year_ago]
     return autoregression + ma * shocks[month - 1] + seasonal_ma * (shocks[year_ago] + ma * shocks[year_ago - 1])
 
 
