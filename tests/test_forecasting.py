@@ -291,3 +291,9 @@ def test_arima_without_autoregression_is_exponential_smoothing():
     smoothed = pd.Series(history).ewm(alpha=0.3, adjust=False).mean().iloc[-1]
     forecasts = arima.forecast_histories([history], arima.Specification(2, ar=(0.0,), ma=(-0.7,)), 2)
     np.testing.assert_allclose(forecasts, [[smoothed, smoothed]])
+
+
+def test_the_inputs_of_the_class_models_are_stored_once(spark, awkward_data):
+    with mock.patch.object(forecasting, "materialize", wraps=forecasting.materialize) as stored:
+        forecasting.per_class_forecast(spark, awkward_data, settings={"trees": 1, "depth": 1})
+    assert sum("level" in call.args[0].columns for call in stored.call_args_list) == 1
