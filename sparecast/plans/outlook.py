@@ -56,7 +56,9 @@ def ensemble_horizon_forecast(
     name, warehouse = "ensemble_horizon_forecast", Warehouse(spark, output_dir)
     trees, network = _saved_models(warehouse, data_dir, BOOSTED, ATTENTION)
     monthly, attributes = _saved_inputs(trees, data_dir)
-    latest, seen_from = features.latest_month(monthly), partial(_seen_from, monthly, materialize(attributes))
+    models = BoostedForecaster.load(trees), AttentionForecaster.load(network)
+    latest, n_recent = features.latest_month(monthly), models[1].network.settings.months
+    seen_from = partial(_seen_from, monthly, materialize(attributes), n_recent)
     upcoming, pasts = materialize(seen_from(latest, months_ahead)), _before_holdout(seen_from, latest, months_ahead)
     held_out = _actuals(monthly).where(F.col("month_index") > latest - HOLDOUT_ROWS)
     key, dates = ["pn", "horizon"], ["forecast_month", "last_month"]
@@ -70,7 +72,6 @@ def ensemble_horizon_forecast(
             shifts = HorizonShifts.measure(stored_replay)
         return shifts.apply(ahead(upcoming).drop("month_index")), shifts
 
-    models = BoostedForecaster.load(trees), AttentionForecaster.load(network)
     (a, shifts_a), (b, shifts_b) = in_parallel(spark, [partial(calibrated, model) for model in models])
     first, second = as_model(a, "a"), as_model(b.drop(*dates), "b")
     points_first = sorted(FORECAST_COLUMNS, key=lambda column: not column.startswith("pred_"))
@@ -146,9 +147,10 @@ def _saved_inputs(boosted_folder: Location, data_dir: str) -> tuple[DataFrame, D
     return materialize(forecasting.read_monthly_counts(spark, data_dir)), attributes
 
 
-def _seen_from(monthly: DataFrame, attributes: DataFrame, origin: int, months_ahead: int) -> DataFrame:
-    """The models' inputs for every series as it stood at the origin, continued past it."""
-    series = features.with_future(monthly.where(month_index("part_date") <= origin), origin, months_ahead)
+def _seen_from(monthly: DataFrame, attributes: DataFrame, n_recent: int, origin: int, months_ahead: int) -> DataFrame:
+    """The models' inputs for the months after the origin, with the ``n_recent`` rows that the network attends to."""
+    known = monthly.where(month_index("part_date") <= origin)
+    series = features.recent_and_future(known, origin, months_ahead, n_recent)
     return series.withColumnRenamed("part_date", "forecast_month").join(attributes, "pn")
 
 
