@@ -125,3 +125,14 @@ def test_all_quantiles_share_one_count_per_feature(monkeypatch, depth, n_rows):
     monkeypatch.setattr(np, "bincount", lambda cells, **rest: counted.append(len(cells)) or bincount(cells, **rest))
     np.testing.assert_array_equal(gradient_trees._count_by_kind(stage, LOSS, 6, block), expected)
     assert counted == [n_rows] * len(bins)
+
+
+def test_gradients_and_weights_are_summed_in_one_step_per_feature(monkeypatch):
+    chance, nodes = np.random.default_rng(0), (1, 1, 15)
+    cuts = chance.integers(0, 4, nodes), chance.integers(0, 24, nodes), np.ones(nodes)
+    stage, bins = gradient_trees.Stage(*cuts, np.zeros((1, 1, 16))), chance.integers(0, 24, (4, 900), np.uint8)
+    block = gradient_trees.Block(0, bins, chance.integers(0, 2, 900).astype(float), chance.normal(size=(1, 900)))
+    amounts = gradient_trees._rounded_descent(LogisticLoss(), block.target, block.scores)[:, 0]
+    expected = [[np.bincount(cells, own, 16 * 24) for cells in stage.leaves(0, bins) * 24 + bins] for own in amounts]
+    monkeypatch.delattr(np, "bincount")
+    np.testing.assert_array_equal(gradient_trees._count_gradients(stage, LogisticLoss(), 24, block), expected)
