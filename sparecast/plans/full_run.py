@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import row_count
 from sparecast.plans.catalog import store_best_codes
-from sparecast.plans.demand import store_classes, store_monthly_table
+from sparecast.plans.demand import default_buckets, store_classes, store_monthly_table
 from sparecast.plans.enrichment import store_enriched_table
 from sparecast.plans.ensembles import store_blends, store_final_results, store_scored_market
 from sparecast.plans.evaluation import store_model_summary
 from sparecast.plans.fleet import store_family_features
 from sparecast.plans.forecasting import MODEL_INPUTS, PREDICTIONS, store_trained_predictions
 from sparecast.plans.market import store_market_table
-from sparecast.session import shuffle_partitions
 from sparecast.sources.tables import input_fingerprint, read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 
@@ -44,7 +43,7 @@ def end_to_end_run(
     detail, assignments, family_map, register = (read_table(spark, data_dir, name) for name in MODEL_INPUTS)
     predictions = None if train_models else read_table(spark, data_dir, PREDICTIONS)
     used = MODEL_INPUTS if train_models else (*MODEL_INPUTS, PREDICTIONS)
-    buckets = shuffle_partitions(spark) if buckets is None else buckets
+    buckets = default_buckets(detail) if buckets is None else buckets
     warehouse = Warehouse(spark, output_dir, input_fingerprint(spark, data_dir, *used), buckets)
     sizes = []
 
