@@ -17,6 +17,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from sparecast.models import median_trees
+from sparecast.models.gradient_trees import NO_CUT, leaf_numbers
 from sparecast.models.median_trees import BoostedSettings, MedianTrees, TrainingSet
 from sparecast.plans.tuning import forecast_grid_search
 from sparecast.session import task_count
@@ -81,3 +82,33 @@ def test_the_features_reach_python_as_one_column(spark):
             (trees,) = prepared.fit([BoostedSettings(1, 1)])
     assert mapped.call_args_list[0].args[0].columns == ["pn", "step", "label", "weight", "features"]
     assert "array(" in rows.select(trees.prediction(FEATURES)).columns[0]
+
+
+def test_examples_are_shuffled_as_one_row_per_series(spark):
+    rows = examples(spark, 5000).coalesce(1)
+    with mock.patch.object(type(rows), "repartition", autospec=True, side_effect=type(rows).repartition) as dealt:
+        with closing(training_set(rows)) as prepared:
+            prepared.fit([BoostedSettings(1, 1)])
+    assert dealt.call_args.args[0].count() == 97
+
+
+def test_scattered_series_are_put_together_in_the_order_of_their_keys(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    monkeypatch.setattr(median_trees, "ROWS_PER_BLOCK", 100)
+    keys = {"pn": F.nullif("pn", F.lit(3)).cast("string"), "step": F.nullif("step", F.lit(500))}
+    rows = examples(spark, 600).withColumns(keys)
+    rows = rows.union(rows.where("step < 50")).repartition(3, "wide").sortWithinPartitions("wide")
+    with closing(training_set(rows)) as prepared:
+        prepared.fit([BoostedSettings(1, 1)])
+        labels = np.concatenate([label for _, label, _, _ in prepared._blocks.collect()])
+    assert labels.tolist() == [row.label for row in rows.orderBy("pn", "step").collect()]
+
+
+@pytest.mark.parametrize("depth", range(5))
+def test_a_score_is_the_value_of_the_leaf_at_any_depth(depth):
+    chance, nodes = np.random.default_rng(depth), 2**depth - 1
+    bins = chance.integers(0, 4, (6, 2000), np.uint8)
+    for _ in range(20):
+        features, cuts = chance.integers(0, 6, nodes), chance.choice([0, 1, 2, NO_CUT], nodes)
+        tree = median_trees.Tree(features, cuts, chance.normal(size=nodes + 1))
+        assert (median_trees._scores([tree], bins) == tree.values[leaf_numbers(features, cuts, bins)]).all()

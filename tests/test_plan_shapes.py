@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from sparecast.cli import all_jobs
 from sparecast.operators import quote_feed
 from sparecast.operators.catalog import best_codes
 from sparecast.operators.classification import classify
+from sparecast.plans import forecasting
 from sparecast.plans.demand import summarise_export
 from sparecast.sources.tables import read_table
 from sparecast.sources.warehouse import Warehouse
@@ -108,3 +110,22 @@ def test_metrics_that_need_no_order_are_not_sorted(plan_of, name):
 def test_the_monthly_table_and_its_classes_come_from_one_scan(spark, small_data):
     summary = summarise_export(read_table(spark, small_data, "demand_detail"))
     assert not any("demand_detail" in path for path in summary.totals.join(summary.classes, "pn").inputFiles())
+
+
+def test_the_split_takes_one_pass_of_windows(plan_of):
+    assert plan_of("temporal_split").count("Window ") == 1
+
+
+def test_the_tasks_that_store_the_model_inputs_follow_the_number_of_rows(spark, small_data, monkeypatch):
+    monkeypatch.setattr(forecasting, "MAX_MONTHS_PER_TASK", 100)
+    inputs, _ = forecasting.read_inputs_and_mapping(spark, small_data)
+    assert len(inputs.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_errors_of_the_trees_are_summed_over_the_held_out_rows_only(spark, small_data):
+    kind = type(spark.range(0))
+    with mock.patch.object(kind, "agg", autospec=True, side_effect=kind.agg) as summed:
+        stored = forecasting.boosted_quantile_forecast(spark, small_data, settings={"trees": 1})
+    (judged,) = (call.args[0] for call in summed.call_args_list if "q90" in call.args[0].columns)
+    assert sorted(judged.select(stored.columns).collect()) == sorted(stored.where("dataset != 'Train'").collect())
+    assert "Filter" in physical_plan(judged).split("ArrowEvalPython")[1]
