@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.functions.arithmetic import row_count
+from sparecast.operators.ensembles import inverse_error_weighting
 from sparecast.plans.catalog import store_best_codes
 from sparecast.plans.demand import default_buckets, store_classes, store_monthly_table
 from sparecast.plans.enrichment import store_enriched_table
@@ -23,6 +24,9 @@ from sparecast.sources.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Later stages want only the scored rows that have a prediction, or only those of one split.
+SORTED_BY = {"scored_market": ["dataset"]}
+
 
 def end_to_end_run(
     spark: SparkSession,
@@ -44,32 +48,38 @@ def end_to_end_run(
     predictions = None if train_models else read_table(spark, data_dir, PREDICTIONS)
     used = MODEL_INPUTS if train_models else (*MODEL_INPUTS, PREDICTIONS)
     buckets = default_buckets(detail) if buckets is None else buckets
-    warehouse = Warehouse(spark, output_dir, input_fingerprint(spark, data_dir, *used), buckets)
-    sizes = []
+    warehouse = Warehouse(spark, output_dir, input_fingerprint(spark, data_dir, *used), buckets, SORTED_BY)
+    sizes = {}
 
-    def stage(layer: Layer, name: str, store: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+    def stage(layer: Layer, name: str, store: Callable[..., DataFrame], *inputs: object) -> DataFrame:
         if warehouse.is_finished(layer, name):
             log.info("%s is already finished", name)
             table = warehouse.read(layer, name)
         else:
             table = store(warehouse, *inputs)
-        sizes.append(_measure(name, table))
+        sizes[name] = _measure(name, table)
         return table
 
     families = stage(Layer.PROCESSED, "fleet_family_features", store_family_features, register)
     classes = stage(Layer.PROCESSED, "demand_classification", store_classes, detail)
     monthly = stage(Layer.PROCESSED, "demand_preparation", store_monthly_table, detail, classes)
+    # Measured now, so that the result and the enrichment's check of its rows share one count.
+    months = sizes["demand_preparation"].first()
+    sizes["demand_preparation"] = spark.sql("VALUES (?, ?, ?) AS sizes(stage, n_rows, n_parts)", list(months))
     codes = stage(Layer.PROCESSED, "catalog_best_code", store_best_codes, assignments)
-    enriched = stage(Layer.PROCESSED, "fleet_enrichment", store_enriched_table, monthly, codes, family_map, families)
+    enriched = stage(
+        Layer.PROCESSED, "fleet_enrichment", store_enriched_table, monthly, codes, family_map, families, months.n_rows
+    )
     if train_models:
         predictions = stage(Layer.PREDICTIONS, PREDICTIONS, store_trained_predictions, enriched)
     market = stage(Layer.PROCESSED, "market_tightness", store_market_table, monthly)
     scored = stage(Layer.PROCESSED, "scored_market", store_scored_market, market, predictions)
     matched = scored.where(F.col("dataset").isNotNull())
-    blends = stage(Layer.PREDICTIONS, "ensemble_predictions", store_blends, matched)
-    stage(Layer.METRICS, "model_summary", store_model_summary, matched)
+    weighting = inverse_error_weighting(matched)
+    blends = stage(Layer.PREDICTIONS, "ensemble_predictions", store_blends, matched, weighting)
+    stage(Layer.METRICS, "model_summary", store_model_summary, matched, weighting)
     stage(Layer.FINAL, "streamlined_results", store_final_results, market, classes, blends)
-    return reduce(DataFrame.unionByName, sizes)
+    return reduce(DataFrame.unionByName, sizes.values())
 
 
 def _measure(stage: str, table: DataFrame) -> DataFrame:

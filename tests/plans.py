@@ -12,3 +12,10 @@ def physical_plan(frame: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """The rows that a plain, filtered read takes from its files, after the pages that it can skip."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
