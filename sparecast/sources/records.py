sheet_numeric_totals: scan a sheet's stored lines less often

Symptom: Summing a sheet of 3.0M rows (ten times sf0.1) read 26.5M rows.
Evidence: The scratch copy of its lines was scanned in full six times: once for each split's last line, three times for records that span lines, and twice for the values.
Fix: Mark last and whole lines as they are stored, so that Parquet filters find them, and join the records that span lines once instead of at every use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1327 -> 1288 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 12.27 -> 6.28 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6790 -> 6593 s, shuffle 7.28 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 73.62 -> 37.66 GB, longest task 55 -> 52 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1228 -> 1242 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 12.01 -> 6.10 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,13 +6,14 @@ into pieces. Each task marks the records of its pieces twice: as if it had start
 scan over one row per split tells which is true. Only the pieces of records that span several are shuffled.
 
 The marked pieces are stored, so the files are read once, and later steps do not depend on how they were split.
+So are the records joined from several pieces, so that each use of the result scans the pieces once and shuffles none.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPLIT = ["file", "split"]
 CASES = ("outside", "inside")
 PASSED_ON = {"file": "long", "split": "long", "modified": "long", "piece": "string"}
-MARKS = {"place": "long", "is_first": "boolean"}
+MARKS = {"place": "long", "is_first": "boolean", "is_last": "boolean", "is_whole_outside": "boolean"}
 MARKS |= {f"{mark}_{case}": kind for case in CASES for mark, kind in (("start", "long"), ("is_open", "boolean"))}
 
 # The start of a record that began in an earlier split.
@@ -71,18 +72,27 @@ def read_records(spark: SparkSession, paths: list[str], quoting: Quoting) -> Dat
     start, is_open = (
         F.when(resumes, F.col(f"{mark}_inside")).otherwise(F.col(f"{mark}_outside")) for mark in ("start", "is_open")
     )
-    placed, is_whole = lookup(pieces, materialize(_open_splits(pieces)), SPLIT), (start == F.col("place")) & ~is_open
+    open_splits = materialize(_open_splits(pieces))
+    n_open = open_splits.count()
+    placed = lookup(pieces, open_splits, SPLIT, table_rows=n_open)
+    if n_open:
+        is_whole = (start == F.col("place")) & ~is_open
+        whole, broken = placed.where(is_whole), placed.where(~is_whole)
+    else:
+        # A filter on a stored mark lets Parquet skip the pages that hold only whole records.
+        is_whole = F.col("is_whole_outside")
+        whole, broken = pieces.where(is_whole), placed.where(~is_whole)
     beginning = F.when(start == EARLIER, F.col("resumed")).otherwise(F.array("split", start))
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "piece")))["piece"], quoting.separator)
-    spanning = placed.where(~is_whole).groupBy("file", "modified", beginning.alias("beginning"))
+    spanning = broken.groupBy("file", "modified", beginning.alias("beginning"))
     mended = spanning.agg(F.max("is_first").alias("is_first"), joined.alias("piece")).drop("beginning")
-    records = placed.where(is_whole).select(*mended.columns).union(mended).withColumnRenamed("piece", "record")
+    records = whole.select(*mended.columns).union(materialize(mended)).withColumnRenamed("piece", "record")
     return records.withColumn("modified", F.timestamp_micros("modified"))
 
 
 def _open_splits(pieces: DataFrame) -> DataFrame:
     """The splits that start inside quotes, each with the split and place at which its ``resumed`` record begins."""
-    lasts = pieces.groupBy(*SPLIT).agg(*(F.max_by(mark, "place").alias(mark) for mark in MARKS))
+    lasts = pieces.where("is_last")
     in_file = Window.partitionBy("file").orderBy("split")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     outside, inside = (F.col(f"is_open_{case}").cast("long") for case in CASES)
@@ -98,19 +108,21 @@ def _open_splits(pieces: DataFrame) -> DataFrame:
 def _mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each piece's ``place`` in its split and, for both cases, its record's start and whether it ends open."""
     current = None
-    for key, run in _runs(batches):
+    for (key, run), (next_key, _) in pairwise(chain(_runs(batches), [(None, None)])):
         if key != current:
             current, n_pieces, n_filled, states = key, 0, 0, {"outside": (0, False), "inside": (EARLIER, True)}
         is_filled, outside, inside = (run[name].to_numpy(zero_copy_only=False) for name in ("is_filled", *CASES))
         places, filled = n_pieces + np.arange(len(run)), n_filled + np.cumsum(is_filled)
         marks = {"place": places, "is_first": is_filled & (filled == 1) & (key[1] == 0)}
+        marks["is_last"] = (places == places[-1]) & (key != next_key)
         for case, (start, was_open) in states.items():
             is_open = _ends_open(was_open, outside, inside)
             starts = np.maximum.accumulate(np.where(np.append(was_open, is_open[:-1]), start, places))
             marks |= {f"start_{case}": starts, f"is_open_{case}": is_open}
             states[case] = starts[-1], is_open[-1]
+        marks["is_whole_outside"] = (marks["start_outside"] == places) & ~marks["is_open_outside"]
         n_pieces, n_filled = places[-1] + 1, filled[-1]
-        yield pa.record_batch({name: run[name] for name in PASSED_ON} | marks)
+        yield pa.record_batch({name: run[name] for name in PASSED_ON} | {name: marks[name] for name in MARKS})
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
