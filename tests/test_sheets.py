@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -12,10 +13,12 @@ from sparecast.plans.demand import demand_preparation, incremental_demand_merge
 from sparecast.plans.fleet import fleet_family_features
 from sparecast.plans.sheets import SHEETS, load_supplier_sheets, sum_sheet_columns
 from sparecast.sources.schemas import SHEET_TITLES
+from sparecast.sources.scratch import temporary_table
 from sparecast.sources.tables import read_table
 from sparecast.sources.warehouse import Layer, Warehouse
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_definition
+from tests.plans import physical_plan
 from tests.tables import by_key, demand_row, month, write_tables
 
 
@@ -59,6 +62,20 @@ def test_unreadable_records_are_quarantined_and_the_rest_is_totalled(spark, tmp_
     assert Warehouse(spark, output).read(Layer.QUARANTINE, "demand_detail_records").count() == 3
 
 
+def test_each_sheet_is_parsed_from_one_scan_of_its_lines(spark, tmp_path, output):
+    write_sheet(tmp_path, "fleet_register", [{}, {}])
+    rows = [demand_row(pn, 1, description="two\nlines") for pn in ("007", "007", None)]
+    # The last record is made up to be unreadable.
+    data = write_sheet(tmp_path, "demand_detail", [*rows, demand_row("007", 1, eu_companies="2\nEA")])
+    with mock.patch("sparecast.plans.sheets.temporary_table", wraps=temporary_table) as parsed:
+        totals = by_key(load_supplier_sheets(spark, data, output), "column_name")
+    plans = [physical_plan(call.args[0]) for call in parsed.call_args_list]
+    assert len(plans) == 2 and not any("Exchange" in plan or "collect_list" in plan for plan in plans)
+    found = [totals[name][2:] for name in ("pn", "description", "country")]
+    assert found == [(3, 2, 1, 6), (3, 3, 1, 27), (2, 0, 0, 0)]
+    assert Warehouse(spark, output).read(Layer.QUARANTINE, "demand_detail_records").count() == 1
+
+
 def test_a_missing_title_stops_the_job_before_it_writes(spark, tmp_path, output):
     write_sheet(tmp_path, "fleet_register", [])
     with pytest.raises(SchemaError, match="Total Sources is missing"):
